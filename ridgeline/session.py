@@ -1,0 +1,40 @@
+"""The Spark session the jobs are tuned for, and the settings they read from any session."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+MAX_GROUP_ROWS = "spark.ridgeline.maxGroupRows"
+MAX_BROADCAST_BYTES = "spark.ridgeline.maxBroadcastBytes"
+
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every expression doubles the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session; without `master`, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("ridgeline").config(map={**DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a single task handles; larger groups are split."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The largest measured size at which a join side is broadcast instead of shuffled."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

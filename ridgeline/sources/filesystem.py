@@ -1,0 +1,47 @@
+"""Small files and listings on whichever Hadoop file system a path names."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Location:
+    """A path, resolved with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._fs.exists(self._path)
+
+    def read_text(self) -> str:
+        """The whole text of a small file."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small file, so that readers find either all of it or no file."""
+        draft = self._path.suffix(".draft")
+        stream = self._fs.create(draft, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(draft, self._path):
+            raise FileExistsError(self._path.toString())
+
+    def remove(self) -> None:
+        """Remove the folder and all that it holds."""
+        self._fs.delete(self._path, True)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URIs that Spark listed for a file scan, as column `uri`, without passing Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")

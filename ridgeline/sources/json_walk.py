@@ -1,0 +1,69 @@
+"""Walking JSON of unknown shape and depth, which Spark's expressions cannot do in one pass.
+
+These helpers run inside tasks, on one Arrow batch of files at a time.
+"""
+
+import json
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+
+# The step from a list to its members. No key can be mistaken for it.
+MEMBER = None
+
+Path = Sequence[str | None]
+
+JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "integer",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
+
+
+def load_object(content: bytes, parse_int: Callable[[str], object] = float) -> dict | None:
+    """The one strict JSON object that the bytes hold, or None."""
+    try:
+        value = json.loads(content.decode(), parse_int=parse_int, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def walk(values: list, only: Sequence[Path] = ()) -> Iterator[tuple[Path, list, set[type]]]:
+    """Every path below the values, with all that is found there and its Python types.
+
+    Given `only`, some paths of keys, the walk keeps to those and to what lies below their ends.
+    """
+    pending = [((), values, only)]
+    while pending:
+        path, parents, wanted = pending.pop()
+        children = defaultdict(list)
+        for parent in parents:
+            if type(parent) is dict:
+                for key, child in parent.items():
+                    children[key].append(child)
+            elif type(parent) is list and parent:
+                children[MEMBER] += parent
+        for step, found in children.items():
+            onward = wanted
+            if wanted and all(wanted) and step is not MEMBER:
+                onward = [keys[1:] for keys in wanted if keys[0] == step]
+                if not onward:
+                    continue
+            below = (*path, step if step is MEMBER else printable(step))
+            types = set(map(type, found))
+            yield below, found, types
+            if dict in types or list in types:
+                pending.append((below, found, onward))
+
+
+def printable(text: str) -> str:
+    """The text with "?" for each lone surrogate, which JSON can spell but UTF-8 cannot."""
+    return text if text.isascii() else text.encode(errors="replace").decode()
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")

@@ -1,0 +1,53 @@
+"""Intermediate results, kept in the shared folder so that they outlive any executor."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridgeline.sources.filesystem import Location
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`.
+
+    Where it is unset, a local session gets a temporary folder that goes when Python exits. On a
+    cluster that folder would not be shared, so the setting is required.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="ridgeline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and continue from a reliable copy of them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for tables that are only needed inside the `with` block."""
+    folder = fresh_folder(spark, "staging")
+    try:
+        yield folder
+    finally:
+        Location(spark, folder).remove()
