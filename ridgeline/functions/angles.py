@@ -18,7 +18,8 @@ class AngleRange(NamedTuple):
 
     def clamp(self, angle: Column) -> Column:
         """The angle, moved to the nearer bound if it lies outside; a missing angle stays so."""
-        return F.when(angle < self.low, self.low).when(angle > self.high, self.high).otherwise(angle)
+        low, high = self
+        return F.when(angle < low, low).when(angle > high, high).otherwise(angle)
 
 
 # The angles recommended for solar panels, in degrees.

@@ -51,7 +51,9 @@ def count_over(items: Column, count: OfMember) -> Column:
 def sum_over(items: Column, value: OfMember) -> Column:
     """The sum of a number per member, skipping nulls; 0 with nothing to add."""
     zero = F.lit(0.0)
-    return F.aggregate(members(items), zero, lambda sum_, item: sum_ + F.coalesce(value(item), zero))
+    return F.aggregate(
+        members(items), zero, lambda sum_, item: sum_ + F.coalesce(value(item), zero)
+    )
 
 
 def bound_to(value: Column, body: OfMember) -> Column:

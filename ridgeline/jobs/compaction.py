@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.lists import concat_all, count_over, length
 from ridgeline.plans.entities import raw_field, raw_penetrations, raw_planes
+from ridgeline.runtime.scratch import fresh_folder
 from ridgeline.schema import BUILDINGS, DOCUMENT_COLUMNS, OBSTRUCTIONS
 from ridgeline.sources.folder import read_folder
 from ridgeline.sources.parsing import MALFORMED, parse_documents
-from ridgeline.sources.scratch import fresh_folder
 from ridgeline.sources.sinks import write_parquet
 from ridgeline.sources.tables import landed_files
 
@@ -68,4 +68,5 @@ def count_members(documents: DataFrame) -> DataFrame:
 
 def compact_json_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed files as one nested table, and list what each stored document holds."""
-    return count_members(compact_files(landed_files(spark, data_dir), fresh_folder(spark, "compact")))
+    stored = compact_files(landed_files(spark, data_dir), fresh_folder(spark, "compact"))
+    return count_members(stored)

@@ -10,8 +10,8 @@ from ridgeline.functions.lists import count_over, length
 from ridgeline.operators.nested import explode_numbered
 from ridgeline.operators.skew import spread
 from ridgeline.plans.entities import PLANE_KEY, archived, field, raw_field
+from ridgeline.runtime.scratch import fresh_folder
 from ridgeline.schema import BUILDINGS, FIELDS
-from ridgeline.sources.scratch import fresh_folder
 from ridgeline.sources.sinks import write_json_lines
 
 

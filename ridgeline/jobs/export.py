@@ -10,9 +10,12 @@ from pyspark.sql.types import StructType
 from ridgeline.functions.angles import RECOMMENDED, AngleRange
 from ridgeline.functions.values import SUPPORTED_VERSIONS
 from ridgeline.operators.columns import literal_rows, select_as
+from ridgeline.operators.joins import lookup_join
 from ridgeline.plans import wide
 from ridgeline.plans.statistics import material_statistics
 from ridgeline.plans.tables import mounting_planes
+from ridgeline.runtime.parallel import in_parallel
+from ridgeline.runtime.scratch import fresh_folder, staging_folder
 from ridgeline.schema import DOCUMENT, OBSTRUCTIONS, keep_paths, path_of
 from ridgeline.sources.discovery import widen_schema
 from ridgeline.sources.folder import read_folder
@@ -24,8 +27,7 @@ from ridgeline.sources.parsing import (
     require_valid,
     validate,
 )
-from ridgeline.sources.scratch import fresh_folder, staging_folder
-from ridgeline.sources.sinks import in_parallel, read_csv, write_csv, write_parquet
+from ridgeline.sources.sinks import read_csv, write_csv, write_parquet
 from ridgeline.sources.tables import landed_files
 
 QUARANTINE = "rejected"
@@ -63,26 +65,30 @@ def run_export(
 ) -> DataFrame:
     """Write the export's six tables, replacing earlier ones, and return the shape of each.
 
-    mountingPlanes, obstructions, buildingPolygon, statistics and correctedAngles are CSV. The
-    quarantine, `rejected`, is Parquet. Raises InvalidDocumentError if a strict run is stopped.
+    mountingPlanes, obstructions, buildingPolygon and statistics are CSV. correctedAngles and the
+    quarantine, `rejected`, are Parquet. Raises InvalidDocumentError if a strict run is stopped.
     """
     spark = files.sparkSession
-
-    def deliver(table: tuple[str, DataFrame]) -> tuple[str, int, int]:
-        name, rows = table
-        written = Observation()
-        write = write_parquet if name == QUARANTINE else write_csv
-        write(rows.observe(written, F.count("*").alias("rows")), output_dir, name)
-        return name, written.get["rows"], len(rows.columns)
-
     with staging_folder(spark) as staging:
         parsed = stage_documents(files, staging, options)
         documents = accepted(parsed)
-        tables = {name: flatten(documents) for name, flatten in wide.TABLES.items()}
-        tables["statistics"] = material_statistics(documents)
-        tables["correctedAngles"] = wide.correct_angles(tables["mountingPlanes"], options.ranges)
-        tables[QUARANTINE] = rejected(parsed)
-        shapes = in_parallel(spark, deliver, tables.items())
+        planes = wide.wide_planes(documents)
+        tables = {
+            "mountingPlanes": (write_csv, lambda: planes),
+            "obstructions": (write_csv, lambda: wide.wide_obstructions(documents)),
+            "buildingPolygon": (write_csv, lambda: wide.building_outlines(documents)),
+            "statistics": (write_csv, lambda: material_statistics(documents)),
+            "correctedAngles": (write_parquet, lambda: wide.correct_angles(planes, options.ranges)),
+            QUARANTINE: (write_parquet, lambda: rejected(parsed)),
+        }
+
+        def deliver(name: str) -> tuple[str, int, int]:
+            write, build = tables[name]
+            rows, written = build(), Observation()
+            write(rows.observe(written, F.count("*").alias("rows")), output_dir, name)
+            return name, written.get["rows"], len(rows.columns)
+
+        shapes = in_parallel(spark, deliver, tables)
     return literal_rows(spark, shapes, "table_name string, row_count long, column_count int")
 
 
@@ -112,7 +118,7 @@ def _schema_for(files: DataFrame, tables: Sequence[str], options: ExportOptions)
     listed = keep_paths(DOCUMENT, records + _ANCESTORS)
     if not options.unlisted_fields:
         return listed
-    return widen_schema(accepted(validate(files, options.versions)), listed, records)
+    return widen_schema(files, listed, records, options.versions)
 
 
 def roof_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +159,10 @@ def strict_run_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows that a run stopped by a bad file leaves the published tables as they were.
     """
     files, output_dir = landed_files(spark, data_dir), fresh_folder(spark, "export")
+    defects = rejected(validate(files)).select("file_name", "reason")
+    valid_files = accepted(lookup_join(files, defects, ["file_name"]))
     report = []
-    for run_no, batch in enumerate([accepted(validate(files)), files], start=1):
+    for run_no, batch in enumerate([valid_files, files], start=1):
         try:
             run_export(batch, output_dir, ExportOptions(strict=True))
             invalid, status = 0, "completed"

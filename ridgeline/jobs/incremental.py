@@ -17,9 +17,9 @@ from ridgeline.jobs.export import QUARANTINE, ExportOptions, stage_documents
 from ridgeline.operators.columns import named, stack
 from ridgeline.operators.joins import lookup_join
 from ridgeline.plans import wide
+from ridgeline.runtime.parallel import in_parallel
+from ridgeline.runtime.scratch import checkpoint, fresh_folder, staging_folder
 from ridgeline.sources.parsing import accepted, rejected
-from ridgeline.sources.scratch import checkpoint, fresh_folder, staging_folder
-from ridgeline.sources.sinks import in_parallel
 from ridgeline.sources.store import Batch, TableStore
 from ridgeline.sources.tables import FILES, landed_files
 
@@ -50,31 +50,33 @@ class IncrementalExport:
         `before_commit` is called with each month once its rows are written; if it raises, that
         batch is abandoned. Returns the number of batches.
         """
-        pending = files.select("file_name", utc_month(F.col("landed_at")).alias("month"))
+        pending = files.select(*_ORIGIN, utc_month(F.col("landed_at")).alias("month"))
         if self.store.has(PROCESSED):
             done = self.store.read(PROCESSED).select("file_name")
             pending = pending.join(done.hint("merge"), "file_name", "left_anti")
         pending = checkpoint(pending)
-        months = [row.month for row in pending.select("month").distinct().orderBy("month").collect()]
-        if not months and not self.store.has(PROCESSED):
-            self.add(files)
-        for month in months:
+        landed = F.unix_micros("landed_at")
+        months = pending.groupBy("month").agg(F.min(landed), F.max(landed))
+        spans = months.orderBy("month").collect()
+        for month, first, last in spans:
             names = pending.where(F.col("month").eqNullSafe(month)).select("file_name")
-            arrivals = lookup_join(_landed_in(files, month), names, ["file_name"], "inner")
+            arrivals = lookup_join(_landed(files, first, last), names, ["file_name"], "inner")
             with self.store.batch() as batch:
                 self.write(arrivals, batch)
                 if before_commit:
                     before_commit(month)
-        return len(months)
+        if not self.store.has(PROCESSED):
+            # Even a first run without files leaves tables that can be read.
+            self.add(files)
+        return len(spans)
 
-    def add(self, files: DataFrame, epoch: int | None = None) -> None:
-        """Export new files as one batch. A stream's `epoch` that is committed already is skipped."""
-        if epoch is None or not self.store.has_epoch(epoch):
-            with self.store.batch(epoch) as batch:
-                self.write(files, batch)
+    def add(self, files: DataFrame) -> None:
+        """Export files that are known to be new, as one batch."""
+        with self.store.batch() as batch:
+            self.write(files, batch)
 
     def replay(self) -> None:
-        """Try the quarantined files again under the present options, and release those that pass."""
+        """Try the quarantined files again with the present options; release those that pass."""
         with self.store.batch() as batch:
             self.write(self.quarantine().select(*FILES.names), batch, replaying=True)
 
@@ -144,11 +146,9 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.join(now.hint("merge"), "file_name")
 
 
-def _landed_in(files: DataFrame, month: datetime.date | None) -> DataFrame:
-    """The files of one UTC month, as a range that the scan can use to skip the others."""
+def _landed(files: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    """The files of a span in microseconds, as a range by which the scan can skip all others."""
     landed_at = F.col("landed_at")
-    if month is None:
+    if first is None:
         return files.where(landed_at.isNull())
-    start = datetime.datetime.combine(month, datetime.time(), datetime.timezone.utc)
-    end = (start + datetime.timedelta(days=31)).replace(day=1)
-    return files.where((landed_at >= start) & (landed_at < end))
+    return files.where(landed_at.between(*(F.timestamp_micros(F.lit(t)) for t in (first, last))))

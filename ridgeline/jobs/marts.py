@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgeline.plans.entities import supported
 from ridgeline.plans.features import SITE_FEATURE_PARTS, describe_sites
 from ridgeline.plans.revisions import build_history
-from ridgeline.sources.scratch import fresh_folder
+from ridgeline.runtime.scratch import fresh_folder
 from ridgeline.sources.sinks import write_parquet
 from ridgeline.sources.tables import DocumentTable, archive
 

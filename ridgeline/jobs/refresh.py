@@ -6,6 +6,7 @@ so deliveries may be applied late, twice or in any order. An update writes only
 changes.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,17 @@ from pyspark.sql import functions as F
 from ridgeline.functions.values import is_supported
 from ridgeline.operators.columns import named, stack
 from ridgeline.operators.ordered import greatest_per_key
-from ridgeline.plans.entities import created_at, field, plane_count, plane_list, raw_field, supported
-from ridgeline.sources.scratch import checkpoint, fresh_folder
+from ridgeline.plans.entities import (
+    created_at,
+    field,
+    plane_count,
+    plane_list,
+    raw_field,
+    supported,
+)
+from ridgeline.runtime.scratch import checkpoint, fresh_folder
 from ridgeline.sources.store import TableStore
-from ridgeline.sources.tables import archive, feed
+from ridgeline.sources.tables import DocumentTable, archive, feed
 
 _ID = "document_id"
 _RECENCY = ("created_at", "from_feed", "row_key")
@@ -31,7 +39,7 @@ def newer_than_stored(
     The stored values of the columns in `also` come along as `stored_<name>`, null for a new key.
     """
     newest = greatest_per_key(candidates, [key], order)
-    stored = store.lookup(table, key, candidates).select(
+    stored = store.lookup(table, candidates).select(
         key, F.struct(*order).alias("_stored"), *(F.col(n).alias(f"stored_{n}") for n in also)
     )
     compared = newest.join(stored.distinct().hint("merge"), key, "left")
@@ -39,20 +47,48 @@ def newer_than_stored(
     return compared.where(wins).drop("_stored")
 
 
-class CurrentDocuments:
-    """One whole document per id, with the plane fields of both the archive and the feed."""
+class CurrentTable(ABC):
+    """A table in an output folder that holds what is current, in some form."""
 
-    TABLE, SET_ASIDE = "current_documents", "set_aside"
+    TABLE: str
+    PARTS: tuple[str, ...] = ()
+    """The parts of a document that the table needs; all of it if empty."""
+
+    batches_until_compaction = 30
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.store = TableStore(spark, output_dir)
 
+    @abstractmethod
     def load(self, documents: DataFrame) -> None:
         """Start over from the archive's rows."""
+
+    @abstractmethod
+    def apply(self, deliveries: DataFrame) -> None:
+        """Take in the deliveries that beat what is stored, in one commit."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as of its last commit."""
+
+    def refresh(self, archived: DocumentTable, updates: DocumentTable) -> None:
+        """Apply a feed table, after loading the archive if that has not been done."""
+        if not self.store.has(self.TABLE):
+            self.load(archived.read(*self.PARTS))
+        self.apply(updates.read(*self.PARTS))
+        self.store.compact(from_batches=self.batches_until_compaction)
+
+
+class CurrentDocuments(CurrentTable):
+    """One whole document per id, with the plane fields of both the archive and the feed."""
+
+    TABLE, SET_ASIDE = "current_documents", "set_aside"
+
+    def load(self, documents: DataFrame) -> None:
         winners = greatest_per_key(_versions(documents, "doc_key"), [_ID], _RECENCY)
         with self.store.batch() as batch:
-            batch.replace(self.TABLE, winners.withColumn("action", F.lit("kept")))
-            batch.replace(self.SET_ASIDE, _unusable(documents, "doc_key"))
+            batch.replace(self.TABLE, winners.withColumn("action", F.lit("kept")), _ID)
+            batch.replace(self.SET_ASIDE, _unusable(documents, "doc_key"), "origin")
 
     def apply(self, deliveries: DataFrame) -> None:
         """Insert the feed's new documents and replace those that it revises."""
@@ -61,44 +97,42 @@ class CurrentDocuments:
         was_archived = F.col("stored_action") != "inserted"
         action = F.when(was_archived, "updated").otherwise("inserted")
         with self.store.batch() as batch:
-            batch.append(self.TABLE, winners.withColumn("action", action).drop("stored_action"))
-            batch.append(self.SET_ASIDE, _unusable(deliveries, "delivery_id"))
+            batch.upsert(
+                self.TABLE, winners.withColumn("action", action).drop("stored_action"), _ID
+            )
+            batch.upsert(self.SET_ASIDE, _unusable(deliveries, "delivery_id").distinct(), "origin")
 
     def read(self) -> DataFrame:
         """The current documents; `action` tells what the feed has done to each."""
-        return self.store.read_latest(self.TABLE, _ID)
+        return self.store.read(self.TABLE)
 
     def set_aside(self) -> DataFrame:
         """The input rows that have an unsupported version or no id, each once."""
-        return self.store.read_latest(self.SET_ASIDE, "origin")
+        return self.store.read(self.SET_ASIDE)
 
 
-class CurrentPlanes:
+class CurrentPlanes(CurrentTable):
     """One row per plane of each current document."""
 
     TABLE = "current_planes"
-    FIELDS = ("plane_id", "material", "area", "pitch", "azimuth")
-
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.store = TableStore(spark, output_dir)
+    PARTS = ("plane_id", "material", "area", "pitch", "azimuth")
 
     def load(self, documents: DataFrame) -> None:
-        """Start over from the archive's rows."""
-        versions = _plane_lists(documents, "doc_key", self.FIELDS)
+        winners = greatest_per_key(_plane_lists(documents, "doc_key", self.PARTS), [_ID], _RECENCY)
         with self.store.batch() as batch:
-            batch.replace(self.TABLE, self._rows(greatest_per_key(versions, [_ID], _RECENCY)))
+            batch.replace(self.TABLE, self._rows(winners), _ID)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Replace all planes of each revised document, and add those of new ones."""
-        versions = _plane_lists(deliveries, "delivery_id", self.FIELDS)
+        versions = _plane_lists(deliveries, "delivery_id", self.PARTS)
         winners = newer_than_stored(self.store, self.TABLE, versions, _ID, _RECENCY)
         with self.store.batch() as batch:
-            batch.append(self.TABLE, self._rows(winners))
+            batch.upsert(self.TABLE, self._rows(winners), _ID)
 
     def read(self) -> DataFrame:
         """The current planes."""
-        rows = self.store.read_latest(self.TABLE, _ID).where(F.col("plane_no").isNotNull())
-        return rows.select(_ID, "building_no", "plane_no", "row_key", *self.FIELDS)
+        rows = self.store.read(self.TABLE).where(F.col("plane_no").isNotNull())
+        return rows.select(_ID, "building_no", "plane_no", "row_key", *self.PARTS)
 
     @staticmethod
     def _rows(winners: DataFrame) -> DataFrame:
@@ -106,28 +140,24 @@ class CurrentPlanes:
         return winners.select(_ID, *_RECENCY, F.inline_outer("planes"))
 
 
-class MaterialTotals:
+class MaterialTotals(CurrentTable):
     """Planes and area per material over the current documents.
 
     What each document contributes is stored too, so that a revision can take it back.
     """
 
     TABLE, CONTRIBUTIONS = "material_totals", "material_contributions"
-    FIELDS = ("material", "area")
-
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.store = TableStore(spark, output_dir)
+    PARTS = ("material", "area")
 
     def load(self, documents: DataFrame) -> None:
-        """Start over from the archive's rows."""
-        versions = _plane_lists(documents, "doc_key", self.FIELDS)
+        winners = greatest_per_key(_plane_lists(documents, "doc_key", self.PARTS), [_ID], _RECENCY)
         with self.store.batch() as batch:
-            counted = batch.replace(self.CONTRIBUTIONS, greatest_per_key(versions, [_ID], _RECENCY))
+            counted = batch.replace(self.CONTRIBUTIONS, winners, _ID)
             batch.replace(self.TABLE, self._summed([self._entries(counted, "planes")]))
 
     def apply(self, deliveries: DataFrame) -> None:
         """Move the totals by the difference between each changed document and what it replaces."""
-        versions = _plane_lists(deliveries, "delivery_id", self.FIELDS)
+        versions = _plane_lists(deliveries, "delivery_id", self.PARTS)
         changed = checkpoint(
             newer_than_stored(self.store, self.CONTRIBUTIONS, versions, _ID, _RECENCY, "planes")
         )
@@ -136,7 +166,7 @@ class MaterialTotals:
         )
         entries = [self.store.read(self.TABLE), self._entries(changed, "planes"), taken_back]
         with self.store.batch() as batch:
-            batch.append(self.CONTRIBUTIONS, changed.drop("stored_planes"))
+            batch.upsert(self.CONTRIBUTIONS, changed.drop("stored_planes"), _ID)
             batch.replace(self.TABLE, self._summed(entries))
 
     def read(self) -> DataFrame:
@@ -167,26 +197,26 @@ class MaterialTotals:
 def upsert_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the archive, and list the document that now stands for each id."""
     current = CurrentDocuments(spark, fresh_folder(spark, "current"))
-    current.load(archive(spark, data_dir).read())
-    current.apply(feed(spark, data_dir).read())
+    current.refresh(archive(spark, data_dir), feed(spark, data_dir))
     installation = raw_field("installation_id").alias("installation_id")
-    return current.read().select(_ID, "action", "row_key", installation, "created_at", plane_count())
+    return current.read().select(
+        _ID, "action", "row_key", installation, "created_at", plane_count()
+    )
 
 
 def refresh_plane_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's current planes, apply the feed to them, and return the table."""
     current = CurrentPlanes(spark, fresh_folder(spark, "current"))
-    current.load(archive(spark, data_dir).read(*current.FIELDS))
-    current.apply(feed(spark, data_dir).read(*current.FIELDS))
+    current.refresh(archive(spark, data_dir), feed(spark, data_dir))
     return current.read()
 
 
 def refresh_material_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each material's stored totals before and after the feed is applied to them."""
     totals = MaterialTotals(spark, fresh_folder(spark, "current"))
-    totals.load(archive(spark, data_dir).read(*totals.FIELDS))
+    totals.load(archive(spark, data_dir).read(*totals.PARTS))
     before = totals.read().toDF("material", "planes_before", "area_before")
-    totals.apply(feed(spark, data_dir).read(*totals.FIELDS))
+    totals.apply(feed(spark, data_dir).read(*totals.PARTS))
     after = totals.read().toDF("material", "planes_after", "area_after")
     both = before.join(after, "material", "full").fillna(0)
     return both.select("material", "planes_before", "planes_after", "area_before", "area_after")

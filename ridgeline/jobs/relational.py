@@ -1,8 +1,8 @@
 """The archive as eight keyed tables, which analysts can join without the wide table's fan-out.
 
-Senders' ids repeat or are missing, so keys are made from list positions: "17/b1/p2/r0/e3" is the
-third outline edge of the second plane on the first building of document 17. Such keys need no
-shuffle, cannot collide, and come out the same on every run.
+Senders' ids repeat or are missing, so keys are made from list positions: "17/b1/p2/r3" is the third
+hole of the second plane on the first building of document 17. Such keys need no shuffle, cannot
+collide, and come out the same on every run. An edge's key is its ring's key and its position.
 """
 
 from collections.abc import Mapping
@@ -16,18 +16,22 @@ from ridgeline.functions.values import clean_text
 from ridgeline.operators.columns import literal_rows, named, stack
 from ridgeline.operators.nested import explode_numbered
 from ridgeline.plans import entities
+from ridgeline.runtime.parallel import in_parallel
+from ridgeline.runtime.scratch import fresh_folder
 from ridgeline.schema import DOCUMENT_COLUMNS
-from ridgeline.sources.scratch import fresh_folder
-from ridgeline.sources.sinks import in_parallel, write_parquet
+from ridgeline.sources.sinks import write_parquet
 from ridgeline.sources.tables import DocumentTable, archive
 
 
 class Keys(NamedTuple):
-    """A table's primary key, its parent's key, and the parent table unless each row names it."""
+    """The columns that identify a table's rows and their parents."""
 
     primary: str
     parent: str | None = None
     parent_table: str | None = None
+    """Left out where each row names it, in a column `parent_table`."""
+    position: str | None = None
+    """A whole number that is the second part of the primary key."""
 
 
 MODEL = {
@@ -38,7 +42,7 @@ MODEL = {
     "planes": Keys("plane_key", "building_key", "buildings"),
     "penetrations": Keys("penetration_key", "plane_key", "planes"),
     "rings": Keys("ring_key", "parent_key"),
-    "edges": Keys("edge_key", "ring_key", "rings"),
+    "edges": Keys("ring_key", "ring_key", "rings", position="edge_no"),
 }
 
 _BUILDING_FIELDS = ("is_primary_building", "total_roof_area")
@@ -81,7 +85,6 @@ def normalise(table: DocumentTable) -> dict[str, DataFrame]:
         ),
         "rings": _rings(table, ".id").drop("edges"),
         "edges": edges.select(
-            _key("ring_key", "e", "edge_no").alias("edge_key"),
             "ring_key",
             "edge_no",
             *named(edge_id=clean_text(F.col("edge.id")), x="edge.start.x", y="edge.start.y"),
@@ -105,7 +108,11 @@ def check_model(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def keys_of(name: str, keys: Keys) -> DataFrame:
-        own = named(table_name=F.lit(name), key=F.col(keys.primary).cast("string"))
+        own = named(
+            table_name=F.lit(name),
+            key=F.col(keys.primary).cast("string"),
+            position=keys.position or F.lit(0),
+        )
         if keys.parent is None:
             return tables[name].select(*own)
         target = F.lit(keys.parent_table) if keys.parent_table else F.col("parent_table")
@@ -113,13 +120,18 @@ def check_model(tables: Mapping[str, DataFrame]) -> DataFrame:
         return tables[name].select(*own, *named(parent_table=target, parent=parent))
 
     rows = stack(keys_of(name, keys) for name, keys in MODEL.items())
-    keys = rows.groupBy("table_name", "key").count()
-    key_counts = keys.groupBy("table_name").agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("key_count")
+    # Positions are gathered as the bits of 64-bit words, so a ring's edges shuffle as one row.
+    word, bit = F.shiftright("position", 6), F.expr("shiftleft(1L, position % 64)")
+    keys = rows.groupBy("table_name", "key", word.alias("word")).agg(
+        F.count("*").alias("row_count"), F.bit_count(F.bit_or(bit)).alias("key_count")
     )
 
     families = rows.dropna(subset="parent").groupBy("table_name", "parent_table", "parent").count()
-    parents = keys.where(F.col("table_name") != "edges").toDF("parent_table", "parent", "found")
+    parents = (
+        rows.where(F.col("table_name") != "edges")
+        .groupBy(*named(parent_table="table_name", parent="key"))
+        .agg(F.count("*").alias("found"))
+    )
     parent_counts = (
         families.join(parents.hint("merge"), ["parent_table", "parent"], "left")
         .groupBy("table_name")
@@ -131,7 +143,7 @@ def check_model(tables: Mapping[str, DataFrame]) -> DataFrame:
     every_table = literal_rows(rows.sparkSession, [[name] for name in MODEL], "table_name string")
     figures = ("row_count", "key_count", "parent_count", "orphan_count")
     return (
-        stack([every_table, key_counts, parent_counts])
+        stack([every_table, keys, parent_counts])
         .groupBy("table_name")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
     )

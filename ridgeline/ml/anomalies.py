@@ -9,8 +9,8 @@ from ridgeline.functions.values import is_finite, number, positive
 from ridgeline.operators.columns import named
 from ridgeline.operators.ordered import OrderedGroups
 from ridgeline.plans.entities import archived, plane_list, raw_penetrations
+from ridgeline.runtime.scratch import checkpoint
 from ridgeline.schema import BUILDINGS, OBSTRUCTIONS
-from ridgeline.sources.scratch import checkpoint
 
 PARTS = ("area", "pitch", "azimuth", "outline.start", "penetrations.id", "radius")
 

@@ -11,8 +11,8 @@ from ridgeline.functions.lists import length, sum_over
 from ridgeline.functions.values import number
 from ridgeline.operators.columns import evaluate_once, named
 from ridgeline.plans.entities import plane_count, positive_area, raw_field, raw_planes, supported
+from ridgeline.runtime.scratch import checkpoint, fresh_folder
 from ridgeline.schema import OBSTRUCTIONS
-from ridgeline.sources.scratch import checkpoint, fresh_folder
 from ridgeline.sources.sinks import write_parquet
 from ridgeline.sources.tables import DocumentTable, archive
 

@@ -14,7 +14,7 @@ from ridgeline.ml import learning
 from ridgeline.ml.learning import Outcome, feature_vector, held_out
 from ridgeline.operators.joins import lookup_join
 from ridgeline.plans.entities import OBSTRUCTION_KEY, PLANE_KEY, obstructions, planes, supported
-from ridgeline.sources.scratch import checkpoint, fresh_folder
+from ridgeline.runtime.scratch import checkpoint, fresh_folder
 from ridgeline.sources.sinks import write_parquet
 from ridgeline.sources.tables import DocumentTable, archive
 
@@ -39,6 +39,9 @@ def learn_pitches(table: DocumentTable, output_dir: str) -> Outcome:
     rows = lookup_join(shapes, by_material.agg(F.avg(label).alias("usual")), ["material"])
     rows = rows.select(*PLANE_KEY, "held_out", "pitch", feature_vector(["usual", *_SHAPE]))
     predicted = learning.regress(rows, "pitch", label).drop("features")
+    predicted = predicted.withColumn(
+        "predicted_pitch", POSSIBLE_PITCH.clamp(F.col("predicted_pitch"))
+    )
     stored = write_parquet(predicted, output_dir, "predictions")
     return learning.publish(stored, learning.error_report(stored, "pitch"), output_dir)
 

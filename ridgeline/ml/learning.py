@@ -74,7 +74,7 @@ def classify(rows: DataFrame, target: str) -> DataFrame:
 
 
 def regress(rows: DataFrame, target: str, label: Column) -> DataFrame:
-    """Add `predicted_<target>`, an estimate of `label` that stays within its training range."""
+    """Add `predicted_<target>`, an estimate of `label`; null with nothing to learn from."""
     examples = training_rows(rows, target).select("features", label.alias("label"))
     if examples.isEmpty():
         return rows.withColumn(f"predicted_{target}", F.lit(None).cast("double"))

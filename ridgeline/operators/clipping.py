@@ -5,15 +5,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.values import holds
 from ridgeline.operators.columns import named, stack
 from ridgeline.operators.describe import sample_deviation
-from ridgeline.operators.joins import lookup_join, measured
+from ridgeline.operators.joins import lookup_join, size_of
 from ridgeline.operators.skew import split_large_groups
-from ridgeline.sources.scratch import checkpoint
+from ridgeline.runtime.scratch import checkpoint
 
 _FIGURES = (
     "struct<rounds: int, kept: bigint, removed: bigint,"
@@ -76,7 +76,8 @@ def _clip_in_passes(counts: DataFrame, keys: Sequence[str], sigmas: float) -> Da
         figures = checkpoint(_moments(remaining, keys))
         settled.append(figures.where(~unsettled).withColumn("rounds", F.lit(removals)))
         narrowed = named(_low=F.greatest("min", low), _high=F.least("max", high))
-        bounds, size = measured(figures.where(unsettled).select(*keys, *narrowed))
+        bounds = figures.where(unsettled).select(*keys, *narrowed)
+        size = size_of(bounds)
         if not size:
             return stack(settled)
         remaining = lookup_join(counts, bounds, keys, "inner", size).withColumn(
@@ -85,15 +86,22 @@ def _clip_in_passes(counts: DataFrame, keys: Sequence[str], sigmas: float) -> Da
 
 
 def _moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    x, n = F.when(F.col("_inside"), F.col("x")), F.when(F.col("_inside"), F.col("n"))
-    means = counts.groupBy(*keys).agg((F.sum(x * n) / F.sum(n)).alias("_mean"))
-    squares = F.sum(n * F.pow(x - F.col("_mean"), 2))
+    # Spark's variance is numerically stable but takes no weights. So it is taken over the values
+    # that occur equally often, and those classes, at most sqrt(2 x rows) of them, are combined.
+    x = F.when(F.col("_inside"), F.col("x"))
+    classes = counts.groupBy(*keys, "n").agg(
+        *named(total=F.sum("n"), kept=F.count(x) * F.col("n"), min=F.min(x), max=F.max(x)),
+        *named(middle=F.avg(x), variance=F.var_pop(x)),
+    )
+    kept, group = F.col("kept"), Window.partitionBy(*keys)
+    mean = F.sum(kept * F.col("middle")).over(group) / F.sum(kept).over(group)
+    squares = F.sum(kept * (F.col("variance") + F.pow(F.col("middle") - F.col("mean"), 2)))
     figures = named(
-        kept=F.sum(n),
-        removed=F.sum("n") - F.sum(n),
-        mean=F.max("_mean"),
-        std=sample_deviation(squares, F.sum(n), F.min(x), F.max(x)),
-        min=F.min(x),
-        max=F.max(x),
+        kept=F.sum(kept),
+        removed=F.sum("total") - F.sum(kept),
+        mean=F.max("mean"),
+        std=sample_deviation(squares, F.sum(kept), F.min("min"), F.max("max")),
+        min=F.min("min"),
+        max=F.max("max"),
     )
-    return lookup_join(counts, means, keys).groupBy(*keys).agg(*figures)
+    return classes.withColumn("mean", mean).groupBy(*keys).agg(*figures)

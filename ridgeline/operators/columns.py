@@ -10,9 +10,9 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from ridgeline.functions.values import MARKERS, clean_text
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks, as JSON keys may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(*steps: str) -> str:
+    """A column or nested field by exact names, which may hold dots or backticks as JSON keys do."""
+    return ".".join("`" + step.replace("`", "``") + "`" for step in steps)
 
 
 def named(**expressions: Column | str) -> list[Column]:
@@ -25,7 +25,7 @@ def named(**expressions: Column | str) -> list[Column]:
 
 def select_as(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Select and rename in one step; `names` maps each new name to the present one."""
-    return rows.select(*map(column, names.values())).toDF(*names)
+    return rows.select(*map(quoted, names.values())).toDF(*names)
 
 
 def add_prefix(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +41,7 @@ def transform_columns(
 ) -> DataFrame:
     """Apply `change` to every column of the given types, except those in `keep`."""
     changed = {
-        field.name: change(column(field.name))
+        field.name: change(F.col(quoted(field.name)))
         for field in rows.schema
         if isinstance(field.dataType, of_type) and field.name not in keep
     }

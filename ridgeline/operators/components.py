@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.operators.joins import lookup_join
-from ridgeline.sources.scratch import checkpoint
+from ridgeline.runtime.scratch import checkpoint
 
 # An edge brings at most two nodes, and a node with its label takes a row of 24 bytes.
 _LABEL_BYTES_PER_EDGE = 48

@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.session import max_broadcast_bytes, max_group_rows, shuffle_partitions
-from ridgeline.sources.scratch import checkpoint
+from ridgeline.runtime.scratch import checkpoint
+from ridgeline.runtime.session import max_broadcast_bytes, max_group_rows, shuffle_partitions
+
+
+def size_of(rows: DataFrame) -> int:
+    """The size of the rows in bytes, as JSON; 0 means that there are none."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Compute the rows once, and return them with their size in bytes as JSON; 0 means no rows."""
+    """Compute the rows once, and return them with their size."""
     rows = checkpoint(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return rows, size or 0
+    return rows, size_of(rows)
 
 
 def lookup_join(

@@ -8,18 +8,20 @@ lie within that distance.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.operators.ordered import first_per_key
-from ridgeline.session import max_group_rows
-from ridgeline.sources.scratch import checkpoint
+from ridgeline.runtime.scratch import checkpoint
+from ridgeline.runtime.session import max_group_rows, shuffle_partitions
 
-# Together these bound the sample that places the cuts, and the broadcast tables, by about a
-# million and 16,384 rows. They affect the balance of the work, never the result.
+# Together these bound the sample that places the cuts, and with it the broadcast list of cells, by
+# about a million rows. They affect the balance of the work, never the result.
 _SAMPLE_PER_CELL = 64
 _MAX_CELLS = 16_384
 
@@ -35,137 +37,160 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int) -> DataFra
     """
     # Of many points with one vector, any k serve every query as well as the rest would.
     points = checkpoint(first_per_key(points, ["vector"], ["id"], k).drop("place"))
-    tree = _cut_into_cells(points, k)
+    cells = _cut_into_cells(points, k)
+
+    def own_cells(vectors: pa.Array) -> pa.Array:
+        own = np.empty(len(vectors), np.int32)
+        for cell, inside in cells.homes(_matrix(vectors)):
+            own[inside] = cell.start
+        return pa.array(own)
 
     def cells_in_reach(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-        cells = [[] for _ in range(len(vectors))]
-        for leaf, reaching in tree.within(_matrix(vectors), radii.to_numpy()):
+        reached = [[] for _ in range(len(vectors))]
+        for cell, reaching in cells.within(_matrix(vectors), radii.to_numpy()):
             for query in reaching:
-                cells[query].append(leaf.start)
-        return pa.array(cells, pa.list_(pa.int32()))
+                reached[query].append(cell.start)
+        return pa.array(reached, pa.list_(pa.int32()))
 
-    in_reach = F.arrow_udf(cells_in_reach, "array<int>")
-    own_cell = in_reach("vector", F.lit(0.0))[0]
+    own_cell = F.arrow_udf(own_cells, "int")("vector")
     points = points.withColumn("cell", own_cell)
     queries = checkpoint(queries.withColumn("cell", own_cell))
-    near = checkpoint(_search_cells(queries, points, k))
+    near = checkpoint(_search_cells(queries.withColumn("radius", F.lit(math.inf)), points, k))
 
     radius = F.when(F.count("*") == k, F.max("distance")).otherwise(math.inf)
     radii = near.groupBy(F.col("query").alias("id")).agg(radius.alias("radius"))
-    other_cells = F.array_remove(in_reach("vector", "radius"), F.col("cell"))
-    visits = queries.join(radii.hint("merge"), "id").withColumn("cell", F.explode(other_cells))
-    farther = _search_cells(checkpoint(visits), points, k)
-    return first_per_key(near.union(farther), ["query"], ["distance", "point"], k)
+    in_reach = F.arrow_udf(cells_in_reach, "array<int>")("vector", "radius")
+    other_cells = F.explode(F.array_remove(in_reach, F.col("cell")))
+    visits = queries.join(radii.hint("merge"), "id").withColumn("cell", other_cells)
+    nearer = _search_cells(checkpoint(visits), points, k)
+    return first_per_key(near.union(nearer), ["query"], ["distance", "point"], k)
 
 
 @dataclass(frozen=True)
-class _Node:
-    """A node of a k-d tree, over the positions `start` to `stop` of the points in tree order."""
+class _Box:
+    """A node of a k-d tree: the box around the points from `start` to `stop` in tree order."""
 
     start: int
     stop: int
+    corners: np.ndarray
     axis: int = 0
     cut: float = 0.0
-    halves: tuple["_Node", ...] = ()
-
-    @classmethod
-    def build(
-        cls, vectors: np.ndarray, order: np.ndarray, most: int, fewest: int, start: int = 0
-    ) -> "_Node":
-        """Halve the points along their widest axis, until `most` remain; rearranges `order`."""
-        size = len(order)
-        if size > most:
-            for axis in np.argsort(-vectors[order].std(axis=0)):
-                order[:] = order[np.argsort(vectors[order, axis], kind="stable")]
-                values = vectors[order, axis]
-                gaps = np.flatnonzero(np.diff(values)) + 1
-                gaps = gaps[(gaps >= fewest) & (gaps <= size - fewest)]
-                if len(gaps):
-                    at = int(gaps[np.abs(gaps - size / 2).argmin()])
-                    lower = cls.build(vectors, order[:at], most, fewest, start)
-                    upper = cls.build(vectors, order[at:], most, fewest, start + at)
-                    return cls(start, start + size, axis, values[at - 1 : at + 1].mean(), (lower, upper))
-        return cls(start, start + size)
-
-    def within(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple["_Node", np.ndarray]]:
-        """Each leaf, with the queries that lie in it or nearer to it than their radius."""
-        pending = [(self, np.arange(len(queries)), np.zeros(queries.shape))]
+    halves: tuple["_Box", ...] = ()
+
+    def homes(self, vectors: np.ndarray) -> Iterator[tuple["_Box", np.ndarray]]:
+        """Each leaf, with the positions of the vectors that the cuts lead to it."""
+        pending = [(self, np.arange(len(vectors)))]
         while pending:
-            node, chosen, gaps = pending.pop()
-            if not node.halves:
-                yield node, chosen
-                continue
-            offset = queries[chosen, node.axis] - node.cut
-            for half, beyond in zip(node.halves, (offset > 0, offset <= 0)):
-                wider = gaps.copy()
-                wider[beyond, node.axis] = offset[beyond]
-                reaches = ~beyond | (np.linalg.norm(wider, axis=1) < radii[chosen])
-                if reaches.any():
-                    pending.append((half, chosen[reaches], wider[reaches]))
-
-
-def _cut_into_cells(points: DataFrame, k: int) -> _Node:
+            box, chosen = pending.pop()
+            if len(chosen) and box.halves:
+                above = vectors[chosen, box.axis] > box.cut
+                pending += zip(box.halves, (chosen[~above], chosen[above]))
+            elif len(chosen):
+                yield box, chosen
+
+    def within(self, vectors: np.ndarray, radii: np.ndarray) -> Iterator[tuple["_Box", np.ndarray]]:
+        """Each leaf, with the positions of the vectors that are nearer to it than their radius."""
+        pending = [(self, np.arange(len(vectors)))]
+        while pending:
+            box, chosen = pending.pop()
+            gaps = vectors[chosen] - vectors[chosen].clip(*box.corners)
+            chosen = chosen[np.linalg.norm(gaps, axis=1) < radii[chosen]]
+            if len(chosen) and box.halves:
+                pending += [(half, chosen) for half in box.halves]
+            elif len(chosen):
+                yield box, chosen
+
+
+def _build_tree(
+    vectors: np.ndarray, most: int, fewest: int, tight: bool
+) -> tuple[_Box, np.ndarray]:
+    """Halve the vectors along their widest axis until a leaf has `most`; also gives their order.
+
+    Tight boxes just hold the vectors. Otherwise the boxes tile all of space, as they must where
+    the vectors are only a sample.
+    """
+    order = np.arange(len(vectors))
+
+    def build(start: int, stop: int, corners: np.ndarray) -> _Box:
+        own, size = order[start:stop], stop - start
+        if tight:
+            corners = np.array([vectors[own].min(axis=0), vectors[own].max(axis=0)])
+        for axis in np.argsort(-vectors[own].std(axis=0)) if size > most else ():
+            own[:] = own[np.argsort(vectors[own, axis], kind="stable")]
+            values = vectors[own, axis]
+            steps = np.flatnonzero(np.diff(values)) + 1
+            steps = steps[(steps >= fewest) & (steps <= size - fewest)]
+            if len(steps):
+                at = int(steps[np.abs(steps - size / 2).argmin()])
+                lower, upper = corners.copy(), corners.copy()
+                cut = min(values[at - 1 : at + 1].mean(), np.nextafter(values[at], -np.inf))
+                lower[1, axis] = upper[0, axis] = cut
+                halves = build(start, start + at, lower), build(start + at, stop, upper)
+                return _Box(start, stop, corners, axis, cut, halves)
+        return _Box(start, stop, corners)
+
+    everywhere = np.repeat([[-np.inf], [np.inf]], vectors.shape[1], axis=1)
+    return build(0, len(vectors), everywhere), order
+
+
+def _cut_into_cells(points: DataFrame, k: int) -> _Box:
     spark, count = points.sparkSession, points.count()
-    cells = max(math.ceil(count / max_group_rows(spark)), spark.sparkContext.defaultParallelism)
+    cells = max(math.ceil(count / max_group_rows(spark)), shuffle_partitions(spark))
     wanted = min(cells, _MAX_CELLS) * _SAMPLE_PER_CELL
     sample = points.sample(min(1.0, wanted / max(count, 1)), seed=0).select("vector").toArrow()
-    vectors = _matrix(sample["vector"].combine_chunks())
-    return _Node.build(vectors, np.arange(len(vectors)), max(_SAMPLE_PER_CELL, 2 * k), k)
+    return _build_tree(_matrix(sample["vector"]), _SAMPLE_PER_CELL, k, tight=False)[0]
 
 
 def _search_cells(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """Each query's k nearest points in its `cell`. A cell with many queries is copied."""
-    ways = F.ceil(F.count("*") / max_group_rows(queries.sparkSession))
+    """Each query's k nearest points in its `cell` and `radius`. A busy cell gets copies."""
+    spark = queries.sparkSession
+    ways = F.ceil(F.count("*") / max_group_rows(spark))
     copies = F.broadcast(queries.groupBy("cell").agg(ways.alias("ways")))
-    dealt = queries.join(copies, "cell").withColumn("copy", F.pmod(F.xxhash64("id"), "ways"))
-    copied = points.join(copies, "cell").withColumn(
-        "copy", F.explode(F.sequence(F.lit(0), F.col("ways") - 1))
-    )
-
-    def search(asking: pa.Table, held: pa.Table) -> pa.Table:
-        distances, found = _nearest(
-            _matrix(asking["vector"].combine_chunks()), _matrix(held["vector"].combine_chunks()), k
-        )
-        query, slot = np.nonzero(found >= 0)
-        return pa.table(
-            {
-                "query": asking["id"].take(query),
-                "point": held["id"].take(found[query, slot]),
-                "distance": distances[query, slot],
-            }
+    one_copy = F.pmod(F.xxhash64("id"), "ways").alias("copy")
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("ways") - 1)).alias("copy")
+    asking, held = (
+        side.repartition(shuffle_partitions(spark), "cell", "copy").groupBy("cell", "copy")
+        for side in (
+            queries.join(copies, "cell").select("cell", one_copy, "id", "vector", "radius"),
+            points.join(copies, "cell").select("cell", every_copy, "id", "vector"),
         )
-
-    cells = dealt.groupBy("cell", "copy").cogroup(copied.groupBy("cell", "copy"))
-    return cells.applyInArrow(search, "query long, point long, distance double")
-
-
-def _nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distances and positions of each query's k nearest points; -1 where there are fewer."""
-    distances, found = np.full((len(queries), k), np.inf), np.full((len(queries), k), -1)
-    if not len(points):
-        return distances, found
-    order = np.arange(len(points))
-    tree = _Node.build(points, order, max(_POINTS_PER_LEAF, 2 * k), k)
-
-    def visit(leaf: _Node, asking: np.ndarray) -> None:
-        held = order[leaf.start : leaf.stop]
-        for first in range(0, len(asking), _QUERIES_PER_BLOCK):
-            block = asking[first : first + _QUERIES_PER_BLOCK]
-            apart = np.linalg.norm(queries[block, None] - points[held], axis=2)
-            positions = np.hstack([np.broadcast_to(held, apart.shape), found[block]])
+    )
+    result = "query long, point long, distance double"
+    return asking.cogroup(held).applyInArrow(partial(_search, k), result)
+
+
+def _search(k: int, asking: pa.Table, held: pa.Table) -> pa.Table:
+    """Search one cell in the same two steps: each query's own leaf, then the others in reach."""
+    queries, points = _matrix(asking["vector"]), _matrix(held["vector"])
+    tree, order = _build_tree(points, _POINTS_PER_LEAF, k, tight=True)
+    # The last of a query's k slots always holds the distance that a further point has to beat.
+    distances = np.repeat(asking["radius"].to_numpy()[:, None], k, axis=1)
+    found = np.full(distances.shape, -1)
+
+    def visit(leaf: _Box, visitors: np.ndarray) -> None:
+        inside = order[leaf.start : leaf.stop]
+        for first in range(0, len(visitors), _QUERIES_PER_BLOCK):
+            block = visitors[first : first + _QUERIES_PER_BLOCK]
+            offsets = queries[block, None] - points[inside]
+            apart = np.sqrt(np.einsum("qpd,qpd->qp", offsets, offsets))
+            positions = np.hstack([np.broadcast_to(inside, apart.shape), found[block]])
             apart = np.hstack([apart, distances[block]])
             best = np.argpartition(apart, k - 1, axis=1)[:, :k]
             distances[block] = np.take_along_axis(apart, best, axis=1)
             found[block] = np.take_along_axis(positions, best, axis=1)
 
     own_leaf = np.empty(len(queries), int)
-    for leaf, asking in tree.within(queries, np.zeros(len(queries))):
-        own_leaf[asking] = leaf.start
-        visit(leaf, asking)
-    for leaf, asking in tree.within(queries, distances[:, -1]):
-        visit(leaf, asking[own_leaf[asking] != leaf.start])
-    return distances, found
+    for leaf, at_home in tree.homes(queries):
+        own_leaf[at_home] = leaf.start
+        visit(leaf, at_home)
+    for leaf, reaching in tree.within(queries, distances[:, -1]):
+        visit(leaf, reaching[own_leaf[reaching] != leaf.start])
+
+    query, slot = np.nonzero(found >= 0)
+    ids = {"query": asking["id"].take(query), "point": held["id"].take(found[query, slot])}
+    return pa.table({**ids, "distance": distances[query, slot]})
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1 if len(vectors) else 0)
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    flat = pc.list_flatten(vectors).to_numpy()
+    return flat.reshape(len(vectors), -1 if len(vectors) else 0)

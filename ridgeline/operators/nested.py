@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from ridgeline.operators.columns import column, distinct_names
+from ridgeline.operators.columns import distinct_names, quoted
 from ridgeline.schema import find_field
 
 # Keys joined by dots, or a sequence of keys where a key itself holds a dot.
@@ -44,18 +44,14 @@ def flatten_structs(rows: DataFrame, rename_clashes: bool = False) -> DataFrame:
     Two paths can give one name, as `a.b` and `a_b` do. That is an error, unless `rename_clashes`
     asks for a numeric suffix on the later one.
     """
-    leaves = [
-        leaf
-        for field in rows.schema
-        for leaf in _leaves(column(field.name), field.dataType, (field.name,))
-    ]
-    wanted = [flat_name(path) for path, _ in leaves]
+    leaves = list(_leaf_paths(rows.schema, ()))
+    wanted = [flat_name(path) for path in leaves]
     names = distinct_names(wanted)
     if names != wanted and not rename_clashes:
         clashing = {old.lower() for old, new in zip(wanted, names) if old != new}
-        paths = [".".join(path) for path, _ in leaves if flat_name(path).lower() in clashing]
+        paths = [".".join(path) for path in leaves if flat_name(path).lower() in clashing]
         raise ValueError(f"These fields would share a column name: {', '.join(paths)}")
-    return rows.select(*(value for _, value in leaves)).toDF(*names)
+    return rows.select(*(quoted(*path) for path in leaves)).toDF(*names)
 
 
 def flatten_records(
@@ -74,7 +70,7 @@ def flatten_records(
     """
     steps = steps_of(record_path)
     carried = {f"_ancestor_{i}": steps_of(path) for i, path in enumerate(ancestors)}
-    record, record_type = F.struct(*map(column, rows.columns)), rows.schema
+    record, record_type = F.struct(*map(quoted, rows.columns)), rows.schema
     for depth, step in enumerate(steps):
         branching = {
             slot: _field_or_null(record, record_type, path[depth:])
@@ -90,7 +86,7 @@ def flatten_records(
             rows = rows.withColumn(_RECORD, F.explode(record))
             record, record_type = F.col(_RECORD), record_type.elementType
     nested = rows.select(
-        *map(column, keep),
+        *map(quoted, keep),
         record.alias(prefix or flat_name(steps)),
         *(F.col(slot).alias(flat_name(path)) for slot, path in carried.items()),
     )
@@ -109,14 +105,12 @@ def child_rows(
     return flatten_records(identified, record_path, ancestors, parent_key, prefix)
 
 
-def _leaves(
-    value: Column, data_type: DataType, path: tuple[str, ...]
-) -> Iterator[tuple[tuple[str, ...], Column]]:
+def _leaf_paths(data_type: DataType, path: tuple[str, ...]) -> Iterator[tuple[str, ...]]:
     if isinstance(data_type, StructType):
         for field in data_type:
-            yield from _leaves(value[field.name], field.dataType, (*path, field.name))
+            yield from _leaf_paths(field.dataType, (*path, field.name))
     else:
-        yield path, value
+        yield path
 
 
 def _branch_depth(ancestor: list[str], record_path: list[str]) -> int:

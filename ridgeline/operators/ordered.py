@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators.columns import named
 from ridgeline.operators.joins import lookup_join
 from ridgeline.operators.skew import split_large_groups
-from ridgeline.sources.scratch import checkpoint
+from ridgeline.runtime.scratch import checkpoint
 
 _SLICE = "_slice"
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.operators.joins import lookup_join, measured
-from ridgeline.session import max_group_rows
+from ridgeline.runtime.filesystem import count_listed
+from ridgeline.runtime.session import max_group_rows
 
 
 def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -29,6 +30,6 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     A large input has enough splits already, and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan._jdf.inputFiles()) >= cores or scan.rdd.getNumPartitions() >= cores:
+    if count_listed(scan) >= cores or scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores, key)

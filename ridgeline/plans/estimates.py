@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.times import utc_day
 from ridgeline.operators.describe import QUARTILES
 from ridgeline.plans.entities import archived, archived_planes, field, plane_count
-from ridgeline.sources.scratch import checkpoint
+from ridgeline.runtime.scratch import checkpoint
 
 # 2^14 registers put the standard error of a distinct count below 1%.
 _SKETCH_BITS = 14
@@ -58,7 +58,9 @@ def find_frequent_installations(documents: DataFrame, percent: float = 1.0) -> D
     """
     sizes = documents.select(field("installation_id"), plane_count()).dropna()
     held = F.col("estimated_planes")
-    totals = checkpoint(sizes.groupBy("installation_id").agg(F.sum("planes").alias("estimated_planes")))
+    totals = checkpoint(
+        sizes.groupBy("installation_id").agg(F.sum("planes").alias("estimated_planes"))
+    )
     totals = totals.withColumn("total_planes", totals.select(F.sum(held)).scalar())
     return totals.where((held > 0) & (held * 100 >= F.col("total_planes") * percent))
 

@@ -7,7 +7,7 @@ from ridgeline.operators.components import connected_components
 from ridgeline.operators.joins import lookup_join
 from ridgeline.operators.skew import spread
 from ridgeline.plans.entities import field
-from ridgeline.sources.scratch import checkpoint
+from ridgeline.runtime.scratch import checkpoint
 from ridgeline.sources.tables import archive
 
 # The sign of a JSON value -0.0. A quote after a letter ends a key; inside text it is escaped.
@@ -49,7 +49,9 @@ def group_sites(documents: DataFrame) -> DataFrame:
     rows = documents.select("doc_key", field("installation_id"), field("source_id"))
     heads = rows.dropna(subset="installation_id").groupBy("installation_id")
     rows = lookup_join(rows, heads.agg(F.min("doc_key").alias("head")), ["installation_id"])
-    rows = checkpoint(rows.select("doc_key", "source_id", "head", F.coalesce("head", "doc_key").alias("node")))
+    rows = checkpoint(
+        rows.select("doc_key", "source_id", "head", F.coalesce("head", "doc_key").alias("node"))
+    )
 
     uses = rows.select("source_id", F.col("node").alias("a")).dropna()
     spans = uses.groupBy("source_id").agg(F.min("a").alias("b"), F.max("a").alias("last"))

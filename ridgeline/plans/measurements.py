@@ -51,7 +51,9 @@ def measure_planes(plane_rows: DataFrame) -> DataFrame:
         ),
     )
     left = F.col("outline_area") - F.col("hole_area") - F.col("penetration_area")
-    usable = F.when((pitch >= 0) & (pitch < 90), F.greatest(left, F.lit(0)) / F.cos(F.radians(pitch)))
+    usable = F.when(
+        (pitch >= 0) & (pitch < 90), F.greatest(left, F.lit(0)) / F.cos(F.radians(pitch))
+    )
     return rows.withColumn("usable_area", usable).drop("pitch")
 
 
@@ -119,7 +121,9 @@ def usable_plane_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area of each archived plane that is left after its holes and penetrations."""
     parts = ("pitch", "outline.start", "holes.edges.start", "penetrations.ring.edges.start")
     documents = archived(spark, data_dir, *parts)
-    return measure_planes(planes(documents, *PLANE_KEY, "pitch", "outline", "holes", "penetrations"))
+    return measure_planes(
+        planes(documents, *PLANE_KEY, "pitch", "outline", "holes", "penetrations")
+    )
 
 
 def obstructions_on_planes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ from ridgeline.plans.tables import edge_columns
 from ridgeline.plans.wide import penetration_entries, ring_entries
 
 
-def pool_by_id(documents: DataFrame, items: Column, id_name: str, lists: Sequence[str]) -> DataFrame:
+def pool_by_id(
+    documents: DataFrame, items: Column, id_name: str, lists: Sequence[str]
+) -> DataFrame:
     """One row per member of `items`, its `lists` holding those of all members with its id."""
     rows = evaluate_once(documents, _items=items)
     everyone = F.col("_items")

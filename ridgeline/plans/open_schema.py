@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridgeline.operators.columns import nested_to_json
 from ridgeline.operators.nested import FieldPath, flatten_records, steps_of
-from ridgeline.operators.skew import spread
 from ridgeline.sources.discovery import infer_schema
 from ridgeline.sources.json_walk import JSON_TYPES, MEMBER, load_object, printable, walk
 from ridgeline.sources.parsing import parse_objects
@@ -50,7 +49,7 @@ def flatten_files(
     """
     steps = steps_of(record_path)
     schema = infer_schema(files, steps, [steps_of(path) for path in ancestors])
-    parsed = parse_objects(files, schema)
+    parsed = parse_objects(files, schema).where(F.col("document").isNotNull())
     documents = parsed.select(F.col("file_name").alias("_file_name"), "document.*")
     records = flatten_records(documents, steps, ancestors, ["_file_name"], rename_clashes=True)
     return records.withColumnRenamed("_file_name", "file_name")
@@ -58,7 +57,7 @@ def flatten_files(
 
 def list_plane_fields(files: DataFrame) -> DataFrame:
     """One row per leaf of each plane: objects are opened, and a list is given by its length."""
-    texts = spread(files, "file_name").select("file_name", F.col("content").cast("binary"))
+    texts = files.select("file_name", F.col("content").cast("binary"))
     return texts.mapInArrow(_plane_fields, from_arrow_schema(_PLANE_FIELDS))
 
 
@@ -67,7 +66,7 @@ def profile_paths(files: DataFrame) -> DataFrame:
 
     Each task sums its own files, so only a few rows per path are shuffled.
     """
-    texts = spread(files, "file_name").select(
+    texts = files.select(
         F.unix_micros("landed_at").alias("landed"), F.col("content").cast("binary")
     )
     return (

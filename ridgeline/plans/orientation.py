@@ -31,7 +31,8 @@ def newest_per_installation(documents: DataFrame, *summary: Column) -> DataFrame
     """
     rows = documents.select(field("installation_id"), "doc_key", created_at(), *summary)
     known = rows.where(F.col("installation_id").isNotNull())
-    return greatest_per_key(known, ["installation_id"], ["created_at", "doc_key"]).drop("created_at")
+    newest = greatest_per_key(known, ["installation_id"], ["created_at", "doc_key"])
+    return newest.drop("created_at")
 
 
 def needs_correction(ranges: Ranges = RECOMMENDED) -> Column:
@@ -85,7 +86,9 @@ def recommended_area(documents: DataFrame, ranges: Ranges = RECOMMENDED) -> Data
     return newest.withColumn("recommended_share", F.try_divide("recommended_area", "area"))
 
 
-def pick_best_planes(documents: DataFrame, count: int = 3, ranges: Ranges = RECOMMENDED) -> DataFrame:
+def pick_best_planes(
+    documents: DataFrame, count: int = 3, ranges: Ranges = RECOMMENDED
+) -> DataFrame:
     """The best planes of each installation's newest roof: most ranges met, then the largest."""
 
     def sort_key(plane: Column) -> Column:

@@ -14,8 +14,8 @@ from ridgeline.plans.entities import (
     raw_field,
     raw_planes,
 )
+from ridgeline.runtime.scratch import checkpoint
 from ridgeline.schema import FIELDS, PLANES, Kind
-from ridgeline.sources.scratch import checkpoint
 from ridgeline.sources.tables import archive
 
 MEASURES = ("area", "pitch", "azimuth", "total_roof_area", "radius")

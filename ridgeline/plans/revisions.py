@@ -7,15 +7,8 @@ from ridgeline.functions.lists import bound_to
 from ridgeline.operators.columns import named
 from ridgeline.operators.joins import lookup_join
 from ridgeline.operators.ordered import OrderedGroups, as_of_join, greatest_per_key
-from ridgeline.plans.entities import (
-    archived,
-    created_at,
-    delivered,
-    field,
-    plane_count,
-    plane_list,
-)
-from ridgeline.sources.scratch import checkpoint
+from ridgeline.plans.entities import archived, created_at, delivered, field, plane_count, plane_list
+from ridgeline.runtime.scratch import checkpoint
 
 _COMPARED = ("material", "area", "pitch", "azimuth")
 

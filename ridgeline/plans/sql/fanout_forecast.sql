@@ -6,7 +6,11 @@ WITH per_plane AS (
     GROUP BY doc_key, building_no, plane_no
 ),
 per_document AS (
-    SELECT doc_key, count(*) AS planes, sum(fan_out)::BIGINT AS wide_rows, max(fan_out) AS largest_fanout
+    SELECT
+        doc_key,
+        count(*) AS planes,
+        sum(fan_out)::BIGINT AS wide_rows,
+        max(fan_out) AS largest_fanout
     FROM per_plane
     GROUP BY ALL
 )

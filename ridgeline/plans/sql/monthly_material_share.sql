@@ -15,4 +15,5 @@ SELECT
         AS running_planes
 FROM counts AS this
 LEFT JOIN counts AS earlier
-    ON this.material = earlier.material AND this.month_start = earlier.month_start + INTERVAL 1 MONTH
+    ON this.material = earlier.material
+    AND this.month_start = earlier.month_start + INTERVAL 1 MONTH

@@ -9,6 +9,7 @@ from ridgeline.operators.clipping import sigma_clip
 from ridgeline.operators.columns import add_prefix, named
 from ridgeline.operators.describe import describe_by
 from ridgeline.operators.joins import lookup_join
+from ridgeline.operators.nested import explode_numbered
 from ridgeline.plans.entities import (
     EDGE_COUNT_PARTS,
     PLANE_KEY,
@@ -20,9 +21,9 @@ from ridgeline.plans.entities import (
     planes,
     weighted_planes,
 )
+from ridgeline.runtime.scratch import checkpoint
 from ridgeline.schema import DOCUMENT, keep_parts
 from ridgeline.sources.parsing import accepted, parse_documents
-from ridgeline.sources.scratch import checkpoint
 from ridgeline.sources.tables import landed_files
 
 _AREAS = {"total": "total_roof_area", "area": "area"}
@@ -74,15 +75,17 @@ def cube_of_planes(documents: DataFrame) -> DataFrame:
         )
 
     listed = documents.withColumn("planes", plane_list("material", "is_primary_building", "area"))
-    listed = listed.select("version", "planes", F.array(*map(first_positions, cells)).alias("firsts"))
-    rows = listed.select("version", "firsts", F.posexplode("planes").alias("position", "plane"))
+    listed = listed.select(
+        "version", "planes", F.array(*map(first_positions, cells)).alias("firsts")
+    )
+    rows = explode_numbered(listed, "planes", "plane")
+    opens_cell = [
+        F.array_contains(F.get("firsts", i), F.col("plane_no")) for i in range(len(cells))
+    ]
     finest = rows.groupBy("version", "plane.material", "plane.is_primary_building").agg(
         F.count("*").alias("planes"),
         F.sum("plane.area").alias("area"),
-        *(
-            F.count_if(F.array_contains(F.col("firsts")[i], F.col("position") + 1)).alias(f"opens_{i}")
-            for i in range(len(cells))
-        ),
+        *(F.count_if(opens).alias(f"opens_{i}") for i, opens in enumerate(opens_cell)),
     )
     # A document has one version, so only the two lower bits of the grouping id pick the count.
     opened = F.array(*(F.sum(f"opens_{i}") for i in range(len(cells))))

@@ -86,7 +86,9 @@ def explode_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per penetration, and one with nulls for a plane that has none."""
     rows = planes(archived(spark, data_dir, "penetrations.id"), *PLANE_KEY, "penetrations")
     rows = explode_numbered(rows, "penetrations", "penetration", outer=True)
-    return rows.select(*PLANE_KEY, "penetration_no", F.col("penetration.id").alias("penetration_id"))
+    return rows.select(
+        *PLANE_KEY, "penetration_no", F.col("penetration.id").alias("penetration_id")
+    )
 
 
 def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.lists import empty_to_null, length
-from ridgeline.operators.columns import named, stack
-from ridgeline.operators.nested import child_rows, explode_numbered
+from ridgeline.operators.columns import named, select_as, stack
+from ridgeline.operators.nested import child_rows, explode_numbered, flat_name
 from ridgeline.plans.entities import (
     OBSTRUCTION_KEY,
     PLANE_KEY,
@@ -17,10 +17,19 @@ from ridgeline.plans.entities import (
     obstructions,
     planes,
 )
-from ridgeline.plans.wide import OBSTRUCTION_COLUMNS, PLANE_COLUMNS
+from ridgeline.plans.wide import OBSTRUCTION_COLUMNS, PLANE_COLUMNS, edge_names
 
-_EDGE_NAMES = {"edge_start_x": "edge_x", "edge_start_y": "edge_y"}
-_BY_PLANE_ID = ("doc_key", "plane_id")
+
+def edge_table(parents: DataFrame, parent_id: str, edges: str, **ancestors: str) -> DataFrame:
+    """The edges at a path, tagged with their document, their parent's id and the `ancestors`."""
+    rows = child_rows(parents, ["doc_key", parent_id], edges, list(ancestors.values()), "edge")
+    names = {
+        "doc_key": "doc_key",
+        parent_id: parent_id,
+        **{name: flat_name(path) for name, path in ancestors.items()},
+        **edge_names("edge", "edge"),
+    }
+    return select_as(rows, names)
 
 
 def edge_columns(edge: str, prefix: str = "edge") -> list[Column]:
@@ -83,42 +92,29 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plane_exterior_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per outline edge of each plane that has an id."""
-    parents = archived_planes(spark, data_dir, *_BY_PLANE_ID, "outline")
-    edges = child_rows(parents, _BY_PLANE_ID, "outline", prefix="edge")
-    return edges.withColumnsRenamed(_EDGE_NAMES).select(*_BY_PLANE_ID, "edge_id", "edge_x", "edge_y")
+    parents = archived_planes(spark, data_dir, "doc_key", "plane_id", "outline")
+    return edge_table(parents, "plane_id", "outline")
 
 
 def plane_interior_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hole edge of each plane that has an id, with the hole's winding direction."""
-    parents = archived_planes(spark, data_dir, *_BY_PLANE_ID, "holes")
-    edges = child_rows(parents, _BY_PLANE_ID, "holes.edges", ["holes.windingDirection"], "edge")
-    return edges.withColumnsRenamed(_EDGE_NAMES).select(
-        *_BY_PLANE_ID,
-        F.col("holes_windingDirection").alias("winding_direction"),
-        "edge_id",
-        "edge_x",
-        "edge_y",
+    parents = archived_planes(spark, data_dir, "doc_key", "plane_id", "holes")
+    return edge_table(
+        parents, "plane_id", "holes.edges", winding_direction="holes.windingDirection"
     )
 
 
 def penetration_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per penetration edge of each plane that has an id, with the penetration's ids."""
-    parents = archived_planes(spark, data_dir, *_BY_PLANE_ID, "penetrations")
-    ids = ["penetrations.id", "penetrations.obstructionId"]
-    edges = child_rows(parents, _BY_PLANE_ID, "penetrations.ring.edges", ids, "edge")
-    return edges.withColumnsRenamed(_EDGE_NAMES).select(
-        *_BY_PLANE_ID,
-        *named(penetration_id="penetrations_id", obstruction_id="penetrations_obstructionId"),
-        "edge_x",
-        "edge_y",
-    )
+    parents = archived_planes(spark, data_dir, "doc_key", "plane_id", "penetrations")
+    ids = {"penetration_id": "penetrations.id", "obstruction_id": "penetrations.obstructionId"}
+    return edge_table(parents, "plane_id", "penetrations.ring.edges", **ids).drop("edge_id")
 
 
 def obstruction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ring edge of each obstruction that has an id."""
-    key = ("doc_key", "obstruction_id")
-    edges = child_rows(archived_obstructions(spark, data_dir, *key, "ring"), key, "ring", (), "edge")
-    return edges.withColumnsRenamed(_EDGE_NAMES).select(*key, "edge_id", "edge_x", "edge_y")
+    parents = archived_obstructions(spark, data_dir, "doc_key", "obstruction_id", "ring")
+    return edge_table(parents, "obstruction_id", "ring")
 
 
 def building_interior_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ OBSTRUCTION_COLUMNS = (
 )
 
 
-def _edge_names(short: str, edge: str) -> dict[str, str]:
+def edge_names(short: str, edge: str) -> dict[str, str]:
+    """For `select_as`: short names for the id and start of a flattened edge."""
     return {
         f"{short}_id": f"{edge}_id",
         f"{short}_x": f"{edge}_start_x",
@@ -77,8 +78,8 @@ def _edge_names(short: str, edge: str) -> dict[str, str]:
 # For `select_as`: short names for the columns that each wide table always has.
 SHORT_PLANE_NAMES = {
     **{name: path_name(name) for name in PLANE_COLUMNS},
-    **_edge_names("exterior", path_name("outline")),
-    **_edge_names("interior", path_name("holes.edges")),
+    **edge_names("exterior", path_name("outline")),
+    **edge_names("interior", path_name("holes.edges")),
     "winding_direction": WINDING_DIRECTION,
     "penetration_id": PENETRATION_ID,
     "obstruction_id": PENETRATED_BY,
@@ -87,12 +88,12 @@ SHORT_PLANE_NAMES = {
 }
 SHORT_OBSTRUCTION_NAMES = {
     **{name: path_name(name) for name in OBSTRUCTION_COLUMNS},
-    **_edge_names("edge", OBSTRUCTION_EDGE),
+    **edge_names("edge", OBSTRUCTION_EDGE),
 }
 SHORT_OUTLINE_NAMES = {
     "document_id": path_name("document_id"),
     "installation_id": path_name("installation_id"),
-    **_edge_names("edge", path_name("building_outline")),
+    **edge_names("edge", path_name("building_outline")),
 }
 
 
@@ -159,7 +160,9 @@ def ring_entries(outline: Column, holes: Column) -> Column:
         return F.struct(*named(exterior=exterior, interior=interior, winding_direction=direction))
 
     def of_hole(hole: Column) -> Column:
-        return F.transform(hole["edges"], lambda edge: entry(absent, edge, hole["windingDirection"]))
+        return F.transform(
+            hole["edges"], lambda edge: entry(absent, edge, hole["windingDirection"])
+        )
 
     outer = F.transform(members(outline), lambda edge: entry(edge, absent, absent))
     return F.concat(outer, flat_map(holes, of_hole))

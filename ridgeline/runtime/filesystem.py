@@ -39,6 +39,11 @@ class Location:
         self._fs.delete(self._path, True)
 
 
+def count_listed(scan: DataFrame) -> int:
+    """How many files Spark listed for a scan."""
+    return len(scan._jdf.inputFiles())
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The URIs that Spark listed for a file scan, as column `uri`, without passing Python."""
     spark = scan.sparkSession

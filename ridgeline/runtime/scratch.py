@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeline.sources.filesystem import Location
+from ridgeline.runtime.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -31,6 +31,12 @@ MAX_FIELDS = 10_000
 
 _FILES_PER_WALK = 16
 _LONG_DIGITS = 18
+_PLAIN_TYPES = {
+    frozenset({"boolean"}): BooleanType(),
+    frozenset({"integer"}): LongType(),
+    frozenset({"number"}): DoubleType(),
+    frozenset({"integer", "number"}): DoubleType(),
+}
 
 
 @dataclass
@@ -44,37 +50,43 @@ class _Seen:
         return sorted(step for step in self.below if step is not MEMBER)
 
 
-def widen_schema(files: DataFrame, declared: StructType, only: Sequence[Path] = ()) -> StructType:
+def widen_schema(
+    files: DataFrame,
+    declared: StructType,
+    only: Sequence[Path] = (),
+    versions: Sequence[str] | None = None,
+) -> StructType:
     """`declared` plus the fields that the files add to it, anywhere or under the paths `only`.
 
     Added objects become structs. All other added fields are text, lists as JSON, so that a field
-    whose type varies between files loses nothing.
+    whose type varies between files loses nothing. Given `versions`, other files add no fields.
     """
-    return _widened(declared, _scan_paths(files, only))
+    return _widened(declared, _scan_paths(files, only, versions))
 
 
 def infer_schema(files: DataFrame, record_path: Path = (), also: Sequence[Path] = ()) -> StructType:
     """The schema of the files' JSON objects: all of it, or `record_path` and the paths in `also`.
 
     Markers count as missing values. A field of mixed types is text, except along the record path,
-    where lists and objects win over stray plain values.
+    where lists and objects win over stray plain values and a step that no file has is a list.
     """
-    root = _scan_paths(files, [record_path, *also])
-    root.types = {"object"}
-    return _inferred(root, record_path)
+    return _along_path(_scan_paths(files, [record_path, *also]), record_path)
 
 
-def _scan_paths(files: DataFrame, only: Sequence[Path]) -> _Seen:
+def _scan_paths(
+    files: DataFrame, only: Sequence[Path], versions: Sequence[str] | None = None
+) -> _Seen:
+    in_task = partial(_distinct_paths, only, versions)
     found = (
         files.select(F.col("content").cast("binary"))
-        .mapInArrow(partial(_distinct_paths, only), "path array<string>, json_type string")
+        .mapInArrow(in_task, "path array<string>, json_type string")
         .groupBy("path")
         .agg(F.collect_set("json_type"))
         .take(MAX_FIELDS + 1)
     )
     if len(found) > MAX_FIELDS:
         raise ValueError(f"The files hold over {MAX_FIELDS} different fields; declare a schema")
-    root = _Seen()
+    root = _Seen({"object"})
     for path, types in found:
         node = root
         for step in path:
@@ -84,7 +96,7 @@ def _scan_paths(files: DataFrame, only: Sequence[Path]) -> _Seen:
 
 
 def _distinct_paths(
-    only: Sequence[Path], batches: Iterator[pa.RecordBatch]
+    only: Sequence[Path], versions: Sequence[str] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def whole_number(digits: str) -> int | str:
         return 0 if len(digits) <= _LONG_DIGITS else digits
@@ -94,6 +106,8 @@ def _distinct_paths(
         for start in range(0, len(batch), _FILES_PER_WALK):
             contents = batch["content"].slice(start, _FILES_PER_WALK).to_pylist()
             objects = [load_object(content, whole_number) for content in contents]
+            if versions is not None:
+                objects = [found for found in objects if found and found.get("version") in versions]
             for path, values, types in walk(objects, only):
                 if str in types and all(v in MARKERS for v in values if type(v) is str):
                     types = types - {str} | {type(None)}
@@ -118,18 +132,23 @@ def _widened(declared: DataType | None, seen: _Seen) -> DataType:
     return struct_of(**{key: _widened(known.get(key), seen.below[key]) for key in keys})
 
 
-def _inferred(seen: _Seen, ahead: Path | None) -> DataType:
-    """The type of a path; `ahead` is the rest of the record path, or None off that path."""
-    types = seen.types
-    if ahead is not None:
-        types = types & {"array"} or types & {"object"} or types
-    if types == {"array"}:
-        return ArrayType(_inferred(seen.below[MEMBER], ahead))
-    if types == {"object"}:
-        onward = {ahead[0]: ahead[1:]} if ahead else {}
-        return struct_of(**{key: _inferred(seen.below[key], onward.get(key)) for key in seen.keys()})
-    if types == {"boolean"}:
-        return BooleanType()
-    if types == {"integer"}:
-        return LongType()
-    return DoubleType() if types and types <= {"integer", "number"} else StringType()
+def _along_path(seen: _Seen, ahead: Path) -> DataType:
+    """The type of a step on the record path, of which `ahead` is the rest."""
+    if "array" in seen.types:
+        return ArrayType(_along_path(seen.below[MEMBER], ahead))
+    if not ahead and "object" not in seen.types:
+        return _inferred(seen)
+    fields = {key: _inferred(seen.below[key]) for key in seen.keys()}
+    if ahead:
+        onward = seen.below[ahead[0]]
+        onward.types = onward.types or {"array"}
+        fields[ahead[0]] = _along_path(onward, ahead[1:])
+    return struct_of(**fields)
+
+
+def _inferred(seen: _Seen) -> DataType:
+    if seen.types == {"array"}:
+        return ArrayType(_inferred(seen.below[MEMBER]))
+    if seen.types == {"object"}:
+        return struct_of(**{key: _inferred(seen.below[key]) for key in seen.keys()})
+    return _PLAIN_TYPES.get(frozenset(seen.types), StringType())

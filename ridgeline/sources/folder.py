@@ -7,9 +7,11 @@ sender upload under such a name and rename the file when it is complete.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.sources.filesystem import listed_files
+from ridgeline.runtime.filesystem import count_listed, listed_files
+from ridgeline.sources.tables import file_stream
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_FILES_PER_TASK = 4096
 
 
 def read_folder(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -19,23 +21,28 @@ def read_folder(spark: SparkSession, input_dir: str) -> DataFrame:
     that a failed upload is reported instead of overlooked.
     """
     scan = spark.read.format("binaryFile").load(input_dir)
-    scanned = scan.select(F.col("_metadata.file_path").alias("uri"))
-    encoded_name = F.substring_index("uri", "/", -1)
-    empty = (
-        listed_files(scan)
-        .join(scanned.hint("merge"), "uri", "left_anti")
-        .select(
-            F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.lit("").alias("content"),
-        )
-    )
-    return _as_files(scan).unionByName(empty, allowMissingColumns=True)
+    files = _bundled(_as_files(scan), count_listed(scan))
+    # In a URI a plus sign stands for itself, while `url_decode` would make it a space.
+    encoded = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
+    listed = listed_files(scan).select(F.url_decode(encoded).alias("file_name"))
+    empty = listed.join(files.select("file_name").hint("merge"), "file_name", "left_anti")
+    return files.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
 
 
 def watch_folder(spark: SparkSession, input_dir: str, files_per_batch: int = 100_000) -> DataFrame:
     """The folder's files as a stream. Empty files never appear in it."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _as_files(reader.option("maxFilesPerTrigger", files_per_batch).load(input_dir))
+    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
+    scan = reader.option("maxFilesPerTrigger", files_per_batch).load(input_dir)
+    return _bundled(_as_files(scan), files_per_batch)
+
+
+def _bundled(scan: DataFrame, files: int) -> DataFrame:
+    """Give each task some thousand small files, without a shuffle.
+
+    By default Spark puts no more than 32 in a task, and every task then writes tiny outputs.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(cores, files // _FILES_PER_TASK))
 
 
 def _as_files(scan: DataFrame) -> DataFrame:

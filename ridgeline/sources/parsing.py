@@ -9,7 +9,6 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType, Varia
 from ridgeline.functions.lists import has_members, members
 from ridgeline.functions.values import SUPPORTED_VERSIONS, is_supported
 from ridgeline.operators.columns import distinct_names, evaluate_once
-from ridgeline.operators.skew import spread
 from ridgeline.schema import BUILDINGS, DOCUMENT, PLANES, struct_of
 
 MALFORMED = "malformed_json"
@@ -33,7 +32,9 @@ class InvalidDocumentError(Exception):
     """A strict run met files that cannot be processed."""
 
     def __init__(self, invalid_files: int, file_name: str, reason: str, detail: str):
-        super().__init__(f"{invalid_files} invalid file(s), such as {file_name}: {reason} ({detail})")
+        super().__init__(
+            f"{invalid_files} invalid file(s), such as {file_name}: {reason} ({detail})"
+        )
         self.invalid_files = invalid_files
         self.file_name = file_name
         self.reason = reason
@@ -52,7 +53,7 @@ def parse_objects(files: DataFrame, schema: StructType) -> DataFrame:
     # comes second only if the content was exactly one value.
     seal = F.xxhash64(content)
     sealed = F.concat(F.lit("["), content, F.lit(","), seal.cast("string"), F.lit("]"))
-    rows = evaluate_once(spread(files, "file_name"), _json=F.try_parse_json(sealed))
+    rows = evaluate_once(files, _json=F.try_parse_json(sealed))
     is_one_value = (F.try_variant_get("_json", "$[1]", "bigint") == seal) & F.is_valid_utf8(content)
     value = F.try_variant_get("_json", "$[0]", "variant")
     document = F.when(is_one_value, value.try_cast(schema).cast(_with_distinct_names(schema)))

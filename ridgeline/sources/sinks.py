@@ -4,25 +4,18 @@ Each table is a subfolder of the output folder. Writing it again replaces that t
 nothing else. Each writer returns a lazy scan of what it wrote.
 """
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridgeline.operators.columns import nested_to_json
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # RFC 4180 quoting, and nothing trimmed, so that any text comes back as it was written.
 _CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -56,12 +49,3 @@ def write_parquet(
     path = f"{output_dir}/{name}"
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run a Spark action per item at the same time, so that one job's tail leaves no core idle."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in running]

@@ -6,7 +6,7 @@ file_objects AS (
     WHERE CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' END
 ),
 file_parsed AS (
-    SELECT file_name, landed_at, unnest(json_transform(doc, '{
+    SELECT file_name, landed_at, doc, unnest(json_transform(doc, '{
         "id": "VARCHAR", "installationId": "VARCHAR", "dateCreated": "VARCHAR",
         "version": "VARCHAR", "externalSiteModelSourceId": "VARCHAR",
         "siteModel": {
@@ -28,7 +28,8 @@ file_parsed AS (
                             "edges": [{"id": "VARCHAR", "start": {"x": "DOUBLE", "y": "DOUBLE"}}]},
                         "interiorRings": [{
                             "windingDirection": "VARCHAR",
-                            "edges": [{"id": "VARCHAR", "start": {"x": "DOUBLE", "y": "DOUBLE"}}]}]},
+                            "edges": [{"id": "VARCHAR", "start": {"x": "DOUBLE", "y": "DOUBLE"}}]
+                        }]},
                     "penetrations": [{
                         "id": "VARCHAR", "obstructionId": "VARCHAR",
                         "ring": {
@@ -52,8 +53,10 @@ file_verdicts AS (
         CASE
             WHEN coalesce(list_sum([len(b.mountingplanes) FOR b IN sitemodel.buildings]), 0) = 0
                 THEN 'no_mounting_planes'
-            WHEN list_bool_or([b.polygon IS NULL FOR b IN sitemodel.buildings])
-                THEN 'missing_building_polygon'
+            WHEN list_bool_or([
+                json_type(b, '$.polygon') IS DISTINCT FROM 'OBJECT'
+                FOR b IN json_extract(doc, '$.siteModel.buildings[*]')
+            ]) THEN 'missing_building_polygon'
         END AS structural_reason,
         CASE
             WHEN p.file_name IS NULL THEN 'malformed_json'
@@ -85,7 +88,7 @@ file_sizes AS (
 ),
 -- The accepted files, with the file name as doc_key.
 file_input AS (
-    SELECT file_name AS doc_key, landed_at AS received_at, * EXCLUDE (file_name, landed_at)
+    SELECT file_name AS doc_key, landed_at AS received_at, * EXCLUDE (file_name, landed_at, doc)
     FROM file_parsed
     WHERE file_name IN (SELECT file_name FROM file_verdicts WHERE reason IS NULL)
 )

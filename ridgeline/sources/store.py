@@ -8,15 +8,14 @@ were, and its restart writes batch N again. One job writes to a folder at a time
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridgeline.operators.joins import lookup_join
+from ridgeline.runtime.filesystem import Location
 from ridgeline.schema import merge_types
-from ridgeline.sources.filesystem import Location
 from ridgeline.sources.sinks import write_parquet
 
 
@@ -30,19 +29,25 @@ class Batch:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and any new fields to its schema. Returns them as written."""
-        return self._write(name, rows, self.tables.get(name))
+        return self._write(name, rows, None, self.tables.get(name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content. Returns them as written."""
-        return self._write(name, rows, None)
+    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Add rows that supersede all earlier rows of their keys; nothing else is rewritten."""
+        return self._write(name, rows, key, self.tables.get(name))
 
-    def _write(self, name: str, rows: DataFrame, earlier: dict | None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Make the rows the table's whole content; `key` is that of any later upserts."""
+        return self._write(name, rows, key, None)
+
+    def _write(
+        self, name: str, rows: DataFrame, key: str | None, earlier: dict | None
+    ) -> DataFrame:
         written = write_parquet(rows, f"{self._folder}/{name}", f"batch={self.number}")
-        schemas = [StructType.fromJson(earlier["schema"])] if earlier else []
-        self.tables[name] = {
-            "batches": [*(earlier["batches"] if earlier else []), self.number],
-            "schema": reduce(merge_types, [*schemas, written.schema]).jsonValue(),
-        }
+        batches, schema = [self.number], written.schema
+        if earlier:
+            batches = earlier["batches"] + batches
+            schema = merge_types(StructType.fromJson(earlier["schema"]), schema)
+        self.tables[name] = {"key": key, "batches": batches, "schema": schema.jsonValue()}
         return written
 
 
@@ -64,33 +69,36 @@ class TableStore:
         return epoch <= self._last_commit()["epoch"]
 
     def read(self, name: str) -> DataFrame:
-        """All rows of a table that only grows or is replaced whole."""
-        return self._scan(name).drop("batch")
-
-    def read_latest(self, name: str, key: str) -> DataFrame:
-        """A table in which a batch supersedes all earlier rows of the keys it holds.
+        """A table's rows. The result is a snapshot, which later commits do not change.
 
-        An upsert is then an append of the changed keys alone. Here the keys of the later batches
-        mask the first, which as a rule is by far the largest and is not shuffled.
+        Where there were upserts, their keys mask the first batch, which as a rule is by far the
+        largest and is not shuffled while those keys are few.
         """
-        rows = self._scan(name)
-        first, *later = self._commit["tables"][name]["batches"]
-        if later:
+        rows, table = self._scan(name)
+        key, (first, *later) = table["key"], table["batches"]
+        if key and later:
             changed = rows.where(F.col("batch") > first).groupBy(key)
             rows = lookup_join(rows, changed.agg(F.max("batch").alias("_latest")), [key])
             rows = rows.where(F.col("batch") == F.coalesce("_latest", "batch"))
         return rows.drop("batch", "_latest")
 
-    def lookup(self, name: str, key: str, wanted: DataFrame) -> DataFrame:
-        """The rows of `read_latest` whose key occurs in `wanted`."""
-        rows = lookup_join(self._scan(name), wanted.select(key).distinct(), [key], "inner")
+    def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a keyed table whose key occurs in `wanted`."""
+        rows, table = self._scan(name)
+        key = table["key"]
+        rows = lookup_join(rows, wanted.select(key).distinct(), [key], "inner")
         rows = rows.withColumn("_latest", F.max("batch").over(Window.partitionBy(key)))
         return rows.where(F.col("batch") == F.col("_latest")).drop("batch", "_latest")
 
-    def compact(self, name: str, key: str | None = None) -> None:
-        """Fold a table's batches into one. The old folders stay, for readers still on them."""
-        with self.batch() as batch:
-            batch.replace(name, self.read_latest(name, key) if key else self.read(name))
+    def compact(self, from_batches: int = 2) -> None:
+        """Fold each keyed table that has this many batches into one.
+
+        The old folders stay where they are, for readers that are still on them.
+        """
+        for name, table in self._last_commit()["tables"].items():
+            if table["key"] and len(table["batches"]) >= from_batches:
+                with self.batch() as batch:
+                    batch.replace(name, self.read(name), table["key"])
 
     @contextmanager
     def batch(self, epoch: int | None = None) -> Iterator[Batch]:
@@ -100,15 +108,16 @@ class TableStore:
         yield batch
         commit = {"tables": batch.tables, "epoch": last["epoch"] if epoch is None else epoch}
         self._commit_file(batch.number).create_text(json.dumps(commit))
+        self._number, self._commit = batch.number, commit
 
-    def _scan(self, name: str) -> DataFrame:
+    def _scan(self, name: str) -> tuple[DataFrame, dict]:
         table = self._last_commit()["tables"].get(name)
         if table is None:
             raise FileNotFoundError(f"No table {name} has been committed in {self.folder}")
         root = f"{self.folder}/{name}"
         schema = StructType.fromJson(table["schema"]).add("batch", "long")
         folders = [f"{root}/batch={number}" for number in table["batches"]]
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders), table
 
     def _last_commit(self) -> dict:
         # Commits are numbered without gaps, so doubling strides find the last without a listing.

@@ -4,8 +4,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType, TimestampType
 
+from ridgeline.operators.skew import spread
 from ridgeline.schema import DOCUMENT, keep_parts, merge_types, struct_of
 
 FILES = struct_of(file_name=StringType(), landed_at=TimestampType(), content=StringType())
@@ -52,7 +54,7 @@ def feed(spark: SparkSession, data_dir: str) -> DocumentTable:
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input folder in table form: the name, arrival time and text of each file."""
-    return spark.read.schema(FILES).parquet(f"{data_dir}/roof_files.parquet")
+    return spread(spark.read.schema(FILES).parquet(f"{data_dir}/roof_files.parquet"), "file_name")
 
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,12 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_parquet(spark, f"{data_dir}/roof_files.parquet", FILES)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes late files; by default Spark ignores those a week out of date."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # A file stream refuses a path that is a single file, but takes a pattern that matches one.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    return file_stream(spark).schema(schema).parquet(f"{parent}{slash}{{{name}}}")

@@ -19,10 +19,10 @@ from ridgeline.plans.entities import (
     supported,
 )
 from ridgeline.plans.orientation import needs_correction, newest_per_installation
-from ridgeline.sources.scratch import fresh_folder
+from ridgeline.runtime.scratch import fresh_folder
 from ridgeline.sources.store import Batch
-from ridgeline.sources.tables import archive, feed
-from ridgeline.streaming.runner import FeedJob
+from ridgeline.sources.tables import DocumentTable, archive, feed
+from ridgeline.streaming.runner import FeedJob, cached
 
 
 class CorrectedPlanes(FeedJob):
@@ -40,7 +40,7 @@ class CorrectedPlanes(FeedJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.first_deliveries(stream)
 
-    def store_rows(self, rows: DataFrame, batch: Batch) -> None:
+    def write(self, rows: DataFrame, batch: Batch) -> None:
         key = ("delivery_id", "building_no", "plane_no")
         corrected = planes(supported(rows), *key, *self.PARTS).select(
             *key,
@@ -50,11 +50,10 @@ class CorrectedPlanes(FeedJob):
             *(allowed.clamp(F.col(angle)).alias(angle) for angle, allowed in self.ranges.items()),
             needs_correction(self.ranges).alias("corrected"),
         )
-        batch.append(self.TABLE, corrected)
-        batch.append(self.SET_ASIDE, rows.where(~is_supported(F.col("version"))).drop("siteModel"))
-
-    def read(self) -> DataFrame:
-        return self.store.read(self.TABLE)
+        unsupported = rows.where(~is_supported(F.col("version"))).drop("siteModel")
+        with cached(rows):
+            batch.append(self.TABLE, corrected)
+            batch.append(self.SET_ASIDE, unsupported)
 
     def set_aside(self) -> DataFrame:
         """The deliveries with an unsupported version; the feed still holds their site models."""
@@ -73,15 +72,13 @@ class CurrentModels(FeedJob):
         rows = supported(stream).select(field("installation_id"), created_at(), plane_count(), "*")
         return rows.where(F.col("installation_id").isNotNull())
 
-    def store_rows(self, rows: DataFrame, batch: Batch) -> None:
+    def write(self, rows: DataFrame, batch: Batch) -> None:
         key, order = "installation_id", ("created_at", "delivery_id")
         if self.store.has(self.TABLE):
-            batch.append(self.TABLE, newer_than_stored(self.store, self.TABLE, rows, key, order))
+            winners = newer_than_stored(self.store, self.TABLE, rows, key, order)
         else:
-            batch.append(self.TABLE, greatest_per_key(rows, [key], order))
-
-    def read(self) -> DataFrame:
-        return self.store.read_latest(self.TABLE, "installation_id")
+            winners = greatest_per_key(rows, [key], order)
+        batch.upsert(self.TABLE, winners, key)
 
 
 class AreaChanges(FeedJob):
@@ -91,13 +88,14 @@ class AreaChanges(FeedJob):
     PARTS = ("area",)
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, archived: DataFrame, tolerance: float = 0.1
+        self, spark: SparkSession, output_dir: str, archived: DocumentTable, tolerance: float = 0.1
     ):
         super().__init__(spark, output_dir)
         self.tolerance = tolerance
         # The archive is reduced to a row per installation once per start, not per micro-batch.
+        documents = supported(archived.read(*self.PARTS))
         self._baseline, self._baseline_bytes = measured(
-            newest_per_installation(supported(archived), positive_area().alias("old_area"))
+            newest_per_installation(documents, positive_area().alias("old_area"))
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -105,7 +103,7 @@ class AreaChanges(FeedJob):
         rows = supported(stream).select("delivery_id", field("installation_id"), area)
         return self.first_deliveries(rows)
 
-    def store_rows(self, rows: DataFrame, batch: Batch) -> None:
+    def write(self, rows: DataFrame, batch: Batch) -> None:
         rows = lookup_join(rows, self._baseline, ["installation_id"], "left", self._baseline_bytes)
         old, new = F.col("old_area"), F.col("new_area")
         status = (
@@ -116,9 +114,6 @@ class AreaChanges(FeedJob):
         compared = rows.select("delivery_id", "doc_key", old, new, status.alias("status"))
         batch.append(self.TABLE, compared)
 
-    def read(self) -> DataFrame:
-        return self.store.read(self.TABLE)
-
 
 def stream_corrected_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's planes with corrected angles, each delivery counted once."""
@@ -135,5 +130,5 @@ def stream_current_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_area_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivery's roof area is more than 10% off its installation's archived one."""
-    archived = archive(spark, data_dir).read(*AreaChanges.PARTS)
-    return AreaChanges(spark, fresh_folder(spark, "stream"), archived).follow(feed(spark, data_dir))
+    job = AreaChanges(spark, fresh_folder(spark, "stream"), archive(spark, data_dir))
+    return job.follow(feed(spark, data_dir))

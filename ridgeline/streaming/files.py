@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.times import utc_day
 from ridgeline.jobs.export import ExportOptions
 from ridgeline.jobs.incremental import ROW_COUNTS, IncrementalExport
-from ridgeline.sources.scratch import fresh_folder
+from ridgeline.runtime.scratch import fresh_folder
 from ridgeline.sources.store import Batch
 from ridgeline.sources.tables import landing_files
 from ridgeline.streaming.runner import StreamJob

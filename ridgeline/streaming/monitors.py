@@ -10,10 +10,10 @@ from ridgeline.functions.values import holds, is_supported
 from ridgeline.operators.columns import named
 from ridgeline.operators.describe import sample_deviation
 from ridgeline.plans.entities import created_at, field, planes, supported
-from ridgeline.sources.scratch import fresh_folder
+from ridgeline.runtime.scratch import fresh_folder
 from ridgeline.sources.store import Batch
 from ridgeline.sources.tables import feed
-from ridgeline.streaming.runner import FeedJob
+from ridgeline.streaming.runner import FeedJob, cached
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -39,11 +39,8 @@ class MaterialStats(FeedJob):
         rows = planes(deliveries, *self.PARTS).dropna(subset="material")
         return rows.groupBy("material").agg(*figures)
 
-    def store_rows(self, rows: DataFrame, batch: Batch) -> None:
-        batch.append(self.TABLE, rows)
-
-    def read(self) -> DataFrame:
-        return self.store.read_latest(self.TABLE, "material")
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        batch.upsert(self.TABLE, rows, "material")
 
 
 class DailyIntake(FeedJob):
@@ -62,18 +59,16 @@ class DailyIntake(FeedJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         saves = stream.select("delivery_id", "version", "received_at", created_at())
         delay = F.unix_micros("received_at") - F.unix_micros("created_at")
-        days = self.first_deliveries(saves).groupBy(utc_day(F.col("created_at")).alias("created_day"))
+        day = utc_day(F.col("created_at")).alias("created_day")
+        days = self.first_deliveries(saves).groupBy(day)
         return days.agg(
             F.count("*").alias("deliveries"),
             F.count_if(~is_supported(F.col("version"))).alias("unsupported"),
             F.count_if(delay > self.late_after // _MICROSECOND).alias("late"),
         )
 
-    def store_rows(self, rows: DataFrame, batch: Batch) -> None:
-        batch.append(self.TABLE, rows)
-
-    def read(self) -> DataFrame:
-        return self.store.read_latest(self.TABLE, "created_day")
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        batch.upsert(self.TABLE, rows, "created_day")
 
 
 class EditSessions(FeedJob):
@@ -86,7 +81,9 @@ class EditSessions(FeedJob):
     TABLE = "edit_sessions"
     PARTS = ("date_created",)
 
-    def __init__(self, spark: SparkSession, output_dir: str, gap: timedelta = timedelta(minutes=30)):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, gap: timedelta = timedelta(minutes=30)
+    ):
         super().__init__(spark, output_dir)
         self._gap = gap // _MICROSECOND
 
@@ -94,24 +91,25 @@ class EditSessions(FeedJob):
         saves = stream.select("delivery_id", field("installation_id"), created_at()).dropna()
         return self.first_deliveries(saves)
 
-    def store_rows(self, rows: DataFrame, batch: Batch) -> None:
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            batch.upsert(self.TABLE, self._sessions(rows), "installation_id")
+
+    def _sessions(self, rows: DataFrame) -> DataFrame:
+        """All sessions of the installations that have a save among the rows."""
         saves = named(first_saved_at="created_at", last_saved_at="created_at", saves=F.lit(1))
         # Saves within one stretch of `gap` share a session. Folding them first leaves the window
         # below with rows that the calendar bounds, however busy an installation is.
         stretch = F.floor(F.unix_micros("first_saved_at") / self._gap)
         spans = self._folded(rows.select("installation_id", *saves).withColumn("_part", stretch))
         if self.store.has(self.TABLE):
-            spans = spans.unionByName(self.store.lookup(self.TABLE, "installation_id", rows))
+            spans = spans.unionByName(self.store.lookup(self.TABLE, rows))
 
         in_order = Window.partitionBy("installation_id").orderBy("first_saved_at")
         reached = F.max("last_saved_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pause = F.unix_micros("first_saved_at") - F.unix_micros(reached)
         spans = spans.withColumn("_starts", holds(pause > self._gap).cast("int"))
-        sessions = self._folded(spans.withColumn("_part", F.sum("_starts").over(in_order)))
-        batch.append(self.TABLE, sessions)
-
-    def read(self) -> DataFrame:
-        return self.store.read_latest(self.TABLE, "installation_id")
+        return self._folded(spans.withColumn("_part", F.sum("_starts").over(in_order)))
 
     @staticmethod
     def _folded(spans: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """What all streaming jobs share: starting, committing each micro-batch once, and catching up."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ridgeline.sources.scratch import checkpoint
 from ridgeline.sources.store import Batch, TableStore
 from ridgeline.sources.tables import DocumentTable
 
@@ -20,6 +21,7 @@ class StreamJob(ABC):
     """A stream whose micro-batches each become one commit to the tables of an output folder."""
 
     output_mode = "append"
+    batches_until_compaction = 200
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.store = TableStore(spark, output_dir)
@@ -38,19 +40,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as "1 minute", or only until it is caught up."""
-        spark = self.store.spark
-        if spark.conf.get(_STATE_STORE, None) is None:
-            for setting, value in _ROCKSDB.items():
-                spark.conf.set(setting, value)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.commit_epoch)
-            .option("checkpointLocation", f"{self.store.folder}/_checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        with _state_off_heap(self.store.spark):
+            return (
+                self.prepare(stream)
+                .writeStream.outputMode(self.output_mode)
+                .foreachBatch(self.commit_epoch)
+                .option("checkpointLocation", f"{self.store.folder}/_checkpoint")
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
@@ -58,27 +57,26 @@ class StreamJob(ABC):
         return self.read()
 
     def commit_epoch(self, rows: DataFrame, epoch: int) -> None:
-        """Commit a micro-batch. After a stop Spark repeats the last one, which may be in already."""
+        """Commit a micro-batch, unless it is one that Spark repeats after a stop."""
         if self.store.has_epoch(epoch):
             # Spark's state only advances if the rows are consumed.
             rows.write.format("noop").mode("append").save()
             return
         with self.store.batch(epoch) as batch:
             self.write(rows, batch)
+        self.store.compact(from_batches=self.batches_until_compaction)
 
 
 class FeedJob(StreamJob):
     """A job on the update feed."""
 
+    TABLE: str
+    """The table that holds the job's result."""
     PARTS: tuple[str, ...] = ()
     """The parts of a document that the job reads; all of it if empty."""
 
-    @abstractmethod
-    def store_rows(self, rows: DataFrame, batch: Batch) -> None:
-        """Turn one micro-batch into writes. The rows may be read any number of times."""
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.store_rows(checkpoint(rows), batch)
+    def read(self) -> DataFrame:
+        return self.store.read(self.TABLE)
 
     def follow(self, table: DocumentTable) -> DataFrame:
         """Catch up with a feed table, and return the result."""
@@ -88,3 +86,26 @@ class FeedJob(StreamJob):
     def first_deliveries(stream: DataFrame) -> DataFrame:
         """Drop deliveries that are sent again, however late. The state holds only their ids."""
         return stream.dropDuplicates(["delivery_id"])
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch that is read twice, so that its stateful steps run once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Have a stream started in the block use RocksDB, unless the session names a state store."""
+    unset = [name for name in _ROCKSDB if spark.conf.get(name, None) is None]
+    ours = unset if _STATE_STORE in unset else []
+    for name in ours:
+        spark.conf.set(name, _ROCKSDB[name])
+    try:
+        yield
+    finally:
+        for name in ours:
+            spark.conf.unset(name)

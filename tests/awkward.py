@@ -71,7 +71,9 @@ class Awkward:
         return {
             "id": self._text(f"d{self.random.randrange(70)}"),
             "installationId": "hot" if draw() < 1 / 3 else self._text(f"i{pick(range(120))}"),
-            "dateCreated": pick([saved, saved, saved, pick(DATES), pick(UNREADABLE_DATES + MISSING)]),
+            "dateCreated": pick(
+                [saved, saved, saved, pick(DATES), pick(UNREADABLE_DATES + MISSING)]
+            ),
             "version": pick(["v1", "v2", "v3"] * 9 + ["v4", "v4", "V1", "v2 ", "None", None]),
             "externalSiteModelSourceId": self._text(f"i{pick(range(260))}"),
             "siteModel": self._maybe(site),
@@ -124,7 +126,9 @@ class Awkward:
         x = self.random.randrange(7) * 2.5 if x is None else x
         y = self.random.randrange(3) * 2.5 if y is None else y
         if self.random.random() < 0.03:
-            return self.random.choice([None, *({"x": x, "y": v} for v in (None, math.nan, math.inf))])
+            return self.random.choice(
+                [None, *({"x": x, "y": v} for v in (None, math.nan, math.inf))]
+            )
         return {"x": x or self.random.choice([0.0, -0.0]), "y": y}
 
     def _ring(self, size: float) -> dict:
@@ -136,7 +140,10 @@ class Awkward:
 
     def _polygon(self) -> dict | None:
         def hole() -> dict:
-            return {"windingDirection": self._text("Clockwise", "CounterClockwise"), **self._ring(2)}
+            return {
+                "windingDirection": self._text("Clockwise", "CounterClockwise"),
+                **self._ring(2),
+            }
 
         outline = self._maybe(self._ring(5))
         return self._maybe({"exteriorRing": outline, "interiorRings": self._some(hole, 2)})
@@ -193,7 +200,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     documents = [source.document() for _ in range(200)]
     documents += [documents[0]] * 30 + shuffled(documents, 10)
     keys = shuffled(range(-20, 1000), len(documents))
-    archive = [{**row, "doc_key": key, "received_at": arrival()} for row, key in zip(documents, keys)]
+    archive = [
+        {**row, "doc_key": key, "received_at": arrival()} for row, key in zip(documents, keys)
+    ]
 
     feed = [{**source.document(), "delivery_id": n, "received_at": arrival()} for n in range(150)]
     feed += shuffled(feed, 15) + [feed[0]] * 20

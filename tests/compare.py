@@ -1,5 +1,6 @@
 """Comparing results as unordered tables, and running the cross-check SQL."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -29,6 +30,15 @@ def select(data_dir: str, statement: str) -> list[tuple]:
     return tuples(run_sql(data_dir, crosscheck.with_views(statement)))
 
 
+def csv_rows(table: Path) -> list[dict[str, str]]:
+    """The rows of a written CSV table, as Python's own reader sees them."""
+    rows = []
+    for part in sorted(table.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows in a fixed order: by their exact values first, then by their floats."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

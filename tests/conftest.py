@@ -1,10 +1,9 @@
 import os
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from ridgeline.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
+from ridgeline.runtime.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
 from tests.awkward import write_awkward_tables
 from tests.documents import write_tables
 
@@ -16,6 +15,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests are many short jobs, for which the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result that depends on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -40,13 +41,17 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Lower the limits until small tables take the paths meant for hot keys and large lookups."""
-    limits = {MAX_GROUP_ROWS: "12", MAX_BROADCAST_BYTES: "0"}
-    limits["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
-    for name, value in limits.items():
-        spark.conf.set(name, value)
-    yield
-    for name in limits:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def strained(spark: SparkSession) -> SparkSession:
+    """A session with limits so low that small tables take the paths meant for huge ones."""
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, "12")
+    session.conf.set(MAX_BROADCAST_BYTES, "0")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture(params=["spark", "strained"])
+def either(request: pytest.FixtureRequest) -> SparkSession:
+    """Runs a test in the ordinary session and again in the strained one."""
+    return request.getfixturevalue(request.param)

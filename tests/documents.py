@@ -58,12 +58,20 @@ def worked_example() -> dict:
     hole = {"windingDirection": "Clockwise", **ring((1, 1), (1, 2), (2, 1))}
     vent = {"id": "pen1", "obstructionId": "o1", "ring": ring((5, 5), (6, 6))}
     large = plane(
-        "p1", pitchAngle="20", azimuthAngle="300", polygon=polygon(square(), hole), penetrations=[vent]
+        "p1", pitchAngle="20", azimuthAngle="300", polygon=polygon(
+            square(), hole
+        ), penetrations=[vent]
     )
     triangle = polygon(ring((10, 0), (20, 0), (10, 10)))
     small = plane("p2", area="50", pitchAngle="37.5", azimuthAngle="45", polygon=triangle)
     obstructions = [
-        {"id": "o1", "shapeType": "Ring", "featureName": "Rectangle", "radius": "0", "ring": square()},
+        {
+            "id": "o1",
+            "shapeType": "Ring",
+            "featureName": "Rectangle",
+            "radius": "0",
+            "ring": square(),
+        },
         {"id": "o2", "shapeType": "Circle", "featureName": "Flue", "radius": "12", "ring": ring()},
     ]
     return document(
