@@ -22,6 +22,7 @@ from ridgeline.sources.sinks import write_csv, write_json_lines, write_parquet
 from ridgeline.sources.tables import archive, feed
 from ridgeline.streaming import deliveries, monitors
 from ridgeline.streaming.files import FileExport
+from ridgeline.streaming.runner import StreamJob
 
 Arguments = argparse.Namespace
 
@@ -61,16 +62,22 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args).show(truncate=40)
+        result = args.run(SparkSession.getActiveSession() or build_session(), args)
     except InvalidDocumentError as stop:
         print(f"Stopped: {stop}", file=sys.stderr)
         return 1
+    if result is None:
+        print("Nothing has arrived yet.")
+    else:
+        result.show(truncate=40)
     return 0
 
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn a folder of site files into CSV tables, statistics and corrected angles."""
-    return export_folder(spark, args.input_dir, args.output_dir, _export_options(args))
+    ranges = {angle: AngleRange(*getattr(args, angle)) for angle in RECOMMENDED}
+    options = _export_options(args, strict=args.strict, ranges=ranges)
+    return export_folder(spark, args.input_dir, args.output_dir, options)
 
 
 def _resume(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -87,11 +94,10 @@ def _replay(spark: SparkSession, args: Arguments) -> DataFrame:
     return export.quarantine().groupBy("reason").count()
 
 
-def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
+def _watch(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Export files as they land in a folder."""
     job = FileExport(spark, args.output_dir, _export_options(args))
-    job.start(watch_folder(spark, args.input_dir), args.every).awaitTermination()
-    return job.read()
+    return _streamed(job, watch_folder(spark, args.input_dir), args.every)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -118,15 +124,14 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return table.read()
 
 
-def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
+def _follow(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a streaming job on the feed."""
     kind = _FOLLOWERS[args.target]
     if kind is deliveries.AreaChanges:
         job = kind(spark, args.output_dir, archive(spark, args.data_dir))
     else:
         job = kind(spark, args.output_dir)
-    job.start(feed(spark, args.data_dir).stream(*job.PARTS), args.every).awaitTermination()
-    return job.read()
+    return _streamed(job, feed(spark, args.data_dir).stream(*job.PARTS), args.every)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -135,13 +140,13 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return _FORMATS[args.format](rows, args.output_dir, args.target) if args.output_dir else rows
 
 
-def _export_options(args: Arguments) -> ExportOptions:
-    ranges = {
-        angle: AngleRange(*getattr(args, angle, usual)) for angle, usual in RECOMMENDED.items()
-    }
-    return ExportOptions(
-        args.versions, getattr(args, "strict", False), not args.listed_only, ranges
-    )
+def _streamed(job: StreamJob, stream: DataFrame, every: str | None) -> DataFrame | None:
+    job.start(stream, every).awaitTermination()
+    return job.read() if job.store.has_epoch(0) else None
+
+
+def _export_options(args: Arguments, **more: object) -> ExportOptions:
+    return ExportOptions(versions=args.versions, unlisted_fields=not args.listed_only, **more)
 
 
 def _parser() -> argparse.ArgumentParser:

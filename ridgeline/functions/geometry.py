@@ -7,13 +7,14 @@ one back to the first. x points east and y north.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridgeline.functions.lists import count_where, length, sum_over
+from ridgeline.functions.lists import bound_to, count_where, length, sum_over
 from ridgeline.functions.values import holds, is_finite
 
 # A ring enclosing less than this many square feet has no direction.
 _FLAT_AREA = 1e-6
 # A point within this many feet of an edge lies on it.
 _TOUCHING = 1e-9
+_LEAST_PER_STRIP = 8
 
 
 def point(x: Column, y: Column) -> Column:
@@ -78,8 +79,8 @@ def mean_corner(ring: Column) -> Column:
     return F.when(is_sound(ring), point(x / length(ring), y / length(ring)))
 
 
-def region(ring: Column) -> Column:
-    """A sound ring prepared for many `covers` tests: its bounding box and sides; otherwise null."""
+def region(ring: Column, label: Column) -> Column:
+    """A sound ring prepared for many point tests: its bounding box, label and sides; else null."""
     xs, ys = ring["start"]["x"], ring["start"]["y"]
     return F.when(
         is_sound(ring),
@@ -88,12 +89,38 @@ def region(ring: Column) -> Column:
             (F.array_max(xs) + _TOUCHING).alias("east"),
             (F.array_min(ys) - _TOUCHING).alias("south"),
             (F.array_max(ys) + _TOUCHING).alias("north"),
+            label.alias("label"),
             sides(ring).alias("sides"),
         ),
     )
 
 
-def covers(area: Column, x: Column, y: Column) -> Column:
+def in_strips(regions: Column) -> Column:
+    """A list of n regions, packed from west to east into about sqrt(n) strips.
+
+    A point is then tested against the strips and the regions of one or two, instead of all n.
+    """
+
+    def strip(part: Column) -> Column:
+        west, east = F.array_min(part["west"]), F.array_max(part["east"])
+        return F.struct(west.alias("west"), east.alias("east"), part.alias("regions"))
+
+    def cut(ordered: Column) -> Column:
+        count = F.greatest(length(ordered), F.lit(1))
+        width = F.greatest(F.ceil(F.sqrt(count)).cast("int"), F.lit(_LEAST_PER_STRIP))
+        starts = F.sequence(F.lit(1), count, width)
+        return F.transform(starts, lambda start: F.slice(ordered, start, width))
+
+    return F.transform(bound_to(F.sort_array(F.array_compact(regions)), cut), strip)
+
+
+def labels_at(strips: Column, x: Column, y: Column) -> Column:
+    """The labels of the regions, packed by `in_strips`, that cover a point."""
+    near = F.filter(strips, lambda strip: x.between(strip["west"], strip["east"]))
+    return F.filter(F.flatten(near["regions"]), lambda area: _covers(area, x, y))["label"]
+
+
+def _covers(area: Column, x: Column, y: Column) -> Column:
     """Whether a point lies inside a `region` by the even-odd rule, or on its boundary."""
 
     def crosses_ray_east(side: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.lists import concat_all, count_over, length
 from ridgeline.plans.entities import raw_field, raw_penetrations, raw_planes
 from ridgeline.runtime.scratch import fresh_folder
-from ridgeline.schema import BUILDINGS, DOCUMENT_COLUMNS, OBSTRUCTIONS
+from ridgeline.schema import BUILDINGS, DOCUMENT_VALUES, OBSTRUCTIONS
 from ridgeline.sources.folder import read_folder
 from ridgeline.sources.parsing import MALFORMED, parse_documents
 from ridgeline.sources.sinks import write_parquet
@@ -60,7 +60,7 @@ def count_members(documents: DataFrame) -> DataFrame:
     )
     return documents.select(
         "file_name",
-        *(raw_field(name).alias(name) for name in DOCUMENT_COLUMNS),
+        *(raw_field(name).alias(name) for name in DOCUMENT_VALUES),
         *(length(items).cast("long").alias(name) for name, items in lists.items()),
         edges.alias("edges"),
     )

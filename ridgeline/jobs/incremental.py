@@ -8,7 +8,7 @@ import datetime
 from collections.abc import Callable
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.times import utc_month
@@ -50,17 +50,17 @@ class IncrementalExport:
         `before_commit` is called with each month once its rows are written; if it raises, that
         batch is abandoned. Returns the number of batches.
         """
-        pending = files.select(*_ORIGIN, utc_month(F.col("landed_at")).alias("month"))
-        if self.store.has(PROCESSED):
+        resuming = self.store.has(PROCESSED)
+        pending = files.select(*_ORIGIN)
+        if resuming:
             done = self.store.read(PROCESSED).select("file_name")
-            pending = pending.join(done.hint("merge"), "file_name", "left_anti")
-        pending = checkpoint(pending)
-        landed = F.unix_micros("landed_at")
-        months = pending.groupBy("month").agg(F.min(landed), F.max(landed))
-        spans = months.orderBy("month").collect()
-        for month, first, last in spans:
-            names = pending.where(F.col("month").eqNullSafe(month)).select("file_name")
-            arrivals = lookup_join(_landed(files, first, last), names, ["file_name"], "inner")
+            pending = checkpoint(pending.join(done.hint("merge"), "file_name", "left_anti"))
+        months = _months_of(pending)
+        for month, in_month in months.items():
+            arrivals = files.where(in_month)
+            if resuming:
+                names = pending.where(in_month).select("file_name")
+                arrivals = lookup_join(arrivals, names, ["file_name"], "inner")
             with self.store.batch() as batch:
                 self.write(arrivals, batch)
                 if before_commit:
@@ -68,7 +68,7 @@ class IncrementalExport:
         if not self.store.has(PROCESSED):
             # Even a first run without files leaves tables that can be read.
             self.add(files)
-        return len(spans)
+        return len(months)
 
     def add(self, files: DataFrame) -> None:
         """Export files that are known to be new, as one batch."""
@@ -99,19 +99,21 @@ class IncrementalExport:
 
     def write(self, files: DataFrame, batch: Batch, replaying: bool = False) -> None:
         """Write the files' rows into an open batch; a replay also replaces the quarantine."""
-
-        def write_table(table: tuple[str, DataFrame]) -> None:
-            name, rows = table
-            (batch.replace if replaying and name == QUARANTINE else batch.append)(name, rows)
-
         with staging_folder(self.store.spark) as staging:
             parsed = stage_documents(files, staging, self.options)
-            documents = accepted(parsed)
-            tables = {name: flatten(documents, _ORIGIN) for name, flatten in wide.TABLES.items()}
-            tables[QUARANTINE] = rejected(parsed)
-            if not replaying:
-                tables[PROCESSED] = parsed.select(*_ORIGIN)
-            in_parallel(self.store.spark, write_table, tables.items())
+
+            def write_table(name: str) -> None:
+                if name in wide.TABLES:
+                    batch.append(name, wide.TABLES[name](accepted(parsed), keep=_ORIGIN))
+                elif name == PROCESSED:
+                    batch.append(name, parsed.select(*_ORIGIN))
+                elif replaying:
+                    batch.replace(name, rejected(parsed))
+                else:
+                    batch.append(name, rejected(parsed))
+
+            names = [*wide.TABLES, QUARANTINE, *([] if replaying else [PROCESSED])]
+            in_parallel(self.store.spark, write_table, names)
 
 
 def resumable_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +148,18 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.join(now.hint("merge"), "file_name")
 
 
-def _landed(files: DataFrame, first: int | None, last: int | None) -> DataFrame:
-    """The files of a span in microseconds, as a range by which the scan can skip all others."""
+def _months_of(files: DataFrame) -> dict[datetime.date | None, Column]:
+    """Each UTC month in which files landed, oldest first, with a filter for those files.
+
+    The filter is a range of landing times, by which a scan can skip all other files unread.
+    """
     landed_at = F.col("landed_at")
-    if first is None:
-        return files.where(landed_at.isNull())
-    return files.where(landed_at.between(*(F.timestamp_micros(F.lit(t)) for t in (first, last))))
+    micros = F.unix_micros(landed_at)
+    spans = files.groupBy(utc_month(landed_at).alias("month")).agg(F.min(micros), F.max(micros))
+
+    def between(first: int | None, last: int | None) -> Column:
+        if first is None:
+            return landed_at.isNull()
+        return landed_at.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+
+    return {month: between(first, last) for month, first, last in spans.orderBy("month").collect()}

@@ -9,7 +9,7 @@ changes.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.values import is_supported
@@ -96,10 +96,9 @@ class CurrentDocuments(CurrentTable):
         winners = newer_than_stored(self.store, self.TABLE, versions, _ID, _RECENCY, "action")
         was_archived = F.col("stored_action") != "inserted"
         action = F.when(was_archived, "updated").otherwise("inserted")
+        changed = winners.withColumn("action", action).drop("stored_action")
         with self.store.batch() as batch:
-            batch.upsert(
-                self.TABLE, winners.withColumn("action", action).drop("stored_action"), _ID
-            )
+            batch.upsert(self.TABLE, changed, _ID)
             batch.upsert(self.SET_ASIDE, _unusable(deliveries, "delivery_id").distinct(), "origin")
 
     def read(self) -> DataFrame:
@@ -222,13 +221,13 @@ def refresh_material_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("material", "planes_before", "planes_after", "area_before", "area_after")
 
 
-def _recency(key: str) -> list[Column]:
-    return [created_at(), *named(from_feed=F.lit(key == "delivery_id"), row_key=key)]
-
-
 def _versions(documents: DataFrame, key: str) -> DataFrame:
-    """The rows that can stand for a document, with the columns that decide which one does."""
-    rows = supported(documents).select(field(_ID), *_recency(key), "*").drop(key)
+    """The rows that can stand for a document, with the columns that decide which one does.
+
+    `key` is the archive's `doc_key` or the feed's `delivery_id`, and tells the two apart.
+    """
+    origin = named(from_feed=F.lit(key == "delivery_id"), row_key=key)
+    rows = supported(documents).select(field(_ID), created_at(), *origin, "*").drop(key)
     return rows.where(F.col(_ID).isNotNull())
 
 

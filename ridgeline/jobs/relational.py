@@ -18,7 +18,7 @@ from ridgeline.operators.nested import explode_numbered
 from ridgeline.plans import entities
 from ridgeline.runtime.parallel import in_parallel
 from ridgeline.runtime.scratch import fresh_folder
-from ridgeline.schema import DOCUMENT_COLUMNS
+from ridgeline.schema import BUILDING_VALUES, DOCUMENT_VALUES, OBSTRUCTION_VALUES, PLANE_VALUES
 from ridgeline.sources.sinks import write_parquet
 from ridgeline.sources.tables import DocumentTable, archive
 
@@ -45,60 +45,26 @@ MODEL = {
     "edges": Keys("ring_key", "ring_key", "rings", position="edge_no"),
 }
 
-_BUILDING_FIELDS = ("is_primary_building", "total_roof_area")
-_PLANE_FIELDS = (
-    "plane_id",
-    "material",
-    "area",
-    "pitch",
-    "azimuth",
-    "centroid_x",
-    "centroid_y",
-    "azimuth_vector_x",
-    "azimuth_vector_y",
-    "origin_x",
-    "origin_y",
-)
-_OBSTRUCTION_FIELDS = ("obstruction_id", "shape", "feature", "radius", "center_x", "center_y")
-
-
-def normalise(table: DocumentTable) -> dict[str, DataFrame]:
-    """The tables of MODEL for the supported documents. Each reads only its own fields."""
-    fields = (entities.field(name) for name in DOCUMENT_COLUMNS)
-    documents = entities.supported(table.read()).select(
-        "doc_key", *fields, entities.created_at(), "received_at"
-    )
-    penetrations = _penetrations(table, "penetrations.id", "penetrations.obstructionId")
-    edges = explode_numbered(_rings(table), "edges", "edge")
-    return {
-        "installations": documents.select("installation_id").dropna().distinct(),
-        "documents": documents,
-        "buildings": _buildings(table, *_BUILDING_FIELDS),
-        "obstructions": _obstructions(table, *_OBSTRUCTION_FIELDS),
-        "planes": _planes(table, *_PLANE_FIELDS),
-        "penetrations": penetrations.select(
-            "penetration_key",
-            "plane_key",
-            "penetration_no",
-            clean_text(F.col("penetration.id")).alias("penetration_id"),
-            clean_text(F.col("penetration.obstructionId")).alias("obstruction_id"),
-        ),
-        "rings": _rings(table, ".id").drop("edges"),
-        "edges": edges.select(
-            "ring_key",
-            "edge_no",
-            *named(edge_id=clean_text(F.col("edge.id")), x="edge.start.x", y="edge.start.y"),
-        ),
-    }
-
 
 def load_model(table: DocumentTable, output_dir: str) -> DataFrame:
-    """Write the eight tables, replacing earlier ones, and return `check_model` of them."""
-    tables = normalise(table)
+    """Write the eight tables, replacing earlier ones, and return `check_model` of them.
+
+    Each table reads only its own fields of the supported documents.
+    """
+    builders = {
+        "installations": lambda: _documents(table).select("installation_id").dropna().distinct(),
+        "documents": lambda: _documents(table),
+        "buildings": lambda: _buildings(table, *BUILDING_VALUES),
+        "obstructions": lambda: _obstructions(table, *OBSTRUCTION_VALUES),
+        "planes": lambda: _planes(table, *PLANE_VALUES),
+        "penetrations": lambda: _penetration_ids(table),
+        "rings": lambda: _rings(table, of_edges=".id").drop("edges"),
+        "edges": lambda: _edges(table),
+    }
     stored = in_parallel(
-        table.spark, lambda name: write_parquet(tables[name], output_dir, name), tables
+        table.spark, lambda name: write_parquet(builders[name](), output_dir, name), MODEL
     )
-    return check_model(dict(zip(tables, stored)))
+    return check_model(dict(zip(MODEL, stored)))
 
 
 def check_model(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -164,6 +130,12 @@ def _read(table: DocumentTable, parts: tuple[str, ...]) -> tuple[DataFrame, list
     return entities.supported(table.read(*parts)), list(names)
 
 
+def _documents(table: DocumentTable) -> DataFrame:
+    documents = entities.supported(table.read())
+    values = map(entities.field, DOCUMENT_VALUES)
+    return documents.select("doc_key", *values, entities.created_at(), "received_at")
+
+
 def _buildings(table: DocumentTable, *parts: str) -> DataFrame:
     documents, names = _read(table, parts)
     rows = entities.buildings(documents, "doc_key", "building_no", *names)
@@ -189,8 +161,26 @@ def _penetrations(table: DocumentTable, *parts: str) -> DataFrame:
     return rows.withColumn("penetration_key", _key("plane_key", "n", "penetration_no"))
 
 
+def _penetration_ids(table: DocumentTable) -> DataFrame:
+    return _penetrations(table, "penetrations.id", "penetrations.obstructionId").select(
+        "penetration_key",
+        "plane_key",
+        "penetration_no",
+        clean_text(F.col("penetration.id")).alias("penetration_id"),
+        clean_text(F.col("penetration.obstructionId")).alias("obstruction_id"),
+    )
+
+
+def _edges(table: DocumentTable) -> DataFrame:
+    values = named(edge_id=clean_text(F.col("edge.id")), x="edge.start.x", y="edge.start.y")
+    return explode_numbered(_rings(table), "edges", "edge").select("ring_key", "edge_no", *values)
+
+
 def _rings(table: DocumentTable, of_edges: str = "") -> DataFrame:
-    """Every ring that has edges, with them in `edges`. Holes count from 1; any other ring is 0."""
+    """Every ring that has edges, with them in `edges`. Holes count from 1; any other ring is 0.
+
+    `of_edges` narrows what is read of each edge, as ".id" does.
+    """
 
     def ring(kind: str, number: Column, direction: Column, edges: Column) -> Column:
         fields = named(kind=F.lit(kind), ring_no=number, winding_direction=direction, edges=edges)

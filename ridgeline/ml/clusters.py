@@ -1,5 +1,6 @@
 """Sites segmented into roof types by size, number of planes, steepness and clutter."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -68,9 +69,10 @@ def _with_clusters(rows: DataFrame, count: int) -> DataFrame:
     if sites < 2:
         return rows.withColumn("cluster_no", F.lit(0))
     scaled = [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        (F.col(name) - mean) / deviation if 0 < deviation < math.inf else F.lit(0.0)
         for name, (mean, deviation) in zip(FEATURES, moments)
     ]
     vectors = rows.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=count, predictionCol="cluster_no", maxIter=50, tol=0.01, seed=0).fit(vectors)
-    return model.transform(vectors).drop("features")
+    # The default solver fails where there are fewer distinct sites than clusters.
+    means = KMeans(k=count, predictionCol="cluster_no", solver="row", maxIter=50, tol=0.01, seed=0)
+    return means.fit(vectors).transform(vectors).drop("features")

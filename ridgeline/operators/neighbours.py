@@ -118,7 +118,7 @@ def _build_tree(
         for axis in np.argsort(-vectors[own].std(axis=0)) if size > most else ():
             own[:] = own[np.argsort(vectors[own, axis], kind="stable")]
             values = vectors[own, axis]
-            steps = np.flatnonzero(np.diff(values)) + 1
+            steps = np.flatnonzero(values[1:] > values[:-1]) + 1
             steps = steps[(steps >= fewest) & (steps <= size - fewest)]
             if len(steps):
                 at = int(steps[np.abs(steps - size / 2).argmin()])
@@ -135,7 +135,7 @@ def _build_tree(
 
 def _cut_into_cells(points: DataFrame, k: int) -> _Box:
     spark, count = points.sparkSession, points.count()
-    cells = max(math.ceil(count / max_group_rows(spark)), shuffle_partitions(spark))
+    cells = max(math.ceil(count / max_group_rows(spark)), spark.sparkContext.defaultParallelism)
     wanted = min(cells, _MAX_CELLS) * _SAMPLE_PER_CELL
     sample = points.sample(min(1.0, wanted / max(count, 1)), seed=0).select("vector").toArrow()
     return _build_tree(_matrix(sample["vector"]), _SAMPLE_PER_CELL, k, tight=False)[0]

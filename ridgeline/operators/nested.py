@@ -1,12 +1,12 @@
 """Unnesting structs and lists. Columns follow from the schema alone, and nothing shuffles."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from ridgeline.operators.columns import distinct_names, quoted
+from ridgeline.operators.columns import distinct_names, named, quoted
 from ridgeline.schema import find_field
 
 # Keys joined by dots, or a sequence of keys where a key itself holds a dot.
@@ -54,6 +54,17 @@ def flatten_structs(rows: DataFrame, rename_clashes: bool = False) -> DataFrame:
     return rows.select(*(quoted(*path) for path in leaves)).toDF(*names)
 
 
+def append_flat(
+    rows: DataFrame, values: Mapping[str, Column], dropping: Sequence[str] = ()
+) -> DataFrame:
+    """Add the values as flattened columns. None replaces a column: a name in use gets a suffix."""
+    kept = [name for name in rows.columns if name not in dropping]
+    rows = rows.select(*map(quoted, kept), F.struct(*named(**values)).alias(_RECORD))
+    added = list(_leaf_paths(rows.schema[_RECORD].dataType, ()))
+    flat = rows.select(*map(quoted, kept), *(quoted(_RECORD, *path) for path in added))
+    return flat.toDF(*distinct_names([*kept, *map(flat_name, added)]))
+
+
 def flatten_records(
     rows: DataFrame,
     record_path: FieldPath,

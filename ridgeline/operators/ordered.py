@@ -118,7 +118,7 @@ def as_of_join(
     )
     # The hash orders simultaneous events, so that even those can be cut into slices.
     along = OrderedGroups([key], [time, "_event", "_state", "_tie"], previous={state: "_state"})
-    return along.apply(timeline).where("_event").select(*events.columns, state)
+    return along.apply(checkpoint(timeline)).where("_event").select(*events.columns, state)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -27,20 +27,22 @@ MAX_RADIUS = 12
 def link_penetrations(documents: DataFrame) -> DataFrame:
     """Each penetration with the obstruction it names, or why that cannot be told."""
     listed = evaluate_once(documents, known=obstruction_list("obstruction_id", "feature", "radius"))
-    rows = planes(listed, *PLANE_KEY, "known", "penetrations")
+    listed = listed.withColumn("known_ids", F.col("known.obstruction_id"))
+    rows = planes(listed, *PLANE_KEY, "known", "known_ids", "penetrations")
     rows = explode_numbered(rows, "penetrations", "penetration")
     rows = rows.withColumn("obstruction_id", clean_text(F.col("penetration.obstructionId")))
-    wanted = F.col("obstruction_id")
-    rows = rows.withColumn("found", F.filter("known", lambda o: o["obstruction_id"] == wanted))
+    wanted, matches = F.col("obstruction_id"), F.col("matches")
+    namesakes = F.array_size("known_ids") - F.array_size(F.array_remove("known_ids", wanted))
+    rows = rows.withColumn("matches", F.coalesce(namesakes, F.lit(0)).cast("long"))
 
-    matches = length(F.col("found")).cast("long")
     status = (
         F.when(wanted.isNull(), "no_reference")
         .when(matches == 0, "orphan")
         .when(matches == 1, "linked")
         .otherwise("ambiguous")
     )
-    only = F.when(matches == 1, F.get("found", 0))
+    position = F.array_position("known_ids", wanted).cast("int")
+    only = F.when(matches == 1, F.element_at("known", position))
     return rows.select(
         *PLANE_KEY,
         "penetration_no",

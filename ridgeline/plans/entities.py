@@ -20,7 +20,7 @@ from ridgeline.functions.values import (
     positive,
 )
 from ridgeline.operators.nested import explode_numbered
-from ridgeline.schema import BUILDINGS, FIELDS, OBSTRUCTIONS, PLANES, Kind
+from ridgeline.schema import BUILDINGS, FIELDS, OBSTRUCTIONS, PLANES, ROOT, Kind
 from ridgeline.sources.tables import archive, feed
 
 PLANE_KEY = ("doc_key", "building_no", "plane_no")
@@ -70,21 +70,17 @@ def created_at() -> Column:
 
 def buildings(documents: DataFrame, *columns: str, outer: bool = False) -> DataFrame:
     """One row per building, numbered in `building_no`; with `outer`, at least one per document."""
-    rows = explode_numbered(documents, BUILDINGS, "building", outer)
-    return rows.select(*_columns(columns, {BUILDINGS: F.col("building")}))
+    return _unnest(documents, {BUILDINGS: "building"}, columns, outer)
 
 
 def planes(documents: DataFrame, *columns: str) -> DataFrame:
     """One row per mounting plane, numbered in `building_no` and `plane_no`."""
-    rows = explode_numbered(documents, BUILDINGS, "building")
-    rows = explode_numbered(rows, "building.mountingPlanes", "plane")
-    return rows.select(*_columns(columns, {BUILDINGS: F.col("building"), PLANES: F.col("plane")}))
+    return _unnest(documents, {BUILDINGS: "building", PLANES: "plane"}, columns)
 
 
 def obstructions(documents: DataFrame, *columns: str) -> DataFrame:
     """One row per obstruction, numbered in `obstruction_no`."""
-    rows = explode_numbered(documents, OBSTRUCTIONS, "obstruction")
-    return rows.select(*_columns(columns, {OBSTRUCTIONS: F.col("obstruction")}))
+    return _unnest(documents, {OBSTRUCTIONS: "obstruction"}, columns)
 
 
 def raw_planes() -> Column:
@@ -102,7 +98,8 @@ def plane_list(*names: str) -> Column:
 
     def of_building(building: Column, b: Column) -> Column:
         def of_plane(plane: Column, p: Column) -> Column:
-            fields = _columns(names, {BUILDINGS: building, PLANES: plane})
+            owners = {BUILDINGS: building, PLANES: plane}
+            fields = [field(name, owners[FIELDS[name].owner]) for name in names]
             return F.struct((b + 1).alias("building_no"), (p + 1).alias("plane_no"), *fields)
 
         return F.transform(building["mountingPlanes"], of_plane)
@@ -114,7 +111,7 @@ def obstruction_list(*names: str) -> Column:
     """The document's obstructions in order, as structs of their position and the named fields."""
 
     def of_obstruction(obstruction: Column, o: Column) -> Column:
-        fields = _columns(names, {OBSTRUCTIONS: obstruction})
+        fields = [field(name, obstruction) for name in names]
         return F.struct((o + 1).alias("obstruction_no"), *fields)
 
     return F.transform(members(F.col(OBSTRUCTIONS)), of_obstruction)
@@ -164,10 +161,27 @@ def archived_obstructions(spark: SparkSession, data_dir: str, *columns: str) ->
     return obstructions(archived(spark, data_dir, *(c for c in columns if c in FIELDS)), *columns)
 
 
-def _columns(names: Sequence[str], owners: Mapping[str, Column]) -> list[Column | str]:
-    return [
-        field(name, owners[FIELDS[name].owner] if FIELDS[name].owner else None)
-        if name in FIELDS
-        else name
-        for name in names
-    ]
+def _unnest(
+    documents: DataFrame, levels: Mapping[str, str], columns: Sequence[str], outer: bool = False
+) -> DataFrame:
+    """Explode one list after another; `levels` maps each list's path to its members' name.
+
+    A level's fields are taken before the next is exploded. Otherwise they would be cleaned once per
+    child, and Spark might copy the whole parent, siblings included, onto every child's row.
+    """
+    positions = [f"{member}_no" for member in levels.values()]
+    carried = [name for name in columns if name not in FIELDS and name not in positions]
+    rows, path, owner = documents, ROOT, None
+    for onward, member in levels.items():
+        own = _fields_of(path, columns)
+        items = F.col(onward) if owner is None else owner[onward.removeprefix(f"{path}.")]
+        rows = rows.select(*carried, *(field(name, owner) for name in own), items.alias("_items"))
+        rows = explode_numbered(rows, "_items", member, outer)
+        carried += [*own, f"{member}_no"]
+        path, owner = onward, F.col(member)
+    own = _fields_of(path, columns)
+    return rows.select(*(field(name, owner) if name in own else name for name in columns))
+
+
+def _fields_of(owner: str, columns: Sequence[str]) -> list[str]:
+    return [name for name in columns if name in FIELDS and FIELDS[name].owner == owner]

@@ -9,6 +9,7 @@ from ridgeline.functions.values import clean_text, is_finite
 from ridgeline.operators.columns import evaluate_once, named
 from ridgeline.operators.components import member_components
 from ridgeline.operators.nested import explode_numbered
+from ridgeline.operators.skew import spread
 from ridgeline.plans.entities import (
     OBSTRUCTION_KEY,
     PLANE_KEY,
@@ -20,6 +21,7 @@ from ridgeline.plans.entities import (
     planes,
     raw_field,
 )
+from ridgeline.schema import OBSTRUCTIONS
 
 
 def check_hole_winding(plane_rows: DataFrame) -> DataFrame:
@@ -58,13 +60,10 @@ def measure_planes(plane_rows: DataFrame) -> DataFrame:
 
 
 def place_obstructions(documents: DataFrame) -> DataFrame:
-    """Each obstruction's spot, how many of its document's planes cover it, and the first of them.
-
-    A bounding box per plane settles nearly all cases before any edge is looked at.
-    """
+    """Each obstruction's spot, how many of its document's planes cover it, and the first one."""
 
     def footprint(plane: Column) -> Column:
-        return plane.withField("outline", geometry.region(plane["outline"]))
+        return geometry.region(plane["outline"], label=plane.dropFields("outline"))
 
     def spot(obstruction: Column) -> Column:
         x, y = obstruction["center_x"], obstruction["center_y"]
@@ -74,17 +73,15 @@ def place_obstructions(documents: DataFrame) -> DataFrame:
 
     def with_planes_below(at: Column) -> Column:
         x, y = at["x"], at["y"]
-        below = F.filter("footprints", lambda plane: geometry.covers(plane["outline"], x, y))
-        numbers = F.transform(below, lambda plane: plane.dropFields("outline"))
-        return F.struct(*named(spot_x=x, spot_y=y, below=numbers))
+        return F.struct(*named(spot_x=x, spot_y=y, below=geometry.labels_at(F.col("roof"), x, y)))
 
     sites = evaluate_once(
-        documents,
-        footprints=F.transform(plane_list("outline"), footprint),
+        documents.where(has_members(F.col(OBSTRUCTIONS))),
+        roof=geometry.in_strips(F.transform(plane_list("outline"), footprint)),
         spots=F.transform(obstruction_list("ring", "center_x", "center_y"), spot),
     )
     rows = explode_numbered(sites, F.transform("spots", with_planes_below), "obstruction")
-    first = F.get("obstruction.below", 0)
+    first = F.array_min("obstruction.below")
     return rows.select(
         *OBSTRUCTION_KEY,
         "obstruction.spot_x",
@@ -120,16 +117,15 @@ def hole_winding_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def usable_plane_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area of each archived plane that is left after its holes and penetrations."""
     parts = ("pitch", "outline.start", "holes.edges.start", "penetrations.ring.edges.start")
-    documents = archived(spark, data_dir, *parts)
-    return measure_planes(
-        planes(documents, *PLANE_KEY, "pitch", "outline", "holes", "penetrations")
-    )
+    documents = spread(archived(spark, data_dir, *parts), "doc_key")
+    plane_rows = planes(documents, *PLANE_KEY, "pitch", "outline", "holes", "penetrations")
+    return measure_planes(plane_rows)
 
 
 def obstructions_on_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plane that each archived obstruction stands on, whether or not a penetration says so."""
     parts = ("outline.start", "ring.start", "center_x", "center_y")
-    return place_obstructions(archived(spark, data_dir, *parts))
+    return place_obstructions(spread(archived(spark, data_dir, *parts), "doc_key"))
 
 
 def roof_sections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from ridgeline.sources.json_walk import JSON_TYPES, MEMBER, load_object, printab
 from ridgeline.sources.parsing import parse_objects
 from ridgeline.sources.tables import landed_files
 
+_ROWS_PER_BATCH = 20_000
 _PLANE_FIELDS = pa.schema(
     {
         "file_name": pa.string(),
@@ -101,14 +102,17 @@ def json_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plane_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = []
     for batch in batches:
-        rows = []
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
             site = (load_object(content.as_py()) or {}).get("siteModel")
             for building_no, building in enumerate(_list_in(site, "buildings"), 1):
                 for plane_no, plane in enumerate(_list_in(building, "mountingPlanes"), 1):
                     rows += [(name, building_no, plane_no, *leaf) for leaf in _leaves(plane)]
-        yield _record_batch(rows, _PLANE_FIELDS)
+            if len(rows) >= _ROWS_PER_BATCH:
+                yield _record_batch(rows, _PLANE_FIELDS)
+                rows = []
+    yield _record_batch(rows, _PLANE_FIELDS)
 
 
 def _list_in(parent: object, key: str) -> list:

@@ -30,7 +30,7 @@ from ridgeline.plans.entities import (
     raw_field,
 )
 from ridgeline.plans.profiles import MEASURES, raw_values
-from ridgeline.schema import DOCUMENT_COLUMNS, OBSTRUCTIONS, path_of
+from ridgeline.schema import DOCUMENT_VALUES, OBSTRUCTIONS, path_of
 from ridgeline.sources.tables import archive
 
 
@@ -41,7 +41,7 @@ def version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nullify_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of every archived document, with markers turned into null."""
-    as_written = (raw_field(name).alias(name) for name in DOCUMENT_COLUMNS)
+    as_written = (raw_field(name).alias(name) for name in DOCUMENT_VALUES)
     return nullify_markers(archive(spark, data_dir).read().select("doc_key", *as_written))
 
 

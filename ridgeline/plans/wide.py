@@ -14,14 +14,17 @@ from ridgeline.functions.angles import RECOMMENDED, AngleRange
 from ridgeline.functions.lists import flat_map, members
 from ridgeline.functions.values import number
 from ridgeline.operators.columns import named, nullify_markers, select_as
-from ridgeline.operators.nested import flat_name, flatten_records, flatten_structs
+from ridgeline.operators.nested import append_flat, flat_name, flatten_records
 from ridgeline.operators.skew import spread
 from ridgeline.plans.entities import archived
 from ridgeline.schema import (
-    DOCUMENT_COLUMNS,
+    BUILDING_VALUES,
+    DOCUMENT_VALUES,
     FIELDS,
     OBSTRUCTIONS,
+    OBSTRUCTION_VALUES,
     PLANES,
+    PLANE_VALUES,
     Kind,
     find_field,
     path_of,
@@ -40,30 +43,9 @@ PENETRATION_ID = "siteModel_buildings_mountingPlanes_penetrations_ring_edges_id"
 PENETRATED_BY = "siteModel_buildings_mountingPlanes_penetrations_ring_edges_obstructionId"
 OBSTRUCTION_EDGE = "siteModel_obstructions_edges"
 
-PLANE_ANCESTORS = (*DOCUMENT_COLUMNS, "is_primary_building", "total_roof_area")
-PLANE_COLUMNS = (
-    *PLANE_ANCESTORS,
-    "plane_id",
-    "material",
-    "area",
-    "pitch",
-    "azimuth",
-    "centroid_x",
-    "centroid_y",
-    "azimuth_vector_x",
-    "azimuth_vector_y",
-    "origin_x",
-    "origin_y",
-)
-OBSTRUCTION_COLUMNS = (
-    *DOCUMENT_COLUMNS,
-    "obstruction_id",
-    "shape",
-    "feature",
-    "radius",
-    "center_x",
-    "center_y",
-)
+PLANE_ANCESTORS = (*DOCUMENT_VALUES, *BUILDING_VALUES)
+PLANE_COLUMNS = (*PLANE_ANCESTORS, *PLANE_VALUES)
+OBSTRUCTION_COLUMNS = (*DOCUMENT_VALUES, *OBSTRUCTION_VALUES)
 
 
 def edge_names(short: str, edge: str) -> dict[str, str]:
@@ -112,23 +94,22 @@ def wide_planes(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     rows = rows.drop(*lists).withColumn("_ring", F.explode_outer("_ring"))
     rows = rows.withColumn("_pierced", F.explode_outer("_pierced"))
     edges = {
-        "polygon_exteriorRing_edges": F.col("_ring.exterior"),
-        "polygon_interiorRings_edges": F.col("_ring.interior"),
-        _within_plane(WINDING_DIRECTION): F.col("_ring.winding_direction"),
-        _within_plane(PENETRATION_ID): F.col("_pierced.penetration_id"),
-        _within_plane(PENETRATED_BY): F.col("_pierced.obstruction_id"),
-        "penetrations_ring_edges": F.col("_pierced.edge").dropFields("id"),
+        path_name("outline"): F.col("_ring.exterior"),
+        path_name("holes.edges"): F.col("_ring.interior"),
+        WINDING_DIRECTION: F.col("_ring.winding_direction"),
+        PENETRATION_ID: F.col("_pierced.penetration_id"),
+        PENETRATED_BY: F.col("_pierced.obstruction_id"),
+        path_name("penetrations.ring.edges"): F.col("_pierced.edge").dropFields("id"),
     }
-    rows = rows.withColumn(flat_name(PLANES), F.struct(*named(**edges))).drop("_ring", "_pierced")
-    return flatten_structs(rows, rename_clashes=True)
+    return append_flat(rows, edges, dropping=["_ring", "_pierced"])
 
 
 def wide_obstructions(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each obstruction's ring edges, or one row with null edge columns if it has none."""
-    rows = _cleaned_records(documents, OBSTRUCTIONS, DOCUMENT_COLUMNS, keep)
+    rows = _cleaned_records(documents, OBSTRUCTIONS, DOCUMENT_VALUES, keep)
     rows = rows.withColumn("_edge", F.explode_outer(path_name("ring")))
-    rows = rows.withColumn(flat_name(OBSTRUCTIONS), F.struct(F.col("_edge").alias("edges")))
-    return flatten_structs(rows.drop("_edge", path_name("ring")), rename_clashes=True)
+    edges = {OBSTRUCTION_EDGE: F.col("_edge")}
+    return append_flat(rows, edges, dropping=["_edge", path_name("ring")])
 
 
 def building_outlines(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -209,7 +190,3 @@ def _cleaned_records(
     measures = [path_name(name) for name, field in FIELDS.items() if field.kind is Kind.MEASURE]
     numbers = {name: number(F.col(name)) for name in measures if find_field(rows.schema, name)}
     return nullify_markers(rows.withColumns(numbers), keep=keep)
-
-
-def _within_plane(name: str) -> str:
-    return name.removeprefix(f"{flat_name(PLANES)}_")

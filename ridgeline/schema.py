@@ -116,7 +116,23 @@ FIELDS = {
     "ring": Field(OBSTRUCTIONS, "ring.edges"),
 }
 
-DOCUMENT_COLUMNS = tuple(name for name, field in FIELDS.items() if field.owner == ROOT)
+# The single values, as opposed to lists, that every document can hold at each level.
+DOCUMENT_VALUES = ("document_id", "installation_id", "date_created", "version", "source_id")
+BUILDING_VALUES = ("is_primary_building", "total_roof_area")
+PLANE_VALUES = (
+    "plane_id",
+    "material",
+    "area",
+    "pitch",
+    "azimuth",
+    "centroid_x",
+    "centroid_y",
+    "azimuth_vector_x",
+    "azimuth_vector_y",
+    "origin_x",
+    "origin_y",
+)
+OBSTRUCTION_VALUES = ("obstruction_id", "shape", "feature", "radius", "center_x", "center_y")
 
 
 def path_of(part: str) -> list[str]:

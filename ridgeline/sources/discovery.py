@@ -7,7 +7,7 @@ below it, into text for every file.
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,10 +23,14 @@ from pyspark.sql.types import (
 )
 
 from ridgeline.functions.values import MARKERS
+from ridgeline.runtime.scratch import checkpoint
 from ridgeline.schema import struct_of
 from ridgeline.sources.json_walk import JSON_TYPES, MEMBER, Path, load_object, walk
 
-# More fields than this means that a sender uses values as keys; no flat table can hold those.
+# A flat table cannot have a column for everything. An unlisted object that lies deeper than
+# MAX_DEPTH, or has over MAX_KEYS keys because a sender uses values as keys, stays whole as JSON.
+MAX_DEPTH = 24
+MAX_KEYS = 200
 MAX_FIELDS = 10_000
 
 _FILES_PER_WALK = 16
@@ -45,10 +49,23 @@ class _Seen:
 
     types: set[str] = field(default_factory=set)
     below: dict = field(default_factory=lambda: defaultdict(_Seen))
+    crowded: bool = False
+    """Whether there were too many steps below to list them."""
 
     def keys(self) -> list[str]:
+        """The keys of the objects met here."""
+        if self.crowded:
+            raise ValueError(f"The files hold over {MAX_FIELDS} different fields; declare a schema")
         return sorted(step for step in self.below if step is not MEMBER)
 
+    def is_record(self) -> bool:
+        """Whether all values here are objects, with few enough keys to become columns."""
+        return self.types == {"object"} and not self.crowded and 0 < len(self.keys()) <= MAX_KEYS
+
+    def at(self, path: Path) -> "_Seen":
+        """What was met further down."""
+        return reduce(lambda seen, step: seen.below[step], path, self)
+
 
 def widen_schema(
     files: DataFrame,
@@ -77,24 +94,33 @@ def _scan_paths(
     files: DataFrame, only: Sequence[Path], versions: Sequence[str] | None = None
 ) -> _Seen:
     in_task = partial(_distinct_paths, only, versions)
-    found = (
+    paths = (
         files.select(F.col("content").cast("binary"))
         .mapInArrow(in_task, "path array<string>, json_type string")
         .groupBy("path")
         .agg(F.collect_set("json_type"))
-        .take(MAX_FIELDS + 1)
     )
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"The files hold over {MAX_FIELDS} different fields; declare a schema")
     root = _Seen({"object"})
+    found = paths.take(MAX_FIELDS + 1)
+    if len(found) > MAX_FIELDS:
+        found = _without_crowds(checkpoint(paths), root).take(MAX_FIELDS + 1)
+        root.crowded |= len(found) > MAX_FIELDS
     for path, types in found:
-        node = root
-        for step in path:
-            node = node.below[step]
-        node.types = set(types) - {"null"}
+        root.at(path).types = set(types) - {"null"}
     return root
 
 
+def _without_crowds(paths: DataFrame, root: _Seen) -> DataFrame:
+    """Mark the objects that have too many keys, and leave out the paths below them."""
+    parent = F.slice("path", 1, F.size("path") - 1).alias("parent")
+    crowds = paths.groupBy(parent).count().where(F.col("count") > MAX_KEYS)
+    for crowd, _ in crowds.orderBy(F.size("parent")).take(MAX_FIELDS // MAX_KEYS):
+        root.at(crowd).crowded = True
+        elsewhere = F.slice("path", 1, len(crowd)) != F.lit(crowd)
+        paths = paths.where(elsewhere | (F.size("path") == len(crowd)))
+    return paths
+
+
 def _distinct_paths(
     only: Sequence[Path], versions: Sequence[str] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -108,7 +134,7 @@ def _distinct_paths(
             objects = [load_object(content, whole_number) for content in contents]
             if versions is not None:
                 objects = [found for found in objects if found and found.get("version") in versions]
-            for path, values, types in walk(objects, only):
+            for path, values, types in walk(objects, only, MAX_DEPTH):
                 if str in types and all(v in MARKERS for v in values if type(v) is str):
                     types = types - {str} | {type(None)}
                 seen.update((path, JSON_TYPES[found]) for found in types)
@@ -122,7 +148,7 @@ def _distinct_paths(
 
 def _widened(declared: DataType | None, seen: _Seen) -> DataType:
     if declared is None:
-        declared = StructType() if seen.types == {"object"} and seen.keys() else StringType()
+        declared = StructType() if seen.is_record() else StringType()
     if isinstance(declared, ArrayType):
         return ArrayType(_widened(declared.elementType, seen.below[MEMBER]))
     if not isinstance(declared, StructType):
@@ -149,6 +175,6 @@ def _along_path(seen: _Seen, ahead: Path) -> DataType:
 def _inferred(seen: _Seen) -> DataType:
     if seen.types == {"array"}:
         return ArrayType(_inferred(seen.below[MEMBER]))
-    if seen.types == {"object"}:
+    if seen.is_record():
         return struct_of(**{key: _inferred(seen.below[key]) for key in seen.keys()})
     return _PLAIN_TYPES.get(frozenset(seen.types), StringType())

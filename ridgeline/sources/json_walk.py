@@ -4,6 +4,7 @@ These helpers run inside tasks, on one Arrow batch of files at a time.
 """
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
@@ -32,7 +33,9 @@ def load_object(content: bytes, parse_int: Callable[[str], object] = float) -> d
     return value if isinstance(value, dict) else None
 
 
-def walk(values: list, only: Sequence[Path] = ()) -> Iterator[tuple[Path, list, set[type]]]:
+def walk(
+    values: list, only: Sequence[Path] = (), deepest: float = math.inf
+) -> Iterator[tuple[Path, list, set[type]]]:
     """Every path below the values, with all that is found there and its Python types.
 
     Given `only`, some paths of keys, the walk keeps to those and to what lies below their ends.
@@ -56,7 +59,7 @@ def walk(values: list, only: Sequence[Path] = ()) -> Iterator[tuple[Path, list,
             below = (*path, step if step is MEMBER else printable(step))
             types = set(map(type, found))
             yield below, found, types
-            if dict in types or list in types:
+            if (dict in types or list in types) and len(below) < deepest:
                 pending.append((below, found, onward))
 
 

@@ -12,6 +12,9 @@ from ridgeline.schema import DOCUMENT, keep_parts, merge_types, struct_of
 
 FILES = struct_of(file_name=StringType(), landed_at=TimestampType(), content=StringType())
 
+# A long backlog is worked off in micro-batches of this size, so that a stop loses little.
+_BYTES_PER_BATCH = 256 * 2**30
+
 
 @dataclass(frozen=True)
 class DocumentTable:
@@ -70,4 +73,5 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 def _stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # A file stream refuses a path that is a single file, but takes a pattern that matches one.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return file_stream(spark).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    reader = file_stream(spark).option("maxBytesPerTrigger", _BYTES_PER_BATCH).schema(schema)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -22,7 +22,7 @@ from ridgeline.plans.orientation import needs_correction, newest_per_installatio
 from ridgeline.runtime.scratch import fresh_folder
 from ridgeline.sources.store import Batch
 from ridgeline.sources.tables import DocumentTable, archive, feed
-from ridgeline.streaming.runner import FeedJob, cached
+from ridgeline.streaming.runner import FeedJob, cached, first_deliveries
 
 
 class CorrectedPlanes(FeedJob):
@@ -38,7 +38,7 @@ class CorrectedPlanes(FeedJob):
         self.ranges = ranges
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.first_deliveries(stream)
+        return first_deliveries(stream)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         key = ("delivery_id", "building_no", "plane_no")
@@ -101,7 +101,7 @@ class AreaChanges(FeedJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         area = positive_area().alias("new_area")
         rows = supported(stream).select("delivery_id", field("installation_id"), area)
-        return self.first_deliveries(rows)
+        return first_deliveries(rows)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         rows = lookup_join(rows, self._baseline, ["installation_id"], "left", self._baseline_bytes)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.times import utc_day
 from ridgeline.jobs.export import ExportOptions
 from ridgeline.jobs.incremental import ROW_COUNTS, IncrementalExport
+from ridgeline.operators.skew import spread
 from ridgeline.runtime.scratch import fresh_folder
 from ridgeline.sources.store import Batch
 from ridgeline.sources.tables import landing_files
@@ -25,7 +26,7 @@ class FileExport(StreamJob):
         self.export = IncrementalExport(spark, output_dir, options)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.export.write(rows, batch)
+        self.export.write(spread(rows, "file_name"), batch)
 
     def read(self) -> DataFrame:
         """Per UTC day of landing, the files accepted and rejected and the rows they gave."""

@@ -13,7 +13,7 @@ from ridgeline.plans.entities import created_at, field, planes, supported
 from ridgeline.runtime.scratch import fresh_folder
 from ridgeline.sources.store import Batch
 from ridgeline.sources.tables import feed
-from ridgeline.streaming.runner import FeedJob, cached
+from ridgeline.streaming.runner import FeedJob, cached, first_deliveries
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -26,7 +26,7 @@ class MaterialStats(FeedJob):
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        deliveries = self.first_deliveries(supported(stream).select("delivery_id", "siteModel"))
+        deliveries = first_deliveries(supported(stream).select("delivery_id", "siteModel"))
         count, low, high = F.count("area"), F.min("area"), F.max("area")
         figures = named(
             planes=F.count("*"),
@@ -60,7 +60,7 @@ class DailyIntake(FeedJob):
         saves = stream.select("delivery_id", "version", "received_at", created_at())
         delay = F.unix_micros("received_at") - F.unix_micros("created_at")
         day = utc_day(F.col("created_at")).alias("created_day")
-        days = self.first_deliveries(saves).groupBy(day)
+        days = first_deliveries(saves).groupBy(day)
         return days.agg(
             F.count("*").alias("deliveries"),
             F.count_if(~is_supported(F.col("version"))).alias("unsupported"),
@@ -89,7 +89,7 @@ class EditSessions(FeedJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         saves = stream.select("delivery_id", field("installation_id"), created_at()).dropna()
-        return self.first_deliveries(saves)
+        return first_deliveries(saves)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):

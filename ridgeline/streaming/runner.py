@@ -4,6 +4,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,6 +60,8 @@ class StreamJob(ABC):
 
     def commit_epoch(self, rows: DataFrame, epoch: int) -> None:
         """Commit a micro-batch, unless it is one that Spark repeats after a stop."""
+        if self.store.has_epoch(epoch + 1):
+            raise RuntimeError(f"The checkpoint in {self.store.folder} is older than its tables")
         if self.store.has_epoch(epoch):
             # Spark's state only advances if the rows are consumed.
             rows.write.format("noop").mode("append").save()
@@ -82,10 +86,20 @@ class FeedJob(StreamJob):
         """Catch up with a feed table, and return the result."""
         return self.catch_up(table.stream(*self.PARTS))
 
-    @staticmethod
-    def first_deliveries(stream: DataFrame) -> DataFrame:
-        """Drop deliveries that are sent again, however late. The state holds only their ids."""
-        return stream.dropDuplicates(["delivery_id"])
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Drop deliveries that are sent again, however late. The state holds only their ids.
+
+    In a stream, `dropDuplicates` shuffles every copy of a row to one task. So each task first thins
+    its own copies, and a sender stuck in a retry loop cannot hold up the job.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["delivery_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(["delivery_id"])
 
 
 @contextmanager

@@ -68,3 +68,9 @@ def test_a_command_writes_its_table(spark, run, tmp_path, line, table):
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+
+
+def test_watching_an_empty_folder_is_no_error(run, tmp_path, capsys):
+    (tmp_path / "EMPTY").mkdir()
+    assert run("watch EMPTY OUT") == 0
+    assert "Nothing has arrived" in capsys.readouterr().out

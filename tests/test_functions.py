@@ -141,7 +141,8 @@ def test_unsound_rings_have_no_measures(evaluate):
 def test_an_l_shape_covers_its_inside_and_its_boundary(evaluate, x, y, covered):
     shape = ring((0, 0), (4, 0), (4, 2), (2, 2), (2, 2), (2, 4), (0, 4))["edges"]
 
-    def covers(edges):
-        return geometry.covers(geometry.region(edges), F.lit(x), F.lit(y))
+    def labels(edges):
+        strips = geometry.in_strips(F.array(geometry.region(edges, F.lit("L"))))
+        return geometry.labels_at(strips, F.lit(x), F.lit(y))
 
-    assert evaluate(covers, [shape]) == [covered]
+    assert evaluate(labels, [shape]) == [["L"] if covered else []]

@@ -104,9 +104,14 @@ def test_roof_types_are_tight_and_settled(spark, request, tmp_path, data):
     np.testing.assert_allclose(tuples(types.clusters), centers, atol=1e-9)
 
 
-def test_identical_sites_form_one_cluster(spark, tmp_path):
-    sites = clusters.roof_type_clusters(spark, write_tables(tmp_path, [document()] * 8)).collect()
-    assert Counter(site.cluster_no for site in sites) == {0: 8}
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_fewer_kinds_of_site_than_clusters(spark, tmp_path, kinds):
+    documents = [document(building(*[plane()] * (n + 1))) for n in range(kinds)] * 8
+    sites = clusters.roof_type_clusters(spark, write_tables(tmp_path, documents)).collect()
+    assert list(
+        Counter((site.log_planes, site.cluster_no) for site in sites).values()
+    ) == [8] * kinds
+    assert {site.cluster_no for site in sites} == set(range(kinds))
 
 
 def test_planted_oddities_rank_first_with_their_reasons(spark, tmp_path):

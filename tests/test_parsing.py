@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from ridgeline.plans.entities import planes, require_supported
-from ridgeline.schema import DOCUMENT, struct_of
+from ridgeline.schema import DOCUMENT
 from ridgeline.sources import discovery
 from ridgeline.sources.json_walk import load_object
 from ridgeline.sources.parsing import InvalidDocumentError, parse_documents, require_valid, validate
@@ -125,7 +125,20 @@ def test_widening_keeps_declared_types_whatever_the_files_hold(spark):
     assert discovery.widen_schema(files, DOCUMENT) == DOCUMENT
 
 
-def test_values_used_as_keys_are_reported_instead_of_becoming_columns(spark):
-    files = files_of(spark, dict.fromkeys(map(str, range(discovery.MAX_FIELDS + 1)), 0))
+def test_objects_too_wide_or_too_deep_for_columns_stay_whole_as_json(spark):
+    hourly = {str(hour): {"sun": 1} for hour in range(discovery.MAX_FIELDS)}
+    deep = json.loads('{"in":' * 400 + "1" + "}" * 400)
+    files = files_of(spark, document(building(plane(hourly=hourly, deep=deep, plain={"a": 1}))))
+    row = parse_documents(files, discovery.widen_schema(files, DOCUMENT)).first()
+    parsed = row.siteModel.buildings[0].mountingPlanes[0]
+    assert (json.loads(parsed.hourly), parsed.plain.a) == (hourly, "1")
+    rest = parsed.deep
+    while not isinstance(rest, str):
+        rest, deep = rest["in"], deep["in"]
+    assert json.loads(rest) == deep
+
+
+def test_a_listed_object_with_values_as_keys_is_reported(spark):
+    crowded = plane(**dict.fromkeys(map(str, range(discovery.MAX_FIELDS)), 0))
     with pytest.raises(ValueError, match="different fields"):
-        discovery.widen_schema(files, struct_of())
+        discovery.widen_schema(files_of(spark, document(building(crowded))), DOCUMENT)

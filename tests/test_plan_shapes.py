@@ -87,3 +87,7 @@ def test_every_shuffle_is_fed_by_a_partial_aggregate(spark, many_files_dir, name
     lines = plan_of(QUERIES[name](spark, many_files_dir)).splitlines()
     feeding = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
     assert feeding and all("partial_" in line for line in feeding)
+
+
+def test_small_groups_are_described_in_one_shuffle(spark, sample_dir):
+    assert plan_of(QUERIES["installation_material_stats"](spark, sample_dir)).count("Exchange") == 1

@@ -103,3 +103,21 @@ def test_unsupported_deliveries_are_set_aside_once(spark, tmp_path):
     job = deliveries.CorrectedPlanes(spark, str(tmp_path / "out"))
     assert tuples(job.follow(feed(spark, str(tmp_path))).select("delivery_id")) == [(1,)]
     assert tuples(job.set_aside().select("delivery_id", "version")) == [(7, "v4")]
+
+
+def test_copies_of_one_delivery_are_thinned_before_the_shuffle(spark, tmp_path):
+    pq.write_table(feed_table([document(delivery_id=1)] * 500), tmp_path / "roof_updates.parquet")
+    job = deliveries.CorrectedPlanes(spark, str(tmp_path / "out"))
+    query = job.start(feed(spark, str(tmp_path)).stream(*job.PARTS))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
+    assert job.read().count() == 1
+
+
+def test_a_lost_checkpoint_is_an_error_rather_than_skipped_input(spark, tmp_path):
+    job = monitors.DailyIntake(spark, str(tmp_path))
+    with job.store.batch(epoch=5):
+        pass
+    with pytest.raises(RuntimeError, match="older than its tables"):
+        job.commit_epoch(spark.range(1), 0)
