@@ -6,13 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.angles import RECOMMENDED, AngleRange
-from ridgeline.functions.lists import count_over, length
 from ridgeline.operators.nested import explode_numbered
 from ridgeline.operators.skew import spread
-from ridgeline.plans.entities import PLANE_KEY, archived, field, raw_field
+from ridgeline.plans.entities import (
+    EDGE_COUNT_PARTS,
+    PLANE_KEY,
+    PLANE_LISTS,
+    archived,
+    field,
+    penetration_edge_count,
+    raw_field,
+    ring_edge_count,
+)
 from ridgeline.runtime.scratch import fresh_folder
-from ridgeline.schema import BUILDINGS, FIELDS
-from ridgeline.sources.sinks import write_json_lines
+from ridgeline.schema import BUILDINGS, FIELDS, PLANES, keep_parts
+from ridgeline.sources.sinks import read_json_lines, write_json_lines
+
+TABLE = "correctedDocuments"
 
 
 def correct_documents(
@@ -38,21 +48,20 @@ def save_corrected(
     documents: DataFrame, output_dir: str, ranges: Mapping[str, AngleRange] = RECOMMENDED
 ) -> DataFrame:
     """Write the corrected documents as JSON lines to `correctedDocuments`, and read them back."""
-    return write_json_lines(correct_documents(documents, ranges), output_dir, "correctedDocuments")
+    return write_json_lines(correct_documents(documents, ranges), output_dir, TABLE)
 
 
 def write_corrected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the archive with corrected angles as JSON, and list the planes as they were written."""
-    documents = spread(archived(spark, data_dir), "doc_key")
-    rows = save_corrected(documents, fresh_folder(spark, "corrected"))
-    rows = explode_numbered(rows, BUILDINGS, "building")
-    rows = explode_numbered(rows, "building.mountingPlanes", "plane")
-    plane = F.col("plane")
-    edges = (
-        length(raw_field("outline", plane))
-        + count_over(raw_field("holes", plane)["edges"], length)
-        + count_over(F.col("plane.penetrations.ring.edges"), length)
-    )
+    output_dir = fresh_folder(spark, "corrected")
+    written = save_corrected(spread(archived(spark, data_dir), "doc_key"), output_dir)
     names = ("plane_id", "material", "pitch", "azimuth")
+    needed = keep_parts(written.schema, [*names, *EDGE_COUNT_PARTS])
+    rows = read_json_lines(spark, f"{output_dir}/{TABLE}", needed)
+    rows = explode_numbered(explode_numbered(rows, PLANES, "building"), "building", "plane")
+
+    plane = F.col("plane")
+    outline, holes, penetrations = (raw_field(name, plane) for name in PLANE_LISTS)
+    edges = ring_edge_count(outline, holes) + penetration_edge_count(penetrations)
     as_written = (raw_field(name, plane).alias(name) for name in names)
     return rows.select(*PLANE_KEY, *as_written, edges.alias("edges"))

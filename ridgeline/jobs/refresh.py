@@ -86,8 +86,9 @@ class CurrentDocuments(CurrentTable):
 
     def load(self, documents: DataFrame) -> None:
         winners = greatest_per_key(_versions(documents, "doc_key"), [_ID], _RECENCY)
+        kept = winners.select("*", plane_count(), F.lit("kept").alias("action"))
         with self.store.batch() as batch:
-            batch.replace(self.TABLE, winners.withColumn("action", F.lit("kept")), _ID)
+            batch.replace(self.TABLE, kept, _ID)
             batch.replace(self.SET_ASIDE, _unusable(documents, "doc_key"), "origin")
 
     def apply(self, deliveries: DataFrame) -> None:
@@ -96,13 +97,13 @@ class CurrentDocuments(CurrentTable):
         winners = newer_than_stored(self.store, self.TABLE, versions, _ID, _RECENCY, "action")
         was_archived = F.col("stored_action") != "inserted"
         action = F.when(was_archived, "updated").otherwise("inserted")
-        changed = winners.withColumn("action", action).drop("stored_action")
+        changed = winners.select("*", plane_count(), action.alias("action")).drop("stored_action")
         with self.store.batch() as batch:
             batch.upsert(self.TABLE, changed, _ID)
             batch.upsert(self.SET_ASIDE, _unusable(deliveries, "delivery_id").distinct(), "origin")
 
     def read(self) -> DataFrame:
-        """The current documents; `action` tells what the feed has done to each."""
+        """The current documents, with their number of `planes` and the feed's `action` on each."""
         return self.store.read(self.TABLE)
 
     def set_aside(self) -> DataFrame:
@@ -198,9 +199,7 @@ def upsert_models(spark: SparkSession, data_dir: str) -> DataFrame:
     current = CurrentDocuments(spark, fresh_folder(spark, "current"))
     current.refresh(archive(spark, data_dir), feed(spark, data_dir))
     installation = raw_field("installation_id").alias("installation_id")
-    return current.read().select(
-        _ID, "action", "row_key", installation, "created_at", plane_count()
-    )
+    return current.read().select(_ID, "action", "row_key", installation, "created_at", "planes")
 
 
 def refresh_plane_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,13 @@ from ridgeline.operators.nested import explode_numbered
 from ridgeline.plans import entities
 from ridgeline.runtime.parallel import in_parallel
 from ridgeline.runtime.scratch import fresh_folder
-from ridgeline.schema import BUILDING_VALUES, DOCUMENT_VALUES, OBSTRUCTION_VALUES, PLANE_VALUES
+from ridgeline.schema import (
+    BUILDING_VALUES,
+    DOCUMENT_VALUES,
+    OBSTRUCTION_VALUES,
+    PLANE_VALUES,
+    fields_in,
+)
 from ridgeline.sources.sinks import write_parquet
 from ridgeline.sources.tables import DocumentTable, archive
 
@@ -124,12 +130,6 @@ def _key(parent: Column | str, letter: str, position: str) -> Column:
     return F.concat(parent, F.lit(f"/{letter}"), position)
 
 
-def _read(table: DocumentTable, parts: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
-    """The supported documents with these parts, and the short names the parts start with."""
-    names = dict.fromkeys(part.partition(".")[0] for part in parts)
-    return entities.supported(table.read(*parts)), list(names)
-
-
 def _documents(table: DocumentTable) -> DataFrame:
     documents = entities.supported(table.read())
     values = map(entities.field, DOCUMENT_VALUES)
@@ -137,19 +137,19 @@ def _documents(table: DocumentTable) -> DataFrame:
 
 
 def _buildings(table: DocumentTable, *parts: str) -> DataFrame:
-    documents, names = _read(table, parts)
+    documents, names = entities.supported(table.read(*parts)), fields_in(parts)
     rows = entities.buildings(documents, "doc_key", "building_no", *names)
     return rows.select(_key("doc_key", "b", "building_no").alias("building_key"), "*")
 
 
 def _obstructions(table: DocumentTable, *parts: str) -> DataFrame:
-    documents, names = _read(table, parts)
+    documents, names = entities.supported(table.read(*parts)), fields_in(parts)
     rows = entities.obstructions(documents, *entities.OBSTRUCTION_KEY, *names)
     return rows.select(_key("doc_key", "o", "obstruction_no").alias("obstruction_key"), "*")
 
 
 def _planes(table: DocumentTable, *parts: str) -> DataFrame:
-    documents, names = _read(table, parts)
+    documents, names = entities.supported(table.read(*parts)), fields_in(parts)
     building = _key("doc_key", "b", "building_no")
     return entities.planes(documents, *entities.PLANE_KEY, *names).select(
         *named(plane_key=_key(building, "p", "plane_no"), building_key=building), "plane_no", *names

@@ -10,6 +10,7 @@ from ridgeline.operators.columns import named
 from ridgeline.operators.joins import lookup_join
 from ridgeline.operators.skew import split_large_groups
 from ridgeline.runtime.scratch import checkpoint
+from ridgeline.runtime.session import shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -48,12 +49,16 @@ class OrderedGroups:
         A range partitioning cuts the groups into even slices. Windows run inside each slice, and
         one summary row per slice carries sums and neighbours across the cuts.
         """
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        slices = shuffle_partitions(rows.sparkSession)
+        ranged = rows.repartitionByRange(slices, *self.keys, *self.order)
         # The cuts come from a sample, so they are fixed before the slices are read twice.
         sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
         slice_key = [*self.keys, _SLICE]
-        local = sliced.withColumns(self._windows(slice_key))
-        patched = lookup_join(local, self._carried_across(sliced), slice_key)
+        patched = (
+            lookup_join(sliced, self._carried_across(sliced), slice_key)
+            .repartitionById(slices, _SLICE)
+            .withColumns(self._windows(slice_key))
+        )
 
         columns = {}
         for name in (*self.running_sum, *self.group_sum, *self.previous, *self.following):

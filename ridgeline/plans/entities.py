@@ -26,7 +26,8 @@ from ridgeline.sources.tables import archive, feed
 PLANE_KEY = ("doc_key", "building_no", "plane_no")
 OBSTRUCTION_KEY = ("doc_key", "obstruction_no")
 
-# The least that must be read to count a plane's edges.
+# The lists that hold a plane's edges, and the least that must be read to count those.
+PLANE_LISTS = ("outline", "holes", "penetrations")
 EDGE_COUNT_PARTS = ("outline.id", "holes.edges.id", "penetrations.ring.edges.id")
 
 
@@ -127,18 +128,26 @@ def positive_area() -> Column:
     return sum_over(F.transform(raw_planes()["area"], number), positive)
 
 
+def ring_edge_count(outline: Column, holes: Column) -> Column:
+    """How many edges a plane's outline and holes have."""
+    return length(outline) + count_over(holes["edges"], length)
+
+
+def penetration_edge_count(penetrations: Column) -> Column:
+    """How many edges a plane's penetrations have."""
+    return count_over(penetrations["ring"]["edges"], length)
+
+
 def fan_out(outline: Column, holes: Column, penetrations: Column) -> Column:
     """How many rows a plane has in the wide table: its ring edges times its penetration edges."""
-    ring_edges = length(outline) + count_over(holes["edges"], length)
-    penetration_edges = count_over(penetrations["ring"]["edges"], length)
-    return F.greatest(ring_edges, F.lit(1)) * F.greatest(penetration_edges, F.lit(1))
+    around, pierced = ring_edge_count(outline, holes), penetration_edge_count(penetrations)
+    return F.greatest(around, F.lit(1)) * F.greatest(pierced, F.lit(1))
 
 
 def weighted_planes(documents: DataFrame, *columns: str) -> DataFrame:
     """`planes` with their `fan_out`, which stands in for the wide table without building it."""
-    lists = ("outline", "holes", "penetrations")
-    rows = planes(documents, *columns, *lists)
-    return rows.select(*columns, fan_out(*map(F.col, lists)).alias("fan_out"))
+    rows = planes(documents, *columns, *PLANE_LISTS)
+    return rows.select(*columns, fan_out(*map(F.col, PLANE_LISTS)).alias("fan_out"))
 
 
 def archived(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:

@@ -16,12 +16,14 @@ from ridgeline.operators.skew import spread
 from ridgeline.plans.entities import (
     OBSTRUCTION_KEY,
     PLANE_KEY,
+    PLANE_LISTS,
     archived,
     obstruction_list,
     plane_list,
 )
 from ridgeline.plans.tables import edge_columns
-from ridgeline.plans.wide import penetration_entries, ring_entries
+from ridgeline.plans.wide import pair_edges, ring_entries
+from ridgeline.schema import fields_in
 
 
 def pool_by_id(
@@ -68,22 +70,14 @@ def join_plane_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_plane_penetrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plane with every pairing of a ring edge and a penetration edge that belong to its id."""
-    rows = _pooled_planes(spark, data_dir, "outline.id", "holes", "penetrations").select(
-        *PLANE_KEY,
-        "plane_id",
-        penetration_entries(F.col("penetrations")).alias("pierced"),
-        ring_entries(F.col("outline"), F.col("holes")).alias("ring"),
-        F.array_size("outline").alias("outline_edges"),
-    )
-    rows = rows.select("*", F.posexplode_outer("ring").alias("position", "entry"))
-    position = F.col("position")
-    kind = F.when(position < F.col("outline_edges"), "exterior").when(position >= 0, "interior")
-    return rows.withColumn("pierced", F.explode_outer("pierced")).select(
+    parts = ("outline.id", "holes.windingDirection", "holes.edges.id", "penetrations")
+    rows = _pooled_planes(spark, data_dir, *parts)
+    return pair_edges(rows, *map(F.col, PLANE_LISTS)).select(
         *PLANE_KEY,
         "plane_id",
         *named(
-            ring_kind=kind,
-            ring_edge_id=F.coalesce("entry.exterior.id", "entry.interior.id"),
+            ring_kind="ring.kind",
+            ring_edge_id=F.coalesce("ring.exterior.id", "ring.interior.id"),
             penetration_id="pierced.penetration_id",
             obstruction_id="pierced.obstruction_id",
             penetration_x="pierced.edge.start.x",
@@ -102,6 +96,6 @@ def join_obstruction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pooled_planes(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
-    lists = [part.partition(".")[0] for part in parts]
+    lists = fields_in(parts)
     documents = spread(archived(spark, data_dir, "plane_id", *parts), "doc_key")
     return pool_by_id(documents, plane_list("plane_id", *lists), "plane_id", lists)

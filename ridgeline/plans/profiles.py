@@ -8,6 +8,7 @@ from ridgeline.functions.values import is_marker, is_supported, is_unreadable
 from ridgeline.operators.columns import evaluate_once, named
 from ridgeline.plans.entities import (
     EDGE_COUNT_PARTS,
+    PLANE_LISTS,
     archived,
     fan_out,
     field,
@@ -108,7 +109,7 @@ def rank_by_fan_out(documents: DataFrame, top: int = 100) -> DataFrame:
     """The documents with the most rows in the wide plane table, and their share of all its rows."""
 
     def of_plane(plane: Column) -> Column:
-        return fan_out(*(raw_field(name, plane) for name in ("outline", "holes", "penetrations")))
+        return fan_out(*(raw_field(name, plane) for name in PLANE_LISTS))
 
     each = F.col("fan_outs")
     sizes = evaluate_once(documents, fan_outs=F.transform(raw_planes(), of_plane))
@@ -121,9 +122,11 @@ def rank_by_fan_out(documents: DataFrame, top: int = 100) -> DataFrame:
         )
     )
     order = [F.desc("wide_rows"), "doc_key"]
+    largest = sizes.orderBy(*order).limit(top)
+    # The window has no partitions, but sees only the `top` rows.
     place = F.row_number().over(Window.orderBy(*order))
     share = F.col("wide_rows") / sizes.select(F.sum("wide_rows")).scalar()
-    return sizes.orderBy(*order).limit(top).select(place.alias("place"), "*", share.alias("share"))
+    return largest.select(place.alias("place"), "*", share.alias("share"))
 
 
 def distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:

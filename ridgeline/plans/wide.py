@@ -16,7 +16,7 @@ from ridgeline.functions.values import number
 from ridgeline.operators.columns import named, nullify_markers, select_as
 from ridgeline.operators.nested import append_flat, flat_name, flatten_records
 from ridgeline.operators.skew import spread
-from ridgeline.plans.entities import archived
+from ridgeline.plans.entities import PLANE_LISTS, archived
 from ridgeline.schema import (
     BUILDING_VALUES,
     DOCUMENT_VALUES,
@@ -26,7 +26,6 @@ from ridgeline.schema import (
     PLANES,
     PLANE_VALUES,
     Kind,
-    find_field,
     path_of,
 )
 
@@ -85,28 +84,23 @@ def wide_planes(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A side without edges gives one null entry, so every plane has a row. Plane, building and
     document fields are cleaned; edge fields stay as written. Columns in `keep` are passed through.
     """
-    rows = _cleaned_records(documents, PLANES, PLANE_ANCESTORS, keep)
-    lists = [path_name(name) for name in ("outline", "holes", "penetrations")]
-    outline, holes, penetrations = map(F.col, lists)
-    rows = rows.withColumns(
-        {"_ring": ring_entries(outline, holes), "_pierced": penetration_entries(penetrations)}
-    )
-    rows = rows.drop(*lists).withColumn("_ring", F.explode_outer("_ring"))
-    rows = rows.withColumn("_pierced", F.explode_outer("_pierced"))
+    rows = _cleaned_records(documents, PLANES, PLANE_COLUMNS, keep)
+    lists = [path_name(name) for name in PLANE_LISTS]
     edges = {
-        path_name("outline"): F.col("_ring.exterior"),
-        path_name("holes.edges"): F.col("_ring.interior"),
-        WINDING_DIRECTION: F.col("_ring.winding_direction"),
-        PENETRATION_ID: F.col("_pierced.penetration_id"),
-        PENETRATED_BY: F.col("_pierced.obstruction_id"),
-        path_name("penetrations.ring.edges"): F.col("_pierced.edge").dropFields("id"),
+        path_name("outline"): F.col("ring.exterior"),
+        path_name("holes.edges"): F.col("ring.interior"),
+        WINDING_DIRECTION: F.col("ring.winding_direction"),
+        PENETRATION_ID: F.col("pierced.penetration_id"),
+        PENETRATED_BY: F.col("pierced.obstruction_id"),
+        path_name("penetrations.ring.edges"): F.col("pierced.edge").dropFields("id"),
     }
-    return append_flat(rows, edges, dropping=["_ring", "_pierced"])
+    paired = pair_edges(rows, *map(F.col, lists))
+    return append_flat(paired, edges, dropping=[*lists, "ring", "pierced"])
 
 
 def wide_obstructions(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each obstruction's ring edges, or one row with null edge columns if it has none."""
-    rows = _cleaned_records(documents, OBSTRUCTIONS, DOCUMENT_VALUES, keep)
+    rows = _cleaned_records(documents, OBSTRUCTIONS, OBSTRUCTION_COLUMNS, keep)
     rows = rows.withColumn("_edge", F.explode_outer(path_name("ring")))
     edges = {OBSTRUCTION_EDGE: F.col("_edge")}
     return append_flat(rows, edges, dropping=["_edge", path_name("ring")])
@@ -133,32 +127,47 @@ def correct_angles(wide: DataFrame, ranges: Mapping[str, AngleRange] = RECOMMEND
     return wide.withColumns({name: allowed.clamp(F.col(name)) for name, allowed in columns.items()})
 
 
+def pair_edges(rows: DataFrame, outline: Column, holes: Column, penetrations: Column) -> DataFrame:
+    """One row per plane row, `ring` entry and `pierced` entry; either is null if there is none.
+
+    `pierced` is a struct of `penetration_id`, `obstruction_id` and `edge`.
+    """
+
+    def of_penetration(penetration: Column) -> Column:
+        ids = named(penetration_id=penetration["id"], obstruction_id=penetration["obstructionId"])
+        return F.transform(penetration["ring"]["edges"], lambda e: F.struct(*ids, e.alias("edge")))
+
+    # Spark would fuse two explodes of plain columns, and buffer all pairs of a plane in memory.
+    # Building the ring list inside its explode keeps the two apart, so that the pairs stream.
+    return (
+        rows.withColumn("pierced", flat_map(penetrations, of_penetration))
+        .withColumn("ring", F.explode_outer(ring_entries(outline, holes)))
+        .withColumn("pierced", F.explode_outer("pierced"))
+    )
+
+
 def ring_entries(outline: Column, holes: Column) -> Column:
-    """A plane's ring edges as structs: `exterior`, or `interior` with its `winding_direction`."""
-    absent = F.lit(None)
+    """A plane's ring edges as structs: `exterior`, or `interior` with its `winding_direction`.
+
+    `kind` tells which of the two an entry is.
+    """
 
-    def entry(exterior: Column, interior: Column, direction: Column) -> Column:
-        return F.struct(*named(exterior=exterior, interior=interior, winding_direction=direction))
+    def entry(kind: str, **present: Column) -> Column:
+        absent = dict.fromkeys(("exterior", "interior", "winding_direction"), F.lit(None))
+        return F.struct(*named(kind=F.lit(kind), **absent | present))
 
     def of_hole(hole: Column) -> Column:
+        direction = hole["windingDirection"]
         return F.transform(
-            hole["edges"], lambda edge: entry(absent, edge, hole["windingDirection"])
+            hole["edges"], lambda edge: entry(
+                "interior", interior=edge, winding_direction=direction
+            )
         )
 
-    outer = F.transform(members(outline), lambda edge: entry(edge, absent, absent))
+    outer = F.transform(members(outline), lambda edge: entry("exterior", exterior=edge))
     return F.concat(outer, flat_map(holes, of_hole))
 
 
-def penetration_entries(penetrations: Column) -> Column:
-    """A plane's penetration edges as structs of `penetration_id`, `obstruction_id` and `edge`."""
-
-    def of_penetration(penetration: Column) -> Column:
-        ids = named(penetration_id=penetration["id"], obstruction_id=penetration["obstructionId"])
-        return F.transform(penetration["ring"]["edges"], lambda e: F.struct(*ids, e.alias("edge")))
-
-    return flat_map(penetrations, of_penetration)
-
-
 def mounting_planes_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's wide mounting-plane table, with angles as they were sent."""
     documents = spread(archived(spark, data_dir), "doc_key")
@@ -183,10 +192,11 @@ def building_polygon_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned_records(
-    documents: DataFrame, path: str, ancestors: Sequence[str], keep: Sequence[str]
+    documents: DataFrame, path: str, listed: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
-    paths = [path_of(name) for name in ancestors]
-    rows = flatten_records(documents, path, paths, keep, rename_clashes=True)
-    measures = [path_name(name) for name, field in FIELDS.items() if field.kind is Kind.MEASURE]
-    numbers = {name: number(F.col(name)) for name in measures if find_field(rows.schema, name)}
-    return nullify_markers(rows.withColumns(numbers), keep=keep)
+    """The records at a path with all their fields, and those of `listed` that lie above them."""
+    ancestors = [path_of(name) for name in listed if FIELDS[name].owner != path]
+    rows = flatten_records(documents, path, ancestors, keep, rename_clashes=True)
+    measures = [path_name(name) for name in listed if FIELDS[name].kind is Kind.MEASURE]
+    rows = rows.withColumns({name: number(F.col(name)) for name in measures})
+    return nullify_markers(rows, keep=keep)

@@ -1,5 +1,7 @@
 """Small files and listings on whichever Hadoop file system a path names."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,6 +17,12 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
+    def names(self) -> Iterator[str]:
+        """The names in the folder, listed as they are needed; none if it does not exist."""
+        entries = self._fs.listStatusIterator(self._path) if self.exists() else None
+        while entries is not None and entries.hasNext():
+            yield entries.next().getPath().getName()
+
     def read_text(self) -> str:
         """The whole text of a small file."""
         stream = self._fs.open(self._path)

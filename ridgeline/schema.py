@@ -145,6 +145,11 @@ def path_of(part: str) -> list[str]:
     return [step for step in (*field.owner.split("."), *field.path.split("."), *deeper) if step]
 
 
+def fields_in(parts: Iterable[str]) -> list[str]:
+    """The short names that the parts start with, each once."""
+    return list(dict.fromkeys(part.partition(".")[0] for part in parts))
+
+
 def find_field(data_type: DataType | None, name: str) -> StructField | None:
     """A struct's field by name, ignoring case as Spark does; None if there is no such field."""
     if not isinstance(data_type, StructType):

@@ -1,13 +1,21 @@
 """Writing tables as CSV, JSON lines or Parquet.
 
 Each table is a subfolder of the output folder. Writing it again replaces that table and touches
-nothing else. Each writer returns a lazy scan of what it wrote.
+nothing else; a folder with other content is refused. Each writer returns a scan of what it wrote.
 """
 
+import itertools
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridgeline.operators.columns import nested_to_json
+from ridgeline.runtime.filesystem import Location
+
+# Part files, markers, checksums and partition folders.
+_WRITTEN_BY_SPARK = re.compile(r"part-|[._]|\w+=")
+_ENTRIES_TO_INSPECT = 100
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -25,9 +33,9 @@ _CSV = {
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write CSV with a header. Nested values become JSON; null and "" both become empty fields."""
-    flat = nested_to_json(rows)
-    flat.write.mode("overwrite").options(**_CSV, emptyValue="").csv(f"{output_dir}/{name}")
-    return read_csv(rows.sparkSession, f"{output_dir}/{name}", flat.schema)
+    flat, path = nested_to_json(rows), _table_path(rows.sparkSession, output_dir, name)
+    flat.write.mode("overwrite").options(**_CSV, emptyValue="").csv(path)
+    return read_csv(rows.sparkSession, path, flat.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -37,15 +45,29 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 def write_json_lines(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write one JSON object per line, with null fields spelled out."""
-    path = f"{output_dir}/{name}"
+    path = _table_path(rows.sparkSession, output_dir, name)
     rows.write.json(path, mode="overwrite", timestampFormat=_MICROSECONDS, ignoreNullFields=False)
-    return rows.sparkSession.read.json(path, rows.schema, timestampFormat=_MICROSECONDS)
+    return read_json_lines(rows.sparkSession, path, rows.schema)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what `write_json_lines` wrote, or the part of it that the schema names."""
+    return spark.read.json(path, schema, timestampFormat=_MICROSECONDS)
 
 
 def write_parquet(
     rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
     """Write Parquet."""
-    path = f"{output_dir}/{name}"
+    path = _table_path(rows.sparkSession, output_dir, name)
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _table_path(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The table's folder, after a look that it is not someone else's folder of the same name."""
+    path = f"{output_dir}/{name}"
+    for entry in itertools.islice(Location(spark, path).names(), _ENTRIES_TO_INSPECT):
+        if not _WRITTEN_BY_SPARK.match(entry):
+            raise FileExistsError(f"Refusing to replace {path}: it holds {entry}, so is no table")
+    return path

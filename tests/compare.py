@@ -57,6 +57,9 @@ def assert_same(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) ->
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
+    order = [(name, "ascending") for name in actual.column_names]
+    if actual.sort_by(order).columns == expected.sort_by(order).columns:
+        return
     for got, wanted in zip(tuples(actual), tuples(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 

@@ -17,6 +17,7 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         # Tests are many short jobs, for which the optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result that depends on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",

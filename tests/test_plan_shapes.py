@@ -76,6 +76,14 @@ def test_planes_are_cleaned_before_they_fan_out(spark, sample_dir):
     assert (above.count("Generate"), below.count("Generate")) == (2, 2)
 
 
+@pytest.mark.parametrize("name", ["corrected_angles", "join_plane_penetrations"])
+def test_the_pairs_of_a_plane_are_not_buffered_in_one_generated_stage(spark, many_files_dir, name):
+    lines = plan_of(QUERIES[name](spark, many_files_dir)).splitlines()
+    of_penetrations, of_rings, *_ = (line for line in lines if "Generate" in line)
+    assert re.search(r"\*\(\d+\) Generate", of_penetrations)
+    assert "+- Generate" in of_rings
+
+
 def test_the_sample_is_cut_down_before_its_shuffle(spark, sample_dir):
     assert re.search(
         r"WindowGroupLimit.*20, Partial", plan_of(QUERIES["review_sample"](spark, sample_dir))

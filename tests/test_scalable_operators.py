@@ -74,7 +74,7 @@ def test_ordered_groups(either):
 def test_a_hot_group_is_windowed_in_many_tasks(strained):
     rows = strained.range(4000).withColumn("key", F.lit("hot"))
     summed = OrderedGroups(["key"], ["id"], running_sum={"sum": "id"}).apply(rows)
-    assert largest_task_share(summed.where(F.col("sum") >= 0)) < 0.5
+    assert largest_task_share(summed.where(F.col("sum") >= 0)) < 0.2
 
 
 def test_as_of_join(either):

@@ -61,6 +61,14 @@ def test_csv_is_readable_by_other_tools_and_replaces_only_its_table(spark, tmp_p
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
+    (tmp_path / "obstructions").mkdir()
+    (tmp_path / "obstructions" / "site.json").write_text("{}")
+    with pytest.raises(FileExistsError, match="site.json"):
+        write_csv(frame(spark, n=[1]), str(tmp_path), "obstructions")
+    assert (tmp_path / "obstructions" / "site.json").exists()
+
+
 def test_a_batch_is_visible_in_all_its_tables_or_in_none(spark, tmp_path):
     def add(number, fail=False):
         with TableStore(spark, str(tmp_path)).batch() as batch:

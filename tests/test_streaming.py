@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -37,14 +38,12 @@ def stop_after(job, step):
     return job
 
 
-@pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
-def test_stops_before_and_after_a_commit_lose_and_double_nothing(
-    spark, awkward_dir, tmp_path, kind
-):
+def interrupted_run(spark, data_dir, tmp_path, kind):
+    """A job's result over three backward pieces, stopped just after and just before a commit."""
     name = "roof_files.parquet" if kind is files.FileExport else "roof_updates.parquet"
-    whole, arrivals = pq.read_table(f"{awkward_dir}/{name}"), tmp_path / name
+    whole, arrivals = pq.read_table(f"{data_dir}/{name}"), tmp_path / name
     arrivals.mkdir()
-    shutil.copy(f"{awkward_dir}/roof_models.parquet", tmp_path)
+    shutil.copy(f"{data_dir}/roof_models.parquet", tmp_path)
 
     def new_job():
         baseline = [archive(spark, str(tmp_path))] if kind is deliveries.AreaChanges else []
@@ -65,9 +64,23 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
         catch_up(stop_after(new_job(), "write"))
     pq.write_table(whole[:40], arrivals / "years late.parquet")
     os.utime(arrivals / "years late.parquet", (1e9, 1e9))
-    result = catch_up(new_job())
+    return catch_up(new_job())
+
+
+@pytest.fixture(scope="module")
+def interrupted(spark, awkward_dir, tmp_path_factory):
+    """Every job's interrupted run. They go side by side, as one leaves most cores idle."""
+    folders = {kind: tmp_path_factory.mktemp(kind.__name__) for kind in JOBS}
+    with ThreadPoolExecutor() as pool:
+        return {
+            kind: pool.submit(interrupted_run, spark.newSession(), awkward_dir, folder, kind)
+            for kind, folder in folders.items()
+        }
 
-    expected = run_sql(awkward_dir, sql_for(JOBS[kind]))
+
+@pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
+def test_stops_before_and_after_a_commit_lose_and_double_nothing(interrupted, awkward_dir, kind):
+    result, expected = interrupted[kind].result(), run_sql(awkward_dir, sql_for(JOBS[kind]))
     if kind is deliveries.CurrentModels:
         result = result.select("*", field("document_id"))
     assert_same(result.select(*expected.column_names), expected)
