@@ -155,7 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, *positional: str, targets: Sequence[str] = ()):
+    def command(
+        run: Callable, *positional: str, targets: Sequence[str] = ()
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         if targets:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.lists import has_members, members
+from ridgeline.functions.lists import has_members
 from ridgeline.functions.values import clean_text
 from ridgeline.operators.columns import literal_rows, named, stack
 from ridgeline.operators.nested import explode_numbered
@@ -78,20 +78,7 @@ def check_model(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Keys and parent keys are both counted before they meet, so no large family skews the join.
     """
-
-    def keys_of(name: str, keys: Keys) -> DataFrame:
-        own = named(
-            table_name=F.lit(name),
-            key=F.col(keys.primary).cast("string"),
-            position=keys.position or F.lit(0),
-        )
-        if keys.parent is None:
-            return tables[name].select(*own)
-        target = F.lit(keys.parent_table) if keys.parent_table else F.col("parent_table")
-        parent = F.col(keys.parent).cast("string")
-        return tables[name].select(*own, *named(parent_table=target, parent=parent))
-
-    rows = stack(keys_of(name, keys) for name, keys in MODEL.items())
+    rows = stack(_keys_of(tables[name], name) for name in MODEL)
     # Positions are gathered as the bits of 64-bit words, so a ring's edges shuffle as one row.
     word, bit = F.shiftright("position", 6), F.expr("shiftleft(1L, position % 64)")
     keys = rows.groupBy("table_name", "key", word.alias("word")).agg(
@@ -126,6 +113,17 @@ def relational_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_model(archive(spark, data_dir), fresh_folder(spark, "model"))
 
 
+def _keys_of(rows: DataFrame, name: str) -> DataFrame:
+    """A table's keys in the columns that all tables are checked in."""
+    keys = MODEL[name]
+    key = F.col(keys.primary).cast("string")
+    own = named(table_name=F.lit(name), key=key, position=keys.position or F.lit(0))
+    if keys.parent is None:
+        return rows.select(*own)
+    target = F.lit(keys.parent_table) if keys.parent_table else F.col("parent_table")
+    return rows.select(*own, *named(parent_table=target, parent=F.col(keys.parent).cast("string")))
+
+
 def _key(parent: Column | str, letter: str, position: str) -> Column:
     return F.concat(parent, F.lit(f"/{letter}"), position)
 
@@ -181,36 +179,32 @@ def _rings(table: DocumentTable, of_edges: str = "") -> DataFrame:
 
     `of_edges` narrows what is read of each edge, as ".id" does.
     """
+    pierced = _penetrations(table, f"penetrations.ring.edges{of_edges}")
+    kinds = [
+        _outer_rings(pierced, "penetrations", "penetration", "penetration.ring.edges"),
+        _outer_rings(
+            _obstructions(table, f"ring{of_edges}"), "obstructions", "obstruction", "ring"
+        ),
+    ]
+    for owners, read, outline, holes in (
+        ("buildings", _buildings, "building_outline", "building_holes"),
+        ("planes", _planes, "outline", "holes"),
+    ):
+        kinds.append(_outer_rings(read(table, f"{outline}{of_edges}"), owners, "exterior", outline))
+        with_holes = read(table, f"{holes}.windingDirection", f"{holes}.edges{of_edges}")
+        kinds.append(_inner_rings(with_holes, owners, holes))
+    key = _key("parent_key", "r", "ring_no").alias("ring_key")
+    return stack(kinds).where(has_members(F.col("edges"))).select(key, "*")
 
-    def ring(kind: str, number: Column, direction: Column, edges: Column) -> Column:
-        fields = named(kind=F.lit(kind), ring_no=number, winding_direction=direction, edges=edges)
-        return F.struct(*fields)
-
-    def single(kind: str, edges: str) -> Column:
-        return F.array(ring(kind, F.lit(0), F.lit(None).cast("string"), F.col(edges)))
-
-    def polygon(outline: str, holes: str) -> Column:
-        def hole(item: Column, i: Column) -> Column:
-            return ring("interior", i + 1, clean_text(item["windingDirection"]), item["edges"])
 
-        return F.concat(single("exterior", outline), F.transform(members(F.col(holes)), hole))
+def _outer_rings(rows: DataFrame, owners: str, kind: str, edges: str) -> DataFrame:
+    parent = named(parent_table=F.lit(owners), parent_key=MODEL[owners].primary)
+    return rows.select(*parent, *named(kind=F.lit(kind), ring_no=F.lit(0), edges=edges))
 
-    def polygon_parts(outline: str, holes: str) -> tuple[str, ...]:
-        return f"{outline}{of_edges}", f"{holes}.windingDirection", f"{holes}.edges{of_edges}"
 
-    of_building, of_plane = ("building_outline", "building_holes"), ("outline", "holes")
-    owners = {
-        "buildings": (_buildings(table, *polygon_parts(*of_building)), polygon(*of_building)),
-        "planes": (_planes(table, *polygon_parts(*of_plane)), polygon(*of_plane)),
-        "penetrations": (
-            _penetrations(table, f"penetrations.ring.edges{of_edges}"),
-            single("penetration", "penetration.ring.edges"),
-        ),
-        "obstructions": (_obstructions(table, f"ring{of_edges}"), single("obstruction", "ring")),
-    }
-    rings = stack(
-        rows.select(*named(parent_table=F.lit(name), parent_key=MODEL[name].primary), F.inline(own))
-        for name, (rows, own) in owners.items()
+def _inner_rings(rows: DataFrame, owners: str, holes: str) -> DataFrame:
+    return explode_numbered(rows, holes, "ring").select(
+        *named(parent_table=F.lit(owners), parent_key=MODEL[owners].primary),
+        *named(kind=F.lit("interior"), ring_no="ring_no", edges="ring.edges"),
+        clean_text(F.col("ring.windingDirection")).alias("winding_direction"),
     )
-    key = _key("parent_key", "r", "ring_no").alias("ring_key")
-    return rings.where(has_members(F.col("edges"))).select(key, "*")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions import geometry
-from ridgeline.functions.lists import count_where, length, sum_over
+from ridgeline.functions.lists import OfMember, count_where, length, sum_over
 from ridgeline.functions.values import is_finite, number, positive
 from ridgeline.operators.columns import named
 from ridgeline.operators.ordered import OrderedGroups
@@ -26,7 +26,7 @@ def site_traits(documents: DataFrame) -> DataFrame:
     rows = documents.withColumn("all", plane_list("area", "pitch", "azimuth", "outline"))
     every = F.col("all")
 
-    def share(condition) -> Column:
+    def share(condition: OfMember) -> Column:
         return F.try_divide(count_where(every, condition), length(every))
 
     def lacks_measure(plane: Column) -> Column:

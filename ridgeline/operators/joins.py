@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from ridgeline.operators.columns import quoted
 from ridgeline.runtime.scratch import checkpoint
 from ridgeline.runtime.session import max_broadcast_bytes, max_group_rows, shuffle_partitions
 
@@ -61,8 +63,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     hot = F.broadcast(checkpoint(sizes.orderBy(F.desc("_rows")).limit(tasks).select(*keys, salts)))
 
     ways = F.coalesce("_salts", F.lit(1))
+    plain = [quoted(f.name) for f in facts.schema if isinstance(f.dataType, AtomicType)]
     # The partition id parts even identical rows, and is the same when a task is run again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), ways)
+    salt = F.when(ways > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *plain), ways)).otherwise(0)
     dealt = _null_safe_join(facts, hot, keys, "left").withColumn("_salt", salt)
     copies = _null_safe_join(lookup, hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), ways - 1))

@@ -1,5 +1,8 @@
 """Checks of a document against itself. Each works within the row, without a shuffle."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,12 +125,11 @@ def check_obstruction_rules(obstructions: DataFrame) -> DataFrame:
     """One row per obstruction and rule that it breaks.
 
     Rectangles are drawn by their ring alone, so their radius and center are zero, and nothing else
-    has radius zero. The widest round obstructions are plastic vent pipes.
+    has radius zero. The widest circles are plastic vent pipes.
     """
 
     def has(**values: str | int) -> Column:
-        first, *others = (F.col(name).eqNullSafe(value) for name, value in values.items())
-        return first & others[0] if others else first
+        return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in values.items()))
 
     rectangle = has(shape="Ring", feature="Rectangle")
     broken = {

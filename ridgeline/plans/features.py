@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.angles import RECOMMENDED
-from ridgeline.functions.lists import length, sum_over, value_counts
+from ridgeline.functions.lists import OfMember, length, sum_over, value_counts
 from ridgeline.functions.values import holds, number, positive
 from ridgeline.operators.columns import named
 from ridgeline.plans.entities import (
@@ -39,7 +39,7 @@ def describe_sites(documents: DataFrame) -> DataFrame:
         "pitched", F.filter("all", lambda plane: (plane["area"] > 0) & plane["pitch"].isNotNull())
     )
 
-    def weighted_by_area(value) -> Column:
+    def weighted_by_area(value: OfMember) -> Column:
         total = sum_over(F.col("pitched"), lambda plane: plane["area"] * value(plane["pitch"]))
         return F.try_divide(total, sum_over(F.col("pitched"), lambda plane: plane["area"]))
 

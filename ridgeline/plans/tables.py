@@ -75,19 +75,16 @@ def site_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planes of the archive and the feed in one table, although their fields differ."""
-
-    def planes_of(batch: str, read, key: str, *own: str) -> DataFrame:
-        fields = ("plane_id", "material", "area", "pitch", "azimuth", *own)
-        documents = read(spark, data_dir, *fields)
-        tagged = documents.withColumns({"batch": F.lit(batch), "row_key": F.col(key)})
-        return planes(tagged, "batch", "row_key", "building_no", "plane_no", *fields)
-
-    return stack(
-        [
-            planes_of("archive", archived, "doc_key", "origin_x", "origin_y"),
-            planes_of("feed", delivered, "delivery_id", "solar_access"),
-        ]
-    )
+    shared = ("plane_id", "material", "area", "pitch", "azimuth")
+    batches = {
+        "archive": (archived, "doc_key", (*shared, "origin_x", "origin_y")),
+        "feed": (delivered, "delivery_id", (*shared, "solar_access")),
+    }
+    tables = []
+    for batch, (read, key, fields) in batches.items():
+        tagged = read(spark, data_dir, *fields).select("*", *named(batch=F.lit(batch), row_key=key))
+        tables.append(planes(tagged, "batch", "row_key", "building_no", "plane_no", *fields))
+    return stack(tables)
 
 
 def plane_exterior_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridgeline.sources.store import Batch, TableStore
 from ridgeline.sources.tables import DocumentTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -43,7 +39,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as "1 minute", or only until it is caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_off_heap(self.store.spark):
+        with _stream_settings(self.store.spark):
             return (
                 self.prepare(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -112,14 +108,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Have a stream started in the block use RocksDB, unless the session names a state store."""
-    unset = [name for name in _ROCKSDB if spark.conf.get(name, None) is None]
-    ours = unset if _STATE_STORE in unset else []
-    for name in ours:
-        spark.conf.set(name, _ROCKSDB[name])
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Give a stream started in the block the settings that the session leaves open.
+
+    State goes to RocksDB, off the heap. Its partitions are fixed for the life of the stream and
+    never adapt, so there is one per core instead of Spark's 200.
+    """
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+    }
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
-        for name in ours:
+        for name in unset:
             spark.conf.unset(name)
