@@ -161,7 +161,9 @@ def _search_cells(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
 
 def _search(k: int, asking: pa.Table, held: pa.Table) -> pa.Table:
     """Search one cell in the same two steps: each query's own leaf, then the others in reach."""
-    queries, points = _matrix(asking["vector"]), _matrix(held["vector"])
+    points = _matrix(held["vector"])
+    # A copy of a busy cell may have been dealt no query at all.
+    queries = _matrix(asking["vector"]).reshape(-1, points.shape[1])
     tree, order = _build_tree(points, _POINTS_PER_LEAF, k, tight=True)
     # The last of a query's k slots always holds the distance that a further point has to beat.
     distances = np.repeat(asking["radius"].to_numpy()[:, None], k, axis=1)

@@ -15,6 +15,7 @@ from ridgeline.operators.describe import describe_by
 from ridgeline.operators.joins import lookup_join
 from ridgeline.operators.neighbours import nearest_neighbours
 from ridgeline.operators.ordered import OrderedGroups, as_of_join, greatest_per_key
+from ridgeline.runtime.session import MAX_GROUP_ROWS
 from tests.compare import tuples
 
 
@@ -193,3 +194,11 @@ def test_nearest_neighbours_are_exact(either, count):
     np.testing.assert_allclose(found["distance"], np.sort(distances)[:, :5].ravel())
     np.testing.assert_allclose(found["distance"], distances[found["query"], found["point"]])
     assert not found.duplicated(["query", "point"]).any()
+
+
+def test_a_copy_of_a_busy_cell_may_get_no_query(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, "1")
+    queries = frame(session, id=range(40), vector=[[0.0, 0.0]] * 40)
+    points = frame(session, id=[7, 8], vector=[[3.0, 4.0], [6.0, 8.0]])
+    assert tuples(nearest_neighbours(queries, points, 1)) == [(n, 7, 5, 1) for n in range(40)]
