@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,7 +123,7 @@ def _super_kmers(window: int, batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Rec
 def _repeats(window: int, bucket: pa.Table) -> pa.Table:
     """The spans that lose to an earlier document here, and the winning windows of split cells."""
     words = Words(bucket["words"], NON_SPACE)
-    numbers, _ = words.numbered()
+    numbers, vocabulary = words.numbered()
     split = bucket["split"].to_numpy()
     starts = words.window_starts(window)
 
@@ -147,12 +148,10 @@ def _repeats(window: int, bucket: pa.Table) -> pa.Table:
     lost = np.sort(starts[later])
     first, last = arrays.runs(arrays.changes(lost - np.arange(len(lost)), words.text[lost]))
     leading = starts[~later & split[words.text[starts]]]
-    return pa.concat_tables(
-        [
-            spans(lost[first], lost[last], pa.nulls(len(first), pa.string())),
-            spans(leading, leading, words.passages(leading, leading + window - 1)),
-        ]
-    )
+    spelling = vocabulary.take(numbers[leading[:, None] + np.arange(window)].ravel())
+    single_spaced = pc.binary_join(arrays.lists(np.full(len(leading), window), spelling), " ")
+    decided = spans(lost[first], lost[last], pa.nulls(len(first), pa.string()))
+    return pa.concat_tables([decided, spans(leading, leading, single_spaced)])
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
