@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ridgeline.llm import arrays
-from ridgeline.runtime.session import max_group_rows, shuffle_partitions
+from ridgeline.runtime.session import shuffle_partitions
 
 Produce = Callable[[pa.RecordBatch], tuple[np.ndarray, pa.RecordBatch]]
 
@@ -25,30 +25,31 @@ FAN_OUT = 2**14
 _PARCEL = pa.schema({"bucket": pa.int32(), "size": pa.int64(), "parcel": pa.binary()})
 _PARCEL_ROW = "bucket int, size long, parcel binary"
 _BUFFER_BYTES = 32 * 2**20
-_CELLS_PER_BUCKET = 256
 _PARTS_PER_BUCKET = 8
-_MAX_SPLIT_CELLS = 2**20
-_ALL_CELLS = -1
+_TICKS_PER_PART = 32
+_MAX_SPLIT_KEYS = 2**20
 
 
 def apply_in_buckets(
     texts: DataFrame,
     produce: Produce,
     record: pa.Schema,
-    buckets: int,
+    bucket_records: int,
     consume: Callable[[pa.Table], pa.Table],
     result_type: str,
 ) -> DataFrame:
-    """Apply `consume` to each of at least `buckets` even shares of the records made from `texts`.
+    """Apply `consume` to the records made from `texts`, in buckets of about `bucket_records`.
 
-    `produce` turns a batch of texts into 64-bit keys and their records, which include `doc_id`.
-    Records with one key meet in one bucket, unless a counting pass finds that the key's hash cell
-    would fill over an eighth of a bucket. Such a cell is dealt out by document, and `consume` sees
-    its records marked as `split`: what it finds about them is partial, for the caller to combine.
+    `produce` turns a batch of texts into 64-bit hash keys and their records, which include
+    `doc_id`. Records with one key meet in one bucket, unless a first pass finds that they would
+    fill over an eighth of it. Such a key is dealt out by document, and `consume` sees its records
+    marked as `split`: what it finds about them is partial, for the caller to combine.
     """
     spark = texts.sparkSession
-    buckets = max(buckets, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-    hot = spark.sparkContext.broadcast(_hot_cells(texts, produce, buckets))
+    total, hot_keys, parts = _measure(texts, produce, math.ceil(bucket_records / _PARTS_PER_BUCKET))
+    cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    buckets = max(math.ceil(total / bucket_records), cores)
+    hot = spark.sparkContext.broadcast((hot_keys, parts))
     routed = record.append(pa.field("split", pa.bool_())).append(pa.field("bucket", pa.int32()))
 
     width = 1
@@ -62,44 +63,41 @@ def apply_in_buckets(
     return _delivered(parcels, buckets, 1).applyInArrow(_on_records(consume, routed), result_type)
 
 
-def _cells(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (keys % np.uint64(buckets * _CELLS_PER_BUCKET)).view(np.int64)
+def _measure(texts: DataFrame, produce: Produce, part: int) -> tuple[int, pa.Array, np.ndarray]:
+    """The number of records, the keys that have over `part` of them, and how many parts each has.
 
+    Counting every key would cost as much as the shuffle that this plans. So each chunk's sorted
+    keys are read off at even steps, which weighs a frequent key closely and any key without bias.
+    """
+    step = math.ceil(part / _TICKS_PER_PART)
 
-def _hot_cells(texts: DataFrame, produce: Produce, buckets: int) -> tuple[pa.Array, np.ndarray]:
-    """The cells to split, and into how many parts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.chunked(batches, 16 * arrays.CHUNK_BYTES):
-            found = [_cells(produce(chunk)[0], buckets) for chunk in arrays.chunked([batch])]
-            cells, loads = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.record_batch(
-                {"cell": np.append(cells, _ALL_CELLS), "load": np.append(loads, loads.sum())}
-            )
+    def ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, _ in map(produce, arrays.chunked(batches)):
+            ticked = np.sort(keys)[int(keys.sum()) % step :: step].view(np.int64)
+            yield pa.record_batch({"key": ticked, "load": np.full(len(ticked), step)})
+            yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "load": [len(keys)]})
 
-    loads = texts.mapInArrow(count, "cell long, load long").groupBy("cell").agg(F.sum("load"))
-    most = min(buckets * _PARTS_PER_BUCKET, _MAX_SPLIT_CELLS)
-    fullest = loads.toDF("cell", "load").orderBy(F.desc("load"), "cell").limit(most + 1).toArrow()
-    cells, sizes = fullest["cell"].to_numpy(), fullest["load"].to_numpy()
-    least = max_group_rows(texts.sparkSession) / 100
-    part = max(sizes.max(initial=1) / (buckets * _PARTS_PER_BUCKET), least)
-    hot = (sizes > part) & (cells != _ALL_CELLS)
-    return pa.array(cells[hot]), np.ceil(sizes[hot] / part).astype(np.uint64)
+    loads = texts.mapInArrow(ticks, "key long, load long").groupBy("key")
+    is_total, load = F.col("key").isNull(), F.col("load")
+    notable = loads.agg(F.sum(load).alias("load")).where(is_total | (load > part))
+    found = notable.orderBy(~is_total, -load, "key").limit(_MAX_SPLIT_KEYS).toArrow()
+    sizes = found["load"].to_numpy()
+    parts = np.ceil(sizes[1:] / part).astype(np.uint64)
+    return int(sizes[:1].sum()), arrays.plain(found["key"][1:]), parts
 
 
 def _send(
     produce: Produce, buckets: int, hot: Broadcast, width: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    hot_cells, parts = hot.value
+    hot_keys, parts = hot.value
     waiting: list[pa.RecordBatch] = []
     for keys, records in map(produce, arrays.chunked(batches)):
-        cells = _cells(keys, buckets)
-        place = arrays.positions_in(pa.array(cells), hot_cells)
-        split = place >= 0
-        salt = arrays.mix(records["doc_id"].to_numpy()[split]) % parts[place[split]]
-        cells[split] += salt.view(np.int64)
+        place = arrays.positions_in(pa.array(keys.view(np.int64)), hot_keys)
+        split, salt = place >= 0, np.zeros_like(keys)
+        salt[split] = arrays.mix(records["doc_id"].to_numpy()[split]) % parts[place[split]]
+        bucket = ((keys + salt) % np.uint64(buckets)).astype(np.int32)
         marked = records.append_column("split", pa.array(split))
-        waiting.append(marked.append_column("bucket", pa.array((cells % buckets).astype(np.int32))))
+        waiting.append(marked.append_column("bucket", pa.array(bucket)))
         if sum(batch.nbytes for batch in waiting) >= _BUFFER_BYTES:
             yield from _parcels(width, pa.Table.from_batches(waiting)).to_batches()
             waiting.clear()

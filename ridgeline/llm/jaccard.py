@@ -11,7 +11,6 @@
 Only links that join groups are written, never all the pairs of a group.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -32,7 +31,6 @@ from ridgeline.runtime.scratch import checkpoint, staging_folder
 
 BLOCK_SHINGLES = 1_000_000
 
-_SIGNATURES_PER_BUCKET = 1_500_000
 # A node weighs this many shingles more than it has, which bounds the nodes of a block too.
 _NODE_WEIGHT = 150
 _PIECES_PER_BLOCK = 8
@@ -58,8 +56,8 @@ def similar_groups(
     fewer than `shingle_words` words is one shingle. A null or wordless text links with nothing.
 
     A row with a null id takes no part and has no group. Of rows that share an id, the text with the
-    smallest hash stands for all. A task compares about twice `block_shingles` shingles at most,
-    which has no effect on the result.
+    smallest hash stands for all. A task sorts about `block_shingles` signatures at a time, or
+    compares up to twice as many shingles, which has no effect on the result.
     """
     groups = _groups(docs, shingle_words, threshold, block_shingles)
     return groups.select("doc_id", "n_shingles", "component_id", "copy_of")
@@ -128,8 +126,7 @@ class _Join:
         """A `label` for each `node` that may have a link; labels are equal exactly within groups."""
         leaders = rows.where("leads")
         distinct = without(texts, rows.where(~F.col("leads"))).select("doc_id", "text")
-        shingles = leaders.agg(F.sum("n_shingles")).first()[0] or 0
-        postings = self._keep("postings", self._rarest(self._shared(distinct, shingles)))
+        postings = self._keep("postings", self._rarest(self._shared(distinct)))
 
         weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
         nodes = self._clusters(postings).join(leaders.select("node", *ROW_KEY, weight), "node")
@@ -157,12 +154,11 @@ class _Join:
     def _keep(self, name: str, rows: DataFrame) -> DataFrame:
         return stored(rows, f"{self.folder}/{name}")
 
-    def _shared(self, texts: DataFrame, shingles: int) -> DataFrame:
+    def _shared(self, texts: DataFrame) -> DataFrame:
         """The signatures of each node that have several `holders`."""
-        signatures = shingles * self.scheme.signatures_per_feature()
-        buckets = math.ceil(signatures / _SIGNATURES_PER_BUCKET)
         sign = partial(_signatures, self.scheme, self.width)
-        found = apply_in_buckets(texts, sign, _SIGNED, buckets, _shared_signatures, _SHARED)
+        size = self.block_shingles
+        found = apply_in_buckets(texts, sign, _SIGNED, size, _shared_signatures, _SHARED)
         found = self._keep("shared", found)
         split = found.where(F.col("holders").isNull()).drop("holders")
         totals = split.groupBy("signature").agg(F.count("*").alias("holders"))
@@ -287,7 +283,7 @@ def _signatures(
 
 
 def _shared_signatures(bucket: pa.Table) -> pa.Table:
-    """The records whose signature has several holders; for a split cell, all, and uncounted."""
+    """The records whose signature has several holders; for a split one, all, and uncounted."""
     signatures = bucket["signature"].to_numpy()
     order = np.argsort(signatures)
     first, last = arrays.runs(arrays.changes(signatures[order]))

@@ -41,11 +41,6 @@ class PartEnum:
         """In how many features two similar sets may differ, given the sum of their sizes."""
         return both_sizes * (self.whole - self.shared) // (self.whole + self.shared)
 
-    def signatures_per_feature(self) -> float:
-        """About how many signatures a large set has for each of its features."""
-        differences = 2 * (self.whole - self.shared) / self.shared
-        return differences * (1 + _SPARE_SHARE) * len(self.subsets) / (self.tolerated + 1)
-
     def discounts(self) -> list[int]:
         """By how much the first, second, ... shared signature of a partition lowers its evidence.
 

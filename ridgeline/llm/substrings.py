@@ -7,7 +7,6 @@ are sorted and compared word for word; hashes only decide where they meet. The i
 counting (Li et al., "Memory efficient minimum substring partitioning", 2013).
 """
 
-import math
 from functools import partial
 
 import numpy as np
@@ -18,11 +17,11 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm import arrays
 from ridgeline.llm.buckets import apply_in_buckets
-from ridgeline.llm.corpus import ROW_KEY, per_text, stored, text_bytes, text_rows, whole_row
+from ridgeline.llm.corpus import ROW_KEY, per_text, stored, text_rows, whole_row
 from ridgeline.llm.words import NON_SPACE, Words
 from ridgeline.runtime.scratch import fresh_folder
 
-BUCKET_BYTES = 4 * 2**20
+BUCKET_WORDS = 1_500_000
 
 _MINIMISER_WORDS = 3
 _WINDOWS_PER_STRING = 64
@@ -36,7 +35,7 @@ _CUT = "n_words long, n_removed long, removed array<struct<start: long, end: lon
 
 
 def dedup_substrings(
-    docs: DataFrame, window: int = 13, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame, window: int = 13, bucket_words: int = BUCKET_WORDS
 ) -> DataFrame:
     """Cut every word covered by `window` words that a document with a smaller id has too.
 
@@ -46,9 +45,9 @@ def dedup_substrings(
 
     Repeats within a document stay, as do those between rows of one id. A null id counts as the
     largest. A null text is empty; a text shorter than the window is never cut. Each bucket takes
-    the windows of about `bucket_bytes` of text, which has no effect on the result.
+    strings of about `bucket_words` words in all, which has no effect on the result.
     """
-    cut = _with_cuts(docs, F.struct("doc_id").alias("row"), window, bucket_bytes)
+    cut = _with_cuts(docs, F.struct("doc_id").alias("row"), window, bucket_words)
     return cut.select("row.doc_id", "cut.*")
 
 
@@ -58,7 +57,7 @@ def cut_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     A document that loses every word goes. One that loses none is unchanged, even if null or empty.
     A column `n_chars` follows the new text.
     """
-    cut = _with_cuts(docs, whole_row(), window, BUCKET_BYTES)
+    cut = _with_cuts(docs, whole_row(), window, BUCKET_WORDS)
     untouched = F.col("cut.n_removed") == 0
     row = F.col("row").withField("text", F.when(F.col("row.text").isNotNull(), F.col("cut.text")))
     if "n_chars" in docs.columns:
@@ -68,7 +67,7 @@ def cut_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     return left.select(row.alias("row")).select("row.*")
 
 
-def _with_cuts(docs: DataFrame, row: Column, window: int, bucket_bytes: int) -> DataFrame:
+def _with_cuts(docs: DataFrame, row: Column, window: int, bucket_words: int) -> DataFrame:
     """The struct `row` of each document, with any text in it blanked, beside its `cut`."""
     if window < 1:
         raise ValueError("A window has at least one word")
@@ -76,20 +75,20 @@ def _with_cuts(docs: DataFrame, row: Column, window: int, bucket_bytes: int) ->
     texts = text_rows(docs, row.withField("text", blank).alias("row")).withColumn(
         "doc_id", F.coalesce("doc_id", F.lit(_LAST_ID))
     )
-    spans = _repeated_spans(texts.drop("row"), window, bucket_bytes)
+    spans = _repeated_spans(texts.drop("row"), window, bucket_words)
     per_row = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     joined = texts.join(per_row.hint("merge"), ROW_KEY, "left")
     return joined.select("row", F.explode(F.array(per_text(_cut, _CUT, "spans"))).alias("cut"))
 
 
-def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, bucket_words: int) -> DataFrame:
     """Half-open ranges of words, possibly overlapping, that an earlier document has too."""
-    buckets = math.ceil(text_bytes(texts) / bucket_bytes)
+    strings = 2 * bucket_words // (3 * window) + 1
     found = apply_in_buckets(
-        texts, partial(_super_kmers, window), _SUPER_KMER, buckets, partial(_repeats, window), _SPAN
+        texts, partial(_super_kmers, window), _SUPER_KMER, strings, partial(_repeats, window), _SPAN
     )
     found = stored(found, fresh_folder(texts.sparkSession, "repeats"))
-    # Each part of a split cell has sent on only its own earliest document with the window.
+    # Each part of a split minimiser has sent on only its own earliest document with the window.
     earliest = F.min("doc_id").over(Window.partitionBy("undecided"))
     finalists = found.where(F.col("undecided").isNotNull()).withColumn("earliest", earliest)
     beaten = finalists.where(F.col("doc_id") > F.col("earliest")).drop("earliest")
@@ -121,7 +120,7 @@ def _super_kmers(window: int, batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Rec
 
 
 def _repeats(window: int, bucket: pa.Table) -> pa.Table:
-    """The spans that lose to an earlier document here, and the winning windows of split cells."""
+    """The spans that lose to an earlier document here, and the winning windows of split keys."""
     words = Words(bucket["words"], NON_SPACE)
     numbers, vocabulary = words.numbered()
     split = bucket["split"].to_numpy()

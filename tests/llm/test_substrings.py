@@ -52,28 +52,29 @@ def crowded_corpus():
     return [*enumerate(texts), (7, PASSAGE.replace(" ", "\t ")), (None, PASSAGE)]
 
 
-def test_the_result_equals_brute_force_with_and_without_split_cells(either):
+@pytest.mark.parametrize("bucket_words", [6_000, substrings.BUCKET_WORDS])
+def test_the_result_equals_brute_force_with_and_without_split_keys(spark, bucket_words):
     rows = crowded_corpus() + odd_rows() + [(9100, prose("long", 400))]
-    assert deduplicated(docs_of(either, rows), bucket_bytes=20_000) == brute_force(rows, 13)
+    assert deduplicated(docs_of(spark, rows), bucket_words=bucket_words) == brute_force(rows, 13)
 
 
 @pytest.mark.parametrize("window", [1, 4, 50])
-def test_any_window_and_routing_in_several_hops(strained, monkeypatch, window):
+def test_any_window_and_routing_in_several_hops(spark, monkeypatch, window):
     monkeypatch.setattr(buckets, "FAN_OUT", 4)
     rows = crowded_corpus()
-    found = deduplicated(docs_of(strained, rows), window=window, bucket_bytes=7_000)
+    found = deduplicated(docs_of(spark, rows), window=window, bucket_words=2_000)
     assert found == brute_force(rows, window)
 
 
-def test_a_passage_in_every_document_is_spread_over_the_buckets(strained):
-    texts = text_rows(docs_of(strained, [(n, prose("same", 13)) for n in range(2000)]))
+def test_a_passage_in_every_document_is_spread_over_the_buckets(spark):
+    texts = text_rows(docs_of(spark, [(n, prose("same", 13)) for n in range(2000)]))
 
     def size(bucket: pa.Table) -> pa.Table:
-        return pa.table({"records": [len(bucket)]})
+        return pa.table({"n": [len(bucket)]})
 
     strings = partial(substrings._super_kmers, 13)
-    loads = buckets.apply_in_buckets(texts, strings, substrings._SUPER_KMER, 16, size, "records long")
-    sizes = loads.toArrow()["records"].to_pylist()
+    loads = buckets.apply_in_buckets(texts, strings, substrings._SUPER_KMER, 128, size, "n long")
+    sizes = loads.toArrow()["n"].to_pylist()
     assert sum(sizes) == 2000 and max(sizes) < 200
 
 
