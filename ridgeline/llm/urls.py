@@ -53,7 +53,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     addresses = checkpoint(split.select("address").distinct())
     tokens = addresses.withColumn("token", F.explode(F.array_append(_tokens("address"), _ANY)))
     candidates = lookup_join(tokens, _index(_compiled(rules), tokens), ["token"], "inner")
-    precedence = F.struct(~F.contains("pattern", F.lit("*")), F.length("pattern"), "action", "pattern")
+    is_literal = ~F.contains("pattern", F.lit("*"))
+    precedence = F.struct(is_literal, F.length("pattern"), "action", "pattern")
     winners = (
         candidates.where(F.regexp_like("address", "regex"))
         .groupBy("address")

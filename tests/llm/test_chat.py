@@ -11,7 +11,7 @@ from ridgeline.llm.chat import HEADINGS, Role, format_conversations, read_back
 from tests.llm.corpora import bag, table
 
 TURNS = "conv_id long, turn long, role string, text string"
-HAZARDS = ["#", "###", "### User: ", "</turn>", "</tu", "rn>", "</role>", "\\", "\\1", "0", "\n", "🌱"]
+HAZARDS = ["#", "###", "### User: ", "</turn>", "</tu", "rn>", "</role>", "\\1", *"\\0\n🌱"]
 
 
 def sha256(text):

@@ -43,7 +43,8 @@ def test_damaged_notices_and_odd_rows(spark):
 def test_the_filters_lose_nothing_where_template_words_are_everywhere(spark):
     thresholds = [0.3, 0.5, 0.7, 0.8, 1.0]
     templates = [Template(f"t{n}", prose(n, 1 + n, 12), thresholds[n % 5]) for n in range(15)]
-    assert len(assert_equals_brute_force(spark, [(n, prose(n, n, 20)) for n in range(60)], templates))
+    rows = [(n, prose(n, n, 20)) for n in range(60)]
+    assert len(assert_equals_brute_force(spark, rows, templates)) >= 9
 
 
 @pytest.mark.parametrize(

@@ -14,14 +14,16 @@ from ridgeline.llm.packing import Packer, assemble_sequences, pack_documents
 from tests.llm.corpora import bag, docs_of, odd_rows, prose
 
 BYTE_LEVEL = "byte_bpe_50k.json"
-HAZARDS = [*"  \n\n\t\r\x1c\x85\u00a0\u2003'.,-$aZ07éßж瓦🌱\u0301", "'s", "'re", "the", "<|endoftext|>"]
+HAZARDS = [*"  \n\n\t\r\x1c\x85\u00a0\u2003'.,-$aZ07éßж瓦🌱\u0301"]
+HAZARDS += ["'s", "'re", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
 def test_remembered_segments_give_the_tokenizers_own_ids(monkeypatch, name):
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 50_000)
     definition = Path(tokens.tokenizer_path(name)).read_text(encoding="utf-8")
-    encoder, plain, rng = tokens.Encoder(definition), Tokenizer.from_str(definition), random.Random(0)
+    encoder, plain = tokens.Encoder(definition), Tokenizer.from_str(definition)
+    rng = random.Random(0)
     for size in (0, 1, 1, 3000, 3000):
         texts = ["".join(rng.choices(HAZARDS, k=rng.randrange(20))) for _ in range(size)] or [""]
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]

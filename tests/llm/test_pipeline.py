@@ -50,7 +50,8 @@ def stages(spark, sample_dir, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases_and_no_other(stages):
-    planted = [{n for n in rows["doc_id"].to_pylist() if n is None or n >= CLEAN} for rows in stages.values()]
+    ids = [rows["doc_id"].to_pylist() for rows in stages.values()]
+    planted = [{n for n in present if n is None or n >= CLEAN} for present in ids]
     removed = [before - after for before, after in zip(planted, planted[1:])]
     assert removed == [{TOXIC}, {COPY, NEAR_COPY}, set(), {LEAK}, set()]
 

@@ -34,7 +34,8 @@ def brute_force(rows, window):
 
 def deduplicated(docs, **options):
     rows = dedup_substrings(docs, **options).toArrow().to_pylist()
-    assert all(sum(r["end"] - r["start"] for r in row["removed"]) == row["n_removed"] for row in rows)
+    for row in rows:
+        assert sum(span["end"] - span["start"] for span in row["removed"]) == row["n_removed"]
     return Counter(
         (row["doc_id"], row["n_words"], row["n_removed"], " ".join(spaced_words(row["text"])))
         for row in rows

@@ -3,8 +3,6 @@
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from ridgeline.llm import urls
 from ridgeline.llm.queries import SITE_RULES
 from ridgeline.llm.urls import KEYWORD_RULES, judge_urls, rule_table
@@ -15,7 +13,7 @@ PAGES, RULES = "page_id long, url string", "pattern string, action string"
 
 def test_worked_cases(spark):
     cases = {
-        "HTTP://WWW.Example.NET/en/A?x=/b#c": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "FTP://M.Example.NET/en/A?/b#c": ("m.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://anexample.net/en/": ("anexample.net", "/en/", "net/", "block"),
         "http://example.net?to=/en/": ("example.net", "", None, "allow"),
@@ -67,7 +65,7 @@ def test_the_index_finds_the_rule_that_trying_them_all_finds(either):
 
 def test_a_rule_is_filed_under_its_rarest_complete_token(spark):
     rules = rule_table(spark, [("shop.com/de/x", "block"), ("*/tmp", "block")])
-    seen = spark.range(1).select(F.explode(F.lit(["com", "com", "de", "shop", "shop"])).alias("token"))
+    seen = table(spark, [[token] for token in ("com", "com", "de", "shop", "shop")], "token string")
     index = urls._index(urls._compiled(rules), seen).select("pattern", "token")
     assert dict(index.collect()) == {"shop.com/de/x": "de", "*/tmp": ""}
 
