@@ -64,19 +64,45 @@ def bound_to(value: Column, body: OfMember) -> Column:
 def value_counts(values: Column) -> Column:
     """The distinct non-null values as structs of `value` and `count`, in ascending order."""
 
-    def runs(ordered: Column) -> Column:
-        ends = F.array_compact(
-            F.transform(ordered, lambda v, i: F.when(~v.eqNullSafe(F.get(ordered, i + 1)), i + 1))
-        )
-        return bound_to(
-            ends,
-            lambda known: F.transform(
-                known,
-                lambda end, i: F.struct(
-                    F.get(ordered, end - 1).alias("value"),
-                    (end - F.coalesce(F.get(known, i - 1), F.lit(0))).cast("long").alias("count"),
-                ),
-            ),
+    def counted(ordered: Column) -> Column:
+        def run(start: Column, end: Column) -> Column:
+            count = (end - start).cast("long")
+            return F.struct(F.get(ordered, start).alias("value"), count.alias("count"))
+
+        return _runs(ordered, lambda value: value, run)
+
+    return bound_to(F.sort_array(F.array_compact(members(values))), counted)
+
+
+def grouped_by(items: Column, key: str) -> Column:
+    """The structs as one list per value of their field `key`, null included. It takes one sort."""
+
+    def groups(everyone: Column) -> Column:
+        def gathered(places: Column) -> Column:
+            def run(start: Column, end: Column) -> Column:
+                in_order = F.sequence(start, end - 1)
+                return F.transform(in_order, lambda n: F.get(everyone, F.get(places, n)["at"]))
+
+            return _runs(places, lambda place: place["key"], run)
+
+        def place(item: Column, n: Column) -> Column:
+            return F.struct(item[key].alias("key"), n.alias("at"))
+
+        return bound_to(F.sort_array(F.transform(everyone, place)), gathered)
+
+    return bound_to(members(items), groups)
+
+
+def _runs(ordered: Column, key: OfMember, describe: Callable[[Column, Column], Column]) -> Column:
+    """`describe(start, end)` for each half-open run of members with equal keys."""
+
+    def end_after(item: Column, n: Column) -> Column:
+        goes_on = (n + 1 < F.size(ordered)) & key(item).eqNullSafe(key(F.get(ordered, n + 1)))
+        return F.when(~goes_on, n + 1)
+
+    def described(ends: Column) -> Column:
+        return F.transform(
+            ends, lambda end, n: describe(F.coalesce(F.get(ends, n - 1), F.lit(0)), end)
         )
 
-    return bound_to(F.sort_array(F.array_compact(members(values))), runs)
+    return bound_to(F.array_compact(F.transform(ordered, end_after)), described)

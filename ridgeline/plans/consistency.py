@@ -6,18 +6,24 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.lists import count_where, length, members, sum_over, value_counts
+from ridgeline.functions.lists import (
+    count_where,
+    flat_map,
+    grouped_by,
+    length,
+    members,
+    sum_over,
+    value_counts,
+)
 from ridgeline.functions.values import clean_text, holds, number
-from ridgeline.operators.columns import evaluate_once, named
-from ridgeline.operators.nested import explode_numbered
+from ridgeline.operators.columns import named
 from ridgeline.plans.entities import (
     OBSTRUCTION_KEY,
-    PLANE_KEY,
     archived,
     archived_obstructions,
     buildings,
     obstruction_list,
-    planes,
+    plane_list,
     raw_penetrations,
     raw_planes,
 )
@@ -29,29 +35,38 @@ MAX_RADIUS = 12
 
 def link_penetrations(documents: DataFrame) -> DataFrame:
     """Each penetration with the obstruction it names, or why that cannot be told."""
-    listed = evaluate_once(documents, known=obstruction_list("obstruction_id", "feature", "radius"))
-    listed = listed.withColumn("known_ids", F.col("known.obstruction_id"))
-    rows = planes(listed, *PLANE_KEY, "known", "known_ids", "penetrations")
-    rows = explode_numbered(rows, "penetrations", "penetration")
-    rows = rows.withColumn("obstruction_id", clean_text(F.col("penetration.obstructionId")))
-    wanted, matches = F.col("obstruction_id"), F.col("matches")
-    namesakes = F.array_size("known_ids") - F.array_size(F.array_remove("known_ids", wanted))
-    rows = rows.withColumn("matches", F.coalesce(namesakes, F.lit(0)).cast("long"))
 
+    def entry(obstruction_id: Column, **either: Column) -> Column:
+        sides = {"known": F.lit(None), "place": F.lit(None), **either}
+        return F.struct(*named(obstruction_id=obstruction_id, **sides))
+
+    def references(plane: Column) -> Column:
+        def reference(penetration: Column, n: Column) -> Column:
+            numbers = {name: plane[name] for name in ("building_no", "plane_no")}
+            place = F.struct(*named(**numbers, penetration_no=n + 1))
+            return entry(clean_text(penetration["obstructionId"]), place=place)
+
+        return F.transform(plane["penetrations"], reference)
+
+    obstructions = obstruction_list("obstruction_id", "feature", "radius")
+    entries = F.concat(
+        F.transform(obstructions, lambda known: entry(known["obstruction_id"], known=known)),
+        flat_map(plane_list("penetrations"), references),
+    )
+    by_id = documents.withColumn("same", F.explode(grouped_by(entries, "obstruction_id")))
+    wanted, namesakes = F.col("same")[0]["obstruction_id"], F.array_compact("same.known")
+    matches = F.when(wanted.isNotNull(), length(namesakes)).otherwise(0).cast("long")
     status = (
         F.when(wanted.isNull(), "no_reference")
         .when(matches == 0, "orphan")
         .when(matches == 1, "linked")
         .otherwise("ambiguous")
     )
-    position = F.array_position("known_ids", wanted).cast("int")
-    only = F.when(matches == 1, F.element_at("known", position))
-    return rows.select(
-        *PLANE_KEY,
-        "penetration_no",
-        "obstruction_id",
-        *named(matches=matches, status=status, feature=only["feature"], radius=only["radius"]),
-    )
+    only = F.when(matches == 1, namesakes[0])
+    link = {"obstruction_id": wanted, "matches": matches, "status": status}
+    link |= {name: only[name] for name in ("feature", "radius")}
+    links = by_id.select("doc_key", *named(**link, places=F.array_compact("same.place")))
+    return links.select("doc_key", F.inline("places"), *link)
 
 
 def find_id_problems(documents: DataFrame) -> DataFrame:

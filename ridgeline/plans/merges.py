@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.lists import bound_to, concat_all, value_counts
-from ridgeline.operators.columns import evaluate_once, named
+from ridgeline.functions.lists import concat_all, grouped_by, has_members
+from ridgeline.operators.columns import named
 from ridgeline.operators.skew import spread
 from ridgeline.plans.entities import (
     OBSTRUCTION_KEY,
@@ -25,34 +25,33 @@ from ridgeline.plans.tables import edge_columns
 from ridgeline.plans.wide import pair_edges, ring_entries
 from ridgeline.schema import fields_in
 
+# How to reach the edges of a member, for the lists that do not hold edges themselves.
+_EDGES_OF = {
+    "holes": lambda hole: hole["edges"],
+    "penetrations": lambda penetration: penetration["ring"]["edges"],
+}
+
 
 def pool_by_id(
     documents: DataFrame, items: Column, id_name: str, lists: Sequence[str]
 ) -> DataFrame:
-    """One row per member of `items`, its `lists` holding those of all members with its id."""
-    rows = evaluate_once(documents, _items=items)
-    everyone = F.col("_items")
-    shared_ids = F.filter(value_counts(everyone[id_name]), lambda seen: seen["count"] > 1)["value"]
-
-    def pooled(shared: Column) -> Column:
-        def with_namesakes(item: Column) -> Column:
-            own_id = item[id_name]
-            namesakes = F.when(
-                F.array_contains(shared, own_id),
-                F.filter(everyone, lambda other: other[id_name] == own_id),
-            )
-            return F.struct(item.alias("_item"), namesakes.alias("_namesakes"))
-
-        return F.transform(everyone, with_namesakes)
-
-    rows = rows.select(*documents.columns, F.inline(bound_to(shared_ids, pooled)))
-    rows = rows.select(*documents.columns, "_item.*", "_namesakes")
-    namesakes, has_id = F.col("_namesakes"), F.col(id_name).isNotNull()
-    merged = {
-        name: F.when(namesakes.isNotNull(), concat_all(namesakes[name])).when(has_id, F.col(name))
-        for name in lists
-    }
-    return rows.withColumns(merged).drop("_namesakes")
+    """One row per member of `items`, its `lists` holding the edges of all members with its id.
+
+    Each id's lists are pooled once, without the rings that have no edge, so the work is in
+    proportion to the rows that come of it.
+    """
+    groups = documents.select("doc_key", F.explode(grouped_by(items, id_name)).alias("_namesakes"))
+    namesakes = F.col("_namesakes")
+
+    def pooled(name: str) -> Column:
+        pool = concat_all(namesakes[name])
+        if name in _EDGES_OF:
+            pool = F.filter(pool, lambda ring: has_members(_EDGES_OF[name](ring)))
+        return F.when(namesakes[0][id_name].isNotNull(), pool).alias(name)
+
+    bare = F.transform(namesakes, lambda item: item.dropFields(*lists))
+    pools = groups.select("doc_key", *map(pooled, lists), bare.alias("_bare"))
+    return pools.select("doc_key", *lists, F.inline("_bare"))
 
 
 def join_plane_rings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,14 @@ def test_a_building_is_not_copied_onto_each_of_its_planes(spark, tiled_roof):
     plane_explode = next(line for line in plan.splitlines() if "Generate" in line)
     assert "building#" not in plane_explode
     assert tuples(rows) == [(150, 100, 4)] * len(CELLS)
+
+
+def test_thousands_of_namesakes_pool_their_few_edges(spark, tmp_path):
+    edgeless = polygon({"edges": []}, {"edges": []})
+    planes = [plane(), *[plane(polygon=edgeless, penetrations=[{"obstructionId": "o"}])] * 5999]
+    vents = [{"id": "o", "ring": square()}, *[{"id": "o"}] * 5999]
+    data_dir = write_tables(tmp_path, [document(building(*planes), obstructions=vents)])
+    for join in ("join_plane_rings", "join_plane_penetrations", "join_obstruction_edges"):
+        assert getattr(merges, join)(spark, data_dir).toArrow().num_rows == 24_000
+    links = consistency.penetration_obstruction_links(spark, data_dir)
+    assert tuples(links.select("matches", "status")) == [(6000, "ambiguous")] * 5999
