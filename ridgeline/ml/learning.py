@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +15,19 @@ from ridgeline.functions.values import is_finite
 from ridgeline.operators.columns import named
 from ridgeline.operators.joins import lookup_join
 from ridgeline.operators.ordered import greatest_per_key
+from ridgeline.runtime.scratch import checkpoint
 from ridgeline.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
 
-# Labels are free text, so their number grows with the data. All but the commonest are learned as
-# one class, which is never proposed.
-_MAX_LABELS = 32
+MAX_TRAINING_ROWS = 50_000
 
 # Below every real input, so that a tree can branch on "missing".
 _MISSING = -1e6
 
 _TREE = {"maxDepth": 6, "maxBins": 64, "seed": 0}
+# Entropy halves a node's labels where Gini would peel them off one at a time.
+_CLASSIFIER = {**_TREE, "maxDepth": 8, "impurity": "entropy", "minInstancesPerNode": 4}
 
 
 @dataclass(frozen=True)
@@ -53,24 +55,22 @@ def training_rows(rows: DataFrame, target: str) -> DataFrame:
     return rows.where(~F.col("held_out") & F.col(target).isNotNull())
 
 
-def classify(rows: DataFrame, target: str) -> DataFrame:
-    """Add `predicted_<target>`, a text learned from `features`; null with nothing to learn from."""
-    training = training_rows(rows, target)
-    commonest = training.groupBy(target).count().orderBy(F.desc("count"), target)
-    labels = [row[target] for row in commonest.take(_MAX_LABELS)]
-    if not labels:
-        return rows.withColumn(f"predicted_{target}", F.lit(None).cast("string"))
+def classify(rows: DataFrame, target: str, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """Add `predicted_<target>`, a text learned from `features`; null with nothing to learn from.
 
-    # Class 0 is "any other label". Declaring the number of classes saves a pass to count them.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels) + 1}}
-    label = F.array_position(F.lit(labels), F.col(target)).cast("double")
-    examples = training.select("features", label.alias("label", metadata=classes))
-    model = DecisionTreeClassifier(**_TREE).fit(examples)
-    votes = F.slice(vector_to_array(F.col("rawPrediction")), 2, len(labels))
-    scored = model.transform(rows).withColumn("votes", votes)
-    winner = F.array_position("votes", F.array_max("votes")).cast("int")
-    predicted = F.element_at(F.lit(labels), winner).alias(f"predicted_{target}")
-    return scored.select(*rows.columns, predicted)
+    The tree is fitted on at most `max_rows` training rows, chosen by hash. It learns every label
+    that they have, however rare.
+    """
+    chosen = training_rows(rows, target).orderBy(F.xxhash64(*rows.columns)).limit(max_rows)
+    examples = checkpoint(chosen.select("features", target))
+    if examples.isEmpty():
+        return rows.withColumn(f"predicted_{target}", F.lit(None).cast("string"))
+    numbering = StringIndexer(inputCol=target, outputCol="label").fit(examples)
+    model = DecisionTreeClassifier(**_CLASSIFIER).fit(numbering.transform(examples))
+    naming = IndexToString(
+        inputCol="prediction", outputCol=f"predicted_{target}", labels=numbering.labelsArray[0]
+    )
+    return naming.transform(model.transform(rows)).select(*rows.columns, f"predicted_{target}")
 
 
 def regress(rows: DataFrame, target: str, label: Column) -> DataFrame:

@@ -5,8 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ridgeline.ml import anomalies, clusters, imputation, similarity
+from ridgeline.ml import anomalies, clusters, imputation, learning, similarity
 from ridgeline.sources.tables import archive
 from tests.compare import select, tuples
 from tests.documents import building, document, plane, write_tables
@@ -32,6 +33,19 @@ def test_materials_beat_guessing_the_commonest(spark, sample_dir, tmp_path):
     assert accuracy >= baseline + 0.1
 
 
+def test_the_rarest_of_many_labels_is_proposed_too(spark):
+    kind = F.floor(F.sqrt(F.col("id") + 16))
+    rows = spark.range(45**2 - 16).select(
+        "id",
+        F.lit(False).alias("held_out"),
+        F.concat(F.lit("kind "), kind).alias("material"),
+        learning.feature_vector([kind]),
+    )
+    classified = learning.classify(rows, "material")
+    pairs = tuples(classified.select("material", "predicted_material").distinct())
+    assert len(pairs) == 41 and all(known == predicted for known, predicted in pairs)
+
+
 def test_pitches_beat_guessing_the_median(spark, sample_dir, tmp_path):
     train, test, report = learned(spark, imputation.learn_pitches, sample_dir, tmp_path, "pitch")
     error = (test["predicted_pitch"] - test["pitch"]).abs().mean()
