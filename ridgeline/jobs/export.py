@@ -5,24 +5,22 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ridgeline.functions.angles import RECOMMENDED, AngleRange
 from ridgeline.functions.values import SUPPORTED_VERSIONS
 from ridgeline.operators.columns import literal_rows, select_as
-from ridgeline.operators.joins import lookup_join
-from ridgeline.plans import wide
-from ridgeline.plans.statistics import material_statistics
+from ridgeline.plans import unlisted, wide
+from ridgeline.plans.statistics import STATISTICS_SCHEMA, material_statistics
 from ridgeline.plans.tables import mounting_planes
 from ridgeline.runtime.parallel import in_parallel
-from ridgeline.runtime.scratch import fresh_folder, staging_folder
-from ridgeline.schema import DOCUMENT, OBSTRUCTIONS, keep_paths, path_of
-from ridgeline.sources.discovery import widen_schema
+from ridgeline.runtime.scratch import checkpoint, fresh_folder
 from ridgeline.sources.folder import read_folder
 from ridgeline.sources.parsing import (
     InvalidDocumentError,
     accepted,
-    parse_documents,
+    as_documents,
+    judge,
+    parse_json,
     rejected,
     require_valid,
     validate,
@@ -32,14 +30,6 @@ from ridgeline.sources.tables import landed_files
 
 QUARANTINE = "rejected"
 
-# Where in a document each table's records lie.
-_RECORDS = {
-    "mountingPlanes": path_of("building_planes"),
-    "obstructions": OBSTRUCTIONS.split("."),
-    "buildingPolygon": path_of("building_outline"),
-}
-_ANCESTORS = [path_of(name) for name in wide.PLANE_ANCESTORS]
-
 
 @dataclass(frozen=True)
 class ExportOptions:
@@ -50,6 +40,8 @@ class ExportOptions:
     """Stop before writing anything if a file is invalid, instead of quarantining it."""
     unlisted_fields: bool = True
     """Carry fields that the document schema does not list. Finding them takes one more pass."""
+    keep_whole: Sequence[str] = ()
+    """JSON Pointers of added objects that become one JSON column, as when their keys are data."""
     ranges: Mapping[str, AngleRange] = field(default_factory=RECOMMENDED.copy)
 
 
@@ -68,27 +60,33 @@ def run_export(
     mountingPlanes, obstructions, buildingPolygon and statistics are CSV. correctedAngles and the
     quarantine, `rejected`, are Parquet. Raises InvalidDocumentError if a strict run is stopped.
     """
-    spark = files.sparkSession
-    with staging_folder(spark) as staging:
-        parsed = stage_documents(files, staging, options)
-        documents = accepted(parsed)
-        planes = wide.wide_planes(documents)
-        tables = {
-            "mountingPlanes": (write_csv, lambda: planes),
-            "obstructions": (write_csv, lambda: wide.wide_obstructions(documents)),
-            "buildingPolygon": (write_csv, lambda: wide.building_outlines(documents)),
-            "statistics": (write_csv, lambda: material_statistics(documents)),
-            "correctedAngles": (write_parquet, lambda: wide.correct_angles(planes, options.ranges)),
-            QUARANTINE: (write_parquet, lambda: rejected(parsed)),
-        }
-
-        def deliver(name: str) -> tuple[str, int, int]:
-            write, build = tables[name]
-            rows, written = build(), Observation()
-            write(rows.observe(written, F.count("*").alias("rows")), output_dir, name)
-            return name, written.get["rows"], len(rows.columns)
-
-        shapes = in_parallel(spark, deliver, tables)
+    spark, staged = files.sparkSession, stage_files(files, options)
+    valid, added = accepted(staged), added_fields(staged, list(wide.TABLES), options)
+    names = unlisted.name_columns(added)
+
+    def flattened(name: str) -> DataFrame:
+        return unlisted.wide_table(valid, name, added, names)
+
+    def statistics() -> DataFrame:
+        return material_statistics(as_documents(valid, STATISTICS_SCHEMA))
+
+    planes = flattened("mountingPlanes")
+    tables = {
+        "mountingPlanes": (write_csv, lambda: planes),
+        "obstructions": (write_csv, lambda: flattened("obstructions")),
+        "buildingPolygon": (write_csv, lambda: flattened("buildingPolygon")),
+        "statistics": (write_csv, statistics),
+        "correctedAngles": (write_parquet, lambda: wide.correct_angles(planes, options.ranges)),
+        QUARANTINE: (write_parquet, lambda: rejected(staged)),
+    }
+
+    def deliver(name: str) -> tuple[str, int, int]:
+        write, build = tables[name]
+        rows, written = build(), Observation()
+        write(rows.observe(written, F.count("*").alias("rows")), output_dir, name)
+        return name, written.get["rows"], len(rows.columns)
+
+    shapes = in_parallel(spark, deliver, tables)
     return literal_rows(spark, shapes, "table_name string, row_count long, column_count int")
 
 
@@ -96,29 +94,32 @@ def export_table(
     files: DataFrame, output_dir: str, name: str, options: ExportOptions = ExportOptions()
 ) -> DataFrame:
     """Write just one of the three wide tables as CSV, and return a scan of what was written."""
-    documents = accepted(_parse(files, [name], options))
-    return write_csv(wide.TABLES[name](documents), output_dir, name)
-
+    staged = stage_files(files, options)
+    added = added_fields(staged, [name], options)
+    rows = unlisted.wide_table(accepted(staged), name, added, unlisted.name_columns(added))
+    return write_csv(rows, output_dir, name)
 
-def stage_documents(files: DataFrame, staging: str, options: ExportOptions) -> DataFrame:
-    """Parse the files once into a Parquet table, from which each output reads its own columns."""
-    parsed = _parse(files, list(wide.TABLES), options)
-    text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("content"))
-    return write_parquet(parsed.withColumn("content", text_if_rejected), staging, "documents")
 
+def stage_files(files: DataFrame, options: ExportOptions) -> DataFrame:
+    """Read, parse and judge each file once, for all later steps to start from.
 
-def _parse(files: DataFrame, tables: Sequence[str], options: ExportOptions) -> DataFrame:
+    An accepted file keeps its `json` and a rejected one its `content`.
+    """
+    passes = F.col("reason").isNull()
+    kept = {"json": F.when(passes, F.col("json")), "content": F.when(~passes, F.col("content"))}
+    staged = checkpoint(judge(parse_json(files), options.versions).withColumns(kept))
     if options.strict:
-        require_valid(files, options.versions)
-    return parse_documents(files, _schema_for(files, tables, options), options.versions)
+        require_valid(staged)
+    return staged
 
 
-def _schema_for(files: DataFrame, tables: Sequence[str], options: ExportOptions) -> StructType:
-    records = [_RECORDS[name] for name in tables]
-    listed = keep_paths(DOCUMENT, records + _ANCESTORS)
+def added_fields(
+    staged: DataFrame, tables: Sequence[str], options: ExportOptions
+) -> list[unlisted.AddedField]:
+    """The unlisted fields that the run carries. Only accepted files can add one."""
     if not options.unlisted_fields:
-        return listed
-    return widen_schema(files, listed, records, options.versions)
+        return []
+    return unlisted.find_added(accepted(staged), tables, options.keep_whole)
 
 
 def roof_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +160,8 @@ def strict_run_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows that a run stopped by a bad file leaves the published tables as they were.
     """
     files, output_dir = landed_files(spark, data_dir), fresh_folder(spark, "export")
-    defects = rejected(validate(files)).select("file_name", "reason")
-    valid_files = accepted(lookup_join(files, defects, ["file_name"]))
     report = []
-    for run_no, batch in enumerate([valid_files, files], start=1):
+    for run_no, batch in enumerate([accepted(validate(files)), files], start=1):
         try:
             run_export(batch, output_dir, ExportOptions(strict=True))
             invalid, status = 0, "completed"

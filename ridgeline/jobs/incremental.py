@@ -1,30 +1,37 @@
 """The export for files that keep coming: batch by batch, restartable, with a second chance.
 
 The three wide tables are kept as Parquet, with each row's `file_name` and `landed_at`. A batch's
-rows, its quarantine and its entries in the record of processed files are committed together.
+rows, its quarantine and its entries in the record of processed files are committed together, and so
+is the catalog, in which every field that a sender adds keeps one column for good.
 """
 
 import datetime
 from collections.abc import Callable
 from contextlib import suppress
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.times import utc_month
 from ridgeline.functions.values import SUPPORTED_VERSIONS
-from ridgeline.jobs.export import QUARANTINE, ExportOptions, stage_documents
+from ridgeline.jobs.export import QUARANTINE, ExportOptions, added_fields, stage_files
 from ridgeline.operators.columns import named, stack
-from ridgeline.operators.joins import lookup_join
-from ridgeline.plans import wide
+from ridgeline.operators.joins import having_key
+from ridgeline.plans import unlisted, wide
 from ridgeline.runtime.parallel import in_parallel
-from ridgeline.runtime.scratch import checkpoint, fresh_folder, staging_folder
+from ridgeline.runtime.scratch import checkpoint, fresh_folder
+from ridgeline.sources.folder import list_folder, read_listed
 from ridgeline.sources.parsing import accepted, rejected
 from ridgeline.sources.store import Batch, TableStore
 from ridgeline.sources.tables import FILES, landed_files
 
 PROCESSED = "processed"
+CATALOG = "catalog"
 
+BeforeCommit = Callable[[datetime.date | None], None]
+
+_CATALOG_ROW = pa.struct(dict.fromkeys(("table_name", "field_path", "column_name"), pa.string()))
 _ORIGIN = ("file_name", "landed_at")
 ROW_COUNTS = {
     "plane_rows": "mountingPlanes",
@@ -36,39 +43,32 @@ ROW_COUNTS = {
 class IncrementalExport:
     """An export that grows in one output folder. A file is known by its name."""
 
+    batches_until_compaction = 200
+
     def __init__(
         self, spark: SparkSession, output_dir: str, options: ExportOptions = ExportOptions()
     ):
         self.store = TableStore(spark, output_dir)
         self.options = options
 
-    def run(
-        self, files: DataFrame, before_commit: Callable[[datetime.date | None], None] | None = None
-    ) -> int:
+    def run(self, files: DataFrame, before_commit: BeforeCommit | None = None) -> int:
         """Export the files not yet processed, a month of arrivals at a time, oldest first.
 
         `before_commit` is called with each month once its rows are written; if it raises, that
         batch is abandoned. Returns the number of batches.
         """
         resuming = self.store.has(PROCESSED)
-        pending = files.select(*_ORIGIN)
-        if resuming:
-            done = self.store.read(PROCESSED).select("file_name")
-            pending = checkpoint(pending.join(done.hint("merge"), "file_name", "left_anti"))
-        months = _months_of(pending)
-        for month, in_month in months.items():
+
+        def fetch(pending: DataFrame, in_month: Column) -> DataFrame:
             arrivals = files.where(in_month)
-            if resuming:
-                names = pending.where(in_month).select("file_name")
-                arrivals = lookup_join(arrivals, names, ["file_name"], "inner")
-            with self.store.batch() as batch:
-                self.write(arrivals, batch)
-                if before_commit:
-                    before_commit(month)
-        if not self.store.has(PROCESSED):
-            # Even a first run without files leaves tables that can be read.
-            self.add(files)
-        return len(months)
+            return having_key(arrivals, pending, "file_name") if resuming else arrivals
+
+        return self._run(files.select(*_ORIGIN), fetch, before_commit)
+
+    def run_folder(self, input_dir: str, before_commit: BeforeCommit | None = None) -> int:
+        """`run` on the files of a folder. Those already processed are not even opened."""
+        listing = list_folder(self.store.spark, input_dir)
+        return self._run(listing, lambda pending, _: read_listed(pending, input_dir), before_commit)
 
     def add(self, files: DataFrame) -> None:
         """Export files that are known to be new, as one batch."""
@@ -84,6 +84,11 @@ class IncrementalExport:
         """The files that stand rejected, with their reasons and text."""
         return self.store.read(QUARANTINE)
 
+    def column_names(self) -> unlisted.ColumnNames:
+        """The catalog: the column of each added field, by table and JSON Pointer."""
+        entries = self.store.read(CATALOG).collect() if self.store.has(CATALOG) else []
+        return {(table, pointer): column for table, pointer, column in sorted(entries)}
+
     def report(self) -> DataFrame:
         """Each processed file: its `reason` if it stands rejected, and its rows in each table."""
         parts = [
@@ -99,21 +104,51 @@ class IncrementalExport:
 
     def write(self, files: DataFrame, batch: Batch, replaying: bool = False) -> None:
         """Write the files' rows into an open batch; a replay also replaces the quarantine."""
-        with staging_folder(self.store.spark) as staging:
-            parsed = stage_documents(files, staging, self.options)
-
-            def write_table(name: str) -> None:
-                if name in wide.TABLES:
-                    batch.append(name, wide.TABLES[name](accepted(parsed), keep=_ORIGIN))
-                elif name == PROCESSED:
-                    batch.append(name, parsed.select(*_ORIGIN))
-                elif replaying:
-                    batch.replace(name, rejected(parsed))
-                else:
-                    batch.append(name, rejected(parsed))
-
-            names = [*wide.TABLES, QUARANTINE, *([] if replaying else [PROCESSED])]
-            in_parallel(self.store.spark, write_table, names)
+        spark, staged = self.store.spark, stage_files(files, self.options)
+        added, known = added_fields(staged, list(wide.TABLES), self.options), self.column_names()
+        names = unlisted.name_columns(added, known)
+
+        def write_table(name: str) -> None:
+            if name in wide.TABLES:
+                rows = unlisted.wide_table(accepted(staged), name, added, names, keep=_ORIGIN)
+                batch.append(name, rows)
+            elif name == CATALOG:
+                entries = pa.array([(*key, column) for key, column in names.items()], _CATALOG_ROW)
+                catalog = spark.createDataFrame(pa.Table.from_struct_array(entries))
+                batch.replace(name, catalog.coalesce(1))
+            elif name == PROCESSED:
+                batch.append(name, staged.select(*_ORIGIN))
+            elif replaying:
+                batch.replace(name, rejected(staged))
+            else:
+                batch.append(name, rejected(staged))
+
+        due = dict.fromkeys([*wide.TABLES, QUARANTINE], True)
+        due |= {PROCESSED: not replaying, CATALOG: names != known or not self.store.has(CATALOG)}
+        in_parallel(spark, write_table, [name for name, is_due in due.items() if is_due])
+
+    def _run(
+        self,
+        listing: DataFrame,
+        fetch: Callable[[DataFrame, Column], DataFrame],
+        before_commit: BeforeCommit | None,
+    ) -> int:
+        """Export the listed files that are new; `fetch` gets those of a month with their text."""
+        pending = listing
+        if self.store.has(PROCESSED):
+            done = self.store.read(PROCESSED).select("file_name")
+            pending = checkpoint(listing.join(done.hint("merge"), "file_name", "left_anti"))
+        months = _months_of(pending)
+        for month, in_month in months.items():
+            with self.store.batch() as batch:
+                self.write(fetch(pending.where(in_month), in_month), batch)
+                if before_commit:
+                    before_commit(month)
+            self.store.compact(from_batches=self.batches_until_compaction)
+        if not self.store.has(PROCESSED):
+            # Even a first run without files leaves tables that can be read.
+            self.add(fetch(pending, F.lit(False)))
+        return len(months)
 
 
 def resumable_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +160,9 @@ def resumable_export(spark: SparkSession, data_dir: str) -> DataFrame:
         if month == last_month:
             raise InterruptedError
 
-    options = ExportOptions(unlisted_fields=False)
     with suppress(InterruptedError):
-        IncrementalExport(spark, output_dir, options).run(files, stop_in_last_batch)
-    restarted = IncrementalExport(spark, output_dir, options)
+        IncrementalExport(spark, output_dir).run(files, stop_in_last_batch)
+    restarted = IncrementalExport(spark, output_dir)
     restarted.run(files)
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     return restarted.report().select("file_name", status.alias("status"), *ROW_COUNTS)
@@ -137,11 +171,11 @@ def resumable_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the landed files, add support for v4, and list what a replay does to the rejected."""
     output_dir = fresh_folder(spark, "export")
-    first = IncrementalExport(spark, output_dir, ExportOptions(unlisted_fields=False))
+    first = IncrementalExport(spark, output_dir)
     first.add(landed_files(spark, data_dir))
     held = first.quarantine().select("file_name", F.col("reason").alias("first_reason"))
 
-    with_v4 = ExportOptions(versions=(*SUPPORTED_VERSIONS, "v4"), unlisted_fields=False)
+    with_v4 = ExportOptions(versions=(*SUPPORTED_VERSIONS, "v4"))
     second = IncrementalExport(spark, output_dir, with_v4)
     second.replay()
     now = second.report().select("file_name", *named(replay_reason="reason"), "plane_rows")

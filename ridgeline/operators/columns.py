@@ -82,12 +82,17 @@ def evaluate_once(rows: DataFrame, **expressions: Column) -> DataFrame:
 
 def distinct_names(names: Sequence[str]) -> list[str]:
     """The names, with "_2", "_3", ... added to any that repeats an earlier one, ignoring case."""
-    wanted = {name.lower() for name in names}
+    wanted = {_caseless(name) for name in names}
     given: dict[str, str] = {}
     for name in names:
         candidate, copy = name, 1
-        while candidate.lower() in given or (copy > 1 and candidate.lower() in wanted):
+        while _caseless(candidate) in given or (copy > 1 and _caseless(candidate) in wanted):
             copy += 1
             candidate = f"{name}_{copy}"
-        given[candidate.lower()] = candidate
+        given[_caseless(candidate)] = candidate
     return list(given.values())
+
+
+def _caseless(name: str) -> str:
+    # Spark also takes the dotted and the dotless Turkish i for one letter.
+    return name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")

@@ -42,6 +42,16 @@ def lookup_join(
     return _salted_join(facts, lookup, keys, how)
 
 
+def having_key(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key`, which none of them repeats, occurs in `wanted`.
+
+    The keys are measured and broadcast if few. Otherwise the rows are shuffled once.
+    """
+    keys, size = measured(wanted.select(key))
+    strategy = "broadcast" if size <= max_broadcast_bytes(rows.sparkSession) else "merge"
+    return rows.join(keys.hint(strategy), key, "left_semi")
+
+
 def natural_left_join(parents: DataFrame, children: DataFrame) -> DataFrame:
     """Left join on all the columns the two tables share; a null in one of them matches nothing.
 

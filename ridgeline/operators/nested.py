@@ -57,12 +57,13 @@ def flatten_structs(rows: DataFrame, rename_clashes: bool = False) -> DataFrame:
 def append_flat(
     rows: DataFrame, values: Mapping[str, Column], dropping: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the values as flattened columns. None replaces a column: a name in use gets a suffix."""
+    """Add the values as flattened columns. A column that has one of their names gets a suffix."""
     kept = [name for name in rows.columns if name not in dropping]
     rows = rows.select(*map(quoted, kept), F.struct(*named(**values)).alias(_RECORD))
     added = list(_leaf_paths(rows.schema[_RECORD].dataType, ()))
     flat = rows.select(*map(quoted, kept), *(quoted(_RECORD, *path) for path in added))
-    return flat.toDF(*distinct_names([*kept, *map(flat_name, added)]))
+    names = distinct_names([*map(flat_name, added), *kept])
+    return flat.toDF(*names[len(added) :], *names[: len(added)])
 
 
 def flatten_records(

@@ -36,15 +36,6 @@ def supported(documents: DataFrame, versions: Sequence[str] = SUPPORTED_VERSIONS
     return documents.where(is_supported(F.col("version"), versions))
 
 
-def require_supported(
-    documents: DataFrame, versions: Sequence[str] = SUPPORTED_VERSIONS
-) -> DataFrame:
-    """The same documents, but any action on them fails if it meets an unsupported version."""
-    message = F.format_string("Document %s has unsupported version %s", "id", F.quote("version"))
-    passes = F.when(is_supported(F.col("version"), versions), True)
-    return documents.where(passes.otherwise(F.raise_error(message)))
-
-
 def raw_field(name: str, owner: Column | None = None) -> Column:
     """A field as written, of the document or of the building, plane or obstruction `owner`."""
     path = FIELDS[name].path

@@ -1,65 +1,77 @@
 """Looking into site files without a declared schema, so that nothing a sender adds is missed."""
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from ridgeline.operators.columns import nested_to_json
-from ridgeline.operators.nested import FieldPath, flatten_records, steps_of
-from ridgeline.sources.discovery import infer_schema
-from ridgeline.sources.json_walk import JSON_TYPES, MEMBER, load_object, printable, walk
-from ridgeline.sources.parsing import parse_objects
+from ridgeline.functions import variants
+from ridgeline.functions.lists import value_counts
+from ridgeline.operators.columns import distinct_names, named
+from ridgeline.operators.nested import FieldPath, explode_numbered, flat_name, steps_of
+from ridgeline.runtime.scratch import checkpoint
+from ridgeline.schema import BUILDINGS
+from ridgeline.sources.discovery import find_leaves
+from ridgeline.sources.parsing import parse_json
 from ridgeline.sources.tables import landed_files
 
-_ROWS_PER_BATCH = 20_000
-_PLANE_FIELDS = pa.schema(
-    {
-        "file_name": pa.string(),
-        "building_no": pa.int32(),
-        "plane_no": pa.int32(),
-        "field_path": pa.string(),
-        "json_type": pa.string(),
-        "text_value": pa.string(),
-        "number_value": pa.float64(),
-    }
-)
-_PATH_COUNTS = pa.schema(
-    {
-        "version": pa.string(),
-        "path": pa.string(),
-        "json_type": pa.string(),
-        "occurrences": pa.int64(),
-        "files": pa.int64(),
-        "first_landed": pa.int64(),
-    }
-)
-
 
 def flatten_files(
     files: DataFrame, record_path: FieldPath, ancestors: Sequence[FieldPath] = ()
 ) -> DataFrame:
     """One row per record at `record_path` in the files, with whatever fields the records have.
 
-    The schema is inferred in one pass. Columns are `file_name`, the records' fields named by their
-    full paths, and the `ancestors`. Files that are not one JSON object give no rows.
+    Along the path, a list gives its members, an object itself, and any other value nothing. Columns
+    are `file_name`, the records' leaves named by their full paths, and the `ancestors`; lists are
+    given as JSON. A column is typed if all its values, markers aside, are numbers or all booleans.
+    Keys match in exact case. Files that are not one JSON object give no rows.
     """
-    steps = steps_of(record_path)
-    schema = infer_schema(files, steps, [steps_of(path) for path in ancestors])
-    parsed = parse_objects(files, schema).where(F.col("document").isNotNull())
-    documents = parsed.select(F.col("file_name").alias("_file_name"), "document.*")
-    records = flatten_records(documents, steps, ancestors, ["_file_name"], rename_clashes=True)
-    return records.withColumnRenamed("_file_name", "file_name")
+    paths = [steps_of(path) for path in (record_path, *ancestors)]
+    slots = [f"_{number}" for number in range(len(paths))]
+    rows = _objects(files).select("file_name", F.col("json").alias(slots[0]))
+    waiting = dict(zip(slots[1:], paths[1:]))
+    for depth, step in enumerate([*paths[0], None]):
+        for slot, path in list(waiting.items()):
+            if len(path) == depth + 1 or path[depth] != step:
+                rows = rows.withColumn(slot, variants.value_at(F.col(slots[0]), path[depth:]))
+                del waiting[slot]
+        if step is not None:
+            rows = rows.withColumn(slots[0], variants.value_at(F.col(slots[0]), [step]))
+            rows = rows.withColumn(slots[0], F.explode(variants.records_in(F.col(slots[0]))))
+    rows = checkpoint(rows)
+
+    starts = [variants.roots(F.array_compact(F.array(slot)), f"/{slot}") for slot in slots]
+    leaves = find_leaves(rows, F.concat(*starts))
+    names, columns = ["file_name"], [F.col("file_name")]
+    for slot, path in zip(slots, paths):
+        own = [leaf for leaf in leaves if leaf.steps[0] == slot and leaf.is_column()]
+        names += [flat_name([*path, *leaf.steps[1:]]) for leaf in own] or [flat_name(path)]
+        values = [leaf.read(F.col(slot), 1, leaf.narrowest_type()) for leaf in own]
+        columns += values or [F.lit(None).cast("string")]
+    return rows.select(*columns).toDF(*distinct_names(names))
 
 
 def list_plane_fields(files: DataFrame) -> DataFrame:
     """One row per leaf of each plane: objects are opened, and a list is given by its length."""
-    texts = files.select("file_name", F.col("content").cast("binary"))
-    return texts.mapInArrow(_plane_fields, from_arrow_schema(_PLANE_FIELDS))
+    planes = "array<struct<mountingPlanes: array<variant>>>"
+    buildings = variants.value_at(F.col("json"), steps_of(BUILDINGS), planes)
+    rows = explode_numbered(_objects(files, keep_digits=False), buildings, "building")
+    rows = explode_numbered(rows, "building.mountingPlanes", "plane")
+    place = ("file_name", "building_no", "plane_no")
+    values = rows.select(*place, F.inline(variants.descendants(variants.roots(F.array("plane")))))
+
+    value, json_type = F.col("value"), F.col("json_type")
+    number = F.when(json_type == "number", value.try_cast("double")).when(
+        json_type == "array", F.size(value.try_cast("array<struct<>>"))
+    )
+    described = named(
+        field_path=variants.dotted(F.col("pointer")),
+        json_type=json_type,
+        text_value=F.when(json_type.isin("string", "boolean"), value.try_cast("string")),
+        number_value=number,
+    )
+    leaves = values.where((F.col("pointer") != "") & ~json_type.isin("object", "null"))
+    return leaves.select(*place, *described)
 
 
 def profile_paths(files: DataFrame) -> DataFrame:
@@ -67,17 +79,22 @@ def profile_paths(files: DataFrame) -> DataFrame:
 
     Each task sums its own files, so only a few rows per path are shuffled.
     """
-    texts = files.select(
-        F.unix_micros("landed_at").alias("landed"), F.col("content").cast("binary")
+    version = variants.value_at(F.col("json"), ["version"])
+    version = F.when(variants.json_type(version) == "string", version.try_cast("string"))
+    values = variants.descendants(variants.roots(F.array("json")), lists=True)
+    places = F.transform(
+        F.filter(values, lambda value: value["pointer"] != ""),
+        lambda value: F.concat_ws(":", value["json_type"], variants.dotted(value["pointer"])),
+    )
+    documents = _objects(files, keep_digits=False).withColumn("version", version)
+    counted = documents.select("version", "landed_at", F.inline(value_counts(places)))
+    figures = named(
+        occurrences=F.sum("count"), files=F.count("*"), first_landed_at=F.min("landed_at")
     )
-    return (
-        texts.mapInArrow(_path_counts, from_arrow_schema(_PATH_COUNTS))
-        .groupBy("version", "path", "json_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("files").alias("files"),
-            F.timestamp_micros(F.min("first_landed")).alias("first_landed_at"),
-        )
+    summed = counted.groupBy("version", "value").agg(*figures)
+    place = F.split("value", ":", 2)
+    return summed.select(
+        "version", *named(path=place[1], json_type=place[0]), *summed.columns[-len(figures) :]
     )
 
 
@@ -88,7 +105,7 @@ def flatten_any_record_path(
     ancestors: Sequence[FieldPath] = ("id", "version", "siteModel.buildings.isPrimaryBuilding"),
 ) -> DataFrame:
     """Any record path of the landed files as a wide table, remaining lists given as JSON."""
-    return nested_to_json(flatten_files(landed_files(spark, data_dir), record_path, ancestors))
+    return flatten_files(landed_files(spark, data_dir), record_path, ancestors)
 
 
 def flatten_plane_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,72 +118,5 @@ def json_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_paths(landed_files(spark, data_dir))
 
 
-def _plane_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = []
-    for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            site = (load_object(content.as_py()) or {}).get("siteModel")
-            for building_no, building in enumerate(_list_in(site, "buildings"), 1):
-                for plane_no, plane in enumerate(_list_in(building, "mountingPlanes"), 1):
-                    rows += [(name, building_no, plane_no, *leaf) for leaf in _leaves(plane)]
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield _record_batch(rows, _PLANE_FIELDS)
-                rows = []
-    yield _record_batch(rows, _PLANE_FIELDS)
-
-
-def _list_in(parent: object, key: str) -> list:
-    found = parent.get(key) if type(parent) is dict else None
-    return found if type(found) is list else []
-
-
-def _leaves(plane: object) -> Iterator[tuple[str, str, str | None, float | None]]:
-    pending = [("", plane)] if type(plane) is dict else []
-    while pending:
-        prefix, parent = pending.pop()
-        for key, value in parent.items():
-            path, kind = prefix + printable(key), type(value)
-            if kind is float:
-                yield path, "number", None, value
-            elif kind is dict:
-                pending.append((f"{path}.", value))
-            elif kind is str:
-                yield path, "string", printable(value), None
-            elif kind is list:
-                yield path, "array", None, float(len(value))
-            elif kind is bool:
-                yield path, "boolean", "true" if value else "false", None
-
-
-def _path_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        occurrences, files, first_landed = Counter(), Counter(), {}
-        # In order of arrival, the first file that has a path is also the earliest.
-        for position in pc.sort_indices(batch["landed"]).to_pylist():
-            counts = _count_paths(load_object(batch["content"][position].as_py()) or {})
-            occurrences.update(counts)
-            files.update(counts.keys())
-            new = counts.keys() - first_landed.keys()
-            first_landed |= dict.fromkeys(new, batch["landed"][position].as_py())
-        rows = [(*key, count, files[key], first_landed[key]) for key, count in occurrences.items()]
-        yield _record_batch(rows, _PATH_COUNTS)
-
-
-def _count_paths(document: dict) -> Counter:
-    version = document.get("version")
-    version = printable(version) if type(version) is str else None
-    counts = Counter()
-    for steps, values, types in walk([document]):
-        path = _spelled(steps)
-        for kind in types:
-            found = len(values) if len(types) == 1 else sum(type(v) is kind for v in values)
-            counts[version, path, JSON_TYPES[kind]] += found
-    return counts
-
-
-def _spelled(steps: tuple) -> str:
-    return "".join(["[]" if step is MEMBER else f".{step}" for step in steps])[1:]
-
-
-def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+def _objects(files: DataFrame, keep_digits: bool = True) -> DataFrame:
+    return parse_json(files, keep_digits).where(F.col("json").isNotNull())

@@ -28,6 +28,9 @@ from ridgeline.sources.tables import landed_files
 
 _AREAS = {"total": "total_roof_area", "area": "area"}
 
+# All that `material_statistics` reads of a document.
+STATISTICS_SCHEMA = keep_parts(DOCUMENT, ["material", *_AREAS.values(), *EDGE_COUNT_PARTS])
+
 
 def material_statistics(documents: DataFrame) -> DataFrame:
     """Roof area and plane area described per material and document id, over the wide table.
@@ -123,8 +126,8 @@ def share_by_month(documents: DataFrame) -> DataFrame:
 
 def roof_material_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analyst's summary of the landed files: areas per roof material and document."""
-    schema = keep_parts(DOCUMENT, ["material", *_AREAS.values(), *EDGE_COUNT_PARTS])
-    return material_statistics(accepted(parse_documents(landed_files(spark, data_dir), schema)))
+    parsed = parse_documents(landed_files(spark, data_dir), STATISTICS_SCHEMA)
+    return material_statistics(accepted(parsed))
 
 
 def installation_material_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Small files and listings on whichever Hadoop file system a path names."""
 
-from collections.abc import Iterator
+import re
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,15 +15,22 @@ class Location:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same to a task as it does to Spark."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
-    def names(self) -> Iterator[str]:
-        """The names in the folder, listed as they are needed; none if it does not exist."""
-        entries = self._fs.listStatusIterator(self._path) if self.exists() else None
-        while entries is not None and entries.hasNext():
-            yield entries.next().getPath().getName()
+    def names(self) -> list[str]:
+        """The names in the folder, in order; none if it does not exist."""
+        if not self.exists():
+            return []
+        # The paths are joined in the JVM, because a call for each would take far longer.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        joined = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def read_text(self) -> str:
         """The whole text of a small file."""
@@ -47,14 +56,11 @@ class Location:
         self._fs.delete(self._path, True)
 
 
+def arrow_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    """For a task: Arrow's file system for a `Location.uri`, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, safe="/:@")))
+
+
 def count_listed(scan: DataFrame) -> int:
     """How many files Spark listed for a scan."""
     return len(scan._jdf.inputFiles())
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The URIs that Spark listed for a file scan, as column `uri`, without passing Python."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")

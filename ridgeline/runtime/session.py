@@ -6,12 +6,14 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.ridgeline.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.ridgeline.maxBroadcastBytes"
+LAST_KEY_COUNTS = "spark.sql.variant.allowDuplicateKeys"
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    LAST_KEY_COUNTS: "true",
     # Recording a Python call site for every expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -157,6 +157,15 @@ def find_field(data_type: DataType | None, name: str) -> StructField | None:
     return next((field for field in data_type if field.name.lower() == name.lower()), None)
 
 
+def type_at(data_type: DataType | None, path: Sequence[str]) -> DataType | None:
+    """The type of the field at a path, passing through lists on the way; None if there is none."""
+    for step in path:
+        owner = data_type.elementType if isinstance(data_type, ArrayType) else data_type
+        field = find_field(owner, step)
+        data_type = field.dataType if field else None
+    return data_type
+
+
 def keep_paths(data_type: DataType, paths: Iterable[Sequence[str]]) -> DataType:
     """The part of a type that the paths lead to; lists on the way are passed through."""
     paths = list(paths)

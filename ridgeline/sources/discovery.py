@@ -1,180 +1,79 @@
-"""Finding the fields that site files really have.
+"""Finding the fields that site files really have, at any width and depth.
 
 Spark's own inference does not do here: one "None" in place of a list turns that list, and all
 below it, into text for every file.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import partial, reduce
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructType,
-)
 
-from ridgeline.functions.values import MARKERS
-from ridgeline.runtime.scratch import checkpoint
-from ridgeline.schema import struct_of
-from ridgeline.sources.json_walk import JSON_TYPES, MEMBER, Path, load_object, walk
+from ridgeline.functions import variants
+from ridgeline.functions.values import is_marker
 
-# A flat table cannot have a column for everything. An unlisted object that lies deeper than
-# MAX_DEPTH, or has over MAX_KEYS keys because a sender uses values as keys, stays whole as JSON.
-MAX_DEPTH = 24
-MAX_KEYS = 200
-MAX_FIELDS = 10_000
-
-_FILES_PER_WALK = 16
-_LONG_DIGITS = 18
 _PLAIN_TYPES = {
-    frozenset({"boolean"}): BooleanType(),
-    frozenset({"integer"}): LongType(),
-    frozenset({"number"}): DoubleType(),
-    frozenset({"integer", "number"}): DoubleType(),
+    frozenset({"boolean"}): "boolean",
+    frozenset({"integer"}): "bigint",
+    frozenset({"number"}): "double",
+    frozenset({"integer", "number"}): "double",
 }
 
 
-@dataclass
-class _Seen:
-    """The JSON types met at one path, and the same for the steps below it."""
-
-    types: set[str] = field(default_factory=set)
-    below: dict = field(default_factory=lambda: defaultdict(_Seen))
-    crowded: bool = False
-    """Whether there were too many steps below to list them."""
-
-    def keys(self) -> list[str]:
-        """The keys of the objects met here."""
-        if self.crowded:
-            raise ValueError(f"The files hold over {MAX_FIELDS} different fields; declare a schema")
-        return sorted(step for step in self.below if step is not MEMBER)
+class Leaf(NamedTuple):
+    """A place where some record holds a plain value or a list."""
 
-    def is_record(self) -> bool:
-        """Whether all values here are objects, with few enough keys to become columns."""
-        return self.types == {"object"} and not self.crowded and 0 < len(self.keys()) <= MAX_KEYS
+    steps: tuple[str, ...]
+    kinds: frozenset[str]
+    """The kinds of value met there, leaving out nulls and markers."""
+    also_opened: bool
+    """Whether other records hold an object there, whose fields are leaves of their own."""
 
-    def at(self, path: Path) -> "_Seen":
-        """What was met further down."""
-        return reduce(lambda seen, step: seen.below[step], path, self)
+    def is_column(self) -> bool:
+        """Whether it is more than a marker in place of an object."""
+        return bool(self.kinds) or not self.also_opened
 
+    def narrowest_type(self) -> str:
+        """The type that holds all its values; mixed values are text."""
+        return _PLAIN_TYPES.get(self.kinds, "string")
 
-def widen_schema(
-    files: DataFrame,
-    declared: StructType,
-    only: Sequence[Path] = (),
-    versions: Sequence[str] | None = None,
-) -> StructType:
-    """`declared` plus the fields that the files add to it, anywhere or under the paths `only`.
-
-    Added objects become structs. All other added fields are text, lists as JSON, so that a field
-    whose type varies between files loses nothing. Given `versions`, other files add no fields.
-    """
-    return _widened(declared, _scan_paths(files, only, versions))
+    def read(self, holder: Column, depth: int, data_type: str = "string") -> Column:
+        """Its value, from the variant that its first `depth` steps lead to."""
+        rest = self.steps[depth:]
+        value = variants.value_at(holder, rest, data_type)
+        if self.also_opened:
+            return F.when(variants.value_at(holder, rest, "struct<>").isNull(), value)
+        return value
 
 
-def infer_schema(files: DataFrame, record_path: Path = (), also: Sequence[Path] = ()) -> StructType:
-    """The schema of the files' JSON objects: all of it, or `record_path` and the paths in `also`.
+def find_leaves(rows: DataFrame, roots: Column, closed: Sequence[str] = ()) -> list[Leaf]:
+    """Every leaf below the rows' `variants.roots`, in order of their steps.
 
-    Markers count as missing values. A field of mixed types is text, except along the record path,
-    where lists and objects win over stray plain values and a step that no file has is a list.
+    An object is a leaf only where its pointer is among the `closed`. Each task reduces its rows to
+    their different places first, so that one row per column of the result is collected.
     """
-    return _along_path(_scan_paths(files, [record_path, *also]), record_path)
-
-
-def _scan_paths(
-    files: DataFrame, only: Sequence[Path], versions: Sequence[str] | None = None
-) -> _Seen:
-    in_task = partial(_distinct_paths, only, versions)
-    paths = (
-        files.select(F.col("content").cast("binary"))
-        .mapInArrow(in_task, "path array<string>, json_type string")
-        .groupBy("path")
-        .agg(F.collect_set("json_type"))
+    value, json_type = F.col("value"), F.col("json_type")
+    text = value.try_cast("string")
+    # A whole number that overflows counts as text, which keeps its digits.
+    number = (
+        F.when(F.schema_of_variant(value) == "BIGINT", "integer")
+        .when(text.rlike(r"\A-?\d{19,}\z"), "string")
+        .otherwise("number")
     )
-    root = _Seen({"object"})
-    found = paths.take(MAX_FIELDS + 1)
-    if len(found) > MAX_FIELDS:
-        found = _without_crowds(checkpoint(paths), root).take(MAX_FIELDS + 1)
-        root.crowded |= len(found) > MAX_FIELDS
-    for path, types in found:
-        root.at(path).types = set(types) - {"null"}
-    return root
-
-
-def _without_crowds(paths: DataFrame, root: _Seen) -> DataFrame:
-    """Mark the objects that have too many keys, and leave out the paths below them."""
-    parent = F.slice("path", 1, F.size("path") - 1).alias("parent")
-    crowds = paths.groupBy(parent).count().where(F.col("count") > MAX_KEYS)
-    for crowd, _ in crowds.orderBy(F.size("parent")).take(MAX_FIELDS // MAX_KEYS):
-        root.at(crowd).crowded = True
-        elsewhere = F.slice("path", 1, len(crowd)) != F.lit(crowd)
-        paths = paths.where(elsewhere | (F.size("path") == len(crowd)))
-    return paths
-
-
-def _distinct_paths(
-    only: Sequence[Path], versions: Sequence[str] | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def whole_number(digits: str) -> int | str:
-        return 0 if len(digits) <= _LONG_DIGITS else digits
-
-    for batch in batches:
-        seen = set()
-        for start in range(0, len(batch), _FILES_PER_WALK):
-            contents = batch["content"].slice(start, _FILES_PER_WALK).to_pylist()
-            objects = [load_object(content, whole_number) for content in contents]
-            if versions is not None:
-                objects = [found for found in objects if found and found.get("version") in versions]
-            for path, values, types in walk(objects, only, MAX_DEPTH):
-                if str in types and all(v in MARKERS for v in values if type(v) is str):
-                    types = types - {str} | {type(None)}
-                seen.update((path, JSON_TYPES[found]) for found in types)
-        yield pa.record_batch(
-            {
-                "path": pa.array([path for path, _ in seen], pa.list_(pa.string())),
-                "json_type": pa.array([json_type for _, json_type in seen], pa.string()),
-            }
-        )
-
-
-def _widened(declared: DataType | None, seen: _Seen) -> DataType:
-    if declared is None:
-        declared = StructType() if seen.is_record() else StringType()
-    if isinstance(declared, ArrayType):
-        return ArrayType(_widened(declared.elementType, seen.below[MEMBER]))
-    if not isinstance(declared, StructType):
-        return declared
-    known = {member.name: member.dataType for member in declared}
-    keys = [*known, *seen.keys()]
-    return struct_of(**{key: _widened(known.get(key), seen.below[key]) for key in keys})
-
-
-def _along_path(seen: _Seen, ahead: Path) -> DataType:
-    """The type of a step on the record path, of which `ahead` is the rest."""
-    if "array" in seen.types:
-        return ArrayType(_along_path(seen.below[MEMBER], ahead))
-    if not ahead and "object" not in seen.types:
-        return _inferred(seen)
-    fields = {key: _inferred(seen.below[key]) for key in seen.keys()}
-    if ahead:
-        onward = seen.below[ahead[0]]
-        onward.types = onward.types or {"array"}
-        fields[ahead[0]] = _along_path(onward, ahead[1:])
-    return struct_of(**fields)
-
-
-def _inferred(seen: _Seen) -> DataType:
-    if seen.types == {"array"}:
-        return ArrayType(_inferred(seen.below[MEMBER]))
-    if seen.is_record():
-        return struct_of(**{key: _inferred(seen.below[key]) for key in seen.keys()})
-    return _PLAIN_TYPES.get(frozenset(seen.types), StringType())
+    kind = (
+        F.when(json_type == "number", number)
+        .when((json_type == "string") & is_marker(text), "marker")
+        .when((json_type == "object") & F.col("opens"), "opened")
+        .otherwise(json_type)
+    )
+    values = rows.select(F.inline(variants.descendants(roots, closed=closed)))
+    places = defaultdict(set)
+    for pointer, found in values.select("pointer", kind).distinct().collect():
+        places[variants.steps_in(pointer)].add(found)
+    return [
+        Leaf(steps, frozenset(kinds - {"null", "marker", "opened"}), "opened" in kinds)
+        for steps, kinds in sorted(places.items())
+        if kinds - {"null"} != {"opened"}
+    ]

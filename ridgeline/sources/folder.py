@@ -1,53 +1,75 @@
-"""A folder of site files, one JSON document per file, whatever the extension.
+"""A folder of site files, one JSON document per file, whatever its name. Subfolders are left out.
 
-Subfolders are not entered. Names that start with "." or "_" are hidden from Spark, which lets a
-sender upload under such a name and rename the file when it is complete.
+Spark's own readers skip empty files and names such as "_a", ".a" or "a._COPYING_", and fail on a
+colon. So the folder is listed into a table, and tasks read the files with Arrow's file systems.
 """
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.runtime.filesystem import count_listed, listed_files
-from ridgeline.sources.tables import file_stream
+from ridgeline.runtime.filesystem import Location, arrow_filesystem
+from ridgeline.runtime.scratch import checkpoint
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_LISTED = pa.schema(
+    {"file_name": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "bytes": pa.int64()}
+)
 _FILES_PER_TASK = 4096
+_BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_BATCH = 16 * 2**20
 
 
 def read_folder(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One row per file: `file_name`, `landed_at` and `content`.
+    """One row per file, empty ones too: `file_name`, `landed_at` and `content`."""
+    return read_listed(list_folder(spark, input_dir), input_dir)
 
-    Spark lists empty files but never scans them. They are added here, with no landing time, so
-    that a failed upload is reported instead of overlooked.
-    """
-    scan = spark.read.format("binaryFile").load(input_dir)
-    files = _bundled(_as_files(scan), count_listed(scan))
-    # In a URI a plus sign stands for itself, while `url_decode` would make it a space.
-    encoded = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-    listed = listed_files(scan).select(F.url_decode(encoded).alias("file_name"))
-    empty = listed.join(files.select("file_name").hint("merge"), "file_name", "left_anti")
-    return files.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
 
+def list_folder(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The `file_name`, `landed_at` and `bytes` of the files that are in the folder now.
 
-def watch_folder(spark: SparkSession, input_dir: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The folder's files as a stream. Empty files never appear in it."""
-    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE)
-    scan = reader.option("maxFilesPerTrigger", files_per_batch).load(input_dir)
-    return _bundled(_as_files(scan), files_per_batch)
+    An executor writes the listing to the shared folder, so later steps all see the same files.
+    """
+    folder = Location(spark, input_dir)
+    if not folder.exists():
+        raise FileNotFoundError(input_dir)
+    columns = "file_name string, landed_at timestamp, bytes long"
+    return checkpoint(spark.range(0, 1, 1, 1).mapInArrow(partial(_list, folder.uri()), columns))
 
 
-def _bundled(scan: DataFrame, files: int) -> DataFrame:
-    """Give each task some thousand small files, without a shuffle.
+def read_listed(listing: DataFrame, input_dir: str) -> DataFrame:
+    """The files of a listing with their `content`, some thousand small ones to a task."""
+    spark = listing.sparkSession
+    files, size = listing.agg(F.count("*"), F.sum("bytes")).first()
+    needed = math.ceil(files / _FILES_PER_TASK + (size or 0) / _BYTES_PER_TASK)
+    tasks = max(needed, min(files, spark.sparkContext.defaultParallelism), 1)
+    read = listing.repartition(tasks, "file_name").mapInArrow(
+        partial(_read, Location(spark, input_dir).uri()),
+        "file_name string, landed_at timestamp, content binary",
+    )
+    return read.withColumn("content", F.col("content").cast("string"))
 
-    By default Spark puts no more than 32 in a task, and every task then writes tiny outputs.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(cores, files // _FILES_PER_TASK))
 
+def _list(folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = arrow_filesystem(folder)
+    files = [entry for entry in store.get_file_info(fs.FileSelector(root)) if entry.is_file]
+    columns = [[getattr(entry, name) for entry in files] for name in ("base_name", "mtime", "size")]
+    yield from pa.table(columns, schema=_LISTED).to_batches(_FILES_PER_TASK)
 
-def _as_files(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string"),
-    )
+
+def _read(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = arrow_filesystem(folder)
+    for batch in batches:
+        contents, held = [], 0
+        for done, name in enumerate(batch["file_name"].to_pylist(), 1):
+            with store.open_input_file(f"{root}/{name}") as file:
+                contents.append(file.read())
+            held += len(contents[-1])
+            if held >= _BYTES_PER_BATCH or done == len(batch):
+                files = batch[done - len(contents) : done].select(["file_name", "landed_at"])
+                yield files.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0

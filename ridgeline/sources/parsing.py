@@ -1,15 +1,29 @@
-"""Turning the text of site files into typed documents, and deciding which can be processed."""
+"""Turning the text of site files into typed documents, and deciding which can be processed.
 
-from collections.abc import Sequence
+The text is parsed once, into a variant, and everything else is cast from that. Such a cast is
+local: a value of the wrong type nulls that field alone.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
+from ridgeline.functions import variants
 from ridgeline.functions.lists import has_members, members
 from ridgeline.functions.values import SUPPORTED_VERSIONS, is_supported
-from ridgeline.operators.columns import distinct_names, evaluate_once
-from ridgeline.schema import BUILDINGS, DOCUMENT, PLANES, struct_of
+from ridgeline.operators.columns import evaluate_once
+from ridgeline.runtime.session import LAST_KEY_COUNTS
+from ridgeline.schema import BUILDINGS, DOCUMENT, PLANES, path_of, struct_of, type_at
 
 MALFORMED = "malformed_json"
 
@@ -17,16 +31,15 @@ MALFORMED = "malformed_json"
 _CHECKED = struct_of(
     version=StringType(),
     siteModel=struct_of(
-        buildings=ArrayType(
-            struct_of(
-                isPrimaryBuilding=VariantType(),
-                polygon=StructType(),
-                mountingPlanes=ArrayType(StructType()),
-            )
-        )
+        buildings=ArrayType(struct_of(polygon=StructType(), mountingPlanes=ArrayType(StructType())))
     ),
 )
 
+# A variant holds a whole number of over 38 digits as a float. This finds each such number, with all
+# since the one before: strings, other numbers and punctuation.
+_OVERLONG = r"-?[1-9]\d{38,}+(?![.eE]|\s*+:)"
+_UP_TO_OVERLONG = rf'\G((?:"(?:[^"\\]|\\.)*+"|[^"\d-]|(?!{_OVERLONG})[-+.\deE]++)*+)({_OVERLONG})'
+
 
 class InvalidDocumentError(Exception):
     """A strict run met files that cannot be processed."""
@@ -40,66 +53,86 @@ class InvalidDocumentError(Exception):
         self.reason = reason
 
 
-def parse_objects(files: DataFrame, schema: StructType) -> DataFrame:
-    """Add `document`: the `content` read with `schema`, or null unless it is one JSON object.
+def parse_json(files: DataFrame, keep_digits: bool = True) -> DataFrame:
+    """Add `json`: the `content` as a variant, or null unless it is exactly one JSON object.
 
-    The text goes through a variant because a cast from it is local: a value of the wrong type
-    nulls that field alone. Keys match in exact case, and the last of a repeated key counts, for
-    which a session setting is turned on. Fields whose names differ only in case get a suffix.
+    The last of a repeated key counts, for which a session setting is turned on. With `keep_digits`,
+    a whole number too long for a variant is read as a string of its digits.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    content = F.col("content")
+    files.sparkSession.conf.set(LAST_KEY_COUNTS, "true")
+    text = content = F.col("content")
+    if keep_digits:
+        quoted = F.regexp_replace(content, _UP_TO_OVERLONG, '$1"$2"')
+        text = F.when(content.rlike(r"\d\d{38}"), quoted).otherwise(content)
     # Spark's parsers stop after the first value. In the list "[<content>,<its hash>]", the hash
     # comes second only if the content was exactly one value.
     seal = F.xxhash64(content)
-    sealed = F.concat(F.lit("["), content, F.lit(","), seal.cast("string"), F.lit("]"))
-    rows = evaluate_once(files, _json=F.try_parse_json(sealed))
-    is_one_value = (F.try_variant_get("_json", "$[1]", "bigint") == seal) & F.is_valid_utf8(content)
-    value = F.try_variant_get("_json", "$[0]", "variant")
-    document = F.when(is_one_value, value.try_cast(schema).cast(_with_distinct_names(schema)))
-    return evaluate_once(rows, document=document).drop("_json")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    rows = evaluate_once(files, _sealed=F.try_parse_json(sealed))
+    is_one_object = (
+        (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
+        & F.try_variant_get("_sealed", "$[0]", "struct<>").isNotNull()
+        & F.is_valid_utf8(content)
+    )
+    value = F.when(is_one_object, F.try_variant_get("_sealed", "$[0]", "variant"))
+    return evaluate_once(rows, json=value).drop("_sealed")
 
 
-def parse_documents(
-    files: DataFrame, schema: StructType = DOCUMENT, versions: Sequence[str] = SUPPORTED_VERSIONS
+def judge(parsed: DataFrame, versions: Sequence[str] = SUPPORTED_VERSIONS) -> DataFrame:
+    """Add to `parse_json` the `reason` and `detail` of each file's first defect, or nulls."""
+    rows = evaluate_once(parsed, _checked=F.col("json").try_cast(_CHECKED))
+    return rows.withColumn("_defect", _first_defect(versions)).select(*parsed.columns, "_defect.*")
+
+
+def as_documents(
+    parsed: DataFrame,
+    schema: StructType = DOCUMENT,
+    extra: Mapping[tuple[str, ...], str] | None = None,
 ) -> DataFrame:
-    """Add each file's document fields, and the `reason` and `detail` of its first defect.
+    """Replace the column `json` by the document's fields. A narrower schema is cheaper.
 
-    Both are null for a file that can be processed. A narrower schema makes parsing cheaper.
+    `extra` maps the paths of further keys, each within a struct of the schema, to the names under
+    which that struct gets them, as variants.
     """
-    parsed = parse_objects(files, _including(schema, _CHECKED)).select(
-        *files.columns, "document.*", F.col("document").isNull().alias("_malformed")
-    )
+    as_text = F.col("json").try_cast(_cast_type(schema, (), extra or {}, final=False))
+    document = as_text.try_cast(_cast_type(schema, (), extra or {}, final=True))
+    kept = [name for name in parsed.columns if name != "json"]
+    rows = evaluate_once(parsed, _document=document).select(*kept, "_document.*")
+    if type_at(schema, path_of("is_primary_building")) is None:
+        return rows
     site = F.col("siteModel").withField("buildings", F.transform(BUILDINGS, _with_boolean_flag))
-    checked = parsed.withColumns({"siteModel": site, "_defect": _first_defect(versions)})
-    return checked.select("*", "_defect.*").drop("_malformed", "_defect")
+    return rows.withColumn("siteModel", site)
+
+
+def parse_documents(
+    files: DataFrame, schema: StructType = DOCUMENT, versions: Sequence[str] = SUPPORTED_VERSIONS
+) -> DataFrame:
+    """The files with the `reason` and `detail` of their first defect, and their document fields."""
+    return as_documents(judge(parse_json(files), versions), schema)
 
 
 def validate(files: DataFrame, versions: Sequence[str] = SUPPORTED_VERSIONS) -> DataFrame:
     """The files with `reason` and `detail` added, reading no more of them than that takes."""
-    return parse_documents(files, StructType(), versions).select(*files.columns, "reason", "detail")
+    return judge(parse_json(files, keep_digits=False), versions).drop("json")
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The parsed or validated files that have no defect."""
-    return parsed.where(F.col("reason").isNull()).drop("reason", "detail")
+def accepted(judged: DataFrame) -> DataFrame:
+    """The files that have no defect."""
+    return judged.where(F.col("reason").isNull()).drop("reason", "detail")
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
+def rejected(judged: DataFrame) -> DataFrame:
     """The files with a defect, with their unchanged text so that they can be tried again."""
-    defective = parsed.where(F.col("reason").isNotNull())
+    defective = judged.where(F.col("reason").isNotNull())
     return defective.select("file_name", "landed_at", "reason", "detail", "content")
 
 
-def require_valid(files: DataFrame, versions: Sequence[str] = SUPPORTED_VERSIONS) -> None:
+def require_valid(judged: DataFrame) -> None:
     """Raise InvalidDocumentError, naming the first offender by file name, if a file is rejected."""
-    count, first = (
-        rejected(validate(files, versions))
-        .agg(F.count("*"), F.min(F.struct("file_name", "reason", "detail")))
-        .first()
-    )
+    first = F.min(F.struct("file_name", "reason", "detail"))
+    count, offender = rejected(judged).agg(F.count("*"), first).first()
     if count:
-        raise InvalidDocumentError(count, *first)
+        raise InvalidDocumentError(count, *offender)
 
 
 def _first_defect(versions: Sequence[str]) -> Column:
@@ -107,11 +140,11 @@ def _first_defect(versions: Sequence[str]) -> Column:
         detail = F.format_string(message, *values)
         return F.struct(F.lit(reason).alias("reason"), detail.alias("detail"))
 
-    version = F.col("version")
-    without_polygon = F.array_position(F.transform(f"{BUILDINGS}.polygon", F.isnull), True)
+    version, polygons = F.col("_checked.version"), f"_checked.{BUILDINGS}.polygon"
+    without_polygon = F.array_position(F.transform(polygons, F.isnull), True)
     return (
         F.when(
-            F.col("_malformed"),
+            F.col("_checked").isNull(),
             defect(MALFORMED, "%d bytes, not one JSON object", F.octet_length("content")),
         )
         .when(
@@ -119,7 +152,7 @@ def _first_defect(versions: Sequence[str]) -> Column:
             defect("unsupported_version", "version is %s", F.quote(version)),
         )
         .when(
-            ~F.exists(members(F.col(PLANES)), has_members),
+            ~F.exists(members(F.col(f"_checked.{PLANES}")), has_members),
             defect("no_mounting_planes", "no building has a mounting plane"),
         )
         .when(
@@ -132,26 +165,23 @@ def _first_defect(versions: Sequence[str]) -> Column:
 def _with_boolean_flag(building: Column) -> Column:
     # A direct cast would also read texts such as "yes" or "0" as booleans.
     flag = building["isPrimaryBuilding"]
-    is_boolean = F.schema_of_variant(flag) == "BOOLEAN"
+    is_boolean = variants.json_type(flag) == "boolean"
     return building.withField("isPrimaryBuilding", F.when(is_boolean, flag.try_cast("boolean")))
 
 
-def _including(data_type: DataType | None, required: DataType) -> DataType:
-    """`data_type` with the fields of `required` added or retyped, matched in exact case."""
-    if isinstance(required, ArrayType) and data_type is not None:
-        return ArrayType(_including(data_type.elementType, required.elementType))
-    if isinstance(required, StructType) and data_type is not None:
-        fields = {field.name: field.dataType for field in data_type}
-        for field in required:
-            fields[field.name] = _including(fields.get(field.name), field.dataType)
-        return struct_of(**fields)
-    return required
-
-
-def _with_distinct_names(data_type: DataType) -> DataType:
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_with_distinct_names(data_type.elementType))
-    if isinstance(data_type, StructType):
-        types = [_with_distinct_names(field.dataType) for field in data_type]
-        return struct_of(**dict(zip(distinct_names(data_type.names), types)))
-    return data_type
+def _cast_type(
+    declared: DataType, path: tuple[str, ...], extra: Mapping[tuple[str, ...], str], final: bool
+) -> DataType:
+    """The type for the first or the `final` of two casts.
+
+    Numbers are first read as text, because a direct cast would turn `true` into 1.
+    """
+    if isinstance(declared, ArrayType):
+        return ArrayType(_cast_type(declared.elementType, path, extra, final))
+    if isinstance(declared, StructType):
+        listed = {f.name: _cast_type(f.dataType, (*path, f.name), extra, final) for f in declared}
+        further = [name if final else at[-1] for at, name in extra.items() if at[:-1] == path]
+        return struct_of(**listed, **dict.fromkeys(further, VariantType()))
+    if isinstance(declared, BooleanType):
+        return VariantType()
+    return StringType() if isinstance(declared, DoubleType) and not final else declared

@@ -1,10 +1,10 @@
 """Writing tables as CSV, JSON lines or Parquet.
 
 Each table is a subfolder of the output folder. Writing it again replaces that table and touches
-nothing else; a folder with other content is refused. Each writer returns a scan of what it wrote.
+nothing else. A hidden marker beside the folder records that the table is this library's, and any
+other folder with content is refused. Each writer returns a scan of what it wrote.
 """
 
-import itertools
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,6 @@ from ridgeline.runtime.filesystem import Location
 
 # Part files, markers, checksums and partition folders.
 _WRITTEN_BY_SPARK = re.compile(r"part-|[._]|\w+=")
-_ENTRIES_TO_INSPECT = 100
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -65,9 +64,12 @@ def write_parquet(
 
 
 def _table_path(spark: SparkSession, output_dir: str, name: str) -> str:
-    """The table's folder, after a look that it is not someone else's folder of the same name."""
-    path = f"{output_dir}/{name}"
-    for entry in itertools.islice(Location(spark, path).names(), _ENTRIES_TO_INSPECT):
-        if not _WRITTEN_BY_SPARK.match(entry):
-            raise FileExistsError(f"Refusing to replace {path}: it holds {entry}, so is no table")
+    """The table's folder, claimed if it is new and checked to be replaceable if it is not."""
+    path, marker = f"{output_dir}/{name}", Location(spark, f"{output_dir}/.{name}.ridgeline")
+    claimed = marker.exists()
+    for entry in Location(spark, path).names():
+        if not (claimed and _WRITTEN_BY_SPARK.match(entry)):
+            raise FileExistsError(f"Refusing to replace {path}: {entry} was put there by others")
+    if not claimed:
+        marker.create_text(f"Ridgeline replaces {name} each time that it writes this table.\n")
     return path

@@ -1,10 +1,9 @@
-"""The three input tables of a data folder: landed files, the archive and the update feed."""
+"""The input tables of a data folder: landed files, the archive and the update feed."""
 
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType, TimestampType
 
 from ridgeline.operators.skew import spread
@@ -55,9 +54,9 @@ def feed(spark: SparkSession, data_dir: str) -> DocumentTable:
     return DocumentTable(spark, f"{data_dir}/roof_updates.parquet")
 
 
-def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The input folder in table form: the name, arrival time and text of each file."""
-    return spread(spark.read.schema(FILES).parquet(f"{data_dir}/roof_files.parquet"), "file_name")
+def landed_files(spark: SparkSession, data_dir: str, name: str = "roof_files") -> DataFrame:
+    """An input folder in table form: the name, arrival time and text of each file."""
+    return spread(spark.read.schema(FILES).parquet(f"{data_dir}/{name}.parquet"), "file_name")
 
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +64,9 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_parquet(spark, f"{data_dir}/roof_files.parquet", FILES)
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes late files; by default Spark ignores those a week out of date."""
-    return spark.readStream.option("maxFileAge", "36500d")
-
-
 def _stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # A file stream refuses a path that is a single file, but takes a pattern that matches one.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = file_stream(spark).option("maxBytesPerTrigger", _BYTES_PER_BATCH).schema(schema)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    # By default Spark would also ignore files that are a week out of date.
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=_BYTES_PER_BATCH)
+    return reader.schema(schema).parquet(f"{parent}{slash}{{{name}}}")

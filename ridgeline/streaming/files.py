@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.functions.times import utc_day
 from ridgeline.jobs.export import ExportOptions
@@ -14,13 +15,10 @@ from ridgeline.streaming.runner import StreamJob
 
 
 class FileExport(StreamJob):
-    """Validates and flattens arriving files into the tables of an `IncrementalExport`."""
+    """Validates and flattens a stream of file rows into the tables of an `IncrementalExport`."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        options: ExportOptions = ExportOptions(unlisted_fields=False),
+        self, spark: SparkSession, output_dir: str, options: ExportOptions = ExportOptions()
     ):
         super().__init__(spark, output_dir)
         self.export = IncrementalExport(spark, output_dir, options)
@@ -39,6 +37,20 @@ class FileExport(StreamJob):
         )
 
 
+def watch_folder(export: IncrementalExport, input_dir: str, every: str) -> StreamingQuery:
+    """Export a folder's new files at an interval such as "1 minute", until the query is stopped.
+
+    Spark's file streams overlook some names and all empty files, so the stream is only the clock.
+    """
+    ticks = export.store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+
+    def look(_ticks: DataFrame, _epoch: int) -> None:
+        export.run_folder(input_dir)
+
+    writer = ticks.writeStream.foreachBatch(look).trigger(processingTime=every)
+    return writer.option("checkpointLocation", f"{export.store.folder}/_clock").start()
+
+
 def stream_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the landed files as a stream, and count each day's files and rows."""
     return FileExport(spark, fresh_folder(spark, "stream")).catch_up(landing_files(spark, data_dir))

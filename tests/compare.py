@@ -2,6 +2,7 @@
 
 import csv
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -13,11 +14,11 @@ from ridgeline import crosscheck
 TABLES = ("roof_files", "roof_models", "roof_updates")
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, tables: Sequence[str] = TABLES) -> pa.Table:
     """Run a complete statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path

@@ -115,11 +115,12 @@ def write_tables(
     feed: Sequence[dict] = (),
     files: pa.Table | None = None,
 ) -> str:
-    """Write a data folder with all three tables, and return its path."""
+    """Write a data folder with all its tables, and return its path."""
     folder.mkdir(exist_ok=True)
     pq.write_table(archive_table(archive), folder / "roof_models.parquet")
     pq.write_table(feed_table(feed), folder / "roof_updates.parquet")
-    pq.write_table(files_table({}) if files is None else files, folder / "roof_files.parquet")
+    for name in ("roof_files", "partner_files"):
+        pq.write_table(files_table({}) if files is None else files, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -4,12 +4,8 @@ import json
 import random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
-from ridgeline.plans.entities import planes, require_supported
-from ridgeline.schema import DOCUMENT
-from ridgeline.sources import discovery
-from ridgeline.sources.json_walk import load_object
+from ridgeline.plans.entities import planes
 from ridgeline.sources.parsing import InvalidDocumentError, parse_documents, require_valid, validate
 from tests.documents import building, document, files_of, plane
 
@@ -22,6 +18,13 @@ def reasons(spark, *contents, **options):
     return [row.reason for row in sorted(verdicts, key=lambda row: int(row.file_name))]
 
 
+def is_json_object(text):
+    try:
+        return isinstance(json.loads(text, parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
 def test_anything_but_one_strict_object_is_malformed(spark):
     texts = [
         "",
@@ -54,7 +57,7 @@ def test_spark_and_python_agree_on_which_damaged_files_are_json(spark):
             VALID[:at] + rng.choice(["", *'{}[]",:\\ \t0-.e']) + VALID[at + rng.randrange(3) :]
         )
     malformed = [reason == "malformed_json" for reason in reasons(spark, *texts)]
-    assert malformed == [load_object(text.encode()) is None for text in texts]
+    assert malformed == [not is_json_object(text) for text in texts]
     assert 100 < sum(malformed) < 500
 
 
@@ -96,49 +99,26 @@ def test_a_value_of_the_wrong_type_nulls_that_field_alone(spark):
     assert planes(parsed, *columns).first() == ("12345678901234567890", 12.5, 35, None, None, None)
 
 
-def test_a_strict_check_names_the_first_offender(spark):
-    require_valid(files_of(spark, VALID))
-    with pytest.raises(InvalidDocumentError, match="2 invalid .* 1: unsupported_version .*'v4'"):
-        require_valid(files_of(spark, VALID, document(version="v4"), "cut"))
-
-
-@pytest.mark.parametrize("version", ["v4", None])
-def test_the_version_gate_fails_any_action(spark, version):
-    assert require_supported(parse_documents(files_of(spark, VALID))).count() == 1
-    with pytest.raises(SparkRuntimeException, match="d1 has unsupported version"):
-        require_supported(
-            parse_documents(files_of(spark, VALID, document(version=version)))
-        ).count()
+def test_a_boolean_is_no_coordinate(spark):
+    site = document(building(plane(centroid={"x": True, "y": 1e-7}, azimuthVector={"x": 1200})))
+    parsed = parse_documents(files_of(spark, site))
+    found = planes(parsed, "centroid_x", "centroid_y", "azimuth_vector_x").first()
+    assert found == (None, 1e-7, 1200)
 
 
-def test_inference_looks_past_markers_and_keeps_mixed_values_as_text(spark):
-    first = {"n": 1, "x": 1, "mixed": 1, "flag": True, "items": [{"a": 1}], "long": 10**30}
-    second = {"n": "None", "x": 1.5, "mixed": "low", "flag": None, "items": "none"}
-    assert discovery.infer_schema(files_of(spark, first, second, "cut")).simpleString() == (
-        "struct<flag:boolean,items:array<struct<a:bigint>>,long:string,mixed:string,"
-        "n:bigint,x:double>"
-    )
+def test_a_whole_number_of_any_length_keeps_its_digits(spark):
+    long = int("1" * 39)
+    texts = {"installationId": f'\\"{long}, {long}', "externalSiteModelSourceId": -long * 10**20}
+    site = document(building(plane(long, area=0.5, centroid={"x": long})), id=long // 10, **texts)
+    text = json.dumps(site).replace("0.5", f"0.{long}")
+    parsed = parse_documents(files_of(spark, text))
+    found = planes(parsed, "document_id", "installation_id", "source_id", "plane_id").first()
+    assert found == (str(long // 10), *map(str, texts.values()), str(long))
+    assert planes(parsed, "area", "centroid_x").first() == pytest.approx((1 / 9, float(long)))
+    assert parse_documents(files_of(spark, f"{{{long}: 1}}")).first().reason == "malformed_json"
 
 
-def test_widening_keeps_declared_types_whatever_the_files_hold(spark):
-    files = files_of(spark, document(building(plane(centroid="low", area={"m2": 9}))))
-    assert discovery.widen_schema(files, DOCUMENT) == DOCUMENT
-
-
-def test_objects_too_wide_or_too_deep_for_columns_stay_whole_as_json(spark):
-    hourly = {str(hour): {"sun": 1} for hour in range(discovery.MAX_FIELDS)}
-    deep = json.loads('{"in":' * 400 + "1" + "}" * 400)
-    files = files_of(spark, document(building(plane(hourly=hourly, deep=deep, plain={"a": 1}))))
-    row = parse_documents(files, discovery.widen_schema(files, DOCUMENT)).first()
-    parsed = row.siteModel.buildings[0].mountingPlanes[0]
-    assert (json.loads(parsed.hourly), parsed.plain.a) == (hourly, "1")
-    rest = parsed.deep
-    while not isinstance(rest, str):
-        rest, deep = rest["in"], deep["in"]
-    assert json.loads(rest) == deep
-
-
-def test_a_listed_object_with_values_as_keys_is_reported(spark):
-    crowded = plane(**dict.fromkeys(map(str, range(discovery.MAX_FIELDS)), 0))
-    with pytest.raises(ValueError, match="different fields"):
-        discovery.widen_schema(files_of(spark, document(building(crowded))), DOCUMENT)
+def test_a_strict_check_names_the_first_offender(spark):
+    require_valid(validate(files_of(spark, VALID)))
+    with pytest.raises(InvalidDocumentError, match="2 invalid .* 1: unsupported_version .*'v4'"):
+        require_valid(validate(files_of(spark, VALID, document(version="v4"), "cut")))

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from ridgeline.catalog import QUERIES
-from ridgeline.plans import wide
+from ridgeline.jobs.export import ExportOptions, run_export
+from ridgeline.operators.joins import having_key
+from ridgeline.plans import open_schema, wide
 from ridgeline.plans.entities import archived
 from ridgeline.sources.parsing import accepted, parse_documents
 from tests.documents import document, files_of, write_tables
@@ -71,6 +73,31 @@ def test_a_file_is_parsed_once_for_validation_and_flattening(spark):
     assert not re.search("Exchange|Join|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize("look", [open_schema.list_plane_fields, open_schema.profile_paths])
+def test_json_of_unknown_shape_is_walked_in_the_jvm(spark, look):
+    plan = plan_of(look(files_of(spark, document())))
+    assert plan.count("parseJson") == 1 and not re.search("Python|Arrow", plan)
+
+
+def test_an_export_reads_each_file_once_even_when_strict(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = files_of(spark, document(), document())
+    run_export(files.mapInArrow(counted, files.schema), str(tmp_path), ExportOptions(strict=True))
+    assert reads.value == 2
+
+
+def test_a_long_list_of_pending_files_shuffles_their_text_once(strained):
+    files = files_of(strained, document(), document())
+    plan = plan_of(having_key(files, files.limit(1), "file_name"))
+    assert plan.count("Exchange") <= 2 and "Aggregate" not in plan
+
+
 def test_planes_are_cleaned_before_they_fan_out(spark, sample_dir):
     above, _, below = plan_of(wide.wide_planes(archived(spark, sample_dir))).partition("RLIKE")
     assert (above.count("Generate"), below.count("Generate")) == (2, 2)
