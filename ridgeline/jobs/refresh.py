@@ -98,16 +98,17 @@ class CurrentDocuments(CurrentTable):
         was_archived = F.col("stored_action") != "inserted"
         action = F.when(was_archived, "updated").otherwise("inserted")
         changed = winners.select("*", plane_count(), action.alias("action")).drop("stored_action")
+        unusable = _unusable(deliveries, "delivery_id").dropDuplicates(["origin"])
         with self.store.batch() as batch:
             batch.upsert(self.TABLE, changed, _ID)
-            batch.upsert(self.SET_ASIDE, _unusable(deliveries, "delivery_id").distinct(), "origin")
+            batch.upsert(self.SET_ASIDE, unusable, "origin")
 
     def read(self) -> DataFrame:
         """The current documents, with their number of `planes` and the feed's `action` on each."""
         return self.store.read(self.TABLE)
 
     def set_aside(self) -> DataFrame:
-        """The input rows that have an unsupported version or no id, each once."""
+        """The input rows that have an unsupported version or no id, each once and whole."""
         return self.store.read(self.SET_ASIDE)
 
 
@@ -235,10 +236,10 @@ def _plane_lists(documents: DataFrame, key: str, fields: Sequence[str]) -> DataF
 
 
 def _unusable(documents: DataFrame, key: str) -> DataFrame:
-    """What `_versions` leaves out. `origin` points to the row, which its own table still holds."""
+    """What `_versions` leaves out, with its `reason`; `origin` names the row's key."""
     reason = F.when(~is_supported(F.col("version")), "unsupported_version").when(
         field(_ID).isNull(), "missing_id"
     )
     origin = F.concat(F.lit(f"{key}="), key)
-    rows = documents.select(*named(origin=origin, reason=reason), "received_at", "id", "version")
+    rows = documents.select(*named(origin=origin, reason=reason), "*").drop(key)
     return rows.where(F.col("reason").isNotNull())

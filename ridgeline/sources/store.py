@@ -3,21 +3,27 @@
 Batch N of a table is the folder `<table>/batch=N`. It only counts once `_commits/N.json` exists,
 and that one file covers all tables of the batch. A stopped job therefore leaves the tables as they
 were, and its restart writes batch N again. One job writes to a folder at a time.
+
+Rows of a keyed table carry a slot, which is a hash of their key. A loaded or compacted table has
+each slot in one file, and a lookup skips the row groups whose dictionary lacks all wanted slots.
 """
 
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridgeline.operators.joins import lookup_join
+from ridgeline.operators.joins import lookup_join, measured
 from ridgeline.runtime.filesystem import Location
 from ridgeline.schema import merge_types
 from ridgeline.sources.sinks import write_parquet
 
+_SLOT = "_slot"
+_SLOTS = 2**14
+
 
 class Batch:
     """The writes that one commit will publish."""
@@ -37,18 +43,25 @@ class Batch:
 
     def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Make the rows the table's whole content; `key` is that of any later upserts."""
-        return self._write(name, rows, key, None)
+        return self._write(name, rows.repartition(_slot_of(key)) if key else rows, key, None)
+
+    def fold(self, name: str, rows: DataFrame, kept: int) -> None:
+        """Put the rows in place of all but the first `kept` batches of a table without a key."""
+        table = self.tables[name]
+        earlier = {**table, "batches": table["batches"][:kept]}
+        self._write(name, rows.hint("rebalance"), None, earlier)
 
     def _write(
         self, name: str, rows: DataFrame, key: str | None, earlier: dict | None
     ) -> DataFrame:
-        written = write_parquet(rows, f"{self._folder}/{name}", f"batch={self.number}")
+        slotted = rows.withColumn(_SLOT, _slot_of(key)) if key else rows
+        written = write_parquet(slotted, f"{self._folder}/{name}", f"batch={self.number}")
         batches, schema = [self.number], written.schema
         if earlier:
             batches = earlier["batches"] + batches
             schema = merge_types(StructType.fromJson(earlier["schema"]), schema)
         self.tables[name] = {"key": key, "batches": batches, "schema": schema.jsonValue()}
-        return written
+        return written.drop(_SLOT)
 
 
 class TableStore:
@@ -80,25 +93,37 @@ class TableStore:
             changed = rows.where(F.col("batch") > first).groupBy(key)
             rows = lookup_join(rows, changed.agg(F.max("batch").alias("_latest")), [key])
             rows = rows.where(F.col("batch") == F.coalesce("_latest", "batch"))
-        return rows.drop("batch", "_latest")
+        return rows.drop("batch", "_latest", _SLOT)
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a keyed table whose key occurs in `wanted`."""
         rows, table = self._scan(name)
         key = table["key"]
-        rows = lookup_join(rows, wanted.select(key).distinct(), [key], "inner")
+        keys, size = measured(wanted.select(key).distinct())
+        slots = keys.agg(F.collect_set(_slot_of(key))).first()[0]
+        if len(slots) < _SLOTS // 2:
+            rows = rows.where(f"{_SLOT} IN ({', '.join(map(str, slots or [-1]))})")
+        rows = lookup_join(rows, keys, [key], "inner", size)
         rows = rows.withColumn("_latest", F.max("batch").over(Window.partitionBy(key)))
-        return rows.where(F.col("batch") == F.col("_latest")).drop("batch", "_latest")
+        return rows.where(F.col("batch") == F.col("_latest")).drop("batch", "_latest", _SLOT)
 
     def compact(self, from_batches: int = 2) -> None:
-        """Fold each keyed table that has this many batches into one.
+        """Fold the batches of each table that has this many.
 
-        The old folders stay where they are, for readers that are still on them.
+        A keyed table becomes one batch. Of any other, an old batch is left alone while it covers
+        more commits than all later ones together, so that a row is rewritten only a logarithmic
+        number of times. The old folders stay where they are, for readers that are still on them.
         """
         for name, table in self._last_commit()["tables"].items():
-            if table["key"] and len(table["batches"]) >= from_batches:
-                with self.batch() as batch:
+            if len(table["batches"]) < max(from_batches, 2):
+                continue
+            with self.batch() as batch:
+                if table["key"]:
                     batch.replace(name, self.read(name), table["key"])
+                else:
+                    kept = _settled(table["batches"])
+                    recent = self._scan(name)[0].where(F.col("batch") >= table["batches"][kept])
+                    batch.fold(name, recent.drop("batch"), kept)
 
     @contextmanager
     def batch(self, epoch: int | None = None) -> Iterator[Batch]:
@@ -134,3 +159,15 @@ class TableStore:
 
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.folder}/_commits/{number}.json")
+
+
+def _slot_of(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(_SLOTS))
+
+
+def _settled(batches: list[int]) -> int:
+    """How many of a table's first batches each cover more commits than all that follow them."""
+    kept, before = 0, -1
+    while kept < len(batches) - 2 and batches[kept] - before > batches[-1] - batches[kept]:
+        kept, before = kept + 1, batches[kept]
+    return kept

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from ridgeline.functions.angles import RECOMMENDED, AngleRange
 from ridgeline.functions.values import is_supported
 from ridgeline.jobs.refresh import newer_than_stored
+from ridgeline.operators.columns import named
 from ridgeline.operators.joins import lookup_join, measured
 from ridgeline.operators.ordered import greatest_per_key
 from ridgeline.plans.entities import (
     created_at,
     field,
     plane_count,
-    planes,
+    plane_list,
     positive_area,
     supported,
 )
@@ -29,7 +30,6 @@ class CorrectedPlanes(FeedJob):
     """Each delivered plane with its angles as sent and as corrected."""
 
     TABLE, SET_ASIDE = "corrected_planes", "set_aside"
-    PARTS = ("plane_id", "material", "pitch", "azimuth")
 
     def __init__(
         self, spark: SparkSession, output_dir: str, ranges: Mapping[str, AngleRange] = RECOMMENDED
@@ -38,11 +38,15 @@ class CorrectedPlanes(FeedJob):
         self.ranges = ranges
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream)
+        # Only a delivery that is set aside travels whole.
+        usable = is_supported(F.col("version"))
+        planes = F.when(usable, plane_list("plane_id", "material", "pitch", "azimuth"))
+        whole = F.when(~usable, F.struct(*stream.columns))
+        return first_deliveries(stream.select("delivery_id", *named(planes=planes, whole=whole)))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         key = ("delivery_id", "building_no", "plane_no")
-        corrected = planes(supported(rows), *key, *self.PARTS).select(
+        corrected = rows.select("delivery_id", F.inline("planes")).select(
             *key,
             "plane_id",
             "material",
@@ -50,13 +54,13 @@ class CorrectedPlanes(FeedJob):
             *(allowed.clamp(F.col(angle)).alias(angle) for angle, allowed in self.ranges.items()),
             needs_correction(self.ranges).alias("corrected"),
         )
-        unsupported = rows.where(~is_supported(F.col("version"))).drop("siteModel")
+        unsupported = rows.where(F.col("whole").isNotNull()).select("whole.*")
         with cached(rows):
             batch.append(self.TABLE, corrected)
             batch.append(self.SET_ASIDE, unsupported)
 
     def set_aside(self) -> DataFrame:
-        """The deliveries with an unsupported version; the feed still holds their site models."""
+        """The deliveries with an unsupported version, whole, so that they can be replayed."""
         return self.store.read(self.SET_ASIDE)
 
 

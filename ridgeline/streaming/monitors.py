@@ -75,7 +75,8 @@ class EditSessions(FeedJob):
     """Each installation's saves, grouped into sessions that end with a pause longer than `gap`.
 
     Spark's session windows would have to drop late saves or publish all sessions every time. Here
-    the stored sessions of the installations in a micro-batch are merged with its saves instead.
+    sessions are stored per installation and UTC day, and a micro-batch rewrites only the days that
+    it has saves for. Sessions that run over midnight are joined when they are read.
     """
 
     TABLE = "edit_sessions"
@@ -92,33 +93,38 @@ class EditSessions(FeedJob):
         return first_deliveries(saves)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            batch.upsert(self.TABLE, self._sessions(rows), "installation_id")
-
-    def _sessions(self, rows: DataFrame) -> DataFrame:
-        """All sessions of the installations that have a save among the rows."""
+        day = F.concat_ws("/", utc_day(F.col("created_at")), "installation_id")
         saves = named(first_saved_at="created_at", last_saved_at="created_at", saves=F.lit(1))
         # Saves within one stretch of `gap` share a session. Folding them first leaves the window
-        # below with rows that the calendar bounds, however busy an installation is.
-        stretch = F.floor(F.unix_micros("first_saved_at") / self._gap)
-        spans = self._folded(rows.select("installation_id", *saves).withColumn("_part", stretch))
-        if self.store.has(self.TABLE):
-            spans = spans.unionByName(self.store.lookup(self.TABLE, rows))
+        # below with a few rows per day, however busy an installation is.
+        stretch = F.floor(F.unix_micros("created_at") / self._gap)
+        keys = ["installation_day", "installation_id"]
+        single = rows.select("installation_id", *named(installation_day=day, _part=stretch), *saves)
+        with cached(rows):
+            spans = self._folded(single, keys)
+            if self.store.has(self.TABLE):
+                spans = spans.unionByName(self.store.lookup(self.TABLE, single))
+            batch.upsert(self.TABLE, self._joined(spans, keys), "installation_day")
+
+    def read(self) -> DataFrame:
+        return self._joined(super().read(), ["installation_id"])
 
-        in_order = Window.partitionBy("installation_id").orderBy("first_saved_at")
+    def _joined(self, spans: DataFrame, keys: list[str]) -> DataFrame:
+        """The spans of each key, with those merged that no pause longer than `gap` parts."""
+        in_order = Window.partitionBy(*keys).orderBy("first_saved_at")
         reached = F.max("last_saved_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pause = F.unix_micros("first_saved_at") - F.unix_micros(reached)
         spans = spans.withColumn("_starts", holds(pause > self._gap).cast("int"))
-        return self._folded(spans.withColumn("_part", F.sum("_starts").over(in_order)))
+        return self._folded(spans.withColumn("_part", F.sum("_starts").over(in_order)), keys)
 
     @staticmethod
-    def _folded(spans: DataFrame) -> DataFrame:
+    def _folded(spans: DataFrame, keys: list[str]) -> DataFrame:
         whole = named(
             first_saved_at=F.min("first_saved_at"),
             last_saved_at=F.max("last_saved_at"),
             saves=F.sum("saves"),
         )
-        return spans.groupBy("installation_id", "_part").agg(*whole).drop("_part")
+        return spans.groupBy(*keys, "_part").agg(*whole).drop("_part")
 
 
 def stream_material_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,14 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.sources.store import Batch, TableStore
 from ridgeline.sources.tables import DocumentTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CLUSTER_PARTITIONS = 200
 
 
 class StreamJob(ABC):
@@ -87,15 +89,17 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     """Drop deliveries that are sent again, however late. The state holds only their ids.
 
     In a stream, `dropDuplicates` shuffles every copy of a row to one task. So each task first thins
-    its own copies, and a sender stuck in a retry loop cannot hold up the job.
+    its own copies, and a sender stuck in a retry loop cannot hold up the job. Only the ids leave
+    the JVM for that.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["delivery_id"], return_index=True)
-            yield batch.take(firsts)
+    def is_first(ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(ids), bool)
+        first[np.unique(ids, return_index=True)[1]] = True
+        return pa.array(first)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(["delivery_id"])
+    in_its_batch = F.arrow_udf(is_first, "boolean").asNondeterministic()
+    return stream.where(in_its_batch("delivery_id")).dropDuplicates(["delivery_id"])
 
 
 @contextmanager
@@ -112,12 +116,15 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Give a stream started in the block the settings that the session leaves open.
 
     State goes to RocksDB, off the heap. Its partitions are fixed for the life of the stream and
-    never adapt, so there is one per core instead of Spark's 200.
+    never adapt. On one machine there is one per core. A cluster may still be growing when the
+    stream starts, so there they are never fewer than Spark's default.
     """
+    cores = spark.sparkContext.defaultParallelism
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
     wanted = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.shuffle.partitions": cores if is_local else max(cores, _CLUSTER_PARTITIONS),
     }
     unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:

@@ -10,6 +10,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from ridgeline.runtime import scratch
+from ridgeline.sources import store as store_module
 from ridgeline.sources.folder import read_folder
 from ridgeline.sources.parsing import validate
 from ridgeline.sources.sinks import write_csv
@@ -28,11 +29,15 @@ def frame(spark, **columns):
 def test_a_folder_gives_every_file_whole_whatever_its_name(spark, tmp_path):
     indented = json.dumps(document(id="瓦"), indent=2, ensure_ascii=False).replace("\n", "\r\n")
     contents = {"a.json": indented, "b (1).TXT": "{}", "c+%20é": "x", "d.gz": "{}", "e +%.json": ""}
+    contents |= dict.fromkeys(["_b.json", ".c.json", ".a.json.crc", "f._COPYING_"], "{}")
+    contents |= dict.fromkeys(["site 10:00.json", "[g]*{,}#=?.json"], "1")
+    tmp_path /= "in 100% #1"
+    tmp_path.mkdir()
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
     (tmp_path / "deeper").mkdir()
     (tmp_path / "deeper" / "f.json").write_text("{}")
-    assert tuples(read_folder(spark, str(tmp_path)).drop("landed_at")) == list(contents.items())
+    assert tuples(read_folder(spark, str(tmp_path)).drop("landed_at")) == sorted(contents.items())
 
 
 def test_a_file_that_is_not_utf8_is_malformed(spark, tmp_path):
@@ -69,6 +74,18 @@ def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "obstructions" / "site.json").exists()
 
 
+def test_a_table_is_replaced_only_if_it_is_ours_and_holds_nothing_else(spark, tmp_path):
+    frame(spark, n=[1]).write.csv(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError, match="theirs"):
+        write_csv(frame(spark, n=[2]), str(tmp_path), "theirs")
+
+    write_csv(frame(spark, n=[1]), str(tmp_path), "ours")
+    for name in [*(f"part-{n}.csv" for n in range(500)), "site.json"]:
+        (tmp_path / "ours" / name).touch()
+    with pytest.raises(FileExistsError, match="site.json"):
+        write_csv(frame(spark, n=[2]), str(tmp_path), "ours")
+
+
 def test_a_batch_is_visible_in_all_its_tables_or_in_none(spark, tmp_path):
     def add(number, fail=False):
         with TableStore(spark, str(tmp_path)).batch() as batch:
@@ -104,6 +121,34 @@ def test_an_upsert_supersedes_all_rows_of_its_keys(either, tmp_path):
     assert reopened.has_epoch(7) and not reopened.has_epoch(8)
 
 
+def test_appended_batches_are_folded_without_rewriting_the_old_ones(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+
+    def append(numbers):
+        for number in numbers:
+            with store.batch() as batch:
+                batch.append("log", frame(spark, n=[number]))
+        store.compact()
+        return {Path(file).parent.name for file in store.read("log").inputFiles()}
+
+    assert append(range(4)) == {"batch=4"}
+    assert append(range(4, 6)) == {"batch=4", "batch=7"}
+    assert tuples(store.read("log")) == [(n,) for n in range(6)]
+
+
+def test_a_lookup_skips_the_files_of_other_keys(strained, tmp_path, monkeypatch):
+    store = TableStore(strained, str(tmp_path))
+    with store.batch() as batch:
+        batch.replace("t", strained.range(800_000), "id")
+    scans = []
+    monkeypatch.setattr(store_module, "lookup_join", lambda rows, *_: scans.append(rows) or rows)
+    store.lookup("t", frame(strained, id=[12345]))
+
+    assert 12345 in [row.id for row in scans[0].collect()]
+    scan = scans[0]._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 800_000 / 4
+
+
 def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent"):
         TableStore(spark, str(tmp_path)).read("absent")

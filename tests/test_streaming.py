@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer, however the input is cut, ordered and interrupted."""
 
+import json
 import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ridgeline.crosscheck import sql_for
-from ridgeline.plans.entities import field
+from ridgeline.jobs.incremental import IncrementalExport
+from ridgeline.plans.entities import field, planes
 from ridgeline.sources.tables import archive, feed, landing_files
 from ridgeline.streaming import deliveries, files, monitors
 from tests.compare import assert_same, run_sql, tuples
@@ -108,6 +110,32 @@ def test_a_late_save_unites_two_stored_sessions(spark, tmp_path):
     ]
 
 
+def test_a_save_rewrites_only_its_day_and_sessions_run_over_midnight(spark, tmp_path):
+    arrivals = tmp_path / "roof_updates.parquet"
+    arrivals.mkdir()
+    earlier = [document(dateCreated=f"2024-01-{day:02}T23:50:00Z") for day in range(1, 21)]
+    latest = [document(dateCreated="2024-01-21T00:10:00Z", delivery_id=99)]
+    for name, saves in {"earlier": earlier, "latest": latest}.items():
+        pq.write_table(feed_table(saves), arrivals / f"{name}.parquet")
+        job = monitors.EditSessions(spark, str(tmp_path / "out"))
+        sessions = job.follow(feed(spark, str(tmp_path)))
+    assert [row[-1] for row in tuples(sessions)] == [1] * 19 + [2]
+    assert pq.read_table(tmp_path / "out" / job.TABLE / "batch=1").num_rows == 1
+
+
+def test_a_watched_folder_is_exported_whatever_its_files_are_named(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "_site 10:00").write_text(json.dumps(document()))
+    (tmp_path / "in" / "empty").touch()
+    export = IncrementalExport(spark, str(tmp_path / "out"))
+    query = files.watch_folder(export, str(tmp_path / "in"), "1 minute")
+    while not query.lastProgress:
+        query.awaitTermination(1)
+    query.stop()
+    report = tuples(export.report().select("file_name", "reason", "plane_rows"))
+    assert report == [("_site 10:00", None, 4), ("empty", "malformed_json", 0)]
+
+
 def test_unsupported_deliveries_are_set_aside_once(spark, tmp_path):
     unsupported = document(version="v4", delivery_id=7)
     pq.write_table(
@@ -115,7 +143,7 @@ def test_unsupported_deliveries_are_set_aside_once(spark, tmp_path):
     )
     job = deliveries.CorrectedPlanes(spark, str(tmp_path / "out"))
     assert tuples(job.follow(feed(spark, str(tmp_path))).select("delivery_id")) == [(1,)]
-    assert tuples(job.set_aside().select("delivery_id", "version")) == [(7, "v4")]
+    assert tuples(planes(job.set_aside(), "delivery_id", "version", "area")) == [(7, "v4", 100)]
 
 
 def test_copies_of_one_delivery_are_thinned_before_the_shuffle(spark, tmp_path):
