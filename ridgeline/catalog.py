@@ -1,136 +1,31 @@
 """Every query that runs on a data folder, by name."""
 
-from collections.abc import Callable
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeline.jobs import compaction, corrections, export, incremental, marts, refresh, relational
-from ridgeline.ml import anomalies, clusters, imputation, similarity
-from ridgeline.plans import (
-    consistency,
-    estimates,
-    features,
-    identity,
-    measurements,
-    merges,
-    open_schema,
-    orientation,
-    profiles,
-    revisions,
-    statistics,
-    steps,
-    tables,
-    wide,
-)
-from ridgeline.streaming import deliveries, files, monitors
+from ridgeline import jobs, ml, plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_ALL = (
-    export.roof_batch_run,
-    export.export_mounting_planes,
-    export.export_obstructions,
-    export.export_building_polygons,
-    export.export_archived_planes,
-    export.rejected_documents,
-    export.strict_run_gate,
-    incremental.resumable_export,
-    incremental.replay_quarantine,
-    compaction.compact_json_folder,
-    relational.relational_model_load,
-    refresh.upsert_models,
-    refresh.refresh_plane_table,
-    refresh.refresh_material_totals,
-    corrections.write_corrected_documents,
-    marts.installation_history,
-    marts.site_features,
-    tables.mounting_planes,
-    tables.site_obstructions,
-    tables.site_buildings,
-    tables.union_batches,
-    tables.plane_exterior_edges,
-    tables.plane_interior_edges,
-    tables.penetration_edges,
-    tables.obstruction_edges,
-    tables.building_interior_edges,
-    wide.mounting_planes_wide,
-    wide.corrected_angles,
-    wide.obstructions_wide,
-    wide.building_polygon_edges,
-    merges.join_plane_rings,
-    merges.join_plane_penetrations,
-    merges.join_obstruction_edges,
-    open_schema.flatten_any_record_path,
-    open_schema.flatten_plane_fields,
-    open_schema.json_schema_profile,
-    profiles.distinct_versions,
-    profiles.missing_value_profile,
-    profiles.unreadable_measures,
-    profiles.complete_lists_per_document,
-    profiles.fanout_forecast,
-    consistency.penetration_obstruction_links,
-    consistency.repeated_ids,
-    consistency.roof_area_reconciliation,
-    consistency.primary_building_check,
-    consistency.obstruction_rule_check,
-    measurements.hole_winding_check,
-    measurements.usable_plane_area,
-    measurements.obstructions_on_planes,
-    measurements.roof_sections,
-    statistics.roof_material_stats,
-    statistics.installation_material_stats,
-    statistics.fleet_material_stats,
-    statistics.obstruction_radius_stats,
-    statistics.area_outliers,
-    statistics.clipped_area_stats,
-    statistics.area_cube,
-    statistics.monthly_material_share,
-    estimates.approx_material_quartiles,
-    estimates.approx_distinct_installations,
-    estimates.frequent_installations,
-    orientation.angle_correction_impact,
-    orientation.orientation_grid,
-    orientation.recommended_area_per_installation,
-    orientation.best_planes,
-    orientation.review_sample,
-    features.obstruction_flag,
-    revisions.prior_model_for_update,
-    revisions.revision_diff,
-    identity.duplicate_documents,
-    identity.site_groups,
-    steps.version_gate,
-    steps.nullify_sentinels,
-    steps.cast_double,
-    steps.clamp_pitch,
-    steps.clamp_azimuth,
-    steps.empty_array_to_null,
-    steps.filter_has_children,
-    steps.all_not_null,
-    steps.explode_array,
-    steps.flatten_struct,
-    steps.flatten_array_column,
-    steps.normalize_record_path,
-    steps.carry_meta,
-    steps.tag_parent_key,
-    steps.prefix_columns,
-    steps.rename_columns,
-    steps.drop_columns,
-    steps.union_ring_edges,
-    steps.join_on_shared_columns,
-    steps.table_shapes,
-    files.stream_file_export,
-    deliveries.stream_corrected_planes,
-    deliveries.stream_current_models,
-    deliveries.stream_area_changes,
-    monitors.stream_material_stats,
-    monitors.stream_daily_intake,
-    monitors.stream_edit_sessions,
-    imputation.predict_roof_material,
-    imputation.predict_pitch,
-    imputation.predict_obstruction_feature,
-    clusters.roof_type_clusters,
-    anomalies.score_unusual_models,
-    similarity.similar_roofs,
-)
 
-QUERIES: dict[str, Query] = {query.__name__: query for query in _ALL}
+def _is_query(name: str, function: Callable) -> bool:
+    """Whether the function is public and needs just a session and a data folder."""
+    parameters = inspect.signature(function).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return not name.startswith("_") and required == ["spark", "data_dir"]
+
+
+def _find_queries() -> Iterator[tuple[str, Query]]:
+    for package in (jobs, plans, streaming, ml):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == found.name and _is_query(name, function):
+                    yield name, function
+
+
+QUERIES: dict[str, Query] = dict(_find_queries())

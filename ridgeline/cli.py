@@ -9,20 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgeline.catalog import QUERIES
 from ridgeline.functions.angles import RECOMMENDED, AngleRange
 from ridgeline.functions.values import SUPPORTED_VERSIONS
-from ridgeline.jobs import compaction, corrections, marts, refresh, relational
+from ridgeline.jobs import compaction, corrections, evolution, marts, rebuild, refresh, relational
 from ridgeline.jobs.export import ExportOptions, export_folder
 from ridgeline.jobs.incremental import IncrementalExport
 from ridgeline.ml import clusters, imputation
 from ridgeline.plans.entities import supported
 from ridgeline.plans.open_schema import flatten_files
 from ridgeline.runtime.session import build_session
-from ridgeline.sources.folder import read_folder, watch_folder
+from ridgeline.sources.folder import read_folder
 from ridgeline.sources.parsing import InvalidDocumentError
 from ridgeline.sources.sinks import write_csv, write_json_lines, write_parquet
 from ridgeline.sources.tables import archive, feed
 from ridgeline.streaming import deliveries, monitors
-from ridgeline.streaming.files import FileExport
-from ridgeline.streaming.runner import StreamJob
+from ridgeline.streaming.files import watch_folder
 
 Arguments = argparse.Namespace
 
@@ -83,7 +82,7 @@ def _export(spark: SparkSession, args: Arguments) -> DataFrame:
 def _resume(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add the files not yet processed to a growing export."""
     export = IncrementalExport(spark, args.output_dir, _export_options(args))
-    export.run(read_folder(spark, args.input_dir))
+    export.run_folder(args.input_dir)
     return export.quarantine().groupBy("reason").count()
 
 
@@ -96,8 +95,22 @@ def _replay(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Export files as they land in a folder."""
-    job = FileExport(spark, args.output_dir, _export_options(args))
-    return _streamed(job, watch_folder(spark, args.input_dir), args.every)
+    export = IncrementalExport(spark, args.output_dir, _export_options(args))
+    if args.every:
+        watch_folder(export, args.input_dir, args.every).awaitTermination()
+    elif not export.run_folder(args.input_dir):
+        return None
+    return export.quarantine().groupBy("reason").count()
+
+
+def _evolve(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add new files to a growing export, write its tables as CSV, and list the added fields."""
+    return evolution.evolve_folder(spark, args.input_dir, args.output_dir, _export_options(args))
+
+
+def _rebuild(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Turn the tables of `build model` back into JSON documents."""
+    return rebuild.rebuild(spark, args.model_dir, args.output_dir)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -131,7 +144,8 @@ def _follow(spark: SparkSession, args: Arguments) -> DataFrame | None:
         job = kind(spark, args.output_dir, archive(spark, args.data_dir))
     else:
         job = kind(spark, args.output_dir)
-    return _streamed(job, feed(spark, args.data_dir).stream(*job.PARTS), args.every)
+    job.start(feed(spark, args.data_dir).stream(*job.PARTS), args.every).awaitTermination()
+    return job.read() if job.store.has_epoch(0) else None
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -140,13 +154,9 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return _FORMATS[args.format](rows, args.output_dir, args.target) if args.output_dir else rows
 
 
-def _streamed(job: StreamJob, stream: DataFrame, every: str | None) -> DataFrame | None:
-    job.start(stream, every).awaitTermination()
-    return job.read() if job.store.has_epoch(0) else None
-
-
 def _export_options(args: Arguments, **more: object) -> ExportOptions:
-    return ExportOptions(versions=args.versions, unlisted_fields=not args.listed_only, **more)
+    fields = {"unlisted_fields": not args.listed_only, "keep_whole": args.keep_whole}
+    return ExportOptions(versions=args.versions, **fields, **more)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -170,6 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     resume = command(_resume, "input_dir", "output_dir")
     replay = command(_replay, "output_dir")
     watch = command(_watch, "input_dir", "output_dir")
+    evolve = command(_evolve, "input_dir", "output_dir")
+    command(_rebuild, "model_dir", "output_dir")
     command(_compact, "input_dir", "output_dir")
     flatten = command(_flatten, "record_path", "input_dir", "output_dir")
     command(_build, "data_dir", "output_dir", targets=list(_BUILDS))
@@ -178,11 +190,14 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, "data_dir", targets=list(QUERIES))
     commands.add_parser("list", help="Name all queries.").set_defaults(run=None)
 
-    for sub in (export, resume, replay, watch):
+    for sub in (export, resume, replay, watch, evolve):
         sub.add_argument(
             "--versions", nargs="+", default=SUPPORTED_VERSIONS, help="those to accept"
         )
         sub.add_argument("--listed-only", action="store_true", help="skip fields that senders add")
+        sub.add_argument(
+            "--keep-whole", nargs="+", default=(), help="JSON Pointers of objects to leave as JSON"
+        )
     export.add_argument("--strict", action="store_true", help="stop if any file is invalid")
     for angle, usual in RECOMMENDED.items():
         export.add_argument(

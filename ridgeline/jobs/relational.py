@@ -5,23 +5,25 @@ hole of the second plane on the first building of document 17. Such keys need no
 collide, and come out the same on every run. An edge's key is its ring's key and its position.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.lists import has_members
+from ridgeline.functions.lists import concat_all, has_members, members
 from ridgeline.functions.values import clean_text
 from ridgeline.operators.columns import literal_rows, named, stack
 from ridgeline.operators.nested import explode_numbered
 from ridgeline.plans import entities
 from ridgeline.runtime.parallel import in_parallel
-from ridgeline.runtime.scratch import fresh_folder
+from ridgeline.runtime.scratch import fresh_folder, staging_folder
 from ridgeline.schema import (
     BUILDING_VALUES,
+    BUILDINGS,
     DOCUMENT_VALUES,
     OBSTRUCTION_VALUES,
+    OBSTRUCTIONS,
     PLANE_VALUES,
     fields_in,
 )
@@ -51,26 +53,43 @@ MODEL = {
     "edges": Keys("ring_key", "ring_key", "rings", position="edge_no"),
 }
 
+_RINGS = ("building_outline", "building_holes", "outline", "holes", "penetrations.ring", "ring")
+
 
 def load_model(table: DocumentTable, output_dir: str) -> DataFrame:
-    """Write the eight tables, replacing earlier ones, and return `check_model` of them.
+    """Write the eight tables, replacing earlier ones, and return `check_model` of them."""
+    return check_model(write_model(table, output_dir))
+
+
+def write_model(table: DocumentTable, output_dir: str) -> dict[str, DataFrame]:
+    """Write the eight tables of the supported documents, and return a scan of each.
 
-    Each table reads only its own fields of the supported documents.
+    No field is read twice: rings and edges come from one pass, and the others from their own.
     """
-    builders = {
-        "installations": lambda: _documents(table).select("installation_id").dropna().distinct(),
-        "documents": lambda: _documents(table),
-        "buildings": lambda: _buildings(table, *BUILDING_VALUES),
-        "obstructions": lambda: _obstructions(table, *OBSTRUCTION_VALUES),
-        "planes": lambda: _planes(table, *PLANE_VALUES),
-        "penetrations": lambda: _penetration_ids(table),
-        "rings": lambda: _rings(table, of_edges=".id").drop("edges"),
-        "edges": lambda: _edges(table),
-    }
-    stored = in_parallel(
-        table.spark, lambda name: write_parquet(builders[name](), output_dir, name), MODEL
-    )
-    return check_model(dict(zip(MODEL, stored)))
+
+    def write(name: str, rows: DataFrame) -> dict[str, DataFrame]:
+        return {name: write_parquet(rows, output_dir, name)}
+
+    def documents_and_installations() -> dict[str, DataFrame]:
+        stored = write("documents", _documents(table))
+        installations = stored["documents"].select("installation_id").dropna().distinct()
+        return stored | write("installations", installations)
+
+    def rings_and_edges() -> dict[str, DataFrame]:
+        with staging_folder(table.spark) as staging:
+            rings = write_parquet(_rings(table), staging, "rings")
+            return write("rings", rings.drop("edges")) | write("edges", _edges(rings))
+
+    steps = [
+        rings_and_edges,
+        documents_and_installations,
+        lambda: write("buildings", _buildings(table, *BUILDING_VALUES)),
+        lambda: write("obstructions", _obstructions(table, *OBSTRUCTION_VALUES)),
+        lambda: write("planes", _planes(table, *PLANE_VALUES)),
+        lambda: write("penetrations", _penetrations(table)),
+    ]
+    written = in_parallel(table.spark, lambda step: step(), steps)
+    return {name: rows for tables in written for name, rows in tables.items()}
 
 
 def check_model(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -124,7 +143,7 @@ def _keys_of(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*own, *named(parent_table=target, parent=F.col(keys.parent).cast("string")))
 
 
-def _key(parent: Column | str, letter: str, position: str) -> Column:
+def _key(parent: Column | str, letter: str, position: Column | str) -> Column:
     return F.concat(parent, F.lit(f"/{letter}"), position)
 
 
@@ -154,14 +173,10 @@ def _planes(table: DocumentTable, *parts: str) -> DataFrame:
     )
 
 
-def _penetrations(table: DocumentTable, *parts: str) -> DataFrame:
-    rows = explode_numbered(_planes(table, *parts), "penetrations", "penetration")
-    return rows.withColumn("penetration_key", _key("plane_key", "n", "penetration_no"))
-
-
-def _penetration_ids(table: DocumentTable) -> DataFrame:
-    return _penetrations(table, "penetrations.id", "penetrations.obstructionId").select(
-        "penetration_key",
+def _penetrations(table: DocumentTable) -> DataFrame:
+    planes = _planes(table, "penetrations.id", "penetrations.obstructionId")
+    return explode_numbered(planes, "penetrations", "penetration").select(
+        _key("plane_key", "n", "penetration_no").alias("penetration_key"),
         "plane_key",
         "penetration_no",
         clean_text(F.col("penetration.id")).alias("penetration_id"),
@@ -169,42 +184,50 @@ def _penetration_ids(table: DocumentTable) -> DataFrame:
     )
 
 
-def _edges(table: DocumentTable) -> DataFrame:
+def _edges(rings: DataFrame) -> DataFrame:
     values = named(edge_id=clean_text(F.col("edge.id")), x="edge.start.x", y="edge.start.y")
-    return explode_numbered(_rings(table), "edges", "edge").select("ring_key", "edge_no", *values)
+    return explode_numbered(rings, "edges", "edge").select("ring_key", "edge_no", *values)
 
 
-def _rings(table: DocumentTable, of_edges: str = "") -> DataFrame:
-    """Every ring that has edges, with them in `edges`. Holes count from 1; any other ring is 0.
+def _rings(table: DocumentTable) -> DataFrame:
+    """Every ring that has edges, with them in `edges`. Holes count from 1; any other ring is 0."""
 
-    `of_edges` narrows what is read of each edge, as ".id" does.
-    """
-    pierced = _penetrations(table, f"penetrations.ring.edges{of_edges}")
-    kinds = [
-        _outer_rings(pierced, "penetrations", "penetration", "penetration.ring.edges"),
-        _outer_rings(
-            _obstructions(table, f"ring{of_edges}"), "obstructions", "obstruction", "ring"
-        ),
-    ]
-    for owners, read, outline, holes in (
-        ("buildings", _buildings, "building_outline", "building_holes"),
-        ("planes", _planes, "outline", "holes"),
-    ):
-        kinds.append(_outer_rings(read(table, f"{outline}{of_edges}"), owners, "exterior", outline))
-        with_holes = read(table, f"{holes}.windingDirection", f"{holes}.edges{of_edges}")
-        kinds.append(_inner_rings(with_holes, owners, holes))
-    key = _key("parent_key", "r", "ring_no").alias("ring_key")
-    return stack(kinds).where(has_members(F.col("edges"))).select(key, "*")
+    def ring(owners: str, key: Column, kind: str, value: Column, hole: Column | None) -> Column:
+        direction = F.lit(None) if hole is None else clean_text(value["windingDirection"])
+        return F.struct(
+            *named(parent_table=F.lit(owners), parent_key=key, kind=F.lit(kind)),
+            *named(ring_no=F.lit(0) if hole is None else hole + 1, edges=value["edges"]),
+            direction.cast("string").alias("winding_direction"),
+        )
+
+    def below(parent: Column, letter: str, items: Column, rings_of: Callable) -> Column:
+        return concat_all(
+            F.transform(items, lambda item, n: rings_of(_key(parent, letter, n + 1), item))
+        )
+
+    def single(owners: str, kind: str) -> Callable:
+        return lambda key, owner: F.array(ring(owners, key, kind, owner["ring"], None))
 
+    def of_polygon(owners: str, key: Column, polygon: Column) -> Column:
+        holes = members(polygon["interiorRings"])
+        return F.concat(
+            F.array(ring(owners, key, "exterior", polygon["exteriorRing"], None)),
+            F.transform(holes, lambda hole, n: ring(owners, key, "interior", hole, n)),
+        )
 
-def _outer_rings(rows: DataFrame, owners: str, kind: str, edges: str) -> DataFrame:
-    parent = named(parent_table=F.lit(owners), parent_key=MODEL[owners].primary)
-    return rows.select(*parent, *named(kind=F.lit(kind), ring_no=F.lit(0), edges=edges))
+    def of_plane(key: Column, plane: Column) -> Column:
+        pierced = below(key, "n", plane["penetrations"], single("penetrations", "penetration"))
+        return F.concat(of_polygon("planes", key, plane["polygon"]), pierced)
 
+    def of_building(key: Column, building: Column) -> Column:
+        planes = below(key, "p", building["mountingPlanes"], of_plane)
+        return F.concat(of_polygon("buildings", key, building["polygon"]), planes)
 
-def _inner_rings(rows: DataFrame, owners: str, holes: str) -> DataFrame:
-    return explode_numbered(rows, holes, "ring").select(
-        *named(parent_table=F.lit(owners), parent_key=MODEL[owners].primary),
-        *named(kind=F.lit("interior"), ring_no="ring_no", edges="ring.edges"),
-        clean_text(F.col("ring.windingDirection")).alias("winding_direction"),
+    document = F.col("doc_key")
+    everything = F.concat(
+        below(document, "b", F.col(BUILDINGS), of_building),
+        below(document, "o", F.col(OBSTRUCTIONS), single("obstructions", "obstruction")),
     )
+    rings = entities.supported(table.read(*_RINGS)).select(F.inline(everything))
+    key = _key("parent_key", "r", "ring_no").alias("ring_key")
+    return rings.where(has_members(F.col("edges"))).select(key, "*")

@@ -43,6 +43,14 @@ def test_a_growing_export_can_be_replayed_and_continued(spark, run, tmp_path, co
     assert tuples(planes.groupBy("file_name").count()) == [("a.json", 17), ("b.json", 4)]
 
 
+def test_evolve_delivers_csv_and_rebuild_delivers_json(run, tmp_path):
+    for line in ("evolve IN OUT", "build model DATA MODEL", "rebuild MODEL OUT"):
+        assert run(line) == 0
+    assert len(csv_rows(tmp_path / "OUT" / "csv" / "mountingPlanes")) == 17
+    text = "".join(part.read_text() for part in (tmp_path / "OUT").glob("rebuiltDocuments/*.json"))
+    assert json.loads(text)["installationId"] == "i1"
+
+
 def test_flatten_writes_any_record_path(run, tmp_path):
     assert run("flatten siteModel.obstructions IN OUT --ancestors installationId") == 0
     rows = csv_rows(tmp_path / "OUT" / "records")

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.crosscheck import sql_for
-from ridgeline.jobs import corrections, refresh, relational
+from ridgeline.jobs import corrections, rebuild, refresh, relational
 from ridgeline.plans.entities import planes
 from ridgeline.runtime.filesystem import Location
-from ridgeline.sources.tables import archive, feed
+from ridgeline.schema import DOCUMENT
+from ridgeline.sources.tables import DocumentTable, archive, feed
 from tests.compare import assert_same, run_sql, tuples
-from tests.documents import building, document, plane, worked_example, write_tables
+from tests.documents import building, document, plane, polygon, ring, worked_example, write_tables
 
 LATER = "2024-06-01T00:00:00Z"
 
@@ -56,9 +57,9 @@ def test_current_documents_keep_the_plane_fields_of_both_schemas(spark, tmp_path
 
     stored = planes(table.read(), "id", "action", "row_key", "origin_x", "solar_access")
     assert tuples(stored) == [("new", "inserted", 2, None, 0.9), ("old", "kept", 1, 3, None)]
-    assert tuples(table.set_aside().select("origin", "reason")) == [
-        ("delivery_id=3", "missing_id"),
-        ("delivery_id=4", "unsupported_version"),
+    assert tuples(planes(table.set_aside(), "origin", "reason", "area")) == [
+        ("delivery_id=3", "missing_id", 100),
+        ("delivery_id=4", "unsupported_version", 100),
     ]
 
 
@@ -128,3 +129,35 @@ def test_the_model_check_finds_repeated_keys_and_orphans(model):
     assert checked["planes"] == [2, 2, 0, 2]
     assert checked["rings"] == [6, 6, 4, 1]
     assert checked["edges"] == [60, 40, 6, 0]
+
+
+def test_rings_and_edges_come_from_one_pass_over_the_archive(spark, tmp_path, monkeypatch):
+    scans, read = [], DocumentTable.read
+    monkeypatch.setattr(DocumentTable, "read", lambda *args: scans.append(args[1:]) or read(*args))
+    data_dir = write_tables(tmp_path, [worked_example()])
+    relational.write_model(archive(spark, data_dir), str(tmp_path))
+    assert len(scans) == 6 and sum("outline" in parts for parts in scans) == 1
+
+
+def test_rebuilt_documents_have_every_field_and_keep_their_members_in_order(spark, tmp_path):
+    hole = {"windingDirection": "Clockwise", **ring((1, 1), (1, 2), (2, 1))}
+    planes_in_order = [plane(f"p{n % 3}", area=str(n)) for n in range(12)]
+    odd = plane("None", polygon=polygon(ring(), ring(), hole), penetrations=[None])
+    sites = [document(building(*planes_in_order), building(odd)), document(siteModel=None)]
+    relational.write_model(archive(spark, write_tables(tmp_path, sites)), str(tmp_path))
+    for _ in range(2):
+        rebuilt = rebuild.rebuild(spark, str(tmp_path), str(tmp_path))
+
+    def keys(data_type):
+        data_type = getattr(data_type, "elementType", data_type)
+        return {field.name: keys(field.dataType) for field in getattr(data_type, "fields", [])}
+
+    assert keys(rebuilt.schema) == {"doc_key": {}, **keys(DOCUMENT)}
+    parts = (tmp_path / "rebuiltDocuments").glob("*.json")
+    lines = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    full, bare = (line["siteModel"] for line in sorted(lines, key=lambda line: line["doc_key"]))
+    assert bare == {"buildings": [], "obstructions": []}
+    assert [found["area"] for found in full["buildings"][0]["mountingPlanes"]] == list(range(12))
+    (found,) = full["buildings"][1]["mountingPlanes"]
+    assert (found["id"], found["polygon"]) == (None, polygon(ring(), hole))
+    assert found["penetrations"] == [{"id": None, "obstructionId": None, "ring": {"edges": []}}]
