@@ -63,7 +63,7 @@ def parse_json(files: DataFrame, keep_digits: bool = True) -> DataFrame:
     text = content = F.col("content")
     if keep_digits:
         quoted = F.regexp_replace(content, _UP_TO_OVERLONG, '$1"$2"')
-        text = F.when(content.rlike(r"\d\d{38}"), quoted).otherwise(content)
+        text = F.when(content.rlike(r"\d{39}"), quoted).otherwise(content)
     # Spark's parsers stop after the first value. In the list "[<content>,<its hash>]", the hash
     # comes second only if the content was exactly one value.
     seal = F.xxhash64(content)
