@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ridgeline.llm import arrays
+from ridgeline.llm.corpus import stored
+from ridgeline.runtime.scratch import staging_folder
 from ridgeline.runtime.session import shuffle_partitions
 
 Produce = Callable[[pa.RecordBatch], tuple[np.ndarray, pa.RecordBatch]]
@@ -80,7 +82,9 @@ def _measure(texts: DataFrame, produce: Produce, part: int) -> tuple[int, pa.Arr
     loads = texts.mapInArrow(ticks, "key long, load long").groupBy("key")
     is_total, load = F.col("key").isNull(), F.col("load")
     notable = loads.agg(F.sum(load).alias("load")).where(is_total | (load > part))
-    found = notable.orderBy(~is_total, -load, "key").limit(_MAX_SPLIT_KEYS).toArrow()
+    with staging_folder(texts.sparkSession) as folder:
+        ranked = stored(notable, folder).orderBy(~is_total, -load, "key")
+        found = ranked.limit(_MAX_SPLIT_KEYS).toArrow()
     sizes = found["load"].to_numpy()
     parts = np.ceil(sizes[1:] / part).astype(np.uint64)
     return int(sizes[:1].sum()), arrays.plain(found["key"][1:]), parts

@@ -18,6 +18,8 @@ ROW_KEY = ["doc_id", "text_key"]
 
 BLOCK_BYTES = 32 * 2**20
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of the data folder."""
@@ -78,9 +80,18 @@ def per_text(work: Callable[..., pa.Array], result_type: str, *more: Column | st
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows to a new Parquet table, which is far smaller than a checkpoint, and read it."""
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write the rows to a new Parquet table, which is smaller than a checkpoint, and read it.
+
+    Spark frees the shuffle files behind it at once, instead of at some later garbage collection.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def block_by_block(
