@@ -1,11 +1,11 @@
 """JSON of unknown shape, held as a variant. Keys match in exact case and may hold any character.
 
-A place in a value is written as a JSON Pointer, such as "/mount/type", with `MEMBER` as the step
-from a list to its members.
+A place in a value is written as a JSON Pointer, such as "/mount/type", or for people as a dotted
+path, such as ".mount.type". In both, "[]" is the step from a list to its members.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.lists import flat_map, has_members
 
-# No key is spelled like this, because a pointer writes "~" as "~0".
-MEMBER = "/~*"
-
 _FIELDS, _MEMBERS = "map<string, variant>", "array<variant>"
 _SPELLABLE_IN_A_PATH = re.compile(r'[^"?]+')
 
-# Two nested loops of this length reach 1,024 levels, and the JSON parser refuses more than 1,000.
-_TURNS = 32
+# A loop over a list cannot stop early and copies its result at every turn. So levels are opened in
+# growing bursts, which together pass the 1,000 levels that the JSON parser allows.
+_BURSTS = (4, 9, 50, 1000)
 
 
 def pointer_to(steps: Sequence[str]) -> str:
@@ -33,11 +31,6 @@ def steps_in(pointer: str) -> tuple[str, ...]:
     return tuple(step.replace("~1", "/").replace("~0", "~") for step in pointer.split("/")[1:])
 
 
-def dotted(pointer: Column) -> Column:
-    """A pointer as it is shown to people, such as "siteModel.buildings[].polygon"."""
-    return F.substr(_replaced(pointer, {MEMBER: "[]", "/": ".", "~1": "/", "~0": "~"}), F.lit(2))
-
-
 def is_object(value: Column) -> Column:
     """Whether the value is an object. The cast reads nothing inside it."""
     return value.try_cast("struct<>").isNotNull()
@@ -71,31 +64,32 @@ def records_in(value: Column) -> Column:
     return F.when(is_object(value), F.array(value)).otherwise(value.try_cast(_MEMBERS))
 
 
-def roots(values: Column, pointer: Column | str = "") -> Column:
+def roots(values: Column, place: str = "") -> Column:
     """A list of values as starting points for `descendants`, all at the given place."""
-    at = F.lit(pointer)
-    return F.transform(values, lambda value: _node(at, value, F.lit(True)))
+    return F.transform(values, lambda value: _node(F.lit(place), value, F.lit(True)))
 
 
-def descendants(starts: Column, lists: bool = False, closed: Sequence[str] = ()) -> Column:
-    """The `roots` and all values below them, as structs with `pointer`, `json_type` and `value`.
+def descendants(
+    starts: Column, lists: bool = False, dotted: bool = False, closed: Sequence[str] = ()
+) -> Column:
+    """The `roots` and all values below them, as structs with `place`, `json_type` and `value`.
 
-    Objects are opened at any depth, and so are lists if `lists` is set. A value whose pointer is
+    Objects are opened at any depth, and so are lists if `lists` is set. A value whose place is
     among the `closed` stays whole. The walk goes level by level within the row.
     """
 
-    def child(pointer: Column, value: Column) -> Column:
-        return _node(pointer, value, ~pointer.isin(*closed) if closed else F.lit(True))
+    def child(place: Column, value: Column) -> Column:
+        return _node(place, value, ~place.isin(*closed) if closed else F.lit(True))
 
     def children(parent: Column) -> Column:
-        pointer, value = parent["pointer"], parent["value"]
+        place, value = parent["place"], parent["value"]
 
         def field(entry: Column) -> Column:
-            key = _replaced(entry["key"], {"~": "~0", "/": "~1"})
-            return child(F.concat(pointer, F.lit("/"), key), entry["value"])
+            step = (F.lit("."), entry["key"]) if dotted else (F.lit("/"), _escaped(entry["key"]))
+            return child(F.concat(place, *step), entry["value"])
 
         def member(item: Column) -> Column:
-            return child(F.concat(pointer, F.lit(MEMBER)), item)
+            return child(F.concat(place, F.lit("[]")), item)
 
         kind = F.when(parent["opens"], parent["json_type"])
         found = F.when(kind == "object", F.transform(F.map_entries(value.try_cast(_FIELDS)), field))
@@ -103,24 +97,23 @@ def descendants(starts: Column, lists: bool = False, closed: Sequence[str] = ())
             return found.when(kind == "array", F.transform(value.try_cast(_MEMBERS), member))
         return found
 
-    def repeated(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
-        def unless_done(levels: Column, _: Column) -> Column:
-            return F.when(has_members(F.element_at(levels, -1)), step(levels)).otherwise(levels)
+    def unless_done(levels: Column, further: Column) -> Column:
+        return F.when(has_members(F.element_at(levels, -1)), further).otherwise(levels)
 
-        return lambda levels: F.aggregate(F.array_repeat(F.lit(0), _TURNS), levels, unless_done)
+    def one_level(levels: Column, _: Column) -> Column:
+        below = flat_map(F.element_at(levels, -1), children)
+        return unless_done(levels, F.concat(levels, F.array(below)))
 
-    def one_level(levels: Column) -> Column:
-        return F.concat(levels, F.array(flat_map(F.element_at(levels, -1), children)))
+    def burst(levels: Column, turns: Column) -> Column:
+        return unless_done(levels, F.aggregate(F.array_repeat(turns, turns), levels, one_level))
 
-    return F.flatten(repeated(repeated(one_level))(F.array(starts)))
+    return F.flatten(F.aggregate(F.lit(list(_BURSTS)), F.array(starts), burst))
 
 
-def _replaced(text: Column, changes: dict[str, str]) -> Column:
-    for old, new in changes.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+def _escaped(key: Column) -> Column:
+    return F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
 
 
-def _node(pointer: Column, value: Column, opens: Column) -> Column:
-    fields = {"pointer": pointer, "json_type": json_type(value), "value": value, "opens": opens}
+def _node(place: Column, value: Column, opens: Column) -> Column:
+    fields = {"place": place, "json_type": json_type(value), "value": value, "opens": opens}
     return F.struct(*(column.alias(name) for name, column in fields.items()))

@@ -57,21 +57,22 @@ def list_plane_fields(files: DataFrame) -> DataFrame:
     buildings = variants.value_at(F.col("json"), steps_of(BUILDINGS), planes)
     rows = explode_numbered(_objects(files, keep_digits=False), buildings, "building")
     rows = explode_numbered(rows, "building.mountingPlanes", "plane")
-    place = ("file_name", "building_no", "plane_no")
-    values = rows.select(*place, F.inline(variants.descendants(variants.roots(F.array("plane")))))
+    key = ("file_name", "building_no", "plane_no")
+    below = variants.descendants(variants.roots(F.array("plane")), dotted=True)
+    values = rows.select(*key, F.inline(below))
 
     value, json_type = F.col("value"), F.col("json_type")
     number = F.when(json_type == "number", value.try_cast("double")).when(
         json_type == "array", F.size(value.try_cast("array<struct<>>"))
     )
     described = named(
-        field_path=variants.dotted(F.col("pointer")),
+        field_path=F.substr("place", F.lit(2)),
         json_type=json_type,
         text_value=F.when(json_type.isin("string", "boolean"), value.try_cast("string")),
         number_value=number,
     )
-    leaves = values.where((F.col("pointer") != "") & ~json_type.isin("object", "null"))
-    return leaves.select(*place, *described)
+    leaves = values.where((F.col("place") != "") & ~json_type.isin("object", "null"))
+    return leaves.select(*key, *described)
 
 
 def profile_paths(files: DataFrame) -> DataFrame:
@@ -81,20 +82,17 @@ def profile_paths(files: DataFrame) -> DataFrame:
     """
     version = variants.value_at(F.col("json"), ["version"])
     version = F.when(variants.json_type(version) == "string", version.try_cast("string"))
-    values = variants.descendants(variants.roots(F.array("json")), lists=True)
-    places = F.transform(
-        F.filter(values, lambda value: value["pointer"] != ""),
-        lambda value: F.concat_ws(":", value["json_type"], variants.dotted(value["pointer"])),
-    )
+    values = variants.descendants(variants.roots(F.array("json")), lists=True, dotted=True)
+    places = F.transform(values, lambda value: F.concat(value["json_type"], value["place"]))
     documents = _objects(files, keep_digits=False).withColumn("version", version)
     counted = documents.select("version", "landed_at", F.inline(value_counts(places)))
     figures = named(
         occurrences=F.sum("count"), files=F.count("*"), first_landed_at=F.min("landed_at")
     )
     summed = counted.groupBy("version", "value").agg(*figures)
-    place = F.split("value", ":", 2)
-    return summed.select(
-        "version", *named(path=place[1], json_type=place[0]), *summed.columns[-len(figures) :]
+    parts = F.split("value", r"\.", 2)
+    return summed.where(F.size(parts) > 1).select(
+        "version", *named(path=parts[1], json_type=parts[0]), *summed.columns[-len(figures) :]
     )
 
 

@@ -70,7 +70,7 @@ def find_leaves(rows: DataFrame, roots: Column, closed: Sequence[str] = ()) -> l
     )
     values = rows.select(F.inline(variants.descendants(roots, closed=closed)))
     places = defaultdict(set)
-    for pointer, found in values.select("pointer", kind).distinct().collect():
+    for pointer, found in values.select("place", kind).distinct().collect():
         places[variants.steps_in(pointer)].add(found)
     return [
         Leaf(steps, frozenset(kinds - {"null", "marker", "opened"}), "opened" in kinds)
