@@ -82,8 +82,10 @@ def _groups(docs: DataFrame, width: int, threshold: float, block_shingles: int)
     with staging_folder(docs.sparkSession) as folder:
         join = _Join(scheme, width, block_shingles, folder)
         labels = checkpoint(join.labels(texts, rows))
+    size = labels.count() * _NODE_BYTES
     smallest = labels.groupBy("label").agg(F.min("node").alias("smallest"))
-    grouped = rows.join(labels.join(smallest, "label"), "node", "left")
+    named = lookup_join(labels, smallest, ["label"], lookup_bytes=size)
+    grouped = lookup_join(rows, named, ["node"], lookup_bytes=size)
     return grouped.select(
         *ROW_KEY,
         "n_shingles",
@@ -102,8 +104,10 @@ def _collapse_copies(texts: DataFrame, width: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.min("text_key").alias("chosen"), *(F.min_by(c, "text_key").alias(c) for c in digest))
     )
-    nodes = per_id.groupBy(*digest).agg(F.min("doc_id").alias("node"))
-    members = per_id.join(nodes, digest).select("doc_id", "chosen", "node")
+    sets = per_id.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    members = lookup_join(per_id, sets.where(F.col("copies") > 1).drop("copies"), digest).select(
+        "doc_id", "chosen", F.coalesce("first", "doc_id").alias("node")
+    )
     leads = (F.col("doc_id") == F.col("node")) & (F.col("text_key") == F.col("chosen"))
     return rows.join(members, "doc_id", "left").select(
         *ROW_KEY,
@@ -123,7 +127,7 @@ class _Join:
     folder: str
 
     def labels(self, texts: DataFrame, rows: DataFrame) -> DataFrame:
-        """A `label` for each `node` that may have a link; labels are equal exactly within groups."""
+        """A `label` for each `node` that may have a link, equal exactly within a group."""
         leaders = rows.where("leads")
         distinct = without(texts, rows.where(~F.col("leads"))).select("doc_id", "text")
         postings = self._keep("postings", self._rarest(self._shared(distinct)))
@@ -162,7 +166,7 @@ class _Join:
         found = self._keep("shared", found)
         split = found.where(F.col("holders").isNull()).drop("holders")
         totals = split.groupBy("signature").agg(F.count("*").alias("holders"))
-        counted = split.join(totals.where(F.col("holders") > 1), "signature")
+        counted = lookup_join(split, totals.where(F.col("holders") > 1), ["signature"], "inner")
         return found.where(F.col("holders").isNotNull()).unionByName(counted)
 
     def _rarest(self, shared: DataFrame) -> DataFrame:
@@ -192,7 +196,7 @@ class _Join:
             F.max("rank").alias("hub_rank"),
             (F.min("node") != F.max("node")).alias("meeting"),
         )
-        spokes = postings.join(hubs.where("meeting").hint("merge"), "signature")
+        spokes = lookup_join(postings, hubs.where("meeting"), ["signature"], "inner")
         spokes = self._keep("spokes", spokes.select("node", "rank", "hub", "hub_rank").distinct())
         clusters = connected_components(spokes.select("node", "hub").toDF("a", "b"))
         anchors = spokes.groupBy("node", "rank").agg(F.max_by("hub", "hub_rank").alias("anchor"))
@@ -204,15 +208,14 @@ class _Join:
         The followers of an anchor stay together unless they are many.
         """
 
-        def shares(by: Sequence[str], size: float, name: str) -> DataFrame:
-            return nodes.groupBy(*by).agg(F.ceil(F.sum("weight") / size).alias(name))
+        def shares(rows: DataFrame, by: Sequence[str], size: float, name: str) -> DataFrame:
+            counted = nodes.groupBy(*by).agg(F.ceil(F.sum("weight") / size).alias(name))
+            return lookup_join(rows, counted.where(F.col(name) > 1), by).fillna({name: 1})
 
-        pieces = shares(["anchor"], self.block_shingles / _PIECES_PER_BLOCK, "pieces")
-        blocks = shares(keys, self.block_shingles, "blocks")
+        placed = shares(nodes, ["anchor"], self.block_shingles / _PIECES_PER_BLOCK, "pieces")
+        placed = shares(placed, keys, self.block_shingles, "blocks")
         piece = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "pieces"))
-        block = F.xxhash64(*keys, F.pmod(piece, "blocks"))
-        placed = nodes.join(pieces, "anchor").join(blocks, list(keys))
-        return placed.withColumn("block", block).drop("pieces")
+        return placed.withColumn("block", F.xxhash64(*keys, F.pmod(piece, "blocks"))).drop("pieces")
 
     def _meetings(self, postings: DataFrame, nodes: DataFrame, attach: Callable) -> DataFrame:
         """The pairs of blocks that each node must visit to meet candidates with another label.
@@ -221,7 +224,7 @@ class _Join:
         sent once for each block of strays and never to meet itself.
         """
         anchors = nodes.select("node", "label").toDF("anchor", "anchor_label")
-        marked = nodes.drop("block", "blocks").join(anchors, "anchor")
+        marked = attach(nodes.drop("block", "blocks"), anchors, ["anchor"])
         marked = marked.withColumn("adrift", F.col("label") != F.col("anchor_label"))
         placed = self._in_blocks(marked, ["cluster", "adrift"]).select("node", "label", "block")
 
@@ -230,16 +233,18 @@ class _Join:
             F.max_by("label", "rank").alias("lead"),
             (F.min("label") != F.max("label")).alias("disputed"),
         )
-        parties = located.join(disputes.where("disputed").hint("merge"), "signature").select(
+        parties = lookup_join(located, disputes.where("disputed"), ["signature"], "inner").select(
             "signature", "node", "block", (F.col("label") != F.col("lead")).alias("stray")
         )
         parties = self._keep("parties", parties)
         strays = parties.where("stray")
+        if strays.isEmpty():
+            return strays.select("node", "block")
 
         def visits(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
             places = hosts.select("signature", F.col("block").alias("host")).distinct()
             pair = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
-            met = visitors.join(places.hint("merge"), "signature")
+            met = lookup_join(visitors, places, ["signature"], "inner")
             return met.select("node", pair.alias("block"))
 
         return visits(parties, strays).union(visits(strays, parties)).distinct()
