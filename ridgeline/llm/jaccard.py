@@ -11,13 +11,12 @@
 Only links that join groups are written, never all the pairs of a group.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm import arrays
@@ -46,6 +45,7 @@ def similar_groups(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Each document's group, where two documents link if their similarity reaches `threshold`.
@@ -55,12 +55,14 @@ def similar_groups(
     anything but ASCII white space, and shingles are compared by their 64-bit hashes. A text with
     fewer than `shingle_words` words is one shingle. A null or wordless text links with nothing.
 
+    `count_links` adds `n_links`, the number of other ids that a document links with. For that,
+    every candidate pair must be compared, so a crowd of near copies costs the square of its size.
+
     A row with a null id takes no part and has no group. Of rows that share an id, the text with the
     smallest hash stands for all. A task sorts about `block_shingles` signatures at a time, or
     compares up to twice as many shingles, which has no effect on the result.
     """
-    groups = _groups(docs, shingle_words, threshold, block_shingles)
-    return groups.select("doc_id", "n_shingles", "component_id", "copy_of")
+    return _groups(docs, shingle_words, threshold, count_links, block_shingles).drop("text_key")
 
 
 def drop_near_duplicates(
@@ -70,32 +72,40 @@ def drop_near_duplicates(
 
     Rows with a null id stay, and so do all rows that repeat a group's smallest id.
     """
-    groups = _groups(docs, shingle_words, threshold, BLOCK_SHINGLES)
+    groups = _groups(docs, shingle_words, threshold)
     return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
-def _groups(docs: DataFrame, width: int, threshold: float, block_shingles: int) -> DataFrame:
+def _groups(
+    docs: DataFrame,
+    width: int,
+    threshold: float,
+    count_links: bool = False,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
     if width < 1:
         raise ValueError("A shingle has at least one word")
     scheme, texts = PartEnum(threshold), text_rows(docs)
     rows = checkpoint(_collapse_copies(texts, width))
     with staging_folder(docs.sparkSession) as folder:
-        join = _Join(scheme, width, block_shingles, folder)
-        labels = checkpoint(join.labels(texts, rows))
-    size = labels.count() * _NODE_BYTES
+        join = _Join(scheme, width, block_shingles, folder, texts, rows)
+        labels = checkpoint(join.labels())
+        links = checkpoint(join.link_counts(rows)) if count_links else None
     smallest = labels.groupBy("label").agg(F.min("node").alias("smallest"))
-    named = lookup_join(labels, smallest, ["label"], lookup_bytes=size)
-    grouped = lookup_join(rows, named, ["node"], lookup_bytes=size)
-    return grouped.select(
+    grouped = join.attach(rows, join.attach(labels, smallest, ["label"]), ["node"], "left")
+    result = grouped.select(
         *ROW_KEY,
         "n_shingles",
         F.coalesce("smallest", "node").alias("component_id"),
         F.col("node").alias("copy_of"),
     )
+    if links is None:
+        return result
+    return lookup_join(result, links.toDF("copy_of", "n_links"), ["copy_of"]).fillna({"n_links": 0})
 
 
 def _collapse_copies(texts: DataFrame, width: int) -> DataFrame:
-    """Every row with its `n_shingles`, its `node`, and whether it `leads` that node."""
+    """Every row with `n_shingles`, its `node`, that node's `copies`, and whether it `leads`."""
     digest = ["n_shingles", "high", "low"]
     described = per_text(partial(_digests, width), "n_shingles long, high long, low long")
     rows = checkpoint(texts.select(*ROW_KEY, described.alias("set")).select(*ROW_KEY, "set.*"))
@@ -105,56 +115,87 @@ def _collapse_copies(texts: DataFrame, width: int) -> DataFrame:
         .agg(F.min("text_key").alias("chosen"), *(F.min_by(c, "text_key").alias(c) for c in digest))
     )
     sets = per_id.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    members = lookup_join(per_id, sets.where(F.col("copies") > 1).drop("copies"), digest).select(
-        "doc_id", "chosen", F.coalesce("first", "doc_id").alias("node")
+    members = lookup_join(per_id, sets.where(F.col("copies") > 1), digest).select(
+        "doc_id", "chosen", "copies", F.coalesce("first", "doc_id").alias("node")
     )
     leads = (F.col("doc_id") == F.col("node")) & (F.col("text_key") == F.col("chosen"))
     return rows.join(members, "doc_id", "left").select(
         *ROW_KEY,
         "n_shingles",
         F.coalesce("node", "doc_id").alias("node"),
+        F.coalesce("copies", F.lit(1)).alias("copies"),
         leads.eqNullSafe(True).alias("leads"),
     )
 
 
-@dataclass(frozen=True)
 class _Join:
-    """One run of the join over distinct sets, with its working tables in `folder`."""
-
-    scheme: PartEnum
-    width: int
-    block_shingles: int
-    folder: str
-
-    def labels(self, texts: DataFrame, rows: DataFrame) -> DataFrame:
-        """A `label` for each `node` that may have a link, equal exactly within a group."""
-        leaders = rows.where("leads")
+    """The candidates among the distinct sets, as working tables in `folder`."""
+
+    def __init__(
+        self,
+        scheme: PartEnum,
+        width: int,
+        block_shingles: int,
+        folder: str,
+        texts: DataFrame,
+        rows: DataFrame,
+    ):
+        self.scheme, self.width = scheme, width
+        self.block_shingles, self.folder = block_shingles, folder
         distinct = without(texts, rows.where(~F.col("leads"))).select("doc_id", "text")
-        postings = self._keep("postings", self._rarest(self._shared(distinct)))
+        self.postings = self._keep("postings", self._rarest(self._shared(distinct)))
 
         weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
-        nodes = self._clusters(postings).join(leaders.select("node", *ROW_KEY, weight), "node")
-        nodes = self._keep("nodes", self._in_blocks(self._keep("clusters", nodes), ["cluster"]))
-        count, most_blocks = nodes.agg(F.count("*"), F.max("blocks")).first()
-        attach = partial(lookup_join, how="inner", lookup_bytes=count * _NODE_BYTES)
-
-        wanted = attach(texts, nodes.select(*ROW_KEY, "node", "rank"), ROW_KEY)
-        sets = self._keep("texts", wanted.drop(*ROW_KEY).dropDuplicates(["node"]))
-        compare = partial(self._compare, sets)
-        guests = nodes.where(F.col("blocks") > 1).select("anchor", "block")
-        links = compare(nodes.select("node", "block").union(guests).distinct())
-        if (most_blocks or 1) == 1:
+        leaders = rows.where("leads").select("node", *ROW_KEY, "copies", weight)
+        clustered = self._keep("clusters", self._clusters().join(leaders, "node"))
+        self.nodes = self._keep("nodes", self._in_blocks(clustered, ["cluster"]))
+        in_large = F.count_if(F.col("blocks") > 1)
+        self.node_count, self.large_count = self.nodes.agg(F.count("*"), in_large).first()
+
+        wanted = self.attach(texts, self.nodes.select(*ROW_KEY, "node", "rank"), ROW_KEY)
+        self.texts = self._keep("texts", wanted.drop(*ROW_KEY).dropDuplicates(["node"]))
+
+    def attach(
+        self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """`lookup_join` for a lookup that has at most one short row per candidate."""
+        return lookup_join(rows, lookup, keys, how, self.node_count * _NODE_BYTES)
+
+    def labels(self) -> DataFrame:
+        """A `label` for each candidate `node`, equal exactly within a group."""
+        guests = self.nodes.where(F.col("blocks") > 1).select("anchor", "block")
+        links = self._compare(self.nodes.select("node", "block").union(guests).distinct())
+        if not self.large_count:
             return links.drop("block")
 
         links = self._keep("links", links)
-        settled = nodes.join(links, ["node", "block"])
-        large = settled.where(F.col("blocks") > 1)
-        across = compare(self._meetings(postings, self._keep("large", large), attach))
+        settled = self.nodes.join(links, ["node", "block"])
+        large = self._keep("large", settled.where(F.col("blocks") > 1))
+        across = self._compare(self._meetings(large))
         within = links.join(large.select("block").distinct(), "block")
         edges = within.select("node", "label").union(across.select("node", "label"))
         small = settled.where(F.col("blocks") == 1).select("node", "label")
         return small.union(connected_components(edges.toDF("a", "b")))
 
+    def link_counts(self, rows: DataFrame) -> DataFrame:
+        """For each node that has any, the number of other ids that each of its ids links with."""
+        scheme, width = self.scheme, self.width
+
+        def in_block(block: pa.Table) -> pa.Table:
+            similar_to = scheme.comparer(*_block_sets(width, block))
+            home, copies = block["home"].to_numpy(), block["copies"].to_numpy()
+            # Where two blocks meet, the pairs within either have been counted already.
+            alone = (home == home[0]).all()
+            found = [copies @ (similar_to(n) & (alone | (home != at))) for n, at in enumerate(home)]
+            return pa.table({"node": block["node"], "links": found - alone * copies})
+
+        homes = self.nodes.select("node", F.col("block").alias("home"), "copies")
+        located = self.attach(self.postings, self.nodes.select("node", "block"), ["node"])
+        visits = self.attach(_visits(located, located).distinct(), homes, ["node"])
+        others = self._blocks(visits).applyInArrow(in_block, "node long, links long")
+        own = rows.where(F.col("leads") & (F.col("copies") > 1)).select("node", F.col("copies") - 1)
+        return others.union(own).groupBy("node").agg(F.sum("links"))
+
     def _keep(self, name: str, rows: DataFrame) -> DataFrame:
         return stored(rows, f"{self.folder}/{name}")
 
@@ -189,14 +230,14 @@ class _Join:
         rank = F.floor(met * 2**16) * 2**40 + F.pmod(F.xxhash64("node"), F.lit(2**40))
         return kept.select("signature", "node", rank.alias("rank"))
 
-    def _clusters(self, postings: DataFrame) -> DataFrame:
+    def _clusters(self) -> DataFrame:
         """Each node that meets another, with its `rank`, `cluster` and highest-ranked `anchor`."""
-        hubs = postings.groupBy("signature").agg(
+        hubs = self.postings.groupBy("signature").agg(
             F.max_by("node", "rank").alias("hub"),
             F.max("rank").alias("hub_rank"),
             (F.min("node") != F.max("node")).alias("meeting"),
         )
-        spokes = lookup_join(postings, hubs.where("meeting"), ["signature"], "inner")
+        spokes = lookup_join(self.postings, hubs.where("meeting"), ["signature"], "inner")
         spokes = self._keep("spokes", spokes.select("node", "rank", "hub", "hub_rank").distinct())
         clusters = connected_components(spokes.select("node", "hub").toDF("a", "b"))
         anchors = spokes.groupBy("node", "rank").agg(F.max_by("hub", "hub_rank").alias("anchor"))
@@ -217,18 +258,18 @@ class _Join:
         piece = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "pieces"))
         return placed.withColumn("block", F.xxhash64(*keys, F.pmod(piece, "blocks"))).drop("pieces")
 
-    def _meetings(self, postings: DataFrame, nodes: DataFrame, attach: Callable) -> DataFrame:
+    def _meetings(self, nodes: DataFrame) -> DataFrame:
         """The pairs of blocks that each node must visit to meet candidates with another label.
 
         Nodes that did not join their anchor get blocks of their own, so that a settled crowd is
         sent once for each block of strays and never to meet itself.
         """
         anchors = nodes.select("node", "label").toDF("anchor", "anchor_label")
-        marked = attach(nodes.drop("block", "blocks"), anchors, ["anchor"])
+        marked = self.attach(nodes.drop("block", "blocks"), anchors, ["anchor"])
         marked = marked.withColumn("adrift", F.col("label") != F.col("anchor_label"))
         placed = self._in_blocks(marked, ["cluster", "adrift"]).select("node", "label", "block")
 
-        located = attach(postings, self._keep("placed", placed), ["node"])
+        located = self.attach(self.postings, self._keep("placed", placed), ["node"])
         disputes = located.groupBy("signature").agg(
             F.max_by("label", "rank").alias("lead"),
             (F.min("label") != F.max("label")).alias("disputed"),
@@ -240,29 +281,34 @@ class _Join:
         strays = parties.where("stray")
         if strays.isEmpty():
             return strays.select("node", "block")
+        return _visits(parties, strays).union(_visits(strays, parties)).distinct()
 
-        def visits(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
-            places = hosts.select("signature", F.col("block").alias("host")).distinct()
-            pair = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
-            met = lookup_join(visitors, places, ["signature"], "inner")
-            return met.select("node", pair.alias("block"))
+    def _blocks(self, visits: DataFrame) -> GroupedData:
+        return visits.join(self.texts.hint("merge"), "node").groupBy("block")
 
-        return visits(parties, strays).union(visits(strays, parties)).distinct()
-
-    def _compare(self, sets: DataFrame, visits: DataFrame) -> DataFrame:
+    def _compare(self, visits: DataFrame) -> DataFrame:
         """For each visit of a `node` to a `block`, the best-ranked node it is chained to there."""
         scheme, width = self.scheme, self.width
 
         def in_block(block: pa.Table) -> pa.Table:
             block = block.sort_by([("rank", "descending"), ("node", "ascending")])
-            texts = block["text"]
-            parts = [_shingle_sets(width, texts[chunk]) for chunk in arrays.text_chunks(texts)]
-            labels = scheme.components(*map(np.concatenate, zip(*parts)))
-            named = block["node"].take(labels)
-            return block.select(["node", "block"]).append_column("label", named)
-
-        blocks = visits.join(sets.hint("merge"), "node").groupBy("block")
-        return blocks.applyInArrow(in_block, "node long, block long, label long")
+            labels = block["node"].take(scheme.components(*_block_sets(width, block)))
+            return block.select(["node", "block"]).append_column("label", labels)
+
+        return self._blocks(visits).applyInArrow(in_block, "node long, block long, label long")
+
+
+def _visits(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each visitor's `node` with a `block` that pairs its own with one that shares a signature."""
+    places = hosts.select("signature", F.col("block").alias("host")).distinct()
+    pair = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
+    return lookup_join(visitors, places, ["signature"], "inner").select("node", pair.alias("block"))
+
+
+def _block_sets(width: int, block: pa.Table) -> tuple[np.ndarray, ...]:
+    texts = block["text"]
+    parts = [_shingle_sets(width, texts[chunk]) for chunk in arrays.text_chunks(texts)]
+    return tuple(map(np.concatenate, zip(*parts)))
 
 
 def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ two similar sets agree on one.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -103,29 +104,36 @@ class PartEnum:
             **{n: v.astype(np.int32).repeat(len(self.subsets)) for n, v in per_partition.items()},
         }
 
-    def components(self, sizes: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """For each of some sets, the first set that a chain of similar pairs leads to.
+    def comparer(self, sizes: np.ndarray, features: np.ndarray) -> Callable[[int], np.ndarray]:
+        """A function that tells for one of some sets which of them all are similar to it.
 
         Each set is rewritten as its departures from the majority, which keeps all distances and is
-        short for near copies. A set's distances to all others then come from one pass over inverted
-        lists. Sets already chained to the first are skipped, as the others will look at them.
+        short for near copies. A set's distances then come from one pass over inverted lists.
         """
-        count = len(sizes)
         owner, feature = _departures(sizes, features)
-        departures = np.bincount(owner, minlength=count)
+        departures = np.bincount(owner, minlength=len(sizes))
         own = np.split(feature[np.argsort(owner, kind="stable")], np.cumsum(departures)[:-1])
         holders, popularity = owner[np.argsort(feature)], np.bincount(feature)
         list_starts = arrays.offsets(popularity)
 
-        labels = np.arange(count)
-        for one in range(count):
-            if one and not labels[one]:
-                continue
+        def similar_to(one: int) -> np.ndarray:
             met = holders[arrays.ranges(list_starts[own[one]], popularity[own[one]])]
-            differences = departures[one] + departures - 2 * np.bincount(met, minlength=count)
-            joined = np.zeros(count, bool)
-            joined[labels[differences <= self.max_differences(sizes[one] + sizes)]] = True
-            labels[joined[labels]] = joined.argmax()
+            differences = departures[one] + departures - 2 * np.bincount(met, minlength=len(sizes))
+            return differences <= self.max_differences(sizes[one] + sizes)
+
+        return similar_to
+
+    def components(self, sizes: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """For each of some sets, the first set that a chain of similar pairs leads to.
+
+        Sets already chained to the first are skipped, as the others will look at them.
+        """
+        similar_to, labels = self.comparer(sizes, features), np.arange(len(sizes))
+        for one in range(len(sizes)):
+            if one == 0 or labels[one] != 0:
+                joined = np.zeros(len(sizes), bool)
+                joined[labels[similar_to(one)]] = True
+                labels[joined[labels]] = joined.argmax()
         return labels
 
 
