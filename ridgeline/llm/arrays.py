@@ -126,3 +126,9 @@ def chunked(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Itera
     for batch in batches:
         for chunk in text_chunks(batch["text"], size):
             yield batch[chunk]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow's allocator hoards, which adds up in a worker that outlives its task."""
+    pa.default_memory_pool().release_unused()

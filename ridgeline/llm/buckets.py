@@ -103,21 +103,28 @@ def _send(
         marked = records.append_column("split", pa.array(split))
         waiting.append(marked.append_column("bucket", pa.array(bucket)))
         if sum(batch.nbytes for batch in waiting) >= _BUFFER_BYTES:
-            yield from _parcels(width, pa.Table.from_batches(waiting)).to_batches()
-            waiting.clear()
+            yield from _parcels(width, _drained(waiting)).to_batches()
     if waiting:
-        yield from _parcels(width, pa.Table.from_batches(waiting)).to_batches()
+        yield from _parcels(width, _drained(waiting)).to_batches()
+    arrays.release_memory()
+
+
+def _drained(batches: list[pa.RecordBatch]) -> pa.Table:
+    """The batches as one table in one piece. The list is emptied, so they are not held twice."""
+    records = pa.Table.from_batches(batches).combine_chunks()
+    batches.clear()
+    arrays.release_memory()
+    return records
 
 
 def _parcels(width: int, records: pa.Table) -> pa.Table:
     """One parcel for each run of `width` buckets that has records, addressed to its first."""
     target = records["bucket"].to_numpy() // width
     order = np.argsort((target % FAN_OUT).astype(np.uint16), kind="stable")
-    ordered = records.take(order).combine_chunks()
     first, last = arrays.runs(arrays.changes(target[order]))
     sizes, parcels = [], []
     for start, end in zip(first, last + 1):
-        message = ordered[start:end].to_batches()[0].serialize()
+        message = records.take(order[start:end]).to_batches()[0].serialize()
         sizes.append(message.size)
         parcels.append(pa.compress(message, "zstd", asbytes=True))
     return pa.table([target[order[first]] * width, sizes, parcels], schema=_PARCEL)
@@ -140,8 +147,8 @@ def _on_records(
             pa.ipc.read_record_batch(pa.decompress(parcel.as_buffer(), size, "zstd"), schema)
             for parcel, size in zip(parcels["parcel"], parcels["size"].to_pylist())
         ]
-        records = pa.Table.from_batches(batches, schema).combine_chunks()
-        batches.clear()
-        return work(records)
+        result = work(_drained(batches))
+        arrays.release_memory()
+        return result
 
     return on_parcels

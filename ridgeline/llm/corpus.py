@@ -73,6 +73,7 @@ def per_text(work: Callable[..., pa.Array], result_type: str, *more: Column | st
     """A column computed by `work` from small runs of `text` and of the columns in `more`."""
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
+        arrays.release_memory()
         chunks = arrays.text_chunks(columns[0])
         return pa.concat_arrays([work(*(column[part] for column in columns)) for part in chunks])
 

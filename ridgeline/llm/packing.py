@@ -137,7 +137,7 @@ def _pieces(
     definition: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for batch in arrays.chunked(batches, 4 * arrays.CHUNK_BYTES):
+    for batch in arrays.chunked(batches, 2 * arrays.CHUNK_BYTES):
         encoder = encoder or Encoder(definition.value)
         counts, ids = encoder.encode(batch["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1

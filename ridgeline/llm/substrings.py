@@ -119,17 +119,27 @@ def _super_kmers(window: int, batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Rec
     return arrays.mix(minimiser[first]), pa.record_batch(columns, schema=_SUPER_KMER)
 
 
+def _suspects(window: int, bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The string and place of each window that may repeat: a sort by hash rules out the others."""
+    hashes, counts = [], []
+    for chunk in arrays.text_chunks(bucket["words"]):
+        words = Words(bucket["words"][chunk], NON_SPACE)
+        hashes.append(arrays.window_hashes(words.hashes(), window)[words.window_starts(window)])
+        counts.append(words.counts - window + 1)
+    _, group, sizes = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    windows = np.concatenate(counts)
+    suspect = (sizes > 1)[group] | np.repeat(bucket["split"].to_numpy(), windows)
+    return arrays.owners(windows)[suspect], arrays.ranges(0, windows)[suspect]
+
+
 def _repeats(window: int, bucket: pa.Table) -> pa.Table:
     """The spans that lose to an earlier document here, and the winning windows of split keys."""
-    words = Words(bucket["words"], NON_SPACE)
+    string, place = _suspects(window, bucket)
+    wanted, string = np.unique(string, return_inverse=True)
+    bucket = bucket.take(wanted)
+    words, split = Words(bucket["words"], NON_SPACE), bucket["split"].to_numpy()
     numbers, vocabulary = words.numbered()
-    split = bucket["split"].to_numpy()
-    starts = words.window_starts(window)
-
-    # A first sort by hash rules out most windows, so that few are sorted by all their words.
-    hashes = arrays.window_hashes(arrays.mix(numbers), window)[starts]
-    _, group, sizes = np.unique(hashes, return_inverse=True, return_counts=True)
-    starts = starts[(sizes[group] > 1) | split[words.text[starts]]]
+    starts = words.first[string] + place
     doc_id = bucket["doc_id"].to_numpy()[words.text[starts]]
     spelled = [numbers[starts + step] for step in range(window)]
     order = np.lexsort([doc_id, *spelled])

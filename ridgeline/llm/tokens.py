@@ -19,7 +19,7 @@ _VISIBLE_START = byte_class(rb"[\x21-\x7E\xC3-\xDF]")
 _SPACE = byte_class(rb" ")
 _LINE_END = byte_class(rb"\n")
 
-_MEMORY_BYTES = 32 * 2**20
+_MEMORY_BYTES = 24 * 2**20
 _BYTES_PER_CALL = 2**14
 
 
@@ -78,7 +78,10 @@ class Encoder:
         """The entries of some different segments, which are encoded if they are new."""
         if self._segments.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        entry = arrays.positions_in(segments, self._segments).copy()
+        # Asking where the many known segments are among these few needs the smaller hash table.
+        place = arrays.positions_in(self._segments, segments)
+        entry = np.full(len(segments), -1)
+        entry[place[place >= 0]] = np.flatnonzero(place >= 0)
         new = segments.filter(entry < 0)
         entry[entry < 0] = len(self._segments) + np.arange(len(new))
         lengths, ids = [self._lengths], [self._ids]
@@ -89,6 +92,7 @@ class Encoder:
             ids.append(np.array(encoded.ids, np.uint32))
         self._segments = pa.concat_arrays([self._segments, new])
         self._lengths, self._ids = np.concatenate(lengths), np.concatenate(ids)
+        arrays.release_memory()
         return entry
 
 

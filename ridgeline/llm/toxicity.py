@@ -170,7 +170,7 @@ def _find_cues(sample: DataFrame) -> pa.StringArray:
 
 def _feature_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per feature, its number of clean documents, and its first neighbours in each toxic one."""
-    for batch in arrays.chunked(batches, 4 * arrays.CHUNK_BYTES):
+    for batch in arrays.chunked(batches, 2 * arrays.CHUNK_BYTES):
         words = Words(batch["text"], ALPHANUMERIC, lower=True)
         features, names = _token_features(words)
         hashes, opens = words.hashes().view(np.int64), arrays.changes(words.text)
