@@ -2,22 +2,35 @@
 
 import json
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from ridgeline.llm import arrays
-from ridgeline.llm.words import byte_class, in_class
-
-_LETTER_OR_DIGIT = byte_class(rb"[0-9A-Za-z]")
-_OTHER_ASCII = byte_class(rb"[^0-9A-Za-z\x80-\xFF]")
-_VISIBLE = byte_class(rb"[\x21-\x7E]")
-# Also the first bytes of U+00C0 to U+07FF, among which there is no white space.
-_VISIBLE_START = byte_class(rb"[\x21-\x7E\xC3-\xDF]")
-_SPACE = byte_class(rb" ")
-_LINE_END = byte_class(rb"\n")
+from ridgeline.llm.words import byte_class
+
+# Kinds of byte, each a bit of `_KINDS`. U+00C0 to U+07FF start with C3 to DF, and none is a space.
+_LETTER_OR_DIGIT, _OTHER_ASCII, _VISIBLE, _VISIBLE_START, _SPACE, _LINE_END = 1, 2, 4, 8, 16, 32
+_PATTERNS = {
+    _LETTER_OR_DIGIT: rb"[0-9A-Za-z]",
+    _OTHER_ASCII: rb"[^0-9A-Za-z\x80-\xFF]",
+    _VISIBLE: rb"[\x21-\x7E]",
+    _VISIBLE_START: rb"[\x21-\x7E\xC3-\xDF]",
+    _SPACE: rb" ",
+    _LINE_END: rb"\n",
+}
+_KINDS = bytes(sum(bit * np.frombuffer(byte_class(p), np.uint8) for bit, p in _PATTERNS.items()))
+
+# The split pattern of byte-level BPE, and the bytes that its vocabularies spell as themselves.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Short Latin segments, whose characters all versions of Unicode class alike.
+_ORDINARY = r"^[\x00-\x{24F}]{1,64}$"
+_SEPARATOR, _SEPARATOR_ID = "\uffff", 2**31
 
 _MEMORY_BYTES = 24 * 2**20
 _BYTES_PER_CALL = 2**14
@@ -33,7 +46,8 @@ class Encoder:
 
     Byte-level BPE never merges across certain places, such as from a letter to a comma. Texts are
     cut there, and the ids of the segments are remembered. With any other kind of tokenizer, and for
-    a text that spells out a special token, the segment is the whole text.
+    a text that spells out a special token, the segment is the whole text. Ordinary segments are
+    merged by `tiktoken` with the same vocabulary, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -49,6 +63,7 @@ class Encoder:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
         )
+        self._merger = _fast_merger(settings["model"]) if self._may_cut else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,9 +79,11 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         segments = arrays.cut_bytes(data, cuts, pa.string()).dictionary_encode()
-        entry = self._look_up(segments.dictionary)[segments.indices.to_numpy()]
-        lengths = self._lengths[entry]
-        ids = self._ids[arrays.ranges(arrays.offsets(self._lengths)[entry], lengths)]
+        entry, segment = self._look_up(segments.dictionary), segments.indices.to_numpy()
+        sizes = self._lengths[entry]
+        present = self._ids.take(arrays.ranges(arrays.offsets(self._lengths)[entry], sizes))
+        lengths = sizes.take(segment)
+        ids = present.take(arrays.ranges(arrays.offsets(sizes).take(segment), lengths))
         return arrays.run_sums(lengths, np.searchsorted(cuts, bounds)), ids
 
     def _forget(self) -> None:
@@ -82,27 +99,66 @@ class Encoder:
         place = arrays.positions_in(self._segments, segments)
         entry = np.full(len(segments), -1)
         entry[place[place >= 0]] = np.flatnonzero(place >= 0)
-        new = segments.filter(entry < 0)
-        entry[entry < 0] = len(self._segments) + np.arange(len(new))
-        lengths, ids = [self._lengths], [self._ids]
-        for chunk in arrays.text_chunks(new, _BYTES_PER_CALL):
-            part = new[chunk].to_pylist()
-            encoded = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part)))
-            ids.append(np.array(encoded.ids, np.uint32))
-        self._segments = pa.concat_arrays([self._segments, new])
+        new = np.flatnonzero(entry < 0)
+        is_ordinary = self._is_ordinary(segments.take(new))
+        ordinary, other = new[is_ordinary], new[~is_ordinary]
+        lengths, ids = zip(
+            (self._lengths, self._ids),
+            *map(self._merged, _calls(segments.take(ordinary))),
+            *map(self._tokenized, _calls(segments.take(other))),
+        )
+        new = np.append(ordinary, other)
+        entry[new] = len(self._segments) + np.arange(len(new))
+        self._segments = pa.concat_arrays([self._segments, segments.take(new)])
         self._lengths, self._ids = np.concatenate(lengths), np.concatenate(ids)
         arrays.release_memory()
         return entry
 
+    def _is_ordinary(self, segments: pa.StringArray) -> np.ndarray:
+        ordinary = pc.match_substring_regex(segments, _ORDINARY)
+        for special in self._specials:
+            ordinary = pc.and_not(ordinary, pc.match_substring(segments, special))
+        return np.asarray(ordinary) & (self._merger is not None)
+
+    def _merged(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = self._merger.encode_to_numpy(_SEPARATOR.join([*segments, ""]), allowed_special="all")
+        ends = np.flatnonzero(ids == _SEPARATOR_ID)
+        return np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
+
+    def _tokenized(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self._tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(segments))
+        return lengths, np.array(found.ids, np.uint32)
+
+
+def _calls(segments: pa.StringArray) -> Iterator[list[str]]:
+    chunks = arrays.text_chunks(segments, _BYTES_PER_CALL) if len(segments) else []
+    return (np.asarray(segments[chunk]).tolist() for chunk in chunks)
+
+
+def _fast_merger(model: dict) -> tiktoken.Encoding | None:
+    """A byte-level model in `tiktoken`'s form, if it is plain BPE whose ids rank its merges."""
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if "merges" not in model or any(map(model.get, options)):
+        return None
+    others = [byte for byte in range(256) if byte not in _PRINTABLE]
+    as_byte = dict(zip([*_PRINTABLE, *range(256, 256 + len(others))], _PRINTABLE + others))
+    tokens = [*map(chr, as_byte), *("".join(pair).replace(" ", "") for pair in model["merges"])]
+    ids = [model["vocab"].get(token, -1) for token in tokens]
+    if min(ids) < 0 or (np.diff(ids[len(as_byte) :]) <= 0).any():
+        return None
+    ranks = dict(zip((token.translate(as_byte).encode("latin-1") for token in tokens), ids))
+    separator = {_SEPARATOR: _SEPARATOR_ID}
+    return tiktoken.Encoding("own", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=separator)
+
 
 def _safe_cuts(data: bytes) -> np.ndarray:
     """Whether the byte-level split pattern surely parts each byte from the next."""
-    before, after = data[:-1], data[1:]
-    word_ends = in_class(before, _LETTER_OR_DIGIT) & in_class(after, _OTHER_ASCII)
-    space = in_class(after, _SPACE)
-    gap_opens = in_class(before, _VISIBLE) & (space | in_class(after, _LINE_END))
-    leads_word = space & in_class((after + b" ")[1:], _VISIBLE_START)
+    kinds = np.frombuffer((b" " + data + b" ").translate(_KINDS), np.uint8)
+    earlier, before, after, later = kinds[:-3], kinds[1:-2], kinds[2:-1], kinds[3:]
+    word_ends = (before & _LETTER_OR_DIGIT > 0) & (after & _OTHER_ASCII > 0)
+    gap_opens = (before & _VISIBLE > 0) & (after & (_SPACE | _LINE_END) > 0)
+    leads_word = (after & _SPACE > 0) & (later & _VISIBLE_START > 0)
     # A lone line end is a token by itself; one after more white space may not be.
-    lone = in_class((b" " + before)[:-1], _VISIBLE) & in_class(before, _LINE_END)
-    return word_ends | gap_opens | leads_word | (lone & in_class(after, _VISIBLE_START))
+    lone = (earlier & _VISIBLE > 0) & (before & _LINE_END > 0) & (after & _VISIBLE_START > 0)
+    return word_ends | gap_opens | leads_word | lone

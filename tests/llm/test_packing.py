@@ -31,6 +31,18 @@ def test_remembered_segments_give_the_tokenizers_own_ids(monkeypatch, name):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_every_token_and_pairs_of_them_are_merged_as_the_tokenizer_does():
+    definition = Path(tokens.tokenizer_path(BYTE_LEVEL)).read_text(encoding="utf-8")
+    encoder, plain = tokens.Encoder(definition), Tokenizer.from_str(definition)
+    spelled = plain.decode_batch([[n] for n in range(plain.get_vocab_size())])
+    shuffled = random.Random(0).sample(spelled, len(spelled))
+    texts = [*spelled, *(a + b.strip() for a, b in zip(spelled, shuffled))]
+    texts += [f"a{chr(n)}b {chr(n)}{chr(n)} 1" for n in range(0x300)]
+    expected = plain.encode_batch(texts, add_special_tokens=False)
+    assert encoder._merger is not None
+    assert encoder.encode(pa.array(texts))[1].tolist() == [n for e in expected for n in e.ids]
+
+
 def test_a_piece_goes_to_the_cheapest_sequence_not_the_emptiest():
     def sequences(attention_cost):
         placed = Packer(20, attention_cost).assign([5, 12, 4, 5, 5])
