@@ -4,6 +4,7 @@ As rows of their own, such records would be mostly overhead. So those bound for
 Spark's shuffle together, as a compressed parcel in a single row.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -54,14 +55,12 @@ def apply_in_buckets(
     hot = spark.sparkContext.broadcast((hot_keys, parts))
     routed = record.append(pa.field("split", pa.bool_())).append(pa.field("bucket", pa.int32()))
 
-    width = 1
-    while width * FAN_OUT < buckets:
-        width *= FAN_OUT
-    parcels = texts.mapInArrow(partial(_send, produce, buckets, hot, width), _PARCEL_ROW)
-    while width > 1:
-        forward = _on_records(partial(_parcels, width // FAN_OUT), routed)
+    hops = next(hops for hops in itertools.count(1) if FAN_OUT**hops >= buckets)
+    widths = [math.ceil(buckets ** (1 / hops)) ** later for later in reversed(range(hops))]
+    parcels = texts.mapInArrow(partial(_send, produce, buckets, hot, widths[0]), _PARCEL_ROW)
+    for width, narrower in itertools.pairwise(widths):
+        forward = _on_records(partial(_parcels, narrower), routed)
         parcels = _delivered(parcels, buckets, width).applyInArrow(forward, _PARCEL_ROW)
-        width //= FAN_OUT
     return _delivered(parcels, buckets, 1).applyInArrow(_on_records(consume, routed), result_type)
 
 
