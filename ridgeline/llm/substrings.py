@@ -12,13 +12,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm import arrays
 from ridgeline.llm.buckets import apply_in_buckets
 from ridgeline.llm.corpus import ROW_KEY, per_text, stored, text_rows, whole_row
 from ridgeline.llm.words import NON_SPACE, Words
+from ridgeline.operators.joins import lookup_join
 from ridgeline.runtime.scratch import fresh_folder
 
 BUCKET_WORDS = 1_500_000
@@ -89,9 +90,13 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_words: int) -> DataFra
     )
     found = stored(found, fresh_folder(texts.sparkSession, "repeats"))
     # Each part of a split minimiser has sent on only its own earliest document with the window.
-    earliest = F.min("doc_id").over(Window.partitionBy("undecided"))
-    finalists = found.where(F.col("undecided").isNotNull()).withColumn("earliest", earliest)
-    beaten = finalists.where(F.col("doc_id") > F.col("earliest")).drop("earliest")
+    finalists = found.where(F.col("undecided").isNotNull())
+    contests = finalists.groupBy("undecided").agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
+    )
+    winners = contests.where(F.col("earliest") < F.col("latest")).drop("latest")
+    judged = lookup_join(finalists, winners, ["undecided"], "inner")
+    beaten = judged.where(F.col("doc_id") > F.col("earliest")).drop("earliest")
     return found.where(F.col("undecided").isNull()).union(beaten).drop("undecided")
 
 

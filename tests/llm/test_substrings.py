@@ -67,6 +67,12 @@ def test_any_window_and_routing_in_several_hops(spark, monkeypatch, window):
     assert found == brute_force(rows, window)
 
 
+def test_a_window_that_documents_repeat_endlessly_is_judged_without_gathering_it(either):
+    rows = [(n, f"{prose(n, 15)} " + "la di " * 400) for n in range(12)]
+    docs = docs_of(either, rows)
+    assert deduplicated(docs, bucket_words=600) == brute_force(rows, 13)
+
+
 def test_a_passage_in_every_document_is_spread_over_the_buckets(spark):
     texts = text_rows(docs_of(spark, [(n, prose("same", 13)) for n in range(2000)]))
 
