@@ -14,6 +14,7 @@ from ridgeline.llm import arrays
 
 _NONE = -1
 _CELLS_AT_ONCE = 2**21
+_CELLS_IN_CACHE = 2**15
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,14 @@ class Graph:
         self, layer: np.ndarray, queries: np.ndarray, entry: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Follow the links of each query's nearest unexplored node until its beam has none."""
-        nodes = np.full((len(queries), beam), _NONE)
+        everyone = np.arange(len(queries))
+        nodes = np.full((len(queries), beam), _NONE, np.int32)
         distances = np.full(nodes.shape, np.inf)
-        nodes[:, 0], distances[:, :1] = entry, _squared(self.vectors[entry[:, None]], queries)
+        nodes[:, 0], distances[:, 0] = entry, _squared(self.vectors, entry, queries, everyone)
         unexplored = distances.copy()
         # The extra last column is where _NONE points, so that it always counts as visited.
         visited = np.zeros((len(queries), len(layer) + 1), bool)
-        visited[:, _NONE] = visited[np.arange(len(queries)), entry] = True
+        visited[:, _NONE] = visited[everyone, entry] = True
 
         while len(walking := np.flatnonzero(np.isfinite(unexplored.min(1)))):
             nearest = unexplored[walking].argmin(1)
@@ -62,17 +64,28 @@ class Graph:
             query, node = walking[row], reached[row, column]
             visited[query, node] = True
             found = np.full(reached.shape, np.inf)
-            found[row, column] = _squared(self.vectors[node[:, None]], queries[query])[:, 0]
+            found[row, column] = _squared(self.vectors, node, queries, query)
+            gains = found.min(1) < distances[walking].max(1)
+            walking, reached, found = walking[gains], reached[gains], found[gains]
             best = np.argpartition(np.hstack([distances[walking], found]), beam - 1)[:, :beam]
+            cells = best + (beam + layer.shape[1]) * np.arange(len(walking))[:, None]
             for held, new in ((nodes, reached), (distances, found), (unexplored, found)):
-                held[walking] = np.take_along_axis(np.hstack([held[walking], new]), best, 1)
+                held[walking] = np.hstack([held[walking], new]).take(cells)
         return nodes, distances
 
 
-def _squared(others: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The squared distance from each point to each vector in its row of `others`."""
-    gaps = others - points[:, None]
-    return np.einsum("ijk,ijk->ij", gaps, gaps)
+def _squared(
+    vectors: np.ndarray, nodes: np.ndarray, points: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
+    """The squared distance from each of the `nodes` to the point `chosen` for it."""
+    squared = np.empty(len(nodes))
+    step = max(_CELLS_IN_CACHE // vectors.shape[1], 1)
+    for start in range(0, len(nodes), step):
+        part = slice(start, start + step)
+        gaps = vectors.take(nodes[part], 0)
+        gaps -= points.take(chosen[part], 0)
+        squared[part] = np.einsum("ij,ij->i", gaps, gaps)
+    return squared
 
 
 def _link_layer(vectors: np.ndarray, links: int, candidates: int) -> np.ndarray:
@@ -80,9 +93,9 @@ def _link_layer(vectors: np.ndarray, links: int, candidates: int) -> np.ndarray:
     forward = _diverse(vectors, _nearest_earlier(vectors, candidates), links)
     node, column = np.nonzero(forward != _NONE)
     other = forward[node, column]
-    lengths = np.column_stack([_squared(vectors[to[:, None]], vectors) for to in forward.T])
+    lengths = _squared(vectors, other, vectors, node)
     source, target = np.append(node, other), np.append(other, node)
-    order = np.lexsort([np.tile(lengths[node, column], 2), source])
+    order = np.lexsort([np.tile(lengths, 2), source])
     source, target = source[order], target[order]
 
     place = arrays.ranges(0, np.bincount(source, minlength=len(vectors)))
