@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -30,6 +30,9 @@ _PARCEL_ROW = "bucket int, size long, parcel binary"
 _BUFFER_BYTES = 32 * 2**20
 _PARTS_PER_BUCKET = 8
 _TICKS_PER_PART = 32
+
+# Bounds the broadcast list of hot keys. A key beyond the list has under a millionth of all records,
+# and goes to its bucket whole like any ordinary key.
 _MAX_SPLIT_KEYS = 2**20
 
 
@@ -43,10 +46,10 @@ def apply_in_buckets(
 ) -> DataFrame:
     """Apply `consume` to the records made from `texts`, in buckets of about `bucket_records`.
 
-    `produce` turns a batch of texts into 64-bit hash keys and their records, which include
-    `doc_id`. Records with one key meet in one bucket, unless a first pass finds that they would
-    fill over an eighth of it. Such a key is dealt out by document, and `consume` sees its records
-    marked as `split`: what it finds about them is partial, for the caller to combine.
+    `produce` turns a batch of texts into 64-bit hash keys and their records, which have no nulls.
+    Records with one key meet in one bucket, unless a first pass finds that they would fill over an
+    eighth of it. Such a key's records are dealt out by their integer columns, and `consume` sees
+    them marked as `split`: what it finds about them is partial, for the caller to combine.
     """
     spark = texts.sparkSession
     total, hot_keys, parts = _measure(texts, produce, math.ceil(bucket_records / _PARTS_PER_BUCKET))
@@ -97,7 +100,7 @@ def _send(
     for keys, records in map(produce, arrays.chunked(batches)):
         place = arrays.positions_in(pa.array(keys.view(np.int64)), hot_keys)
         split, salt = place >= 0, np.zeros_like(keys)
-        salt[split] = arrays.mix(records["doc_id"].to_numpy()[split]) % parts[place[split]]
+        salt[split] = _salts(records, split) % parts[place[split]]
         bucket = ((keys + salt) % np.uint64(buckets)).astype(np.int32)
         marked = records.append_column("split", pa.array(split))
         waiting.append(marked.append_column("bucket", pa.array(bucket)))
@@ -108,6 +111,18 @@ def _send(
     arrays.release_memory()
 
 
+def _salts(records: pa.RecordBatch, chosen: np.ndarray) -> np.ndarray:
+    """A hash of each chosen record's integers and of its partition.
+
+    That parts the records of one id and of repeated rows, and is the same when a task runs again.
+    """
+    salts = arrays.mix(np.full(chosen.sum(), TaskContext.get().partitionId()))
+    for column in records.columns:
+        if pa.types.is_integer(column.type):
+            salts = arrays.mix(salts + column.to_numpy()[chosen].astype(np.uint64))
+    return salts
+
+
 def _drained(batches: list[pa.RecordBatch]) -> pa.Table:
     """The batches as one table in one piece. The list is emptied, so they are not held twice."""
     records = pa.Table.from_batches(batches).combine_chunks()

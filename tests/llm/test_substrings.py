@@ -73,8 +73,16 @@ def test_a_window_that_documents_repeat_endlessly_is_judged_without_gathering_it
     assert deduplicated(docs, bucket_words=600) == brute_force(rows, 13)
 
 
-def test_a_passage_in_every_document_is_spread_over_the_buckets(spark):
-    texts = text_rows(docs_of(spark, [(n, prose("same", 13)) for n in range(2000)]))
+@pytest.mark.parametrize(
+    "rows",
+    [
+        pytest.param([(n, prose("same", 13)) for n in range(2000)], id="many ids"),
+        pytest.param([(7, prose("same", 13) + " " * n) for n in range(2000)], id="one id"),
+        pytest.param([(7, "la " * (2000 * 64 + 12))], id="one text"),
+    ],
+)
+def test_a_passage_that_is_everywhere_is_spread_over_the_buckets(spark, rows):
+    texts = text_rows(docs_of(spark, rows))
 
     def size(bucket: pa.Table) -> pa.Table:
         return pa.table({"n": [len(bucket)]})
