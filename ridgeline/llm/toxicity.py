@@ -24,7 +24,6 @@ from ridgeline.runtime.scratch import checkpoint
 _PREFIX_LENGTHS = (3, 5, 7)
 _CUE_PRECISION = 0.7
 _CUE_EVIDENCE = 9.0
-_MAX_CUES = 100_000
 _STRETCH_WORDS = 8
 _PLAIN_STRETCH_ONE_IN = 32
 _FAINT = 0.05
@@ -77,13 +76,15 @@ def train_toxicity(
     label: str = "toxic",
     max_documents: int = 20_000,
     max_stretches: int = 30_000,
+    max_cues: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the documents that have a row in `labels` (`doc_id` and the column `label`).
 
     The fit takes at most `max_documents` labelled documents, whole, and the field at most
-    `max_stretches` runs of eight words from them; both are chosen by hash. Null labels are left
-    out, a repeated id is toxic if any of its rows says so, and equal texts count once. Without
-    toxic examples, every score stays under one half.
+    `max_stretches` runs of eight words from them; both are chosen by hash. Their tokens are
+    labelled by the `max_cues` cues with the most evidence. Null labels are left out, a repeated id
+    is toxic if any of its rows says so, and equal texts count once. Without toxic examples, every
+    score stays under one half.
     """
     chosen = known_labels(labels, label).orderBy(F.xxhash64("doc_id")).limit(max_documents)
     labelled = text_rows(docs).join(F.broadcast(chosen), "doc_id").select("text", "label")
@@ -91,7 +92,7 @@ def train_toxicity(
     distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
     sample = checkpoint(distinct.repartition(tasks, "text"))
 
-    cues = _find_cues(sample)
+    cues = _find_cues(sample, max_cues)
     stretches = sample.mapInArrow(partial(_stretches, cues), sample.schema).distinct()
     taken = stretches.orderBy(F.xxhash64("text"), "label").limit(max_stretches).toArrow()
     words = Words(taken["text"], ALPHANUMERIC)
@@ -147,7 +148,7 @@ def _has_cue(words: Words, cues: pa.StringArray) -> np.ndarray:
     return (arrays.positions_in(names, cues) >= 0)[features].any(0)
 
 
-def _find_cues(sample: DataFrame) -> pa.StringArray:
+def _find_cues(sample: DataFrame, max_cues: int) -> pa.StringArray:
     """The features whose share of toxic uses is high, and too high for chance.
 
     Toxic uses count once per different context, so that near copies of one toxic document do not
@@ -165,7 +166,7 @@ def _find_cues(sample: DataFrame) -> pa.StringArray:
         "evidence", toxic * F.log(share / usual) + against
     )
     cues = rated.where(F.col("evidence") >= _CUE_EVIDENCE).orderBy(F.desc("evidence"), "feature")
-    return arrays.plain(cues.limit(_MAX_CUES).toArrow()["feature"]).cast(pa.string())
+    return arrays.plain(cues.limit(max_cues).toArrow()["feature"]).cast(pa.string())
 
 
 def _feature_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
