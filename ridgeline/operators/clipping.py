@@ -2,10 +2,11 @@
 
 import itertools
 from collections.abc import Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.values import holds
@@ -15,6 +16,8 @@ from ridgeline.operators.joins import lookup_join, size_of
 from ridgeline.operators.skew import split_large_groups
 from ridgeline.runtime.scratch import checkpoint
 
+_Value = TypeVar("_Value", float, Column)
+
 _FIGURES = (
     "struct<rounds: int, kept: bigint, removed: bigint,"
     " mean: double, std: double, min: double, max: double>"
@@ -32,8 +35,11 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float =
     `mean`, `std`, `min` and `max` of what is kept. Rows with a null key or value are left out.
 
     The work is done on counts of distinct values. A group with few of those is finished in one
-    task; the others take a distributed aggregation per removal.
+    task; the others take a distributed aggregation per removal. `sigmas` is at least 1, so that
+    some value is always kept.
     """
+    if not sigmas >= 1:
+        raise ValueError("Under one deviation, a group could lose all its values")
     present = rows.select(*keys, F.col(value).cast("double").alias("x")).dropna()
     counts = checkpoint(present.groupBy(*keys, "x").agg(F.count("*").alias("n")))
     small, large = split_large_groups(counts, keys)
@@ -41,6 +47,14 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float =
     return done if large is None else done.unionByName(_clip_in_passes(large, keys, sigmas))
 
 
+def _next_step(
+    mean: _Value, std: _Value, least: _Value, most: _Value, sigmas: float
+) -> tuple[_Value, _Value, bool | Column]:
+    """The bounds of what stays, and whether anything goes; for numbers and columns alike."""
+    low, high = mean - std * sigmas, mean + std * sigmas
+    return low, high, (std > 0) & ((least < low) | (most > high))
+
+
 def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
     def clip_each(groups: pa.Array) -> pa.Array:
         columns = ([part.to_numpy() for part in group.values.flatten()] for group in groups)
@@ -59,16 +73,16 @@ def _clip(x: np.ndarray, n: np.ndarray, sigmas: float) -> tuple:
         if len(x) == 1:
             return removals, kept, total - kept, x[0], 0.0 if kept > 1 else None, x[0], x[0]
         std = np.sqrt(n @ (x - mean) ** 2 / (kept - 1))
-        outside = (x < mean - sigmas * std) | (x > mean + sigmas * std)
-        if not outside.any() or outside.all():
+        low, high, unsettled = _next_step(mean, std, x[0], x[-1], sigmas)
+        if not unsettled:
             return removals, kept, total - kept, mean, std, x[0], x[-1]
-        x, n = x[~outside], n[~outside]
+        inside = (low <= x) & (x <= high)
+        x, n = x[inside], n[inside]
 
 
 def _clip_in_passes(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    reach = F.col("std") * sigmas
-    low, high = F.col("mean") - reach, F.col("mean") + reach
-    unsettled = holds((reach > 0) & ((F.col("min") < low) | (F.col("max") > high)))
+    low, high, loses = _next_step(*map(F.col, ("mean", "std", "min", "max")), sigmas)
+    unsettled = holds(loses)
 
     remaining = counts.withColumn("_inside", F.lit(True))
     settled = []

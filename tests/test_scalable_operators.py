@@ -149,6 +149,13 @@ def test_sigma_clipping(either):
     assert clipped["single"] == [0, 1, 0, 7, None, 7, 7]
 
 
+def test_sigma_clipping_keeps_values_on_the_bounds_and_never_empties_a_group(either):
+    table = frame(either, key=["a"] * 3, x=[1.0, 2.0, 3.0])
+    assert tuples(sigma_clip(table, ["key"], "x", sigmas=1)) == [("a", 0, 3, 0, 2, 1, 1, 3)]
+    with pytest.raises(ValueError, match="lose all its values"):
+        sigma_clip(table, ["key"], "x", sigmas=0.5)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     chain = [(n, n + 1) for n in range(1500)]
     hub = [(9000, n) for n in range(5000, 6000)]
