@@ -14,6 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ ITEM_BLOCK_BYTES = 8 * 2**20
 _MATCH = "doc_id long, text_key int, item_id long, distance long, start long, end long"
 _SIEVE_BITS = 22
 
+# Small letters that come back as others when a text is put in capitals and lower-cased again.
+_FOLDED = {"ß": "ss", "ς": "σ"}
+
 
 def find_items(
     docs: DataFrame,
@@ -38,9 +42,9 @@ def find_items(
 ) -> DataFrame:
     """The passages that are within an item's error budget of it; `items` has `item_id` and `text`.
 
-    Words are runs of letters and digits, with A-Z lower-cased. The budget is `error_rate` times the
-    item's words, rounded down. An item of fewer than `min_words` words, a null one included, proves
-    no leak and matches nothing. Repeated items count once.
+    Words are runs of letters and digits, and case is ignored in every alphabet. The budget is
+    `error_rate` times the item's words, rounded down. An item of fewer than `min_words` words, a
+    null one included, proves no leak and matches nothing. Repeated items count once.
 
     Returns the row's key, `item_id`, the `distance` in word edits, and the half-open word range
     from `start` to `end`. Of overlapping candidates, the closest is given. The corpus is read once
@@ -106,7 +110,7 @@ class _PieceIndex:
     """The pieces of some items by their hashes; words are numbered by the items' vocabulary."""
 
     def __init__(self, texts: pa.ChunkedArray, error_rate: float, min_words: int):
-        words = Words(texts, ALPHANUMERIC, lower=True)
+        words = _caseless_words(texts)
         self._numbers, self._vocabulary = words.numbered()
         self._first, self._sizes = words.first.tolist(), words.counts.tolist()
         rate = Fraction(str(error_rate))
@@ -157,6 +161,13 @@ class _PieceIndex:
         return regions
 
 
+def _caseless_words(texts: pa.Array | pa.ChunkedArray) -> Words:
+    folded = pc.utf8_lower(texts)
+    for letter, spelling in _FOLDED.items():
+        folded = pc.replace_substring(folded, letter, spelling)
+    return Words(folded, ALPHANUMERIC)
+
+
 def _sieve_slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
 
@@ -167,7 +178,7 @@ def _search(
     index = _PieceIndex(block.value["text"], error_rate, min_words)
     item_ids = arrays.plain(block.value["item_id"])
     for batch in arrays.chunked(batches):
-        found = list(index.matches(Words(batch["text"], ALPHANUMERIC, lower=True)))
+        found = list(index.matches(_caseless_words(batch["text"])))
         text, item, distance, start, end = np.array(found, np.int64).reshape(-1, 5).T
         yield pa.record_batch(
             {

@@ -75,6 +75,18 @@ def test_odd_rows_are_clean_and_case_and_punctuation_hide_nothing(spark):
     ]
 
 
+def test_capitals_hide_nothing_in_any_alphabet(spark):
+    items = [
+        "où l'élève a été réveillé à côté",
+        "größere Straßen führen über süße Flüsse",
+        "ποιος δρόμος της πόλης είναι μακρύς",
+    ]
+    docs = docs_of(spark, [(n, f"READ!! {item.upper()}!!") for n, item in enumerate(items)])
+    matches = find_items(docs, table(spark, enumerate(items), ITEMS))
+    found = matches.select("doc_id", "item_id", "distance", "start").collect()
+    assert sorted(found) == [(n, n, 0, 1) for n in range(3)]
+
+
 def test_empty_tables_give_no_matches(spark):
     row = [(1, prose(1, 20))]
     assert find_items(docs_of(spark, []), table(spark, row, ITEMS)).count() == 0
