@@ -114,6 +114,14 @@ def positions_in(values: pa.Array, known: pa.Array) -> np.ndarray:
     return pc.index_in(values, known).fill_null(-1).to_numpy()
 
 
+def positions_in_many(distinct: pa.Array, known: pa.Array) -> np.ndarray:
+    """`positions_in` for a few different values among many, with a hash table of only the few."""
+    place = positions_in(known, distinct)
+    positions = np.full(len(distinct), -1)
+    positions[place[place >= 0]] = np.flatnonzero(place >= 0)
+    return positions
+
+
 def text_chunks(texts: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> list[slice]:
     """Consecutive runs of whole texts, each of about `size` bytes; at least one run."""
     starts = offsets(pc.binary_length(texts).to_numpy())[:-1]
@@ -121,10 +129,12 @@ def text_chunks(texts: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> l
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
-def chunked(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches, cut by the `text_chunks` of their column `text`."""
+def chunked(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The batches, cut by the `text_chunks` of a string or binary column."""
     for batch in batches:
-        for chunk in text_chunks(batch["text"], size):
+        for chunk in text_chunks(batch[column], size):
             yield batch[chunk]
         release_memory()
 

@@ -1,6 +1,7 @@
 """The corpus tables, and the steps on whole documents that all operators share."""
 
 import math
+import string
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -36,6 +37,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z lower-cased, and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def text_rows(docs: DataFrame, *extra: Column) -> DataFrame:
     """The `ROW_KEY`, a `text` that is valid UTF-8 and never null, and the `extra` columns."""
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))

@@ -7,22 +7,38 @@ themselves for the texts, spans and ids.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import chat, decontamination, licenses, neighbours, quality, toxicity, urls
-from ridgeline.llm.corpus import documents, in_fold, read_table
+from ridgeline.llm import (
+    alignment,
+    chat,
+    decontamination,
+    language_model,
+    licenses,
+    neighbours,
+    quality,
+    spelling,
+    toxicity,
+    unigrams,
+    urls,
+)
+from ridgeline.llm.corpus import ROW_KEY, documents, in_fold, read_table, stored
 from ridgeline.llm.jaccard import similar_groups
 from ridgeline.llm.packing import pack_documents
 from ridgeline.llm.substrings import dedup_substrings
 from ridgeline.llm.tokens import tokenizer_path
 from ridgeline.operators.columns import named
-from ridgeline.runtime.scratch import checkpoint
+from ridgeline.operators.joins import lookup_join
+from ridgeline.runtime.scratch import checkpoint, fresh_folder
 
 DECISION_SCORE = 0.7
 TOKENIZER = "byte_bpe_50k.json"
+SECOND_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 1
+SHORTEST_VARIANT = 6
 
-# The folds whose labels are kept for evaluation, as (remainder, divisor).
+# The folds whose labels or texts are kept for evaluation, as (remainder, divisor).
 TOXICITY_TEST_FOLD = (1, 3)
 QUALITY_TEST_FOLD = (2, 4)
+LANGUAGE_TEST_FOLD = (2, 7)
 
 SITE_RULES = (
     ("net/", "block"),
@@ -131,6 +147,42 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", rule, "verdict", "pattern")
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its links are."""
+    files = map(tokenizer_path, (TOKENIZER, SECOND_TOKENIZER))
+    folder = fresh_folder(spark, "alignment")
+    aligned = stored(alignment.align_tokens(documents(spark, data_dir), *files), f"{folder}/texts")
+    pairs = stored(alignment.pair_counts(aligned), f"{folder}/pairs")
+    return alignment.summarise_alignments(aligned, pairs)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log10 probability by word counts and by attention, both learnt outside a fold."""
+    docs, held_out = documents(spark, data_dir), in_fold(*LANGUAGE_TEST_FOLD)
+    counts = unigrams.count_words(docs.where(~held_out))
+    by_words = unigrams.score_words(docs, counts)
+
+    file = tokenizer_path(TOKENIZER)
+    tokenised = stored(language_model.tokenise(docs, file), fresh_folder(spark, "subwords"))
+    model = language_model.train_language_model(tokenised.where(~held_out), file)
+    by_model = language_model.score_tokens(tokenised, model).dropDuplicates(ROW_KEY)
+    return lookup_join(by_words, by_model, ROW_KEY).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def spelling_variants(occurrences: DataFrame) -> DataFrame:
+    """The words of six letters and five occurrences or more, each with its usual spelling."""
+    return spelling.group_variants(spelling.vocabulary(occurrences, SHORTEST_VARIANT))
+
+
 def _decision(test_fold: tuple[int, int]) -> list[Column]:
     predicted = (F.col("score") >= DECISION_SCORE).cast("int")
     return named(doc_id="doc_id", held_out=in_fold(*test_fold), score="score", predicted=predicted)

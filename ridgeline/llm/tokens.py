@@ -1,13 +1,14 @@
 """Turning texts into token ids, encoding each different word only once."""
 
+import importlib.util
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from tokenizers import Tokenizer
 
 from ridgeline.llm import arrays
@@ -28,6 +29,8 @@ _KINDS = bytes(sum(bit * np.frombuffer(byte_class(p), np.uint8) for bit, p in _P
 # The split pattern of byte-level BPE, and the bytes that its vocabularies spell as themselves.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
+_AS_BYTE = {byte: byte for byte in _PRINTABLE} | dict(enumerate(_UNPRINTABLE, 256))
 # Short Latin segments, whose characters all versions of Unicode class alike.
 _ORDINARY = r"^[\x00-\x{24F}]{1,64}$"
 _SEPARATOR, _SEPARATOR_ID = "\uffff", 2**31
@@ -35,28 +38,51 @@ _SEPARATOR, _SEPARATOR_ID = "\uffff", 2**31
 _MEMORY_BYTES = 24 * 2**20
 _BYTES_PER_CALL = 2**14
 
+_ID = np.dtype("<u4")
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The file `name` in `folder`, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def pack_ids(counts: np.ndarray, ids: np.ndarray) -> pa.BinaryArray:
+    """Back-to-back runs of ids as one binary value each: little-endian, 32 bits to an id."""
+    bounds = arrays.offsets(counts) * _ID.itemsize
+    return arrays.cut_bytes(ids.astype(_ID, copy=False), bounds, pa.binary())
+
+
+def unpack_ids(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The counts and ids that `pack_ids` was given."""
+    data, bounds = arrays.flat_bytes(packed)
+    return np.diff(bounds) // _ID.itemsize, np.frombuffer(data, _ID)
+
+
+def byte_level_decoded(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return entry.translate(_AS_BYTE).encode("latin-1", "replace")
+
+
 class Encoder:
     """Gives exactly the ids of a `tokenizers` definition, without added start or end tokens.
 
     Byte-level BPE never merges across certain places, such as from a letter to a comma. Texts are
     cut there, and the ids of the segments are remembered. With any other kind of tokenizer, and for
     a text that spells out a special token, the segment is the whole text. Ordinary segments are
-    merged by `tiktoken` with the same vocabulary, which is several times faster.
+    merged by `tiktoken`, if installed, with the same vocabulary, which is several times faster.
+
+    With `plain_specials`, a special token that a text spells out is ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, plain_specials: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
-        self._specials = [token["content"] for token in settings["added_tokens"]]
+        added = settings["added_tokens"]
+        self._specials = [t["content"] for t in added if not (plain_specials and t["special"])]
         self._may_cut = (
             settings["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
@@ -95,10 +121,7 @@ class Encoder:
         """The entries of some different segments, which are encoded if they are new."""
         if self._segments.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        # Asking where the many known segments are among these few needs the smaller hash table.
-        place = arrays.positions_in(self._segments, segments)
-        entry = np.full(len(segments), -1)
-        entry[place[place >= 0]] = np.flatnonzero(place >= 0)
+        entry = arrays.positions_in_many(segments, self._segments)
         new = np.flatnonzero(entry < 0)
         is_ordinary = self._is_ordinary(segments.take(new))
         ordinary, other = new[is_ordinary], new[~is_ordinary]
@@ -121,7 +144,7 @@ class Encoder:
         return np.asarray(ordinary) & (self._merger is not None)
 
     def _merged(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._merger.encode_to_numpy(_SEPARATOR.join([*segments, ""]), allowed_special="all")
+        ids = self._merger(_SEPARATOR.join([*segments, ""]))
         ends = np.flatnonzero(ids == _SEPARATOR_ID)
         return np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
 
@@ -136,20 +159,23 @@ def _calls(segments: pa.StringArray) -> Iterator[list[str]]:
     return (np.asarray(segments[chunk]).tolist() for chunk in chunks)
 
 
-def _fast_merger(model: dict) -> tiktoken.Encoding | None:
-    """A byte-level model in `tiktoken`'s form, if it is plain BPE whose ids rank its merges."""
+def _fast_merger(model: dict) -> Callable[[str], np.ndarray] | None:
+    """A byte-level model as a `tiktoken` encoder, if it is plain BPE whose ids rank its merges."""
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    if "merges" not in model or any(map(model.get, options)):
+    is_plain = "merges" in model and not any(map(model.get, options))
+    if not (is_plain and importlib.util.find_spec("tiktoken")):
         return None
-    others = [byte for byte in range(256) if byte not in _PRINTABLE]
-    as_byte = dict(zip([*_PRINTABLE, *range(256, 256 + len(others))], _PRINTABLE + others))
-    tokens = [*map(chr, as_byte), *("".join(pair).replace(" ", "") for pair in model["merges"])]
+    tokens = [*map(chr, _AS_BYTE), *("".join(pair).replace(" ", "") for pair in model["merges"])]
     ids = [model["vocab"].get(token, -1) for token in tokens]
-    if min(ids) < 0 or (np.diff(ids[len(as_byte) :]) <= 0).any():
+    if min(ids) < 0 or (np.diff(ids[len(_AS_BYTE) :]) <= 0).any():
         return None
-    ranks = dict(zip((token.translate(as_byte).encode("latin-1") for token in tokens), ids))
-    separator = {_SEPARATOR: _SEPARATOR_ID}
-    return tiktoken.Encoding("own", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=separator)
+    encoding = importlib.import_module("tiktoken").Encoding(
+        "own",
+        pat_str=_SPLIT,
+        mergeable_ranks=dict(zip(map(byte_level_decoded, tokens), ids)),
+        special_tokens={_SEPARATOR: _SEPARATOR_ID},
+    )
+    return partial(encoding.encode_to_numpy, allowed_special="all")
 
 
 def _safe_cuts(data: bytes) -> np.ndarray:
