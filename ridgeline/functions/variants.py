@@ -1,101 +1,42 @@
-"""JSON of unknown shape, held as a variant. Keys match in exact case and may hold any character.
-
-A place in a value is written as a JSON Pointer, such as "/mount/type", or for people as a dotted
-path, such as ".mount.type". In both, "[]" is the step from a list to its members.
-"""
-
-import re
-from collections.abc import Sequence
-from itertools import groupby
+"""JSON of unknown shape, held as a variant. Keys match in exact case and may hold any character."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridgeline.functions.lists import flat_map, has_members
-
-_FIELDS, _MEMBERS = "map<string, variant>", "array<variant>"
-_SPELLABLE_IN_A_PATH = re.compile(r'[^"?]+')
+from ridgeline.functions.lists import flat_map, has_members, members
 
 # A loop over a list cannot stop early and copies its result at every turn. So levels are opened in
 # growing bursts, which together pass the 1,000 levels that the JSON parser allows.
 _BURSTS = (4, 9, 50, 1000)
 
 
-def pointer_to(steps: Sequence[str]) -> str:
-    """The pointer for some keys."""
-    return "".join("/" + step.replace("~", "~0").replace("/", "~1") for step in steps)
-
-
-def steps_in(pointer: str) -> tuple[str, ...]:
-    """The keys of a pointer."""
-    return tuple(step.replace("~1", "/").replace("~0", "~") for step in pointer.split("/")[1:])
-
-
-def is_object(value: Column) -> Column:
-    """Whether the value is an object. The cast reads nothing inside it."""
-    return value.try_cast("struct<>").isNotNull()
-
-
 def json_type(value: Column) -> Column:
     """One of "object", "array", "string", "number", "boolean" and "null"."""
     plain = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")))
+    # A cast to an empty struct reads nothing inside the object.
     return (
-        F.when(is_object(value), "object")
+        F.when(value.try_cast("struct<>").isNotNull(), "object")
         .when(value.try_cast("array<struct<>>").isNotNull(), "array")
         .otherwise(F.coalesce(plain[F.schema_of_variant(value)], F.lit("number")))
     )
 
 
-def value_at(value: Column, steps: Sequence[str], data_type: str = "variant") -> Column:
-    """What the keys lead to, as `data_type`, or null. As a string, a list or object is its JSON."""
-    path = "$"
-    for spellable, keys in groupby(steps, lambda key: bool(_SPELLABLE_IN_A_PATH.fullmatch(key))):
-        if spellable:
-            path += "".join(f'["{key}"]' for key in keys)
-            continue
-        value, path = F.try_variant_get(value, path, "variant"), "$"
-        for key in keys:
-            value = value.try_cast(_FIELDS)[key]
-    return F.try_variant_get(value, path, data_type)
-
-
-def records_in(value: Column) -> Column:
-    """The members of a list, an object as its only member, and null for anything else."""
-    return F.when(is_object(value), F.array(value)).otherwise(value.try_cast(_MEMBERS))
-
+def descendants(root: Column) -> Column:
+    """All values below an object, as structs of their dotted `path`, `json_type` and `value`.
 
-def roots(values: Column, place: str = "") -> Column:
-    """A list of values as starting points for `descendants`, all at the given place."""
-    return F.transform(values, lambda value: _node(F.lit(place), value, F.lit(True)))
-
-
-def descendants(
-    starts: Column, lists: bool = False, dotted: bool = False, closed: Sequence[str] = ()
-) -> Column:
-    """The `roots` and all values below them, as structs with `place`, `json_type` and `value`.
-
-    Objects are opened at any depth, and so are lists if `lists` is set. A value whose place is
-    among the `closed` stays whole. The walk goes level by level within the row.
+    Objects are opened at any depth, and lists stay whole. The walk goes level by level in the row.
     """
 
-    def child(place: Column, value: Column) -> Column:
-        return _node(place, value, ~place.isin(*closed) if closed else F.lit(True))
-
-    def children(parent: Column) -> Column:
-        place, value = parent["place"], parent["value"]
-
+    def fields_of(value: Column, *prefix: Column) -> Column:
         def field(entry: Column) -> Column:
-            step = (F.lit("."), entry["key"]) if dotted else (F.lit("/"), _escaped(entry["key"]))
-            return child(F.concat(place, *step), entry["value"])
+            path, child = F.concat(*prefix, entry["key"]), entry["value"]
+            kind = json_type(child)
+            return F.struct(path.alias("path"), kind.alias("json_type"), child.alias("value"))
 
-        def member(item: Column) -> Column:
-            return child(F.concat(place, F.lit("[]")), item)
+        return F.transform(F.map_entries(value.try_cast("map<string, variant>")), field)
 
-        kind = F.when(parent["opens"], parent["json_type"])
-        found = F.when(kind == "object", F.transform(F.map_entries(value.try_cast(_FIELDS)), field))
-        if lists:
-            return found.when(kind == "array", F.transform(value.try_cast(_MEMBERS), member))
-        return found
+    def children(parent: Column) -> Column:
+        return fields_of(parent["value"], parent["path"], F.lit("."))
 
     def unless_done(levels: Column, further: Column) -> Column:
         return F.when(has_members(F.element_at(levels, -1)), further).otherwise(levels)
@@ -107,13 +48,4 @@ def descendants(
     def burst(levels: Column, turns: Column) -> Column:
         return unless_done(levels, F.aggregate(F.array_repeat(turns, turns), levels, one_level))
 
-    return F.flatten(F.aggregate(F.lit(list(_BURSTS)), F.array(starts), burst))
-
-
-def _escaped(key: Column) -> Column:
-    return F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-
-
-def _node(place: Column, value: Column, opens: Column) -> Column:
-    fields = {"place": place, "json_type": json_type(value), "value": value, "opens": opens}
-    return F.struct(*(column.alias(name) for name, column in fields.items()))
+    return F.flatten(F.aggregate(F.lit(list(_BURSTS)), F.array(members(fields_of(root))), burst))

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.times import utc_month
-from ridgeline.jobs.export import ExportOptions
-from ridgeline.jobs.incremental import CATALOG, IncrementalExport
-from ridgeline.operators.columns import named, quoted, stack
-from ridgeline.plans import wide
+from ridgeline.jobs.export import CATALOG, ExportOptions, write_wide_csv
+from ridgeline.jobs.incremental import IncrementalExport, StoredExport
+from ridgeline.operators.columns import named, stack
+from ridgeline.plans import unlisted, wide
 from ridgeline.runtime.parallel import in_parallel
 from ridgeline.runtime.scratch import fresh_folder
-from ridgeline.sources.sinks import write_csv
 from ridgeline.sources.tables import landed_files
 
 CSV_FOLDER = "csv"
@@ -29,33 +28,26 @@ def evolve_folder(
     return deliver(export)
 
 
-def deliver(export: IncrementalExport) -> DataFrame:
+def deliver(export: StoredExport) -> DataFrame:
     """Write the three tables with all their columns under `csv`, and return the `field_usage`."""
-    store = export.store
+    store, catalog = export.store, export.store.read(CATALOG)
 
     def write(name: str) -> None:
-        write_csv(store.read(name), f"{store.folder}/{CSV_FOLDER}", name)
+        write_wide_csv(catalog, store.read(name), f"{store.folder}/{CSV_FOLDER}", name)
 
     in_parallel(store.spark, write, wide.TABLES)
     return field_usage(export)
 
 
-def field_usage(export: IncrementalExport) -> DataFrame:
+def field_usage(export: StoredExport) -> DataFrame:
     """Each added field that was ever filled: its column, since when, and in how many rows."""
-    catalog = export.column_names()
-
-    def filled(table: str) -> DataFrame:
-        columns = [name for (owner, _), name in catalog.items() if owner == table]
-        values = F.array(*map(quoted, columns)).cast("array<string>")
-        rows = export.store.read(table).select("landed_at", F.posexplode(values))
-        used = rows.where(F.col("col") != "").groupBy("pos")
-        first_month = F.substring(utc_month(F.min("landed_at")).cast("string"), 1, len("YYYY-MM"))
-        counted = used.agg(*named(first_month=first_month, filled_rows=F.count("*")))
-        column_name = F.get(F.lit(columns).cast("array<string>"), "pos")
-        return counted.withColumns({"table_name": F.lit(table), "column_name": column_name})
-
-    usage = stack(map(filled, wide.TABLES))
-    return usage.join(export.store.read(CATALOG), ["table_name", "column_name"]).select(
+    field = F.explode(F.map_keys(unlisted.ADDED)).alias("field_path")
+    filled = stack(export.store.read(name).select("landed_at", field) for name in wide.TABLES)
+    first_month = F.substring(utc_month(F.min("landed_at")).cast("string"), 1, len("YYYY-MM"))
+    usage = filled.groupBy("field_path").agg(
+        *named(first_month=first_month, filled_rows=F.count("*"))
+    )
+    return usage.join(export.store.read(CATALOG).hint("merge"), "field_path").select(
         "table_name", "field_path", "column_name", "first_month", "filled_rows"
     )
 

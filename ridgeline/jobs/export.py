@@ -1,34 +1,37 @@
 """The export: site files in; three CSV tables, area statistics and corrected angles out."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ridgeline.functions.angles import RECOMMENDED, AngleRange
 from ridgeline.functions.values import SUPPORTED_VERSIONS
 from ridgeline.operators.columns import literal_rows, select_as
 from ridgeline.plans import unlisted, wide
-from ridgeline.plans.statistics import STATISTICS_SCHEMA, material_statistics
+from ridgeline.plans.statistics import STATISTICS_PARTS, material_statistics
 from ridgeline.plans.tables import mounting_planes
-from ridgeline.runtime.parallel import in_parallel
-from ridgeline.runtime.scratch import checkpoint, fresh_folder
+from ridgeline.runtime.parallel import side_by_side
+from ridgeline.runtime.scratch import fresh_folder, stage, staging_folder
+from ridgeline.schema import struct_of
 from ridgeline.sources.folder import read_folder
 from ridgeline.sources.parsing import (
     InvalidDocumentError,
     accepted,
-    as_documents,
-    judge,
-    parse_json,
+    parse_documents,
     rejected,
     require_valid,
     validate,
 )
-from ridgeline.sources.sinks import read_csv, write_csv, write_parquet
-from ridgeline.sources.tables import landed_files
+from ridgeline.sources.sinks import WideCsv, read_csv, write_csv, write_parquet, write_sparse_csv
+from ridgeline.sources.tables import DocumentTable, landed_files
 
 QUARANTINE = "rejected"
+CATALOG = "catalog"
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class ExportOptions:
     strict: bool = False
     """Stop before writing anything if a file is invalid, instead of quarantining it."""
     unlisted_fields: bool = True
-    """Carry fields that the document schema does not list. Finding them takes one more pass."""
+    """Carry fields that the document schema does not list. Files with any are parsed in Python."""
     keep_whole: Sequence[str] = ()
     """JSON Pointers of added objects that become one JSON column, as when their keys are data."""
     ranges: Mapping[str, AngleRange] = field(default_factory=RECOMMENDED.copy)
@@ -49,7 +52,8 @@ def export_folder(
     spark: SparkSession, input_dir: str, output_dir: str, options: ExportOptions = ExportOptions()
 ) -> DataFrame:
     """Run the export on every file of a folder; see `run_export`."""
-    return run_export(read_folder(spark, input_dir), output_dir, options)
+    with staging_folder(spark) as listing_dir:
+        return run_export(read_folder(spark, input_dir, listing_dir), output_dir, options)
 
 
 def run_export(
@@ -58,68 +62,99 @@ def run_export(
     """Write the export's six tables, replacing earlier ones, and return the shape of each.
 
     mountingPlanes, obstructions, buildingPolygon and statistics are CSV. correctedAngles and the
-    quarantine, `rejected`, are Parquet. Raises InvalidDocumentError if a strict run is stopped.
+    quarantine, `rejected`, are Parquet, and so is the `catalog` of added fields that goes with them.
+    Raises InvalidDocumentError if a strict run is stopped.
     """
-    spark, staged = files.sparkSession, stage_files(files, options)
-    valid, added = accepted(staged), added_fields(staged, list(wide.TABLES), options)
-    names = unlisted.name_columns(added)
-
-    def flattened(name: str) -> DataFrame:
-        return unlisted.wide_table(valid, name, added, names)
-
-    def statistics() -> DataFrame:
-        return material_statistics(as_documents(valid, STATISTICS_SCHEMA))
-
-    planes = flattened("mountingPlanes")
-    tables = {
-        "mountingPlanes": (write_csv, lambda: planes),
-        "obstructions": (write_csv, lambda: flattened("obstructions")),
-        "buildingPolygon": (write_csv, lambda: flattened("buildingPolygon")),
-        "statistics": (write_csv, statistics),
-        "correctedAngles": (write_parquet, lambda: wide.correct_angles(planes, options.ranges)),
-        QUARANTINE: (write_parquet, lambda: rejected(staged)),
-    }
-
-    def deliver(name: str) -> tuple[str, int, int]:
-        write, build = tables[name]
-        rows, written = build(), Observation()
-        write(rows.observe(written, F.count("*").alias("rows")), output_dir, name)
-        return name, written.get["rows"], len(rows.columns)
-
-    shapes = in_parallel(spark, deliver, tables)
-    return literal_rows(spark, shapes, "table_name string, row_count long, column_count int")
+    spark = files.sparkSession
+
+    def deliver(name: str, rows: DataFrame, write: Callable) -> tuple[str, int, int]:
+        counted = Observation()
+        written = write(rows.observe(counted, F.count("*").alias("rows")), output_dir, name)
+        width = written.width if isinstance(written, WideCsv) else len(written.columns)
+        return name, counted.get["rows"], width
+
+    def flat(name: str) -> DataFrame:
+        return planes.result() if name == "mountingPlanes" else flatten_staged(staged, name)
+
+    def wide_csv(name: str) -> tuple[str, int, int]:
+        return deliver(name, flat(name), partial(write_wide_csv, catalog.result()))
+
+    def corrected_angles(name: str) -> tuple[str, int, int]:
+        rows = wide.correct_angles(planes.result(), options.ranges)
+        if unlisted.entries_of(catalog.result(), "mountingPlanes").isEmpty():
+            rows = rows.drop(unlisted.ADDED)
+        return deliver(name, rows, write_parquet)
+
+    def statistics(name: str) -> tuple[str, int, int]:
+        documents = accepted(staged.read(*STATISTICS_PARTS))
+        return deliver(name, material_statistics(documents), write_csv)
+
+    with (
+        staged_files(files, options) as staged,
+        staging_folder(spark) as planes_dir,
+        side_by_side(spark) as start,
+    ):
+        planes = start(lambda: stage(flatten_staged(staged, "mountingPlanes"), planes_dir))
+        catalog = start(lambda: write_parquet(new_fields(staged), output_dir, CATALOG))
+        shapes = [
+            *(start(wide_csv, name) for name in wide.TABLES),
+            start(statistics, "statistics"),
+            start(corrected_angles, "correctedAngles"),
+            start(deliver, QUARANTINE, rejected(staged.read()), write_parquet),
+        ]
+        report = [shape.result() for shape in shapes]
+    return literal_rows(spark, report, "table_name string, row_count long, column_count int")
 
 
 def export_table(
     files: DataFrame, output_dir: str, name: str, options: ExportOptions = ExportOptions()
 ) -> DataFrame:
-    """Write just one of the three wide tables as CSV, and return a scan of what was written."""
-    staged = stage_files(files, options)
-    added = added_fields(staged, [name], options)
-    rows = unlisted.wide_table(accepted(staged), name, added, unlisted.name_columns(added))
-    return write_csv(rows, output_dir, name)
+    """Write just one of the three wide tables as CSV, and return a scan of its listed columns."""
+    with staged_files(files, options, [name]) as staged, staging_folder(staged.spark) as folder:
+        with side_by_side(staged.spark) as start:
+            catalog = start(lambda: stage(new_fields(staged), folder))
+            rows = flatten_staged(staged, name)
+        return write_wide_csv(catalog.result(), rows, output_dir, name).leading
+
+
+@contextmanager
+def staged_files(
+    files: DataFrame, options: ExportOptions, tables: Sequence[str] = tuple(wide.TABLES)
+) -> Iterator[DocumentTable]:
+    """Read, parse and judge the files in one pass, into a Parquet table that goes with the block.
+
+    An accepted file keeps the parts of its document that the `tables` need, and a rejected one its
+    `content`. Each later step reads only its own columns of these.
+    """
+    schema, gather = unlisted.listed_schema(tables), None
+    if options.unlisted_fields:
+        schema = unlisted.sparse_schema(tables)
+        gather = partial(unlisted.gather_added, tables, frozenset(options.keep_whole))
+    parsed = parse_documents(files, schema, options.versions, gather)
+    passes = F.col("reason").isNull()
+    kept = {name: F.when(passes, F.col(name)) for name in schema.names}
+    rows = parsed.withColumns({**kept, "content": F.when(~passes, F.col("content"))})
+    with staging_folder(files.sparkSession) as folder:
+        staged = stage(rows, folder)
+        if options.strict:
+            require_valid(staged)
+        yield DocumentTable(files.sparkSession, folder, staged.schema)
 
 
-def stage_files(files: DataFrame, options: ExportOptions) -> DataFrame:
-    """Read, parse and judge each file once, for all later steps to start from.
+def flatten_staged(staged: DocumentTable, name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One of the wide tables for the accepted files, with their added fields as one map."""
+    return unlisted.sparse_table(accepted(staged.read(*unlisted.PARTS[name])), name, keep)
 
-    An accepted file keeps its `json` and a rejected one its `content`.
-    """
-    passes = F.col("reason").isNull()
-    kept = {"json": F.when(passes, F.col("json")), "content": F.when(~passes, F.col("content"))}
-    staged = checkpoint(judge(parse_json(files), options.versions).withColumns(kept))
-    if options.strict:
-        require_valid(staged)
-    return staged
+
+def new_fields(staged: DocumentTable, catalog: DataFrame | None = None) -> DataFrame:
+    """Entries for the added fields that a catalog lacks. Only accepted files can add one."""
+    return unlisted.new_entries(accepted(staged.read()), catalog)
 
 
-def added_fields(
-    staged: DataFrame, tables: Sequence[str], options: ExportOptions
-) -> list[unlisted.AddedField]:
-    """The unlisted fields that the run carries. Only accepted files can add one."""
-    if not options.unlisted_fields:
-        return []
-    return unlisted.find_added(accepted(staged), tables, options.keep_whole)
+def write_wide_csv(catalog: DataFrame, rows: DataFrame, output_dir: str, name: str) -> WideCsv:
+    """Write a wide table as CSV, with a column for each of its entries in the catalog."""
+    entries = unlisted.entries_of(catalog, name)
+    return write_sparse_csv(rows, unlisted.ADDED, entries, output_dir, name)
 
 
 def roof_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,8 +202,8 @@ def strict_run_gate(spark: SparkSession, data_dir: str) -> DataFrame:
             invalid, status = 0, "completed"
         except InvalidDocumentError as stop:
             invalid, status = stop.invalid_files, "stopped"
-        published = read_csv(spark, f"{output_dir}/mountingPlanes").count()
-        report.append((run_no, batch.count(), invalid, status, published))
+        published = read_csv(spark, f"{output_dir}/mountingPlanes", struct_of(id=StringType()))
+        report.append((run_no, batch.count(), invalid, status, published.count()))
     columns = "run_no int, files long, invalid_files long, status string, published_rows long"
     return literal_rows(spark, report, columns)
 

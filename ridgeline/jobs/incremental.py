@@ -1,37 +1,42 @@
 """The export for files that keep coming: batch by batch, restartable, with a second chance.
 
-The three wide tables are kept as Parquet, with each row's `file_name` and `landed_at`. A batch's
-rows, its quarantine and its entries in the record of processed files are committed together, and so
-is the catalog, in which every field that a sender adds keeps one column for good.
+The three wide tables are kept as Parquet, with each row's `file_name` and `landed_at`, and its added
+fields as one map. A batch's rows, its quarantine and its entries in the record of processed files
+are committed together, and so is the catalog, in which every added field keeps one column for good.
 """
 
 import datetime
 from collections.abc import Callable
 from contextlib import suppress
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.times import utc_month
 from ridgeline.functions.values import SUPPORTED_VERSIONS
-from ridgeline.jobs.export import QUARANTINE, ExportOptions, added_fields, stage_files
+from ridgeline.jobs.export import (
+    CATALOG,
+    QUARANTINE,
+    ExportOptions,
+    flatten_staged,
+    new_fields,
+    staged_files,
+)
 from ridgeline.operators.columns import named, stack
 from ridgeline.operators.joins import having_key
+from ridgeline.operators.sparse import SparseField, widen
 from ridgeline.plans import unlisted, wide
 from ridgeline.runtime.parallel import in_parallel
-from ridgeline.runtime.scratch import checkpoint, fresh_folder
+from ridgeline.runtime.scratch import fresh_folder, stage, staging_folder
 from ridgeline.sources.folder import list_folder, read_listed
-from ridgeline.sources.parsing import accepted, rejected
+from ridgeline.sources.ledger import PROCESSED, Ledger
+from ridgeline.sources.parsing import rejected
 from ridgeline.sources.store import Batch, TableStore
 from ridgeline.sources.tables import FILES, landed_files
 
-PROCESSED = "processed"
-CATALOG = "catalog"
-
 BeforeCommit = Callable[[datetime.date | None], None]
 
-_CATALOG_ROW = pa.struct(dict.fromkeys(("table_name", "field_path", "column_name"), pa.string()))
 _ORIGIN = ("file_name", "landed_at")
 ROW_COUNTS = {
     "plane_rows": "mountingPlanes",
@@ -40,8 +45,8 @@ ROW_COUNTS = {
 }
 
 
-class IncrementalExport:
-    """An export that grows in one output folder. A file is known by its name."""
+class StoredExport:
+    """The tables of an export that is written batch by batch to one output folder."""
 
     batches_until_compaction = 200
 
@@ -51,6 +56,61 @@ class IncrementalExport:
         self.store = TableStore(spark, output_dir)
         self.options = options
 
+    def quarantine(self) -> DataFrame:
+        """The files that stand rejected, with their reasons and text."""
+        return self.store.read(QUARANTINE)
+
+    def table(self, name: str) -> DataFrame:
+        """A wide table with a column for each added field.
+
+        Spark plans thousands of columns slowly. `store.read` gives the same rows with one map.
+        """
+        entries = unlisted.entries_of(self.store.read(CATALOG), name).orderBy("position")
+        fields = [SparseField(entry.field_path, entry.column_name) for entry in entries.collect()]
+        return widen(self.store.read(name), unlisted.ADDED, fields)
+
+    def report(self, *plane_columns: str) -> DataFrame:
+        """Each processed file: its `reason` if it stands rejected, and its rows in each table.
+
+        `plane_columns` are fields of the document, which are read off the file's plane rows.
+        """
+        read, carried = self.store.read, {"mountingPlanes": plane_columns}
+        parts = [
+            read(PROCESSED).select(*_ORIGIN),
+            read(QUARANTINE).select(*_ORIGIN, "reason"),
+            *(
+                read(table).select(*_ORIGIN, F.lit(1).alias(count), *carried.get(table, ()))
+                for count, table in ROW_COUNTS.items()
+            ),
+        ]
+        values = [F.max(name).alias(name) for name in ("reason", *plane_columns)]
+        counts = [F.count(count).alias(count) for count in ROW_COUNTS]
+        return stack(parts).groupBy(*_ORIGIN).agg(*values, *counts)
+
+    def _export(self, files: DataFrame, put: Callable[[str, DataFrame], None]) -> None:
+        """Have `put` write, side by side, what the files add to each table."""
+        catalog = self.store.read(CATALOG) if self.store.has(CATALOG) else None
+        recorded = [name for name in files.columns if name != "content"]
+
+        def rows_of(name: str) -> DataFrame:
+            if name in wide.TABLES:
+                return flatten_staged(staged, name, keep=_ORIGIN)
+            if name == CATALOG:
+                return new_fields(staged, catalog)
+            return rejected(staged.read()) if name == QUARANTINE else staged.read().select(recorded)
+
+        with staged_files(files, self.options) as staged:
+            tables = [*wide.TABLES, CATALOG, QUARANTINE, PROCESSED]
+            in_parallel(staged.spark, lambda name: put(name, rows_of(name)), tables)
+
+
+class IncrementalExport(StoredExport):
+    """An export that only grows. A file is known by its name, and is processed once."""
+
+    @cached_property
+    def _ledger(self) -> Ledger:
+        return Ledger(self.store)
+
     def run(self, files: DataFrame, before_commit: BeforeCommit | None = None) -> int:
         """Export the files not yet processed, a month of arrivals at a time, oldest first.
 
@@ -67,8 +127,9 @@ class IncrementalExport:
 
     def run_folder(self, input_dir: str, before_commit: BeforeCommit | None = None) -> int:
         """`run` on the files of a folder. Those already processed are not even opened."""
-        listing = list_folder(self.store.spark, input_dir)
-        return self._run(listing, lambda pending, _: read_listed(pending, input_dir), before_commit)
+        with staging_folder(self.store.spark) as listing_dir:
+            listing = list_folder(self.store.spark, input_dir, listing_dir)
+            return self._run(listing, lambda new, _: read_listed(new, input_dir), before_commit)
 
     def add(self, files: DataFrame) -> None:
         """Export files that are known to be new, as one batch."""
@@ -80,52 +141,16 @@ class IncrementalExport:
         with self.store.batch() as batch:
             self.write(self.quarantine().select(*FILES.names), batch, replaying=True)
 
-    def quarantine(self) -> DataFrame:
-        """The files that stand rejected, with their reasons and text."""
-        return self.store.read(QUARANTINE)
-
-    def column_names(self) -> unlisted.ColumnNames:
-        """The catalog: the column of each added field, by table and JSON Pointer."""
-        entries = self.store.read(CATALOG).collect() if self.store.has(CATALOG) else []
-        return {(table, pointer): column for table, pointer, column in sorted(entries)}
-
-    def report(self) -> DataFrame:
-        """Each processed file: its `reason` if it stands rejected, and its rows in each table."""
-        parts = [
-            self.store.read(PROCESSED).select(*_ORIGIN),
-            self.quarantine().select(*_ORIGIN, "reason"),
-            *(
-                self.store.read(table).select(*_ORIGIN, F.lit(1).alias(count))
-                for count, table in ROW_COUNTS.items()
-            ),
-        ]
-        counts = [F.count(count).alias(count) for count in ROW_COUNTS]
-        return stack(parts).groupBy(*_ORIGIN).agg(F.max("reason").alias("reason"), *counts)
-
     def write(self, files: DataFrame, batch: Batch, replaying: bool = False) -> None:
         """Write the files' rows into an open batch; a replay also replaces the quarantine."""
-        spark, staged = self.store.spark, stage_files(files, self.options)
-        added, known = added_fields(staged, list(wide.TABLES), self.options), self.column_names()
-        names = unlisted.name_columns(added, known)
 
-        def write_table(name: str) -> None:
-            if name in wide.TABLES:
-                rows = unlisted.wide_table(accepted(staged), name, added, names, keep=_ORIGIN)
+        def put(name: str, rows: DataFrame) -> None:
+            if replaying and name == QUARANTINE:
+                batch.replace(name, rows)
+            elif not (replaying and name == PROCESSED):
                 batch.append(name, rows)
-            elif name == CATALOG:
-                entries = pa.array([(*key, column) for key, column in names.items()], _CATALOG_ROW)
-                catalog = spark.createDataFrame(pa.Table.from_struct_array(entries))
-                batch.replace(name, catalog.coalesce(1))
-            elif name == PROCESSED:
-                batch.append(name, staged.select(*_ORIGIN))
-            elif replaying:
-                batch.replace(name, rejected(staged))
-            else:
-                batch.append(name, rejected(staged))
-
-        due = dict.fromkeys([*wide.TABLES, QUARANTINE], True)
-        due |= {PROCESSED: not replaying, CATALOG: names != known or not self.store.has(CATALOG)}
-        in_parallel(spark, write_table, [name for name, is_due in due.items() if is_due])
+
+        self._export(files, put)
 
     def _run(
         self,
@@ -134,20 +159,24 @@ class IncrementalExport:
         before_commit: BeforeCommit | None,
     ) -> int:
         """Export the listed files that are new; `fetch` gets those of a month with their text."""
-        pending = listing
-        if self.store.has(PROCESSED):
-            done = self.store.read(PROCESSED).select("file_name")
-            pending = checkpoint(listing.join(done.hint("merge"), "file_name", "left_anti"))
-        months = _months_of(pending)
-        for month, in_month in months.items():
-            with self.store.batch() as batch:
-                self.write(fetch(pending.where(in_month), in_month), batch)
-                if before_commit:
-                    before_commit(month)
-            self.store.compact(from_batches=self.batches_until_compaction)
-        if not self.store.has(PROCESSED):
-            # Even a first run without files leaves tables that can be read.
-            self.add(fetch(pending, F.lit(False)))
+        digests, new = self._ledger.compare(listing)
+        if new is None:
+            return 0
+        with staging_folder(self.store.spark) as folder:
+            pending = new if new is listing else stage(new, folder)
+            months = _months_of(pending)
+            for done, (month, in_month) in enumerate(months.items(), 1):
+                with self.store.batch() as batch:
+                    self.write(fetch(pending.where(in_month), in_month), batch)
+                    if done == len(months):
+                        self._ledger.write(digests, batch)
+                    if before_commit:
+                        before_commit(month)
+                self.store.compact(from_batches=self.batches_until_compaction)
+            if not self.store.has(PROCESSED):
+                # Even a first run without files leaves tables that can be read.
+                self.add(fetch(pending, F.lit(False)))
+        self._ledger.settle(digests)
         return len(months)
 
 

@@ -55,9 +55,9 @@ def nullify_markers(
     return transform_columns(rows, StringType, lambda text: clean_text(text, markers), keep)
 
 
-def nested_to_json(rows: DataFrame) -> DataFrame:
-    """Turn every list, map and struct column into JSON text."""
-    return transform_columns(rows, (ArrayType, MapType, StructType), F.to_json)
+def nested_to_json(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn every list, map and struct column into JSON text, except those in `keep`."""
+    return transform_columns(rows, (ArrayType, MapType, StructType), F.to_json, keep)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

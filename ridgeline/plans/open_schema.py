@@ -1,20 +1,35 @@
 """Looking into site files without a declared schema, so that nothing a sender adds is missed."""
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, MapType, StringType
 
 from ridgeline.functions import variants
-from ridgeline.functions.lists import value_counts
-from ridgeline.operators.columns import distinct_names, named
+from ridgeline.functions.values import MARKERS
+from ridgeline.operators.columns import distinct_names, evaluate_once, named
 from ridgeline.operators.nested import FieldPath, explode_numbered, flat_name, steps_of
-from ridgeline.runtime.scratch import checkpoint
-from ridgeline.schema import BUILDINGS
-from ridgeline.sources.discovery import find_leaves
-from ridgeline.sources.parsing import parse_json
+from ridgeline.operators.sparse import SparseField, widen
+from ridgeline.runtime.scratch import fresh_folder, stage
+from ridgeline.schema import BUILDINGS, struct_of
+from ridgeline.sources import discovery, exact
+from ridgeline.sources.parsing import may_exceed_limits, parse_json
 from ridgeline.sources.tables import landed_files
 
+_TEXT = StringType()
+_SPARSE_RECORD = struct_of(fields=MapType(_TEXT, _TEXT), shape=discovery.SHAPE)
+_PLANE_FIELD = struct_of(
+    building_no=IntegerType(),
+    plane_no=IntegerType(),
+    field_path=_TEXT,
+    json_type=_TEXT,
+    text_value=_TEXT,
+    number_value=DoubleType(),
+)
+
 
 def flatten_files(
     files: DataFrame, record_path: FieldPath, ancestors: Sequence[FieldPath] = ()
@@ -23,56 +38,52 @@ def flatten_files(
 
     Along the path, a list gives its members, an object itself, and any other value nothing. Columns
     are `file_name`, the records' leaves named by their full paths, and the `ancestors`; lists are
-    given as JSON. A column is typed if all its values, markers aside, are numbers or all booleans.
-    Keys match in exact case. Files that are not one JSON object give no rows.
+    given as JSON. A column is typed if all its values, markers aside, are booleans or are numbers
+    that the type holds. In any other, a number stands as it was sent. Keys match in exact case.
+    Files that are not one JSON object give no rows.
     """
     paths = [steps_of(path) for path in (record_path, *ancestors)]
-    slots = [f"_{number}" for number in range(len(paths))]
-    rows = _objects(files).select("file_name", F.col("json").alias(slots[0]))
-    waiting = dict(zip(slots[1:], paths[1:]))
-    for depth, step in enumerate([*paths[0], None]):
-        for slot, path in list(waiting.items()):
-            if len(path) == depth + 1 or path[depth] != step:
-                rows = rows.withColumn(slot, variants.value_at(F.col(slots[0]), path[depth:]))
-                del waiting[slot]
-        if step is not None:
-            rows = rows.withColumn(slots[0], variants.value_at(F.col(slots[0]), [step]))
-            rows = rows.withColumn(slots[0], F.explode(variants.records_in(F.col(slots[0]))))
-    rows = checkpoint(rows)
-
-    starts = [variants.roots(F.array_compact(F.array(slot)), f"/{slot}") for slot in slots]
-    leaves = find_leaves(rows, F.concat(*starts))
-    names, columns = ["file_name"], [F.col("file_name")]
-    for slot, path in zip(slots, paths):
-        own = [leaf for leaf in leaves if leaf.steps[0] == slot and leaf.is_column()]
-        names += [flat_name([*path, *leaf.steps[1:]]) for leaf in own] or [flat_name(path)]
-        values = [leaf.read(F.col(slot), 1, leaf.narrowest_type()) for leaf in own]
-        columns += values or [F.lit(None).cast("string")]
-    return rows.select(*columns).toDF(*distinct_names(names))
+    sparse = partial(_sparse_records, paths)
+    records = exact.per_object(F.col("content"), sparse, ArrayType(_SPARSE_RECORD))
+    folder = fresh_folder(files.sparkSession, "records")
+    rows = stage(files.select("file_name", F.inline(records)), folder)
+
+    leaves = discovery.leaves_among(discovery.places_in(rows, "shape").collect())
+    fields = []
+    for slot, path in enumerate(paths):
+        own = [leaf for leaf in leaves if leaf.steps[0] == str(slot)]
+        fields += [_field_for(leaf, path) for leaf in own] or [SparseField(None, flat_name(path))]
+    names = distinct_names(["file_name", *(field.name for field in fields)])
+    fields = [field._replace(name=name) for field, name in zip(fields, names[1:])]
+    return widen(rows.drop("shape"), "fields", fields)
 
 
 def list_plane_fields(files: DataFrame) -> DataFrame:
     """One row per leaf of each plane: objects are opened, and a list is given by its length."""
+    refused = F.when(may_exceed_limits(), F.col("content"))
+    reread = exact.per_object(refused, _plane_fields, ArrayType(_PLANE_FIELD))
     planes = "array<struct<mountingPlanes: array<variant>>>"
-    buildings = variants.value_at(F.col("json"), steps_of(BUILDINGS), planes)
-    rows = explode_numbered(_objects(files, keep_digits=False), buildings, "building")
-    rows = explode_numbered(rows, "building.mountingPlanes", "plane")
-    key = ("file_name", "building_no", "plane_no")
-    below = variants.descendants(variants.roots(F.array("plane")), dotted=True)
-    values = rows.select(*key, F.inline(below))
-
-    value, json_type = F.col("value"), F.col("json_type")
-    number = F.when(json_type == "number", value.try_cast("double")).when(
-        json_type == "array", F.size(value.try_cast("array<struct<>>"))
-    )
-    described = named(
-        field_path=F.substr("place", F.lit(2)),
-        json_type=json_type,
-        text_value=F.when(json_type.isin("string", "boolean"), value.try_cast("string")),
-        number_value=number,
-    )
-    leaves = values.where((F.col("place") != "") & ~json_type.isin("object", "null"))
-    return leaves.select(*key, *described)
+    buildings = F.try_variant_get("json", f"$.{BUILDINGS}", planes)
+    rows = evaluate_once(parse_json(files), reread=reread)
+    rows = explode_numbered(rows, buildings, "building", outer=True)
+    rows = explode_numbered(rows, "building.mountingPlanes", "plane", outer=True)
+
+    def described(leaf: Column) -> Column:
+        value, json_type = leaf["value"], leaf["json_type"]
+        number = F.when(json_type == "number", value.try_cast("double")).when(
+            json_type == "array", F.size(value.try_cast("array<struct<>>"))
+        )
+        fields = named(
+            field_path=leaf["path"],
+            json_type=json_type,
+            text_value=F.when(json_type.isin("string", "boolean"), value.try_cast("string")),
+            number_value=number,
+        )
+        return F.struct("building_no", "plane_no", *fields)
+
+    walked = F.transform(variants.descendants(F.col("plane")), described)
+    values = rows.select("file_name", F.inline(F.coalesce("reread", walked)))
+    return values.where(~F.col("json_type").isin("object", "null"))
 
 
 def profile_paths(files: DataFrame) -> DataFrame:
@@ -80,20 +91,13 @@ def profile_paths(files: DataFrame) -> DataFrame:
 
     Each task sums its own files, so only a few rows per path are shuffled.
     """
-    version = variants.value_at(F.col("json"), ["version"])
-    version = F.when(variants.json_type(version) == "string", version.try_cast("string"))
-    values = variants.descendants(variants.roots(F.array("json")), lists=True, dotted=True)
-    places = F.transform(values, lambda value: F.concat(value["json_type"], value["place"]))
-    documents = _objects(files, keep_digits=False).withColumn("version", version)
-    counted = documents.select("version", "landed_at", F.inline(value_counts(places)))
+    count = struct_of(version=_TEXT, path=_TEXT, json_type=_TEXT, values=IntegerType())
+    counts = exact.per_object(F.col("content"), _count_paths, ArrayType(count))
     figures = named(
-        occurrences=F.sum("count"), files=F.count("*"), first_landed_at=F.min("landed_at")
-    )
-    summed = counted.groupBy("version", "value").agg(*figures)
-    parts = F.split("value", r"\.", 2)
-    return summed.where(F.size(parts) > 1).select(
-        "version", *named(path=parts[1], json_type=parts[0]), *summed.columns[-len(figures) :]
+        occurrences=F.sum("values"), files=F.count("*"), first_landed_at=F.min("landed_at")
     )
+    counted = files.select("landed_at", F.inline(counts))
+    return counted.groupBy("version", "path", "json_type").agg(*figures)
 
 
 def flatten_any_record_path(
@@ -116,5 +120,68 @@ def json_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_paths(landed_files(spark, data_dir))
 
 
-def _objects(files: DataFrame, keep_digits: bool = True) -> DataFrame:
-    return parse_json(files, keep_digits).where(F.col("json").isNotNull())
+def _sparse_records(paths: Sequence[list[str]], document: dict) -> list[dict]:
+    """Each record at the first path, its leaves filed under the number of the path they are of."""
+    records = []
+    for values in _records_with_ancestors(document, dict(enumerate(paths))):
+        leaves = [leaf for slot, value in values.items() for leaf in exact.leaves(value, f"/{slot}")]
+        fields = {pointer: exact.as_text(value) for pointer, value in leaves if value != {}}
+        shape = sorted((pointer, discovery.kind_of(value)) for pointer, value in leaves)
+        records.append({"fields": fields, "shape": shape})
+    return records
+
+
+def _records_with_ancestors(owner: object, paths: dict[int, list[str]]) -> Iterator[dict]:
+    """The values of all paths for each record of path 0. A path is read where it leaves that one."""
+    onward = {n: p[1:] for n, p in paths.items() if p[:1] == paths[0][:1] and len(p) > bool(n)}
+    here = {n: exact.value_at(owner, path) for n, path in paths.items() if n not in onward}
+    if not onward:
+        yield here
+        return
+    below = exact.value_at(owner, paths[0][:1])
+    for member in [below] if isinstance(below, dict) else exact.members(below):
+        yield from (here | found for found in _records_with_ancestors(member, onward))
+
+
+def _field_for(leaf: discovery.Leaf, path: Sequence[str]) -> SparseField:
+    name, data_type = flat_name([*path, *leaf.steps[1:]]), leaf.narrowest_type()
+    missing = () if data_type == _TEXT else MARKERS
+    return SparseField(exact.pointer_to(leaf.steps), name, data_type, missing)
+
+
+def _plane_fields(document: dict) -> list[tuple]:
+    """The rows of `list_plane_fields` for a file that no variant holds."""
+
+    def described(pointer: str, value: object) -> tuple:
+        kind = exact.JSON_TYPES[type(value)]
+        text = exact.as_text(value) if kind in ("string", "boolean") else None
+        number = float(value) if kind == "number" else len(value) if kind == "array" else None
+        return ".".join(exact.steps_in(pointer)), kind, text, number
+
+    buildings = exact.members(exact.value_at(document, steps_of(BUILDINGS)))
+    planes = (exact.members(exact.value_at(owner, ["mountingPlanes"])) for owner in buildings)
+    return [
+        (building_no, plane_no, *described(pointer, value))
+        for building_no, own in enumerate(planes, 1)
+        for plane_no, plane in enumerate(own, 1)
+        for pointer, value in exact.leaves(plane)
+        if pointer
+    ]
+
+
+def _count_paths(document: dict) -> list[tuple[str | None, str, str, int]]:
+    """The version, and how many values each path has of each type. A path is visited once."""
+    counts, waiting = Counter(), [("", [document])]
+    while waiting:
+        path, values = waiting.pop()
+        below = defaultdict(list)
+        for value in values:
+            counts[path, type(value)] += 1
+            if isinstance(value, dict):
+                for key, child in value.items():
+                    below[f".{key}"].append(child)
+            elif isinstance(value, list):
+                below["[]"] += value
+        waiting += [(path + step, children) for step, children in below.items()]
+    version = document["version"] if type(document.get("version")) is str else None
+    return [(version, p[1:], exact.JSON_TYPES[kind], n) for (p, kind), n in counts.items() if p]

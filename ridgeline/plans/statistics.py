@@ -29,7 +29,7 @@ from ridgeline.sources.tables import landed_files
 _AREAS = {"total": "total_roof_area", "area": "area"}
 
 # All that `material_statistics` reads of a document.
-STATISTICS_SCHEMA = keep_parts(DOCUMENT, ["material", *_AREAS.values(), *EDGE_COUNT_PARTS])
+STATISTICS_PARTS = ("material", *_AREAS.values(), *EDGE_COUNT_PARTS)
 
 
 def material_statistics(documents: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def share_by_month(documents: DataFrame) -> DataFrame:
 
 def roof_material_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analyst's summary of the landed files: areas per roof material and document."""
-    parsed = parse_documents(landed_files(spark, data_dir), STATISTICS_SCHEMA)
+    parsed = parse_documents(landed_files(spark, data_dir), keep_parts(DOCUMENT, STATISTICS_PARTS))
     return material_statistics(accepted(parsed))
 
 

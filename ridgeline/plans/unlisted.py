@@ -1,36 +1,46 @@
-"""The wide tables of parsed files, with a column for each field that senders have added.
+"""The wide tables of parsed files with the fields that senders have added, however many those are.
 
-An added field is known by its path. Objects are opened at any width and depth, and lists stay whole
-as JSON. Every added column is text, so that a field whose type varies loses nothing.
+An added field is known by its JSON Pointer, without list positions. Objects are opened at any width
+and depth, lists stay whole as JSON, and every value is text, so that a field whose type varies loses
+nothing. A record gathers its added fields into one map before it fans out, and a catalog table says
+which column each of them has. No plan depends on what the catalog holds.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StringType, StructType
 
-from ridgeline.functions import variants
-from ridgeline.functions.lists import concat_all, flat_map
-from ridgeline.functions.values import clean_text
-from ridgeline.operators.columns import distinct_names, quoted
-from ridgeline.operators.nested import flat_name, steps_of
+from ridgeline.functions.values import MARKERS
+from ridgeline.operators.columns import distinct_names, named, quoted, stack
+from ridgeline.operators.nested import flat_name
 from ridgeline.plans import wide
-from ridgeline.schema import DOCUMENT, OBSTRUCTIONS, keep_paths, path_of, struct_of, type_at
-from ridgeline.sources.discovery import Leaf, find_leaves
-from ridgeline.sources.parsing import as_documents
+from ridgeline.schema import BUILDING_VALUES, DOCUMENT, keep_parts, path_of, struct_of, type_at
+from ridgeline.sources import discovery, exact
+
+ADDED = "added_fields"
+
+# The parts of the site model that each table is made from.
+PARTS = {
+    "mountingPlanes": (*BUILDING_VALUES, "building_planes"),
+    "obstructions": ("site_obstructions",),
+    "buildingPolygon": ("building_outline",),
+}
 
 
 class _Records(NamedTuple):
     """A list whose members' fields become columns of a table."""
 
     table: str
-    steps: Sequence[str]
+    steps: list[str]
     prefix: str | None = None
     """What their names start with, if that is not the path."""
-    cleaned: bool = False
-    """Whether markers become null."""
+    missing: Sequence[str] = ("",)
+    """The texts that leave a field unfilled."""
 
 
 # Lists come before those that they lie in, so that the first match of a path is its own list.
@@ -38,134 +48,138 @@ _RECORDS = (
     _Records("mountingPlanes", path_of("outline")),
     _Records("mountingPlanes", path_of("holes.edges")),
     _Records("mountingPlanes", path_of("penetrations.ring.edges")),
-    _Records("mountingPlanes", path_of("building_planes"), cleaned=True),
+    _Records("mountingPlanes", path_of("building_planes"), missing=MARKERS),
     _Records("obstructions", path_of("ring"), prefix=wide.OBSTRUCTION_EDGE),
-    _Records("obstructions", steps_of(OBSTRUCTIONS), cleaned=True),
+    _Records("obstructions", path_of("site_obstructions"), missing=MARKERS),
     _Records("buildingPolygon", path_of("building_outline")),
 )
-_INNER_LISTS = ("outline", "holes", "penetrations", "ring")
+_RECORDS_AT = {exact.pointer_to(records.steps): records for records in _RECORDS}
 _LISTED_COLUMNS = {
-    "mountingPlanes": wide.SHORT_PLANE_NAMES.values(),
-    "obstructions": wide.SHORT_OBSTRUCTION_NAMES.values(),
-    "buildingPolygon": wide.SHORT_OUTLINE_NAMES.values(),
+    "mountingPlanes": list(wide.SHORT_PLANE_NAMES.values()),
+    "obstructions": list(wide.SHORT_OBSTRUCTION_NAMES.values()),
+    "buildingPolygon": list(wide.SHORT_OUTLINE_NAMES.values()),
 }
 
-# Until the table is flat, an added key goes by this sign and a number, which no listed name has.
-_STAND_IN = "#"
+# Where a record keeps its added fields, and a document their shape. No listed name has this sign.
+_GATHERED, _SHAPE = "#", "#shape"
 
-ColumnNames = Mapping[tuple[str, str], str]
-"""The column of each added field, by table and JSON Pointer."""
+_TEXT = StringType()
+_FIELDS = MapType(_TEXT, _TEXT)
+_ENTRY = struct_of(table_name=_TEXT, field_path=_TEXT, column_name=_TEXT, position=IntegerType())
 
 
-class AddedField(NamedTuple):
-    """A leaf that the document schema lacks."""
+def listed_schema(tables: Sequence[str]) -> StructType:
+    """The part of a document that the tables are made from."""
+    return keep_parts(DOCUMENT, [part for table in tables for part in PARTS[table]])
 
-    records: _Records
-    leaf: Leaf
-    depth: int
-    """How many of its steps lead up to and including the first unlisted key."""
 
-    @property
-    def key(self) -> tuple[str, str]:
-        """Its table and its JSON Pointer, without list positions."""
-        return self.records.table, variants.pointer_to(self.leaf.steps)
+def sparse_schema(tables: Sequence[str]) -> StructType:
+    """`listed_schema` with room for what `gather_added` finds."""
 
-    def path_name(self) -> str:
-        """The name that its column has unless that is taken."""
-        prefix = self.records.prefix or flat_name(self.records.steps)
-        return flat_name([prefix, *self.leaf.steps[len(self.records.steps) :]])
+    def with_room(declared: DataType, pointer: str) -> DataType:
+        if isinstance(declared, ArrayType):
+            return ArrayType(with_room(declared.elementType, pointer))
+        if not isinstance(declared, StructType):
+            return declared
+        fields = {f.name: with_room(f.dataType, f"{pointer}/{f.name}") for f in declared}
+        return struct_of(**fields, **({_GATHERED: _FIELDS} if pointer in _RECORDS_AT else {}))
 
+    return with_room(listed_schema(tables), "").add(_SHAPE, discovery.SHAPE)
 
-def find_added(
-    parsed: DataFrame, tables: Sequence[str], keep_whole: Sequence[str] = ()
-) -> list[AddedField]:
-    """The fields that the documents in column `json` add to the tables.
+
+def gather_added(tables: Sequence[str], keep_whole: Collection[str], document: dict) -> None:
+    """For `parse_documents`: give each record its filled added fields, and the document their shape.
 
     An added object whose pointer is in `keep_whole` is one field, given as JSON.
     """
-    wanted = [records for records in _RECORDS if records.table in tables]
-    closed = [*(variants.pointer_to(path_of(name)) for name in _INNER_LISTS), *keep_whole]
-    leaves = find_leaves(parsed, F.concat(*map(_roots, wanted)), closed)
-    return [field for leaf in leaves if (field := _as_added(leaf))]
-
-
-def name_columns(added: Sequence[AddedField], known: ColumnNames | None = None) -> ColumnNames:
-    """The `known` names, and one for each new field that no other column of its table has."""
-    names = dict(known or {})
-    for table, listed in _LISTED_COLUMNS.items():
-        taken = [*listed, *(name for (owner, _), name in names.items() if owner == table)]
-        new = [field for field in added if field.records.table == table and field.key not in names]
-        given = distinct_names([*taken, *(field.path_name() for field in new)])
-        names.update(zip((field.key for field in new), given[len(taken) :]))
-    return names
-
-
-def wide_table(
-    parsed: DataFrame,
-    table: str,
-    added: Sequence[AddedField],
-    names: ColumnNames,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """One of `wide.TABLES` for the documents in column `json`, followed by its added columns."""
-    own = [field for field in added if field.records.table == table]
-    holders = dict.fromkeys(field.leaf.steps[: field.depth] for field in own)
-    stand_ins = {steps: f"{_STAND_IN}{number}" for number, steps in enumerate(holders)}
-    parts = [records.steps for records in _RECORDS if records.table == table]
-    schema = keep_paths(DOCUMENT, [*parts, *map(path_of, wide.PLANE_ANCESTORS)])
-    rows = wide.TABLES[table](as_documents(parsed, schema, stand_ins), keep)
-
-    listed = [name for name in rows.columns if _STAND_IN not in name]
-    held = {name[name.index(_STAND_IN) :]: name for name in rows.columns if _STAND_IN in name}
-
-    def column(field: AddedField) -> Column:
-        holder = F.col(quoted(held[stand_ins[field.leaf.steps[: field.depth]]]))
-        text = field.leaf.read(holder, field.depth)
-        return clean_text(text) if field.records.cleaned else text
-
-    flat = rows.select(*map(quoted, listed), *map(column, own))
-    return flat.toDF(*listed, *(names[field.key] for field in own))
-
-
-def _roots(records: _Records) -> Column:
-    """The members of all such lists in a document, skipping lists that plainly add nothing."""
-    steps = records.steps
-    is_list = [isinstance(type_at(DOCUMENT, steps[:n]), ArrayType) for n in range(len(steps))]
-    skeleton: DataType = VariantType()
-    for step, in_list in zip(reversed(steps), reversed(is_list)):
-        skeleton = struct_of(**{step: skeleton})
-        skeleton = ArrayType(skeleton) if in_list else skeleton
-    lists = F.array(F.col("json").try_cast(skeleton))
-    for step, in_list in zip(steps, is_list):
-        lists = (concat_all(lists) if in_list else lists)[step]
-
-    plain = rf"\A{_listed_shape(type_at(DOCUMENT, steps))}\z"
-
-    def unless_plain(items: Column) -> Column:
-        return F.when(~F.schema_of_variant(items).rlike(plain), items.try_cast("array<variant>"))
-
-    return variants.roots(flat_map(lists, unless_plain), variants.pointer_to(steps))
-
-
-def _listed_shape(listed: DataType) -> str:
-    """A pattern for what `schema_of_variant` says of a value that has no unlisted key."""
-    if isinstance(listed, ArrayType):
-        return f"(?:VOID|STRING|ARRAY<{_listed_shape(listed.elementType)}>)"
-    if isinstance(listed, StructType):
-        fields = (f"{key}: {_listed_shape(listed[key].dataType)}" for key in sorted(listed.names))
-        return f"(?:VOID|STRING|OBJECT<{''.join(f'(?:{field}(?:, )?)?' for field in fields)}>)"
-    return r"[A-Z]+(?:\(\d+,\d+\))?(?=, |>)"
-
-
-def _as_added(leaf: Leaf) -> AddedField | None:
-    """The leaf as a field of its records; None if it is listed or lies inside a listed value."""
-    records = next(r for r in _RECORDS if list(leaf.steps[: len(r.steps)]) == r.steps)
-    listed = type_at(DOCUMENT, records.steps).elementType
-    for depth, step in enumerate(leaf.steps[len(records.steps) :], len(records.steps) + 1):
-        if not isinstance(listed, StructType):
-            break
-        if step not in listed.names:
-            always_null = records.cleaned and not leaf.is_column()
-            return None if always_null else AddedField(records, leaf, depth)
-        listed = listed[step].dataType
-    return None
+    shape = set()
+    for pointer, records in _RECORDS_AT.items():
+        declared = type_at(DOCUMENT, records.steps).elementType
+        for record in _members_at(document, records.steps) if records.table in tables else []:
+            filled = {}
+            for place, value in _unlisted_leaves(record, declared, pointer, keep_whole):
+                if value == {} and place not in keep_whole:
+                    shape.add((place, discovery.EMPTY_OBJECT))
+                elif value is None or value in records.missing:
+                    shape.add((place, discovery.ABSENT))
+                else:
+                    shape.add((place, discovery.TEXT))
+                    filled[place] = exact.as_text(value)
+            record[_GATHERED] = filled or None
+    document[_SHAPE] = [{"pointer": place, "kind": kind} for place, kind in sorted(shape)]
+
+
+def sparse_table(documents: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One of `wide.TABLES`, followed by `ADDED`: each row's filled added fields by their pointers."""
+    rows = wide.TABLES[table](documents, keep)
+    gathered = [name for name in rows.columns if name.endswith(_GATHERED)]
+    none = F.create_map().cast(_FIELDS)
+    added = F.map_concat(none, *(F.coalesce(quoted(name), none) for name in gathered))
+    return rows.withColumn(ADDED, added).drop(*gathered)
+
+
+def new_entries(documents: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """The catalog rows for the fields that the documents add, and that `catalog` does not have yet.
+
+    A row has `table_name`, `field_path`, a `column_name` that no other column of that table has in
+    any case, and the `position` of that column among the added ones. A table's names are its CSV
+    header, which every file repeats, so one task gives them out.
+    """
+    if _SHAPE not in documents.columns:
+        documents = documents.limit(0).withColumn(_SHAPE, F.lit(None).cast(discovery.SHAPE))
+    places = discovery.places_in(documents, _SHAPE).withColumn("taken", F.lit(None).cast(_TEXT))
+    if catalog is not None:
+        known = named(pointer="field_path", kind=F.lit(discovery.TEXT), taken="column_name")
+        places = stack([places, catalog.select(*known)])
+    below = F.col("pointer").startswith
+    table = F.coalesce(*(F.when(below(f"{at}/"), own.table) for at, own in _RECORDS_AT.items()))
+    return places.withColumn("table", table).groupBy("table").applyInArrow(_name_columns, _ENTRY)
+
+
+def entries_of(catalog: DataFrame, table: str) -> DataFrame:
+    """A table's rows of the catalog."""
+    return catalog.where(F.col("table_name") == table)
+
+
+def _members_at(document: dict, steps: Sequence[str]) -> list[dict]:
+    """The objects at the end of a listed path. A value of the wrong type leads nowhere."""
+    owners, declared = [document], DOCUMENT
+    for step in steps:
+        values, declared = [owner.get(step) for owner in owners], declared[step].dataType
+        if isinstance(declared, ArrayType):
+            values = [member for value in values for member in exact.members(value)]
+            declared = declared.elementType
+        owners = [value for value in values if isinstance(value, dict)]
+    return owners
+
+
+def _unlisted_leaves(
+    owner: dict, declared: StructType, pointer: str, closed: Collection[str]
+) -> Iterator[tuple[str, object]]:
+    """The leaves under the unlisted keys of an object, and of the listed objects within it."""
+    for key, value in owner.items():
+        if key not in declared.names:
+            yield from exact.leaves(value, pointer + exact.pointer_to([key]), closed)
+        elif isinstance(value, dict) and isinstance(inner := declared[key].dataType, StructType):
+            yield from _unlisted_leaves(value, inner, f"{pointer}/{key}", closed)
+
+
+def _name_columns(places: pa.Table) -> pa.Table:
+    pointers, kinds, taken = (places[name].to_pylist() for name in ("pointer", "kind", "taken"))
+    table = places["table"][0].as_py()
+    known = {pointer: name for pointer, name in zip(pointers, taken) if name is not None}
+    found = (leaf.steps for leaf in discovery.leaves_among(zip(pointers, kinds)))
+    new = [steps for steps in found if exact.pointer_to(steps) not in known]
+    reserved = [*_LISTED_COLUMNS[table], *known.values()]
+    names = distinct_names([*reserved, *map(_path_name, new)])[len(reserved) :]
+    entries = [
+        (table, exact.pointer_to(steps), name, position)
+        for position, (steps, name) in enumerate(zip(new, names), len(known))
+    ]
+    return pa.table(pa.RecordBatch.from_struct_array(pa.array(entries, to_arrow_type(_ENTRY))))
+
+
+def _path_name(steps: tuple[str, ...]) -> str:
+    """The name that an added field's column has unless that is taken."""
+    records = next(own for own in _RECORDS if list(steps[: len(own.steps)]) == own.steps)
+    return flat_name([records.prefix or flat_name(records.steps), *steps[len(records.steps) :]])

@@ -1,6 +1,7 @@
 """Small files and listings on whichever Hadoop file system a path names."""
 
 import re
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -32,14 +33,30 @@ class Location:
         joined = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
-    def read_text(self) -> str:
-        """The whole text of a small file."""
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """Each file's name, time in microseconds and size, fetched in pages as they are needed."""
+        entries = self._fs.listStatusIterator(self._path)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName(), entry.getModificationTime() * 1000, entry.getLen()
+
+    def read_bytes(self) -> bytes:
+        """The whole content of a small file."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def lines(self) -> Iterator[str]:
+        """The lines of a text file, read as they are needed."""
+        io = self._jvm.java.io
+        reader = io.BufferedReader(io.InputStreamReader(self._fs.open(self._path), "UTF-8"))
+        try:
+            yield from iter(reader.readLine, None)
+        finally:
+            reader.close()
+
     def create_text(self, text: str) -> None:
         """Create a small file, so that readers find either all of it or no file."""
         draft = self._path.suffix(".draft")
@@ -51,6 +68,12 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def rename(self, name: str) -> None:
+        """Give the file another name within its folder."""
+        target = self._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), name)
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise FileExistsError(target.toString())
+
     def remove(self) -> None:
         """Remove the folder and all that it holds."""
         self._fs.delete(self._path, True)

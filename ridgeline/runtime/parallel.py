@@ -1,7 +1,8 @@
-"""Running several Spark actions side by side."""
+"""Running several Spark actions side by side, so that one job's last tasks leave no core idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,13 +12,20 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run an action per item at the same time, so that one job's last tasks leave no core idle.
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts an action on its arguments. The block ends when all have ended.
 
-    If an action fails, the others finish before its error is raised.
+    An action may wait for the result of any that was started before it.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
+
+
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run an action per item. If one fails, the others finish before its error is raised."""
+    with side_by_side(spark) as start:
+        running = [start(action, item) for item in items]
         return [job.result() for job in running]

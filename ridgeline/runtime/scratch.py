@@ -43,6 +43,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new Parquet table and read that, which skips the columns not needed."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder for tables that are only needed inside the `with` block."""

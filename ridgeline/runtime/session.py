@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.ridgeline.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.ridgeline.maxBroadcastBytes"
+RETAINED_COMMITS = "spark.ridgeline.retainedCommits"
 LAST_KEY_COUNTS = "spark.sql.variant.allowDuplicateKeys"
 
 DEFAULTS = {
@@ -37,6 +38,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def retained_commits(spark: SparkSession) -> int:
+    """How many of an output folder's last commits stay readable, the current one included."""
+    return max(int(spark.conf.get(RETAINED_COMMITS, "20")), 1)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

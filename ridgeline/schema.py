@@ -87,6 +87,7 @@ FIELDS = {
     "date_created": Field(ROOT, "dateCreated", Kind.TEXT),
     "version": Field(ROOT, "version", Kind.TEXT),
     "source_id": Field(ROOT, "externalSiteModelSourceId", Kind.TEXT),
+    "site_obstructions": Field(ROOT, OBSTRUCTIONS),
     "is_primary_building": Field(BUILDINGS, "isPrimaryBuilding"),
     "total_roof_area": Field(BUILDINGS, "totalRoofArea", Kind.MEASURE),
     "building_outline": Field(BUILDINGS, "polygon.exteriorRing.edges"),

@@ -1,79 +1,91 @@
 """Finding the fields that site files really have, at any width and depth.
 
 Spark's own inference does not do here: one "None" in place of a list turns that list, and all
-below it, into text for every file.
+below it, into text for every file. Instead each document or record carries its shape, the sorted
+list of its leaves' pointers and kinds. Senders have few shapes, so each is taken apart only once.
 """
 
+import sys
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType
 
-from ridgeline.functions import variants
-from ridgeline.functions.values import is_marker
+from ridgeline.functions.values import MARKERS
+from ridgeline.schema import struct_of
+from ridgeline.sources import exact
 
-_PLAIN_TYPES = {
-    frozenset({"boolean"}): "boolean",
-    frozenset({"integer"}): "bigint",
-    frozenset({"number"}): "double",
-    frozenset({"integer", "number"}): "double",
-}
+SHAPE = ArrayType(struct_of(pointer=StringType(), kind=StringType()))
+
+# The kinds of leaf that hold no value, and the one that stands for any value not named below.
+ABSENT, EMPTY_OBJECT, TEXT = "absent", "empty object", "text"
+
+# Each type with the kinds that it holds without loss.
+_TYPES = (
+    (BooleanType(), {"boolean"}),
+    (LongType(), {"integer", "large integer"}),
+    (DoubleType(), {"integer", "fraction"}),
+)
+_DOUBLE_DIGITS = 17
 
 
 class Leaf(NamedTuple):
-    """A place where some record holds a plain value or a list."""
+    """A place that needs a column."""
 
     steps: tuple[str, ...]
     kinds: frozenset[str]
-    """The kinds of value met there, leaving out nulls and markers."""
-    also_opened: bool
-    """Whether other records hold an object there, whose fields are leaves of their own."""
-
-    def is_column(self) -> bool:
-        """Whether it is more than a marker in place of an object."""
-        return bool(self.kinds) or not self.also_opened
+    """The kinds of value met there, leaving out nulls, markers and objects."""
 
-    def narrowest_type(self) -> str:
+    def narrowest_type(self) -> DataType:
         """The type that holds all its values; mixed values are text."""
-        return _PLAIN_TYPES.get(self.kinds, "string")
+        fitting = (data_type for data_type, held in _TYPES if self.kinds and self.kinds <= held)
+        return next(fitting, StringType())
+
+
+def kind_of(value: object, markers: Sequence[str] = MARKERS) -> str:
+    """What a shape says of one of `exact.leaves`."""
+    if isinstance(value, exact.Token):
+        return _kind_of_number(value)
+    if value is None or value in markers:
+        return ABSENT
+    return "boolean" if isinstance(value, bool) else EMPTY_OBJECT if value == {} else TEXT
 
-    def read(self, holder: Column, depth: int, data_type: str = "string") -> Column:
-        """Its value, from the variant that its first `depth` steps lead to."""
-        rest = self.steps[depth:]
-        value = variants.value_at(holder, rest, data_type)
-        if self.also_opened:
-            return F.when(variants.value_at(holder, rest, "struct<>").isNull(), value)
-        return value
 
+def places_in(rows: DataFrame, shape: str) -> DataFrame:
+    """Each `pointer` and `kind` that occurs in a column of shapes, once.
 
-def find_leaves(rows: DataFrame, roots: Column, closed: Sequence[str] = ()) -> list[Leaf]:
-    """Every leaf below the rows' `variants.roots`, in order of their steps.
+    Equal shapes collapse before the shuffle, and only the different ones are unnested.
+    """
+    return rows.select(shape).distinct().select(F.inline(shape)).distinct()
+
+
+def leaves_among(places: Iterable[tuple[str, str]]) -> list[Leaf]:
+    """The columns that some `places_in` call for, in order of their steps.
 
-    An object is a leaf only where its pointer is among the `closed`. Each task reduces its rows to
-    their different places first, so that one row per column of the result is collected.
+    A null or a marker gets none where other records have an object, which it merely stands for.
     """
-    value, json_type = F.col("value"), F.col("json_type")
-    text = value.try_cast("string")
-    # A whole number that overflows counts as text, which keeps its digits.
-    number = (
-        F.when(F.schema_of_variant(value) == "BIGINT", "integer")
-        .when(text.rlike(r"\A-?\d{19,}\z"), "string")
-        .otherwise("number")
-    )
-    kind = (
-        F.when(json_type == "number", number)
-        .when((json_type == "string") & is_marker(text), "marker")
-        .when((json_type == "object") & F.col("opens"), "opened")
-        .otherwise(json_type)
-    )
-    values = rows.select(F.inline(variants.descendants(roots, closed=closed)))
-    places = defaultdict(set)
-    for pointer, found in values.select("place", kind).distinct().collect():
-        places[variants.steps_in(pointer)].add(found)
-    return [
-        Leaf(steps, frozenset(kinds - {"null", "marker", "opened"}), "opened" in kinds)
-        for steps, kinds in sorted(places.items())
-        if kinds - {"null"} != {"opened"}
-    ]
+    kinds = defaultdict(set)
+    for pointer, kind in places:
+        kinds[exact.steps_in(pointer)].add(kind)
+    ordered, leaves = sorted(kinds), []
+    for steps, following in zip(ordered, [*ordered[1:], ()]):
+        is_object = EMPTY_OBJECT in kinds[steps] or following[: len(steps)] == steps
+        filled = frozenset(kinds[steps] - {ABSENT, EMPTY_OBJECT})
+        if filled or not is_object:
+            leaves.append(Leaf(steps, filled))
+    return leaves
+
+
+def _kind_of_number(token: str) -> str:
+    """A number that neither a long nor a double holds counts as text, which keeps it as it is."""
+    magnitude = abs(float(token))
+    if token.lstrip("-").isdigit():
+        if magnitude < 2**53:
+            return "integer"
+        return "large integer" if magnitude <= 2**63 and -(2**63) <= int(token) < 2**63 else TEXT
+    digits = token.lower().partition("e")[0].replace(".", "").strip("-0")
+    in_range = not digits or sys.float_info.min <= magnitude <= sys.float_info.max
+    return "fraction" if in_range and len(digits) <= _DOUBLE_DIGITS else TEXT

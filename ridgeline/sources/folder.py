@@ -5,40 +5,54 @@ colon. So the folder is listed into a table, and tasks read the files with Arrow
 """
 
 import math
-from collections.abc import Iterator
+import os
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.runtime.filesystem import Location, arrow_filesystem
-from ridgeline.runtime.scratch import checkpoint
+from ridgeline.runtime.scratch import fresh_folder, stage
+
+PAGE_FILES = 100_000
 
 _LISTED = pa.schema(
     {"file_name": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "bytes": pa.int64()}
 )
+_LISTED_ROW = "file_name string, landed_at timestamp, bytes long"
 _FILES_PER_TASK = 4096
 _BYTES_PER_TASK = 128 * 2**20
 _BYTES_PER_BATCH = 16 * 2**20
 
 
-def read_folder(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_folder(spark: SparkSession, input_dir: str, listing_dir: str | None = None) -> DataFrame:
     """One row per file, empty ones too: `file_name`, `landed_at` and `content`."""
-    return read_listed(list_folder(spark, input_dir), input_dir)
+    return read_listed(list_folder(spark, input_dir, listing_dir), input_dir)
 
 
-def list_folder(spark: SparkSession, input_dir: str) -> DataFrame:
+def list_folder(
+    spark: SparkSession, input_dir: str, listing_dir: str | None = None, page: int = PAGE_FILES
+) -> DataFrame:
     """The `file_name`, `landed_at` and `bytes` of the files that are in the folder now.
 
-    An executor writes the listing to the shared folder, so later steps all see the same files.
+    They go to a new table in `listing_dir`, by default in the shared folder, so that later steps
+    all see the same files. No more than a `page` of them is held at once. A task lists a mounted
+    folder. Any other is paged by Hadoop's client on the driver, since Arrow's list all at once.
     """
-    folder = Location(spark, input_dir)
+    folder, table = Location(spark, input_dir), listing_dir or fresh_folder(spark, "listing")
     if not folder.exists():
         raise FileNotFoundError(input_dir)
-    columns = "file_name string, landed_at timestamp, bytes long"
-    return checkpoint(spark.range(0, 1, 1, 1).mapInArrow(partial(_list, folder.uri()), columns))
+    if folder.uri().startswith("file:"):
+        scan = partial(_list_mounted, arrow_filesystem(folder.uri())[1], page)
+        return stage(spark.range(1, numPartitions=1).mapInArrow(scan, _LISTED_ROW), table)
+    for files in _pages(folder.files(), page):
+        rows = spark.createDataFrame(pa.table(files), _LISTED_ROW)
+        rows.coalesce(1).write.parquet(table, mode="append")
+    return spark.read.schema(_LISTED_ROW).parquet(table)
 
 
 def read_listed(listing: DataFrame, input_dir: str) -> DataFrame:
@@ -54,11 +68,23 @@ def read_listed(listing: DataFrame, input_dir: str) -> DataFrame:
     return read.withColumn("content", F.col("content").cast("string"))
 
 
-def _list(folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = arrow_filesystem(folder)
-    files = [entry for entry in store.get_file_info(fs.FileSelector(root)) if entry.is_file]
-    columns = [[getattr(entry, name) for entry in files] for name in ("base_name", "mtime", "size")]
-    yield from pa.table(columns, schema=_LISTED).to_batches(_FILES_PER_TASK)
+def _pages(files: Iterable[tuple[str, int, int]], size: int) -> Iterator[pa.RecordBatch]:
+    """The files in batches, of which only the last is not full and may be empty."""
+    files, page = iter(files), None
+    while page is None or len(page) == size:
+        page = pa.array(list(islice(files, size)), pa.struct(_LISTED))
+        yield pa.RecordBatch.from_struct_array(page)
+
+
+def _list_mounted(root: str, page: int, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def files() -> Iterator[tuple[str, int, int]]:
+        for entry in os.scandir(root):
+            # A file may be taken away between being listed and being looked at.
+            with suppress(FileNotFoundError):
+                if entry.is_file():
+                    yield entry.name, entry.stat().st_mtime_ns // 1000, entry.stat().st_size
+
+    return _pages(files(), page)
 
 
 def _read(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,12 @@
 """Turning the text of site files into typed documents, and deciding which can be processed.
 
-The text is parsed once, into a variant, and everything else is cast from that. Such a cast is
-local: a value of the wrong type nulls that field alone.
+The text is parsed in the JVM, into a variant, and the document is cast from that. Such a cast is
+local: a value of the wrong type nulls that field alone. Only the files that a variant cannot hold
+faithfully, or whose unlisted fields are wanted, take a second route to the same type, through
+`exact`. One rule then judges them all.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +15,19 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DoubleType,
+    MapType,
     StringType,
     StructType,
     VariantType,
 )
 
 from ridgeline.functions import variants
-from ridgeline.functions.lists import has_members, members
+from ridgeline.functions.lists import bound_to, has_members, members
 from ridgeline.functions.values import SUPPORTED_VERSIONS, is_supported
-from ridgeline.operators.columns import evaluate_once
+from ridgeline.operators.columns import evaluate_once, quoted
 from ridgeline.runtime.session import LAST_KEY_COUNTS
 from ridgeline.schema import BUILDINGS, DOCUMENT, PLANES, path_of, struct_of, type_at
+from ridgeline.sources import exact
 
 MALFORMED = "malformed_json"
 
@@ -35,10 +39,11 @@ _CHECKED = struct_of(
     ),
 )
 
-# A variant holds a whole number of over 38 digits as a float. This finds each such number, with all
-# since the one before: strings, other numbers and punctuation.
-_OVERLONG = r"-?[1-9]\d{38,}+(?![.eE]|\s*+:)"
-_UP_TO_OVERLONG = rf'\G((?:"(?:[^"\\]|\\.)*+"|[^"\d-]|(?!{_OVERLONG})[-+.\deE]++)*+)({_OVERLONG})'
+# No shorter file can exceed a limit of Spark's parser, of which the lowest is a number's length.
+_WITHIN_ALL_LIMITS = 1000
+# A variant holds a whole number of over 38 digits as a float.
+_OVERLONG_NUMBER = r"\d{39}"
+_PLAIN_VALUE = r'"(?:[^"\\]++|\\.)*+"|[\w.+-]{1,38}+'
 
 
 class InvalidDocumentError(Exception):
@@ -53,67 +58,62 @@ class InvalidDocumentError(Exception):
         self.reason = reason
 
 
-def parse_json(files: DataFrame, keep_digits: bool = True) -> DataFrame:
-    """Add `json`: the `content` as a variant, or null unless it is exactly one JSON object.
+def parse_json(files: DataFrame, skip: Column | bool = False) -> DataFrame:
+    """Add `json`: the `content` as a variant, or null unless Spark reads it as one JSON object.
 
-    The last of a repeated key counts, for which a session setting is turned on. With `keep_digits`,
-    a whole number too long for a variant is read as a string of its digits.
+    The last of a repeated key counts, for which a session setting is turned on. Files that meet
+    `skip` are not parsed.
     """
     files.sparkSession.conf.set(LAST_KEY_COUNTS, "true")
-    text = content = F.col("content")
-    if keep_digits:
-        quoted = F.regexp_replace(content, _UP_TO_OVERLONG, '$1"$2"')
-        text = F.when(content.rlike(r"\d{39}"), quoted).otherwise(content)
     # Spark's parsers stop after the first value. In the list "[<content>,<its hash>]", the hash
     # comes second only if the content was exactly one value.
-    seal = F.xxhash64(content)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    rows = evaluate_once(files, _sealed=F.try_parse_json(sealed))
+    seal = F.xxhash64("content")
+    sealed = F.concat(F.lit("["), "content", F.lit(","), seal.cast("string"), F.lit("]"))
+    rows = evaluate_once(files, _sealed=F.when(~F.lit(skip), F.try_parse_json(sealed)))
     is_one_object = (
         (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
         & F.try_variant_get("_sealed", "$[0]", "struct<>").isNotNull()
-        & F.is_valid_utf8(content)
+        & F.is_valid_utf8("content")
     )
     value = F.when(is_one_object, F.try_variant_get("_sealed", "$[0]", "variant"))
     return evaluate_once(rows, json=value).drop("_sealed")
 
 
-def judge(parsed: DataFrame, versions: Sequence[str] = SUPPORTED_VERSIONS) -> DataFrame:
-    """Add to `parse_json` the `reason` and `detail` of each file's first defect, or nulls."""
-    rows = evaluate_once(parsed, _checked=F.col("json").try_cast(_CHECKED))
-    return rows.withColumn("_defect", _first_defect(versions)).select(*parsed.columns, "_defect.*")
+def may_exceed_limits() -> Column:
+    """After `parse_json`: whether a file was refused that could yet be valid."""
+    return F.col("json").isNull() & (F.octet_length("content") > _WITHIN_ALL_LIMITS)
 
 
-def as_documents(
-    parsed: DataFrame,
+def parse_documents(
+    files: DataFrame,
     schema: StructType = DOCUMENT,
-    extra: Mapping[tuple[str, ...], str] | None = None,
+    versions: Sequence[str] = SUPPORTED_VERSIONS,
+    amend: Callable[[dict], None] | None = None,
 ) -> DataFrame:
-    """Replace the column `json` by the document's fields. A narrower schema is cheaper.
+    """The files with the `reason` and `detail` of their first defect, and their document fields.
 
-    `extra` maps the paths of further keys, each within a struct of the schema, to the names under
-    which that struct gets them, as variants.
+    A narrower schema is cheaper. `amend` is given each document that has an unlisted key, as
+    `exact` reads it, and may fill in fields that the schema has beyond those of a document.
     """
-    as_text = F.col("json").try_cast(_cast_type(schema, (), extra or {}, final=False))
-    document = as_text.try_cast(_cast_type(schema, (), extra or {}, final=True))
-    kept = [name for name in parsed.columns if name != "json"]
-    rows = evaluate_once(parsed, _document=document).select(*kept, "_document.*")
-    if type_at(schema, path_of("is_primary_building")) is None:
-        return rows
-    site = F.col("siteModel").withField("buildings", F.transform(BUILDINGS, _with_boolean_flag))
-    return rows.withColumn("siteModel", site)
-
-
-def parse_documents(
-    files: DataFrame, schema: StructType = DOCUMENT, versions: Sequence[str] = SUPPORTED_VERSIONS
-) -> DataFrame:
-    """The files with the `reason` and `detail` of their first defect, and their document fields."""
-    return as_documents(judge(parse_json(files), versions), schema)
+    # Numbers are first read as text, because a direct cast would turn `true` into 1.
+    as_text = _retyped(schema, {DoubleType(): StringType()})
+    unusual = F.col("content").rlike(_OVERLONG_NUMBER) if len(schema) else F.lit(False)
+    if amend:
+        unusual = ~F.col("content").rlike(rf"\A\s*+{_only_listed_keys(DOCUMENT)}")
+    rows = parse_json(evaluate_once(files, _unusual=unusual), skip=F.col("_unusual"))
+    chosen = F.col("_unusual") | may_exceed_limits()
+    rows = rows.withColumn("_exact", _read_exactly(chosen, as_text, amend))
+
+    rows = evaluate_once(rows, _checked=F.coalesce("_exact.checked", _cast_variant(_CHECKED)))
+    rows = rows.withColumn("_defect", _first_defect(versions))
+    document = F.coalesce("_exact.document", _cast_variant(as_text)).try_cast(schema)
+    rows = evaluate_once(rows, _document=document)
+    return rows.select(*map(quoted, files.columns), "_defect.*", "_document.*")
 
 
 def validate(files: DataFrame, versions: Sequence[str] = SUPPORTED_VERSIONS) -> DataFrame:
     """The files with `reason` and `detail` added, reading no more of them than that takes."""
-    return judge(parse_json(files, keep_digits=False), versions).drop("json")
+    return parse_documents(files, StructType(), versions)
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -162,26 +162,67 @@ def _first_defect(versions: Sequence[str]) -> Column:
     )
 
 
-def _with_boolean_flag(building: Column) -> Column:
-    # A direct cast would also read texts such as "yes" or "0" as booleans.
-    flag = building["isPrimaryBuilding"]
-    is_boolean = variants.json_type(flag) == "boolean"
-    return building.withField("isPrimaryBuilding", F.when(is_boolean, flag.try_cast("boolean")))
+def _cast_variant(schema: StructType) -> Column:
+    """The column `json` in a schema whose plain fields are text, or the buildings' flag."""
+    document = F.col("json").try_cast(_retyped(schema, {BooleanType(): VariantType()}))
+    if type_at(schema, path_of("is_primary_building")) is None:
+        return document
 
+    def with_flag(building: Column) -> Column:
+        # A direct cast would also read texts such as "yes" or "0" as booleans.
+        flag = building["isPrimaryBuilding"]
+        is_boolean = variants.json_type(flag) == "boolean"
+        return building.withField("isPrimaryBuilding", F.when(is_boolean, flag.try_cast("boolean")))
 
-def _cast_type(
-    declared: DataType, path: tuple[str, ...], extra: Mapping[tuple[str, ...], str], final: bool
-) -> DataType:
-    """The type for the first or the `final` of two casts.
+    def with_flags(whole: Column) -> Column:
+        return whole.withField(BUILDINGS, F.transform(whole["siteModel"]["buildings"], with_flag))
 
-    Numbers are first read as text, because a direct cast would turn `true` into 1.
-    """
+    return bound_to(document, with_flags)
+
+
+def _read_exactly(
+    chosen: Column, schema: StructType, amend: Callable[[dict], None] | None
+) -> Column:
+    """For the chosen files, what `_cast_variant` is for the others: `checked` and `document`."""
+
+    def read(document: dict) -> dict:
+        if amend:
+            amend(document)
+        return {"checked": _conformed(document, _CHECKED), "document": _conformed(document, schema)}
+
+    both = struct_of(checked=_CHECKED, document=schema)
+    return exact.per_object(F.when(chosen, F.col("content")), read, both)
+
+
+def _conformed(value: object, declared: DataType) -> object:
+    kind = type(declared)
+    if kind is StringType:
+        return exact.as_text(value)
+    if kind is StructType and isinstance(value, dict):
+        return {f.name: _conformed(value.get(f.name), f.dataType) for f in declared.fields}
+    if kind is ArrayType and isinstance(value, list):
+        return [_conformed(member, declared.elementType) for member in value]
+    return value if (kind, type(value)) in ((BooleanType, bool), (MapType, dict)) else None
+
+
+def _retyped(declared: DataType, changes: Mapping[DataType, DataType]) -> DataType:
     if isinstance(declared, ArrayType):
-        return ArrayType(_cast_type(declared.elementType, path, extra, final))
+        return ArrayType(_retyped(declared.elementType, changes))
     if isinstance(declared, StructType):
-        listed = {f.name: _cast_type(f.dataType, (*path, f.name), extra, final) for f in declared}
-        further = [name if final else at[-1] for at, name in extra.items() if at[:-1] == path]
-        return struct_of(**listed, **dict.fromkeys(further, VariantType()))
-    if isinstance(declared, BooleanType):
-        return VariantType()
-    return StringType() if isinstance(declared, DoubleType) and not final else declared
+        return struct_of(**{field.name: _retyped(field.dataType, changes) for field in declared})
+    return changes.get(declared, declared)
+
+
+def _only_listed_keys(listed: DataType) -> str:
+    """A pattern that valid JSON matches only if it has no unlisted key and no overlong number.
+
+    `schema_of_variant` would tell as much, but overflows the JVM's stack on a deep value.
+    """
+    if isinstance(listed, ArrayType):
+        (start, end), parts = "[]", [_only_listed_keys(listed.elementType)]
+    elif isinstance(listed, StructType):
+        start, end = "{}"
+        parts = [rf'"{f.name}"\s*+:\s*+{_only_listed_keys(f.dataType)}' for f in listed]
+    else:
+        return f"(?>{_PLAIN_VALUE})"
+    return rf"(?>\{start}\s*+(?:(?>{'|'.join(parts)})[\s,]*+)*+\{end}|{_PLAIN_VALUE})"

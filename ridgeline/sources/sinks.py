@@ -6,12 +6,22 @@ other folder with content is refused. Each writer returns a scan of what it wrot
 """
 
 import re
-
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridgeline.operators.columns import nested_to_json
+from ridgeline.operators.columns import nested_to_json, quoted
+from ridgeline.operators.sparse import Cells, as_lists, located_cells
 from ridgeline.runtime.filesystem import Location
+from ridgeline.runtime.side_tables import SideTable, side_table
 
 # Part files, markers, checksums and partition folders.
 _WRITTEN_BY_SPARK = re.compile(r"part-|[._]|\w+=")
@@ -29,17 +39,68 @@ _CSV = {
     "timestampFormat": _MICROSECONDS,
 }
 
+# Up to this many sparse fields are written as columns of Spark's own, which keeps them in the JVM.
+# Beyond it, planning those columns and searching the map for each would cost more than the data.
+_FEW_FIELDS = 64
+
+
+class WideCsv(NamedTuple):
+    """A written table: a scan of its leading columns, and how many columns it has in all."""
+
+    leading: DataFrame
+    width: int
+
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write CSV with a header. Nested values become JSON; null and "" both become empty fields."""
     flat, path = nested_to_json(rows), _table_path(rows.sparkSession, output_dir, name)
     flat.write.mode("overwrite").options(**_CSV, emptyValue="").csv(path)
-    return read_csv(rows.sparkSession, path, flat.schema)
-
+    return read_csv(rows.sparkSession, path, flat.schema, len(flat.schema))
+
+
+def write_sparse_csv(
+    rows: DataFrame, sparse: str, catalog: DataFrame, output_dir: str, name: str
+) -> WideCsv:
+    """`write_csv` at any width: the map of texts in column `sparse` is spread over many columns.
+
+    They follow the other columns. The `catalog` has a row for each: its key in the map as
+    `field_path`, its `column_name`, and a `position` to order them by. Other keys are left out.
+    Each task reads the catalog and assembles its own header and lines, so nothing is shuffled, and
+    neither the plan nor the driver grows with the width.
+    """
+    spark, flat = rows.sparkSession, nested_to_json(rows, keep=[sparse])
+    leading, entries = flat.drop(sparse), catalog.select("field_path", "column_name", "position")
+    first = entries.orderBy("position").limit(_FEW_FIELDS + 1).collect()
+    if len(first) <= _FEW_FIELDS:
+        spread = [F.col(quoted(sparse))[key].alias(column) for key, column, _ in first]
+        written = write_csv(flat.select(*map(quoted, leading.columns), *spread), output_dir, name)
+        return WideCsv(written.select(*map(quoted, leading.columns)), len(written.columns))
+
+    path = _table_path(spark, output_dir, name)
+    up_to_comma = F.struct(*map(quoted, leading.columns), F.lit(""))
+    start = F.to_csv(up_to_comma, {**_CSV, "emptyValue": ""})
+    # Without any partition, no task would write the header of an empty table.
+    no_rows = spark.range(1, numPartitions=1).where("id < 0").select(*[F.lit(None)] * 3)
+    parts = flat.select(start.alias("start"), *as_lists(sparse)).union(no_rows)
+    with side_table(entries) as shared:
+        lines = parts.mapInArrow(partial(_csv_lines, leading.columns, shared), "line string")
+        lines.write.mode("overwrite").text(path)
+    for part in Location(spark, path).names():
+        if part.endswith(".txt"):
+            Location(spark, f"{path}/{part}").rename(f"{part.removesuffix('.txt')}.csv")
+    width = len(leading.columns) + entries.count()
+    return WideCsv(read_csv(spark, path, leading.schema, width), width)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, width: int | None = None
+) -> DataFrame:
+    """Read a CSV table of any `width`, which is taken from its header unless it is given.
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read what `write_csv` wrote; without a schema, every column is text."""
-    return spark.read.options(**_CSV, multiLine=True).csv(path, schema=schema)
+    A schema names the leading columns, or all. Without one, every column is read, as text.
+    """
+    width = width or _header_width(spark, path)
+    return spark.read.options(**_CSV, multiLine=True, maxColumns=width + 1).csv(path, schema=schema)
 
 
 def write_json_lines(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -63,9 +124,14 @@ def write_parquet(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def marker_path(output_dir: str, name: str) -> str:
+    """The hidden file that marks a table's folder as this library's."""
+    return f"{output_dir}/.{name}.ridgeline"
+
+
 def _table_path(spark: SparkSession, output_dir: str, name: str) -> str:
     """The table's folder, claimed if it is new and checked to be replaceable if it is not."""
-    path, marker = f"{output_dir}/{name}", Location(spark, f"{output_dir}/.{name}.ridgeline")
+    path, marker = f"{output_dir}/{name}", Location(spark, marker_path(output_dir, name))
     claimed = marker.exists()
     for entry in Location(spark, path).names():
         if not (claimed and _WRITTEN_BY_SPARK.match(entry)):
@@ -73,3 +139,45 @@ def _table_path(spark: SparkSession, output_dir: str, name: str) -> str:
     if not claimed:
         marker.create_text(f"Ridgeline replaces {name} each time that it writes this table.\n")
     return path
+
+
+def _header_width(spark: SparkSession, path: str) -> int:
+    """At least the number of columns. The header ends with the line that balances its quotes."""
+    parts = (name for name, _, size in Location(spark, path).files() if size and name[0] not in "._")
+    part, commas, quotes = next(parts, None), 0, 0
+    for line in Location(spark, f"{path}/{part}").lines() if part else []:
+        commas, quotes = commas + line.count(","), quotes + line.count('"')
+        if quotes % 2 == 0:
+            break
+    return commas + 1
+
+
+def _csv_lines(
+    leading: Sequence[str], catalog: SideTable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    entries = pa.Table.from_batches(catalog.batches()).sort_by("position").combine_chunks()
+    names = pa.array([*leading, *entries["column_name"].to_pylist()])
+    header = [pa.record_batch({"line": [",".join(_csv_fields(names).to_pylist())]})]
+    for rows, cells in located_cells(batches, entries["field_path"].chunk(0)):
+        yield from header
+        header = []
+        yield pa.record_batch({"line": _continued(rows["start"], cells, len(entries) - 1)})
+    if TaskContext.get().partitionId() == 0:
+        yield from header
+
+
+def _continued(starts: pa.StringArray, cells: Cells, commas: int) -> pa.StringArray:
+    """Each line's start followed by so many `commas`, with its cells in their places among them."""
+    bounds = np.searchsorted(cells.row, np.arange(len(starts) + 1))
+    # How many commas come before each cell, in all the lines together.
+    reached = np.append(0, cells.row * commas + cells.column)
+    gaps = reached[1:] - np.maximum(reached[:-1], cells.row * commas)
+    tails = np.minimum(np.arange(1, len(bounds)) * commas - reached[bounds[1:]], commas)
+    pieces = pc.binary_join_element_wise(pc.binary_repeat(",", gaps), _csv_fields(cells.text), "")
+    middles = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), pieces), "")
+    return pc.binary_join_element_wise(starts, middles, pc.binary_repeat(",", tails), "")
+
+
+def _csv_fields(texts: pa.StringArray) -> pa.StringArray:
+    in_quotes = pc.binary_join_element_wise('"', pc.replace_substring(texts, '"', '""'), '"', "")
+    return pc.if_else(pc.match_substring_regex(texts, '[",\r\n]'), in_quotes, texts)

@@ -6,23 +6,30 @@ were, and its restart writes batch N again. One job writes to a folder at a time
 
 Rows of a keyed table carry a slot, which is a hash of their key. A loaded or compacted table has
 each slot in one file, and a lookup skips the row groups whose dictionary lacks all wanted slots.
+
+The last few commits are retained, for readers that are still on them. A folder that none of them
+names is removed by the store that wrote it. Those of earlier runs are only listed, by `obsolete`.
 """
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridgeline.operators.columns import stack
 from ridgeline.operators.joins import lookup_join, measured
 from ridgeline.runtime.filesystem import Location
+from ridgeline.runtime.session import retained_commits
 from ridgeline.schema import merge_types
-from ridgeline.sources.sinks import write_parquet
+from ridgeline.sources.sinks import marker_path, write_parquet
 
 _SLOT = "_slot"
 _SLOTS = 2**14
+_WITHDRAWN = "_withdrawn"
 
 
 class Batch:
@@ -32,13 +39,21 @@ class Batch:
         self._folder = folder
         self.number = number
         self.tables = dict(tables)
+        self.created: set[str] = set()
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and any new fields to its schema. Returns them as written."""
         return self._write(name, rows, None, self.tables.get(name))
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Add rows that supersede all earlier rows of their keys; nothing else is rewritten."""
+    def upsert(
+        self, name: str, rows: DataFrame, key: str, withdrawn: DataFrame | None = None
+    ) -> DataFrame:
+        """Add rows that supersede all earlier rows of their keys; nothing else is rewritten.
+
+        The keys in `withdrawn` lose their earlier rows too, even if they get no new ones.
+        """
+        if withdrawn is not None:
+            rows = stack([rows, withdrawn.select(key, F.lit(True).alias(_WITHDRAWN))])
         return self._write(name, rows, key, self.tables.get(name))
 
     def replace(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
@@ -54,14 +69,20 @@ class Batch:
     def _write(
         self, name: str, rows: DataFrame, key: str | None, earlier: dict | None
     ) -> DataFrame:
+        if earlier and earlier["key"] != key:
+            raise ValueError(f"{self._folder}/{name} is kept by another kind of job")
+        place = f"{self._folder}/{name}", f"batch={self.number}"
+        paths = "/".join(place), marker_path(*place)
+        if not any(Location(rows.sparkSession, path).exists() for path in paths):
+            self.created.add(name)
         slotted = rows.withColumn(_SLOT, _slot_of(key)) if key else rows
-        written = write_parquet(slotted, f"{self._folder}/{name}", f"batch={self.number}")
+        written = write_parquet(slotted, *place)
         batches, schema = [self.number], written.schema
         if earlier:
             batches = earlier["batches"] + batches
             schema = merge_types(StructType.fromJson(earlier["schema"]), schema)
         self.tables[name] = {"key": key, "batches": batches, "schema": schema.jsonValue()}
-        return written.drop(_SLOT)
+        return _visible(written)
 
 
 class TableStore:
@@ -72,6 +93,7 @@ class TableStore:
         self.folder = folder
         self._number = -1
         self._commit = {"tables": {}, "epoch": -1}
+        self._created: set[tuple[str, int]] = set()
 
     def has(self, name: str) -> bool:
         """Whether the table has been written."""
@@ -84,6 +106,8 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """A table's rows. The result is a snapshot, which later commits do not change.
 
+        It can be read for as long as its commit is retained.
+
         Where there were upserts, their keys mask the first batch, which as a rule is by far the
         largest and is not shuffled while those keys are few.
         """
@@ -93,7 +117,7 @@ class TableStore:
             changed = rows.where(F.col("batch") > first).groupBy(key)
             rows = lookup_join(rows, changed.agg(F.max("batch").alias("_latest")), [key])
             rows = rows.where(F.col("batch") == F.coalesce("_latest", "batch"))
-        return rows.drop("batch", "_latest", _SLOT)
+        return _visible(rows)
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a keyed table whose key occurs in `wanted`."""
@@ -105,14 +129,14 @@ class TableStore:
             rows = rows.where(f"{_SLOT} IN ({', '.join(map(str, slots or [-1]))})")
         rows = lookup_join(rows, keys, [key], "inner", size)
         rows = rows.withColumn("_latest", F.max("batch").over(Window.partitionBy(key)))
-        return rows.where(F.col("batch") == F.col("_latest")).drop("batch", "_latest", _SLOT)
+        return _visible(rows.where(F.col("batch") == F.col("_latest")))
 
     def compact(self, from_batches: int = 2) -> None:
         """Fold the batches of each table that has this many.
 
         A keyed table becomes one batch. Of any other, an old batch is left alone while it covers
         more commits than all later ones together, so that a row is rewritten only a logarithmic
-        number of times. The old folders stay where they are, for readers that are still on them.
+        number of times.
         """
         for name, table in self._last_commit()["tables"].items():
             if len(table["batches"]) < max(from_batches, 2):
@@ -134,6 +158,34 @@ class TableStore:
         commit = {"tables": batch.tables, "epoch": last["epoch"] if epoch is None else epoch}
         self._commit_file(batch.number).create_text(json.dumps(commit))
         self._number, self._commit = batch.number, commit
+        self._created |= {(name, batch.number) for name in batch.created}
+        self._expire()
+
+    def obsolete(self) -> list[str]:
+        """The batch folders that no retained commit names, which are safe to remove."""
+        stored = [
+            (name, int(found[1]))
+            for name in self._last_commit()["tables"]
+            for entry in Location(self.spark, f"{self.folder}/{name}").names()
+            if (found := re.fullmatch(r"batch=(\d+)", entry))
+        ]
+        return [f"{self.folder}/{name}/batch={n}" for name, n in self._unretained(stored)]
+
+    def _expire(self) -> None:
+        for name, number in self._unretained(self._created):
+            place = f"{self.folder}/{name}", f"batch={number}"
+            for path in ("/".join(place), marker_path(*place)):
+                Location(self.spark, path).remove()
+            self._created.remove((name, number))
+
+    def _unretained(self, batches: Iterable[tuple[str, int]]) -> list[tuple[str, int]]:
+        """A batch that has left a table never returns, so the oldest retained commit decides."""
+        oldest = self._number - retained_commits(self.spark) + 1
+        if oldest <= 0:
+            return []
+        tables = json.loads(self._commit_file(oldest).read_bytes())["tables"]
+        live = {(name, number) for name, table in tables.items() for number in table["batches"]}
+        return sorted(batch for batch in batches if batch[1] <= oldest and batch not in live)
 
     def _scan(self, name: str) -> tuple[DataFrame, dict]:
         table = self._last_commit()["tables"].get(name)
@@ -153,7 +205,7 @@ class TableStore:
             else:
                 stride //= 2
         if number != self._number:
-            self._commit = json.loads(self._commit_file(number).read_text())
+            self._commit = json.loads(self._commit_file(number).read_bytes())
             self._number = number
         return self._commit
 
@@ -161,6 +213,12 @@ class TableStore:
         return Location(self.spark, f"{self.folder}/_commits/{number}.json")
 
 
+def _visible(rows: DataFrame) -> DataFrame:
+    if _WITHDRAWN in rows.columns:
+        rows = rows.where(F.col(_WITHDRAWN).isNull())
+    return rows.drop("batch", "_latest", _SLOT, _WITHDRAWN)
+
+
 def _slot_of(key: str) -> Column:
     return F.pmod(F.hash(key), F.lit(_SLOTS))
 

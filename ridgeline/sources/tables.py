@@ -26,11 +26,13 @@ class DocumentTable:
 
     spark: SparkSession
     path: str
+    known_schema: StructType | None = None
+    """The schema, where the caller has it and no file needs to be opened for it."""
 
     @cached_property
     def schema(self) -> StructType:
         """The stored fields, spelled as in JSON, plus any document field the table lacks."""
-        return merge_types(DOCUMENT, self.spark.read.parquet(self.path).schema)
+        return self.known_schema or merge_types(DOCUMENT, self.spark.read.parquet(self.path).schema)
 
     def read(self, *parts: str) -> DataFrame:
         """All rows."""

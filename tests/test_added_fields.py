@@ -12,7 +12,7 @@ from ridgeline.jobs.export import ExportOptions, export_table
 from ridgeline.jobs.incremental import IncrementalExport
 from ridgeline.plans import open_schema, wide
 from ridgeline.schema import DOCUMENT, type_at
-from ridgeline.sources.store import TableStore
+from ridgeline.sources.sinks import read_csv
 from tests.compare import csv_rows, tuples
 from tests.documents import NOON, building, document, files_of, files_table, plane, polygon, square
 
@@ -85,7 +85,8 @@ def test_a_key_that_spells_a_listed_column_never_takes_it(spark, tmp_path):
         ("mountingPlanes", wide.SHORT_PLANE_NAMES["exterior_id"], ("X",)),
         ("obstructions", wide.SHORT_OBSTRUCTION_NAMES["edge_id"], ("Z", "Y")),
     ]:
-        rows = export_table(files_of(spark, clashing), str(tmp_path), name)
+        export_table(files_of(spark, clashing), str(tmp_path), name)
+        rows = read_csv(spark, str(tmp_path / name))
         found = rows.select(column, *(f"{column}_{n + 2}" for n in range(len(expected))))
         assert tuples(found) == [(f"e{n}", *expected) for n in range(1, 5)]
 
@@ -192,8 +193,8 @@ def test_the_batch_wise_exports_keep_every_column(
     monkeypatch.setattr(incremental, "fresh_folder", lambda *_: str(tmp_path))
     query(spark, sample_dir)
     for name, width in batch_run_widths.items():
-        stored = TableStore(spark, str(tmp_path)).read(name).drop("file_name", "landed_at")
-        assert len(stored.columns) == width
+        stored = IncrementalExport(spark, str(tmp_path)).table(name)
+        assert len(stored.drop("file_name", "landed_at").columns) == width
     assert batch_run_widths["mountingPlanes"] > len(wide.SHORT_PLANE_NAMES)
 
 

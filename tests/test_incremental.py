@@ -33,9 +33,7 @@ def test_a_restart_finishes_the_stopped_batch_and_redoes_no_other(spark, tmp_pat
     assert months == [date(2024, 12, 1)]
     finished = [("bad", "malformed_json", 0, 0, 0), ("dec", None, 4, 0, 4), ("nov", None, 17, 5, 4)]
     assert report(restarted) == finished
-    shades = restarted.store.read("mountingPlanes").select(
-        "siteModel_buildings_mountingPlanes_shade"
-    )
+    shades = restarted.table("mountingPlanes").select("siteModel_buildings_mountingPlanes_shade")
     assert tuples(shades.distinct()) == [("0.5",), (None,)]
 
     written = set(tmp_path.rglob("*"))

@@ -36,6 +36,9 @@ WITHIN_THE_ROW = [
     "usable_plane_area",
 ]
 
+# The second route of parsing, which is handed a file's text only under a condition.
+FOR_REFUSED_FILES = r"ArrowEvalPython \[read_files\(.*CASE WHEN .*isnull\(json#.*"
+
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -70,13 +73,19 @@ def test_a_scan_reads_only_the_named_parts_and_filters_versions(spark, sample_di
 def test_a_file_is_parsed_once_for_validation_and_flattening(spark):
     plan = plan_of(wide.wide_planes(accepted(parse_documents(files_of(spark, document())))))
     assert plan.count("parseJson") == 1
-    assert not re.search("Exchange|Join|Python|Arrow", plan)
+    assert not re.search("Exchange|Join|Python|Arrow", re.sub(FOR_REFUSED_FILES, "", plan, count=1))
+
+
+def test_the_fields_of_planes_are_walked_in_the_jvm(spark):
+    plan = plan_of(open_schema.list_plane_fields(files_of(spark, document())))
+    assert plan.count("parseJson") == 1
+    assert not re.search("Exchange|Python|Arrow", re.sub(FOR_REFUSED_FILES, "", plan, count=1))
 
 
-@pytest.mark.parametrize("look", [open_schema.list_plane_fields, open_schema.profile_paths])
-def test_json_of_unknown_shape_is_walked_in_the_jvm(spark, look):
-    plan = plan_of(look(files_of(spark, document())))
-    assert plan.count("parseJson") == 1 and not re.search("Python|Arrow", plan)
+def test_a_schema_profile_parses_once_and_shuffles_only_sums(spark):
+    plan = plan_of(open_schema.profile_paths(files_of(spark, document())))
+    assert plan.count("ArrowEvalPython") == plan.count("Exchange") == 1 and "parseJson" not in plan
+    assert "partial_sum" in plan.partition("Exchange")[2]
 
 
 def test_an_export_reads_each_file_once_even_when_strict(spark, tmp_path):
