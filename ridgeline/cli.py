@@ -12,6 +12,7 @@ from ridgeline.functions.values import SUPPORTED_VERSIONS
 from ridgeline.jobs import compaction, corrections, evolution, marts, rebuild, refresh, relational
 from ridgeline.jobs.export import ExportOptions, export_folder
 from ridgeline.jobs.incremental import IncrementalExport
+from ridgeline.jobs.sync import SyncedExport
 from ridgeline.ml import clusters, imputation
 from ridgeline.plans.entities import supported
 from ridgeline.plans.open_schema import flatten_files
@@ -19,6 +20,7 @@ from ridgeline.runtime.session import build_session
 from ridgeline.sources.folder import read_folder
 from ridgeline.sources.parsing import InvalidDocumentError
 from ridgeline.sources.sinks import write_csv, write_json_lines, write_parquet
+from ridgeline.sources.store import TableStore
 from ridgeline.sources.tables import archive, feed
 from ridgeline.streaming import deliveries, monitors
 from ridgeline.streaming.files import watch_folder
@@ -67,8 +69,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     if result is None:
         print("Nothing has arrived yet.")
-    else:
+    elif isinstance(result, DataFrame):
         result.show(truncate=40)
+    else:
+        sys.stdout.writelines(f"{line}\n" for line in result)
     return 0
 
 
@@ -108,6 +112,20 @@ def _evolve(spark: SparkSession, args: Arguments) -> DataFrame:
     return evolution.evolve_folder(spark, args.input_dir, args.output_dir, _export_options(args))
 
 
+def _sync(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep an export true to a folder whose files get overwritten or withdrawn."""
+    export = SyncedExport(spark, args.output_dir, _export_options(args))
+    changes = export.run_folder(args.input_dir)
+    if args.csv:
+        evolution.deliver(export)
+    return changes.groupBy("change_type").count()
+
+
+def _obsolete(spark: SparkSession, args: Arguments) -> list[str]:
+    """Name the batch folders of an output that are no longer needed, one per line."""
+    return TableStore(spark, args.output_dir).obsolete()
+
+
 def _rebuild(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn the tables of `build model` back into JSON documents."""
     return rebuild.rebuild(spark, args.model_dir, args.output_dir)
@@ -181,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     replay = command(_replay, "output_dir")
     watch = command(_watch, "input_dir", "output_dir")
     evolve = command(_evolve, "input_dir", "output_dir")
+    sync = command(_sync, "input_dir", "output_dir")
+    command(_obsolete, "output_dir")
     command(_rebuild, "model_dir", "output_dir")
     command(_compact, "input_dir", "output_dir")
     flatten = command(_flatten, "record_path", "input_dir", "output_dir")
@@ -190,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, "data_dir", targets=list(QUERIES))
     commands.add_parser("list", help="Name all queries.").set_defaults(run=None)
 
-    for sub in (export, resume, replay, watch, evolve):
+    for sub in (export, resume, replay, watch, evolve, sync):
         sub.add_argument(
             "--versions", nargs="+", default=SUPPORTED_VERSIONS, help="those to accept"
         )
@@ -199,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
             "--keep-whole", nargs="+", default=(), help="JSON Pointers of objects to leave as JSON"
         )
     export.add_argument("--strict", action="store_true", help="stop if any file is invalid")
+    sync.add_argument("--csv", action="store_true", help="also write the whole tables as CSV")
     for angle, usual in RECOMMENDED.items():
         export.add_argument(
             f"--{angle}", nargs=2, type=float, default=usual, metavar=("LOW", "HIGH")

@@ -51,6 +51,15 @@ def test_evolve_delivers_csv_and_rebuild_delivers_json(run, tmp_path):
     assert json.loads(text)["installationId"] == "i1"
 
 
+def test_sync_follows_an_overwritten_file_and_nothing_is_obsolete_yet(run, tmp_path, capsys):
+    assert run("sync IN OUT") == 0
+    (tmp_path / "IN" / "b.json").write_text(json.dumps(document()))
+    assert run("sync IN OUT --csv") == 0
+    assert len(csv_rows(tmp_path / "OUT" / "csv" / "mountingPlanes")) == 17 + 4
+    assert "changed" in capsys.readouterr().out
+    assert (run("obsolete OUT"), capsys.readouterr().out) == (0, "")
+
+
 def test_flatten_writes_any_record_path(run, tmp_path):
     assert run("flatten siteModel.obstructions IN OUT --ancestors installationId") == 0
     rows = csv_rows(tmp_path / "OUT" / "records")
