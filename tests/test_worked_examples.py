@@ -5,8 +5,6 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
-from ridgeline.catalog import QUERIES
-from tests.compare import tuples
 from tests.documents import (
     NOON,
     building,
@@ -17,23 +15,11 @@ from tests.documents import (
     ring,
     square,
     worked_example,
-    write_tables,
 )
 
 UNSUPPORTED = document(version="v4")
 
 
-@pytest.fixture
-def result(spark, tmp_path):
-    """The sorted rows, or some of their columns, that a query gives for the tables."""
-
-    def run(name, *archive, feed=(), files=None, columns="*"):
-        rows = QUERIES[name](spark, write_tables(tmp_path, archive, feed, files))
-        return tuples(rows.select(*columns.split()))
-
-    return run
-
-
 def site(*planes, **fields):
     return document(building(*planes), **fields)
 
