@@ -6,6 +6,7 @@ the bit-parallel edit distance of Myers, "A fast bit-vector algorithm for approx
 matching based on dynamic programming", 1999.
 """
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm import arrays
 from ridgeline.llm.corpus import ROW_KEY, block_by_block, text_rows, without
-from ridgeline.llm.words import ALPHANUMERIC, Words
+from ridgeline.llm.words import ALPHANUMERIC, NON_SPACE, Words
 from ridgeline.operators.joins import lookup_join
 
 ITEM_BLOCK_BYTES = 8 * 2**20
@@ -29,34 +30,38 @@ ITEM_BLOCK_BYTES = 8 * 2**20
 _MATCH = "doc_id long, text_key int, item_id long, distance long, start long, end long"
 _SIEVE_BITS = 22
 
-# Small letters that come back as others when a text is put in capitals and lower-cased again.
-_FOLDED = {"ß": "ss", "ς": "σ"}
+# A character, with its marks, of the scripts that put no spaces between their words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Yi}]\pM*"
+# Format characters such as the soft hyphen, apart from the zero-width space, which parts words.
+_INVISIBLE = r"[^\P{Cf}\x{200B}]"
+_BETWEEN_WORDS = r"[^\pL\pN\pM]\pM*"
 
 
 def find_items(
     docs: DataFrame,
     items: DataFrame,
     error_rate: float = 0.2,
-    min_words: int = 6,
     block_bytes: int = ITEM_BLOCK_BYTES,
 ) -> DataFrame:
     """The passages that are within an item's error budget of it; `items` has `item_id` and `text`.
 
-    Words are runs of letters and digits, and case is ignored in every alphabet. The budget is
-    `error_rate` times the item's words, rounded down. An item of fewer than `min_words` words, a
-    null one included, proves no leak and matches nothing. Repeated items count once.
+    Words are runs of Unicode letters and digits, compared in NFKC and without case. In a script
+    without spaces, each character is a word. The budget is `error_rate` times the item's words,
+    rounded down, so a short item must match exactly. Only an item without any word, as a null one
+    is, matches nothing. Repeated items count once; a repeated document matches each time. Other
+    columns of both tables are ignored, and if either is empty, so is the result.
 
     Returns the row's key, `item_id`, the `distance` in word edits, and the half-open word range
     from `start` to `end`. Of overlapping candidates, the closest is given. The corpus is read once
     for each `block_bytes` of items, and is never shuffled.
     """
-    if not 0 <= error_rate < 1 or min_words < 1:
-        raise ValueError("The error rate lies in [0, 1), and an item has at least one word")
+    if not 0 <= error_rate < 1:
+        raise ValueError("The error rate lies in [0, 1)")
     texts = text_rows(docs)
     probes = text_rows(items.select(F.col("item_id").alias("doc_id"), "text")).drop("text_key")
 
     def search(block: Broadcast) -> DataFrame:
-        return texts.mapInArrow(partial(_search, block, error_rate, min_words), _MATCH)
+        return texts.mapInArrow(partial(_search, block, error_rate), _MATCH)
 
     return block_by_block(probes.toDF("item_id", "text").distinct(), search, block_bytes)
 
@@ -64,7 +69,8 @@ def find_items(
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Per document, from `find_items`: `contaminated`, `n_items`, `min_distance` and `item_ids`.
 
-    A clean document, as a null or empty one always is, has no distance and an empty list.
+    A clean document, as a null or empty one always is, has no distance and an empty list. An item
+    with a null id contaminates, but is neither listed nor counted. Every row gives one row.
     """
     found = matches.groupBy(*ROW_KEY).agg(
         F.min("distance").alias("min_distance"), F.array_sort(F.collect_set("item_id")).alias("ids")
@@ -106,19 +112,38 @@ def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     return best
 
 
+class _PlainWords:
+    """The words of some texts as `numbers` in a `vocabulary`, with the positions that `Words` has.
+
+    Texts are first cut at ASCII punctuation and spaces. Only the different runs that go beyond
+    ASCII are then normalised and cut further.
+    """
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray):
+        runs = Words(texts, ALPHANUMERIC, lower=True)
+        run, spellings = runs.numbered()
+        beyond_ascii = pc.invert(pc.string_is_ascii(spellings))
+        plain = _spaced_out(spellings.filter(beyond_ascii))
+        parts = Words(pc.replace_with_mask(spellings, beyond_ascii, plain), NON_SPACE)
+        (part, self.vocabulary), sizes = parts.numbered(), parts.counts.take(run)
+        self.numbers = part.take(arrays.ranges(parts.first.take(run), sizes))
+        self.counts = arrays.run_sums(sizes, runs.first)
+        self.first, self.text = arrays.offsets(self.counts), arrays.owners(self.counts)
+
+
 class _PieceIndex:
     """The pieces of some items by their hashes; words are numbered by the items' vocabulary."""
 
-    def __init__(self, texts: pa.ChunkedArray, error_rate: float, min_words: int):
-        words = _caseless_words(texts)
-        self._numbers, self._vocabulary = words.numbered()
+    def __init__(self, texts: pa.ChunkedArray, error_rate: float):
+        words = _PlainWords(texts)
+        self._numbers, self._vocabulary = words.numbers, words.vocabulary
         self._first, self._sizes = words.first.tolist(), words.counts.tolist()
         rate = Fraction(str(error_rate))
         self._budgets = [int(rate * size) for size in self._sizes]
 
         by_length = defaultdict(list)
         for item, (size, budget) in enumerate(zip(self._sizes, self._budgets)):
-            if size >= min_words:
+            if size:
                 for start, end in pairwise(size * cut // (budget + 1) for cut in range(budget + 2)):
                     by_length[end - start].append((item, start))
         self._lengths = list(by_length)
@@ -130,9 +155,9 @@ class _PieceIndex:
         self._sieve = np.zeros(2**_SIEVE_BITS, bool)
         self._sieve[_sieve_slots(np.array(list(self._pieces), np.uint64))] = True
 
-    def matches(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
+    def matches(self, words: _PlainWords) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, distance, start, end) for each region that holds its item."""
-        numbers = arrays.positions_in(words.strings(), self._vocabulary)
+        numbers = arrays.positions_in_many(words.vocabulary, self._vocabulary).take(words.numbers)
         for text, item, start, end in self._regions(words, numbers):
             pattern = self._numbers[self._first[item] : self._first[item + 1]].tolist()
             region = numbers[start:end].tolist()
@@ -142,7 +167,7 @@ class _PieceIndex:
                 end = start + stop - words.first[text]
                 yield text, item, distance, end - length, end
 
-    def _regions(self, words: Words, numbers: np.ndarray) -> list[list[int]]:
+    def _regions(self, words: _PlainWords, numbers: np.ndarray) -> list[list[int]]:
         """[text, item, start, end] around the hits of pieces, merged where they overlap."""
         hashed, alignments = arrays.mix(numbers), set()
         for length in self._lengths:
@@ -161,11 +186,18 @@ class _PieceIndex:
         return regions
 
 
-def _caseless_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    folded = pc.utf8_lower(texts)
-    for letter, spelling in _FOLDED.items():
-        folded = pc.replace_substring(folded, letter, spelling)
-    return Words(folded, ALPHANUMERIC)
+def _spaced_out(runs: pa.StringArray) -> pa.StringArray:
+    """Stretches of text in their plain spelling, with nothing but spaces between their words."""
+
+    def folded(run: str) -> str:
+        # Going through capitals, and dropping its dot, makes the Turkish letters i alike too.
+        caseless = unicodedata.normalize("NFKC", run).upper().casefold()
+        return unicodedata.normalize("NFKC", caseless.replace("i\N{COMBINING DOT ABOVE}", "i"))
+
+    plain = pa.array(map(folded, runs.to_pylist()), pa.string())
+    for pattern, spelling in ((_INVISIBLE, ""), (_BETWEEN_WORDS, " "), (_UNSPACED, r" \0 ")):
+        plain = pc.replace_substring_regex(plain, pattern, spelling)
+    return plain
 
 
 def _sieve_slots(hashes: np.ndarray) -> np.ndarray:
@@ -173,12 +205,12 @@ def _sieve_slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def _search(
-    block: Broadcast, error_rate: float, min_words: int, batches: Iterator[pa.RecordBatch]
+    block: Broadcast, error_rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    index = _PieceIndex(block.value["text"], error_rate, min_words)
+    index = _PieceIndex(block.value["text"], error_rate)
     item_ids = arrays.plain(block.value["item_id"])
     for batch in arrays.chunked(batches):
-        found = list(index.matches(_caseless_words(batch["text"])))
+        found = list(index.matches(_PlainWords(batch["text"])))
         text, item, distance, start, end = np.array(found, np.int64).reshape(-1, 5).T
         yield pa.record_batch(
             {

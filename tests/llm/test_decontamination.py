@@ -37,6 +37,7 @@ def test_bit_parallel_distance_equals_the_matrix(size):
 def test_every_pair_within_the_budget_is_found_with_its_distance(spark, block_bytes):
     rng = random.Random(0)
     items = {n: prose(n, rng.randint(6, 40), vocabulary=6 if n % 2 else 500) for n in range(12)}
+    items |= {0: prose(0, 1), 2: prose(2, 4), 4: prose(4, 5)}
     texts = {
         n: " ".join(
             [prose(-n, n % 20, 6), edited(items[n % 12], rng.randrange(9), rng), prose(n, n % 7, 6)]
@@ -61,7 +62,7 @@ def test_every_pair_within_the_budget_is_found_with_its_distance(spark, block_by
 
 def test_odd_rows_are_clean_and_case_and_punctuation_hide_nothing(spark):
     question = "which river flows through the old town of Gräfenau"
-    items = [(1, question), (1, question), (2, None), (3, ""), (4, "one"), (None, prose("q", 9))]
+    items = [(1, question), (1, question), (2, None), (3, ""), (4, "?!"), (None, prose("q", 9))]
     clean = [*odd_rows(), (1, "which river flows through"), (2, "the old town of Gräfenau")]
     leaks = [(1, "So: WHICH river flows\nthrough the town of Gräfenau?"), (None, prose("q", 12))]
     docs, benchmark = docs_of(spark, clean + leaks).coalesce(1), table(spark, items, ITEMS)
@@ -87,6 +88,26 @@ def test_capitals_hide_nothing_in_any_alphabet(spark):
     assert sorted(found) == [(n, n, 0, 1) for n in range(3)]
 
 
+def test_short_unspaced_and_retyped_items_are_found_and_dropped(spark):
+    retyped = "the cat's owner said 'final offer' and left the office"
+    items = ["Who wrote Pride and Prejudice?", "谁写了《傲慢与偏见》？", retyped, "Zugzwang", "ใครเขียน"]
+    leaks = [
+        (0, "Quiz — who wrote “Pride and Prejudice”?", 0),
+        (1, "小测验：请问谁写了傲慢与偏见这本书", 0),
+        (1, "谁写了傲慢和偏见", 1),
+        (2, retyped.replace(" ", "\N{NO-BREAK SPACE}"), 0),
+        (2, "«The cat’s owner said ‘ﬁnal offer’ and left the of\N{SOFT HYPHEN}fice»", 0),
+        (3, "a case of ＺＵＧＺＷＡＮＧ…", 0),
+        (4, "ถามว่าใครเขียนหนังสือ", 0),
+    ]
+    clean = [(-1, "who wrote this and that"), (-2, "zugzwangs"), (-3, "他写了一本关于偏见的书")]
+    docs = docs_of(spark, [(n, text) for n, (_, text, _) in enumerate(leaks)] + clean)
+    benchmark = table(spark, enumerate(items), ITEMS)
+    found = find_items(docs, benchmark).select("doc_id", "item_id", "distance").collect()
+    assert sorted(found) == [(n, item, distance) for n, (item, _, distance) in enumerate(leaks)]
+    assert bag(drop_contaminated(docs, benchmark).select("doc_id", "text")) == Counter(clean)
+
+
 def test_empty_tables_give_no_matches(spark):
     row = [(1, prose(1, 20))]
     assert find_items(docs_of(spark, []), table(spark, row, ITEMS)).count() == 0
