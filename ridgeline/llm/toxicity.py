@@ -6,7 +6,7 @@ are toxic in a toxic document, and all other tokens are not. The field learns fr
 a logistic curve turns its marginals into a document's score.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +25,6 @@ _PREFIX_LENGTHS = (3, 5, 7)
 _CUE_PRECISION = 0.7
 _CUE_EVIDENCE = 9.0
 _STRETCH_WORDS = 8
-_PLAIN_STRETCH_ONE_IN = 32
 _FAINT = 0.05
 
 _VERDICT = "score double, spans array<struct<start: long, end: long, probability: double>>"
@@ -75,16 +74,16 @@ def train_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_documents: int = 20_000,
-    max_stretches: int = 30_000,
-    max_cues: int = 100_000,
+    max_cue_stretches: int = 10_000,
+    max_plain_stretches: int = 20_000,
 ) -> ToxicityModel:
     """Learn from the documents that have a row in `labels` (`doc_id` and the column `label`).
 
-    The fit takes at most `max_documents` labelled documents, whole, and the field at most
-    `max_stretches` runs of eight words from them; both are chosen by hash. Their tokens are
-    labelled by the `max_cues` cues with the most evidence. Null labels are left out, a repeated id
-    is toxic if any of its rows says so, and equal texts count once. Without toxic examples, every
-    score stays under one half.
+    The fit takes at most `max_documents` labelled documents, whole, and finds all their cues. The
+    field's labelled rows are runs of eight words from them: at most `max_cue_stretches` that have a
+    cue, and `max_plain_stretches` that have none. All three are chosen by hash. Null labels are
+    left out, a repeated id is toxic if any of its rows says so, and equal texts count once. Other
+    columns are ignored. Without toxic examples, as from empty tables, scores stay under one half.
     """
     chosen = known_labels(labels, label).orderBy(F.xxhash64("doc_id")).limit(max_documents)
     labelled = text_rows(docs).join(F.broadcast(chosen), "doc_id").select("text", "label")
@@ -92,9 +91,8 @@ def train_toxicity(
     distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
     sample = checkpoint(distinct.repartition(tasks, "text"))
 
-    cues = _find_cues(sample, max_cues)
-    stretches = sample.mapInArrow(partial(_stretches, cues), sample.schema).distinct()
-    taken = stretches.orderBy(F.xxhash64("text"), "label").limit(max_stretches).toArrow()
+    cues = _find_cues(sample)
+    taken = _sample_stretches(sample, cues, {True: max_cue_stretches, False: max_plain_stretches})
     words = Words(taken["text"], ALPHANUMERIC)
     in_toxic = taken["label"].to_numpy().astype(bool)[words.text]
     tagger = SpanTagger.fit(words, _has_cue(words, cues) & in_toxic)
@@ -110,13 +108,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each document's `doc_id`, its `score` from 0 to 1, and its offending `spans`.
 
     A span has the half-open code point offsets `start` and `end`, and the mean `probability` of
-    its words. Whole texts are read, however long. A null or wordless text scores 0.
+    its words. Whole texts are read, however long. A null or wordless text scores 0. Every row gives
+    one row, even with a null or repeated id; other columns are ignored; an empty table stays empty.
     """
     return text_rows(docs).select("doc_id", _verdict(model).alias("v")).select("doc_id", "v.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The documents, with all their columns, that score under `threshold`."""
+    """The documents, with all their columns whatever their names, that score under `threshold`."""
     rows = text_rows(docs, whole_row())
     return rows.where(_verdict(model)["score"] < threshold).select("row.*")
 
@@ -148,11 +147,11 @@ def _has_cue(words: Words, cues: pa.StringArray) -> np.ndarray:
     return (arrays.positions_in(names, cues) >= 0)[features].any(0)
 
 
-def _find_cues(sample: DataFrame, max_cues: int) -> pa.StringArray:
+def _find_cues(sample: DataFrame) -> pa.StringArray:
     """The features whose share of toxic uses is high, and too high for chance.
 
     Toxic uses count once per different context, so that near copies of one toxic document do not
-    turn all its words into cues.
+    turn all its words into cues. The cues are words of the bounded sample, and so are bounded too.
     """
     documents, toxic_documents = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     usual = (toxic_documents + 1) / (documents + 2)
@@ -165,8 +164,8 @@ def _find_cues(sample: DataFrame, max_cues: int) -> pa.StringArray:
     rated = counts.where(share >= max(_CUE_PRECISION, usual)).withColumn(
         "evidence", toxic * F.log(share / usual) + against
     )
-    cues = rated.where(F.col("evidence") >= _CUE_EVIDENCE).orderBy(F.desc("evidence"), "feature")
-    return arrays.plain(cues.limit(max_cues).toArrow()["feature"]).cast(pa.string())
+    cues = rated.where(F.col("evidence") >= _CUE_EVIDENCE).select("feature")
+    return arrays.plain(cues.toArrow()["feature"]).cast(pa.string())
 
 
 def _feature_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,18 +190,36 @@ def _feature_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _stretches(cues: pa.StringArray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Short runs of words with their document's label: all with a cue, and some of the others."""
+def _sample_stretches(
+    sample: DataFrame, cues: pa.StringArray, limits: Mapping[bool, int]
+) -> pa.Table:
+    """The different runs of words with the lowest hashes, up to a limit with and without a cue."""
+    columns = "text string, label int, cued boolean, draw long"
+    found = checkpoint(sample.mapInArrow(partial(_stretches, cues, limits), columns).distinct())
+    cued, plain = (
+        found.where(F.col("cued") == kind).orderBy("draw", "text", "label").limit(limit)
+        for kind, limit in limits.items()
+    )
+    return cued.union(plain).toArrow()
+
+
+def _stretches(
+    cues: pa.StringArray, limits: Mapping[bool, int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Short runs of words with their document's label, unless enough lower draws have been seen."""
+    lowest = dict.fromkeys(limits, np.zeros(0, np.int64))
     for batch in arrays.chunked(batches):
         words = Words(batch["text"], ALPHANUMERIC, lower=True)
         first, last = arrays.runs(words.place(np.arange(len(words))) % _STRETCH_WORDS == 0)
         bounds = np.append(first, len(words))
-        drawn = arrays.run_sums(words.hashes(), bounds, np.uint64) % _PLAIN_STRETCH_ONE_IN == 0
-        kept = drawn | (arrays.run_sums(_has_cue(words, cues), bounds) > 0)
+        draw = arrays.run_sums(words.hashes(), bounds, np.uint64).view(np.int64)
+        cued, kept = arrays.run_sums(_has_cue(words, cues), bounds) > 0, np.zeros(len(draw), bool)
+        for kind, limit in limits.items():
+            lowest[kind] = np.union1d(lowest[kind], draw[cued == kind])[:limit]
+            kept |= (cued == kind) & np.isin(draw, lowest[kind])
         first, last = first[kept], last[kept]
-        yield pa.record_batch(
-            {"text": words.passages(first, last), "label": batch["label"].take(words.text[first])}
-        )
+        runs = {"text": words.passages(first, last), "label": batch["label"].take(words.text[first])}
+        yield pa.record_batch({**runs, "cued": cued[kept], "draw": draw[kept]})
 
 
 def _summaries(words: Words, chances: np.ndarray) -> np.ndarray:

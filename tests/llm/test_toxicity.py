@@ -1,13 +1,15 @@
 """The random field against enumeration, and toxicity on made-up insults."""
 
 import random
+import re
 from collections import Counter
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ridgeline.llm import crf
+from ridgeline.llm import crf, toxicity
 from ridgeline.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpora import CLASHING, bag, docs_of, edited, odd_rows, prose, table
 
@@ -66,6 +68,35 @@ def test_spans_point_at_the_insults_by_code_points(spark, model):
     assert [text[span.start : span.end] for span in found.spans] == ["BLÖRK grox", "snivvet"]
 
 
+@pytest.mark.parametrize("text", ["w1 Grox, snivvet w2 w3 dunderwumps; w4 é blörk", "w5 w6", "grox"])
+def test_score_and_spans_equal_a_sum_over_all_taggings(model, text):
+    tagger, words = model.tagger, list(re.finditer(r"\w+", text.lower()))
+    weight = dict(zip(tagger.features.to_pylist(), tagger.weights))
+    features = [[word[0], *(f"{n}:{word[0][:n]}" for n in (3, 5, 7))] for word in words]
+    scores = [tagger.bias + sum(weight.get(name, 0) for name in own) for own in features]
+    tags = np.array(list(product([0, 1], repeat=len(words))))
+    odds = np.exp(tags @ scores + tagger.cohesion * (tags[:, 1:] * tags[:, :-1]).sum(1))
+    chances = odds @ tags / odds.sum()
+
+    count = chances[chances > 0.05].sum()
+    length, density = np.log(1 + len(words)) - 5, np.log(1 + 100 * count / len(words))
+    summary = [1, length, np.log(1 + count), 1 - np.exp(-count), density]
+    runs = [list(run) for hit, run in groupby(range(len(words)), lambda n: chances[n] > 0.5) if hit]
+    spans = [(words[r[0]].start(), words[r[-1]].end(), chances[r].mean()) for r in runs]
+    (found,) = model.judge(pa.array([text])).to_pylist()
+    assert found["score"] == pytest.approx(1 / (1 + np.exp(-model.curve @ summary)))
+    assert [tuple(span.values()) for span in found["spans"]] == list(map(pytest.approx, spans))
+
+
+def test_the_labelled_stretches_are_all_used_up_to_their_bounds(spark):
+    rows = [(f"{prose(n, 79)} grox", 1) for n in range(30)]
+    sample, cues = spark.createDataFrame(rows, "text string, label int"), pa.array(["grox"])
+    everything = toxicity._sample_stretches(sample, cues, {True: 999, False: 999}).to_pylist()
+    assert Counter(row["cued"] for row in everything) == {True: 30, False: 270}
+    bounded = toxicity._sample_stretches(sample.coalesce(1), cues, {True: 5, False: 7})
+    assert bounded.to_pylist() == everything[:5] + everything[30:37]
+
+
 def test_insults_at_the_end_of_a_very_long_text_are_found(spark, model):
     text = f"{prose('c', 200_000, 3000)} grox w1 snivvet w2 dunderwump"
     assert len(score_toxicity(docs_of(spark, [(1, text)]), model).first().spans) == 3
