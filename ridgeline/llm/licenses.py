@@ -4,14 +4,17 @@ Words are ordered by how rare they are in the whole corpus. A block that contain
 template has one of the template's rarest words (prefix filter), enough words that any template
 knows (length filter), and enough of them from the first shared word on (positional filter). Only
 blocks that pass all three are compared. The filters are those of Xiao, Wang, Lin and Yu, "Efficient
-similarity joins for near duplicate detection", 2008, applied to containment.
+similarity joins for near duplicate detection", 2008, applied to containment. Templates are indexed by
+their prefixes, so only those whose rarest words occur in some texts are tried on them.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -60,10 +63,26 @@ PHRASES = (
     Template("reserved", "all rights reserved", ordered=True),
 )
 
-# The names of common licenses, in any word order, and a sentence from their standard notices.
+# How the conditions that Creative Commons adds to "Attribution" are spelled out.
+_CONDITIONS = {
+    "nc": ("noncommercial", "non-commercial"),
+    "nd": ("noderivatives", "noderivs", "no derivatives", "no derivative works"),
+    "sa": ("sharealike", "share alike"),
+}
+_RESTRICTED = tuple(
+    Template(f"cc-by-{variant}", name, ordered=True)
+    for variant in ("nc", "nd", "sa", "nc-nd", "nc-sa")
+    for name in (
+        f"cc by-{variant}",
+        *map(" ".join, product(["attribution"], *map(_CONDITIONS.get, variant.split("-")))),
+    )
+)
+
+# The names of common licenses, word for word, and a sentence from their standard notices.
 NOTICES = (
-    Template("agpl", "gnu affero general public license"),
-    Template("apache-2.0", "apache license 2.0"),
+    Template("agpl", "gnu affero general public license", ordered=True),
+    Template("apache-2.0", "apache license 2.0", ordered=True),
+    Template("apache-2.0", "apache license, version 2.0", ordered=True),
     Template("apache-2.0", "licensed under the apache license, version 2.0", 0.9),
     Template(
         "bsd",
@@ -71,26 +90,24 @@ NOTICES = (
         " permitted provided that the following conditions are met",
         0.8,
     ),
-    Template("cc-by", "creative commons attribution"),
-    Template("cc-by-nc", "cc by-nc"),
-    Template("cc-by-nd", "cc by-nd"),
-    Template("cc-by-sa", "cc by-sa"),
-    Template("cc0", "cc0 1.0 universal"),
+    Template("cc-by", "creative commons attribution", ordered=True),
+    *_RESTRICTED,
+    Template("cc0", "cc0 1.0 universal", ordered=True),
     Template(
         "gpl",
         "this program is free software: you can redistribute it and/or modify it under the terms"
         " of the gnu general public license",
         0.8,
     ),
-    Template("lgpl", "gnu lesser general public license"),
-    Template("mit", "the mit license"),
+    Template("lgpl", "gnu lesser general public license", ordered=True),
+    Template("mit", "mit license", ordered=True),
     Template(
         "mit",
         "permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files",
         0.8,
     ),
-    Template("mpl", "mozilla public license"),
+    Template("mpl", "mozilla public license", ordered=True),
     Template(
         "unlicense", "this is free and unencumbered software released into the public domain", 0.8
     ),
@@ -104,7 +121,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     template and runs for the template's `block_words`, or to the end of the text; blocks may
     overlap. A match has the position of its `template` in the list, its `label`, the half-open
     word range from `start` to `end`, and the `containment`. Matches are in order of start and
-    template. A null or empty text has no words and no matches. Texts are never shuffled.
+    template. A null or empty text has no words and no matches. Every row gives one row, even with a
+    null or repeated id; other columns are ignored; an empty table stays empty. Nothing is shuffled
+    but a count per template word.
     """
     if not all(len(t.words()) and 0 < t.threshold <= 1 for t in templates):
         raise ValueError("A template has at least one word, and a threshold in (0, 1]")
@@ -113,7 +132,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     texts = text_rows(docs)
     vocabulary = _rarest_first(texts, templates)
     probes = [_Probe(template, vocabulary) for template in templates]
-    scan = per_text(partial(_scan, vocabulary, probes), _SCAN)
+    by_prefix = defaultdict(list)
+    for number, probe in enumerate(probes):
+        for rank in probe.prefix.tolist():
+            by_prefix[rank].append(number)
+    scan = per_text(partial(_scan, vocabulary, probes, by_prefix), _SCAN)
     return texts.select("doc_id", scan.alias("scan")).select("doc_id", "scan.*")
 
 
@@ -135,6 +158,21 @@ def _rarest_first(texts: DataFrame, templates: Sequence[Template]) -> pa.StringA
     return pa.array(sorted(known, key=lambda word: totals.get(word, 0)), pa.string())
 
 
+class _Uses:
+    """Where some texts use the templates' words: each word's rank or -1, and the `known` ones."""
+
+    def __init__(self, words: Words, vocabulary: pa.StringArray):
+        self.ranks = arrays.positions_in(words.strings(), vocabulary)
+        self.known = np.flatnonzero(self.ranks >= 0)
+        self.counts = np.bincount(self.ranks[self.known], minlength=len(vocabulary))
+        self._by_rank = self.known[np.argsort(self.ranks[self.known], kind="stable")]
+        self._bounds = arrays.offsets(self.counts)
+
+    def of(self, rank: int) -> np.ndarray:
+        """The positions of one word, in order."""
+        return self._by_rank[self._bounds[rank] : self._bounds[rank + 1]]
+
+
 class _Probe:
     """A template whose words are given by their ranks in the global order."""
 
@@ -143,10 +181,11 @@ class _Probe:
         self._width, self._needed = template.block_words(), template.needed_words()
         self._sequence = arrays.positions_in(template.words(), vocabulary)
         self._ranks = np.unique(self._sequence)
+        self.prefix = self._ranks[: len(self._ranks) - self._needed + 1]
 
-    def blocks(self, words: Words, ranks: np.ndarray, known: np.ndarray) -> Iterator[np.ndarray]:
-        """Matching blocks as rows of start, end and containment; `known` lists the ranked words."""
-        starts, ends, rarest = self._candidates(words, ranks, known)
+    def blocks(self, words: Words, uses: _Uses) -> Iterator[np.ndarray]:
+        """Matching blocks as rows of start, end and containment."""
+        (starts, ends, rarest), ranks, known = self._candidates(words, uses), uses.ranks, uses.known
         enough = np.searchsorted(known, ends) - np.searchsorted(known, starts) >= self._needed
         candidates = np.flatnonzero(enough)
         for part in np.array_split(candidates, len(candidates) * self._width // _CELLS_AT_ONCE + 1):
@@ -158,29 +197,30 @@ class _Probe:
             met = (block == self._sequence).all(1) if self._ordered else shared >= self._needed
             yield np.column_stack([starts[part], ends[part], shared / len(self._ranks)])[met]
 
-    def _candidates(
-        self, words: Words, ranks: np.ndarray, known: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _candidates(self, words: Words, uses: _Uses) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The blocks with a word of the prefix, and the rank of the rarest such word in each."""
-        prefix = self._ranks[: len(self._ranks) - self._needed + 1]
-        starts = known[np.isin(ranks[known], self._ranks)]
+        starts = np.sort(np.concatenate([uses.of(rank) for rank in self._ranks]))
         ends = np.minimum(starts + self._width, words.first[words.text[starts] + 1])
         rarest = np.full(len(starts), -1)
-        for rank in prefix[::-1]:
-            hits = starts[ranks[starts] == rank]
-            reaching = (np.searchsorted(edge, hits, "right") for edge in (ends, starts))
+        for rank in self.prefix[::-1]:
+            reaching = (np.searchsorted(edge, uses.of(rank), "right") for edge in (ends, starts))
             rarest[arrays.covered(*reaching, len(starts))] = rank
         return starts[rarest >= 0], ends[rarest >= 0], rarest[rarest >= 0]
 
 
-def _scan(vocabulary: pa.StringArray, probes: Sequence[_Probe], texts: pa.Array) -> pa.StructArray:
+def _scan(
+    vocabulary: pa.StringArray,
+    probes: Sequence[_Probe],
+    by_prefix: Mapping[int, list[int]],
+    texts: pa.Array,
+) -> pa.StructArray:
     words = Words(texts, ALPHANUMERIC, lower=True)
-    ranks = arrays.positions_in(words.strings(), vocabulary)
-    known = np.flatnonzero(ranks >= 0)
+    uses = _Uses(words, vocabulary)
+    fetched = {n for rank in np.flatnonzero(uses.counts).tolist() for n in by_prefix.get(rank, ())}
     parts = [
         np.insert(blocks, 0, number, axis=1)
-        for number, probe in enumerate(probes)
-        for blocks in probe.blocks(words, ranks, known)
+        for number in sorted(fetched)
+        for blocks in probes[number].blocks(words, uses)
     ]
     found = np.concatenate([np.zeros((0, 4)), *parts])
     found = found[np.argsort(found[:, 1], kind="stable")]

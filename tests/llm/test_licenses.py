@@ -40,6 +40,20 @@ def test_damaged_notices_and_odd_rows(spark):
     assert labels == {template.label for template in templates}
 
 
+def test_conditions_get_their_own_labels_and_scattered_words_get_none(spark):
+    cases = {
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by cc-by-nc cc-by-nc-nd",
+        "a Creative Commons Attribution-Share Alike license": "cc-by cc-by-sa",
+        "Attribution-NoDerivs 3.0 Unported": "cc-by-nd",
+        "CC BY-NC-SA": "cc-by cc-by-nc cc-by-nc-sa",
+        "Startups may license the MIT patents.": "",
+        "The public may license Mozilla fonts.": "",
+    }
+    scanned = scan_licenses(docs_of(spark, enumerate(cases))).orderBy("doc_id").collect()
+    labels = [" ".join(sorted({match.label for match in row.matches})) for row in scanned]
+    assert labels == list(cases.values())
+
+
 def test_the_filters_lose_nothing_where_template_words_are_everywhere(spark):
     thresholds = [0.3, 0.5, 0.7, 0.8, 1.0]
     templates = [Template(f"t{n}", prose(n, 1 + n, 12), thresholds[n % 5]) for n in range(15)]
