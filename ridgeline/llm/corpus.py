@@ -104,7 +104,7 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
 def block_by_block(
     probes: DataFrame, search: Callable[[Broadcast], DataFrame], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The findings of `search` for all the probes, such as queries or test items.
+    """The findings of `search` for all the probes, such as test items.
 
     The probes are measured and broadcast as Arrow tables of about `block_bytes`. Each block's
     findings are written to the shared folder before the next is read, so only one is held at once.

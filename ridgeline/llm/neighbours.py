@@ -11,15 +11,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm import arrays
-from ridgeline.llm.corpus import BLOCK_BYTES, block_by_block
+from ridgeline.llm.corpus import stored
 from ridgeline.llm.hnsw import Graph
 from ridgeline.operators.ordered import first_per_key
-from ridgeline.runtime.scratch import checkpoint
+from ridgeline.runtime.scratch import checkpoint, fresh_folder
+from ridgeline.runtime.side_tables import SideTable, side_table
 
 _QUERIES_AT_ONCE = 256
 
@@ -32,7 +32,8 @@ def build_index(
     Every usable row is indexed. Rows with a null id take no part, nor do vectors that are null,
     zero or empty or have a null or non-finite component. Of rows that share an id and a length, the
     smallest vector counts. Vectors of different lengths get different shards. Equal vectors share a
-    node, whose `ids` are listed in ascending order, `copies` of them for each node.
+    node, whose `ids` are listed in ascending order, `copies` of them for each node. Other columns
+    are ignored, and an empty table gives an empty index.
     """
     if links < 2 or candidates < links:
         raise ValueError("A node has at least two links, and at least as many candidates")
@@ -54,28 +55,24 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame,
-    queries: DataFrame,
-    count: int = 10,
-    beam: int = 128,
-    block_bytes: int = BLOCK_BYTES,
+    index: DataFrame, queries: DataFrame, count: int = 10, beam: int = 128
 ) -> DataFrame:
     """The `count` nearest vectors found for each query: `query_id`, `rank`, `vec_id` and `score`.
 
     `queries` has `vec_id` and `embedding`, and the rules of `build_index` say which take part. A
     query meets all vectors of its length but the one with its own id. The score is the distance in
     double precision, ranks start at 1, and ties go to the smaller id. A wider `beam` finds more of
-    the true neighbours. The index is read once for each `block_bytes` of queries.
+    the true neighbours. Without queries or shards there are no rows.
+
+    The index is read once, in one job: each shard's task streams all queries past its graph.
     """
     probes = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-
-    def search(block: Broadcast) -> DataFrame:
-        walk = partial(_search_shards, block, count, max(beam, count + 1))
+    with side_table(probes.hint("rebalance")) as shared:
+        walk = partial(_search_shards, shared, count, max(beam, count + 1))
         found = index.mapInArrow(walk, "query_id long, vec_id long, score double")
         best = first_per_key(found, ["query_id"], ["score", "vec_id"], count)
-        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
-
-    return block_by_block(probes, search, block_bytes)
+        ranked = best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+        return stored(ranked, fresh_folder(index.sparkSession, "neighbours"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -117,7 +114,7 @@ def _shard_row(rows: pa.Table, links: int, candidates: int) -> pa.Table:
 
 
 def _search_shards(
-    block: Broadcast, count: int, beam: int, batches: Iterator[pa.RecordBatch]
+    probes: SideTable, count: int, beam: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for shard in (row for batch in batches for row in batch.to_struct_array()):
         dimension = shard["dimension"].as_py()
@@ -127,8 +124,10 @@ def _search_shards(
         )
         graph = Graph(vectors.astype(np.float64).reshape(-1, dimension), layer_sizes, neighbours)
         first_id = arrays.offsets(copies)
-        fitting = pc.equal(pc.list_value_length(block.value["embedding"]), dimension)
-        for queries in block.value.filter(fitting).combine_chunks().to_batches(_QUERIES_AT_ONCE):
+        for block in probes.batches(_QUERIES_AT_ONCE):
+            queries = block.filter(pc.equal(pc.list_value_length(block["embedding"]), dimension))
+            if not len(queries):
+                continue
             points = _matrix(queries["embedding"], dimension).astype(np.float64)
             nodes, squared = graph.search(points, beam)
             query, column = np.nonzero(np.isfinite(squared))

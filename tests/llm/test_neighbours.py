@@ -7,6 +7,7 @@ import pytest
 
 from ridgeline.llm.hnsw import Graph
 from ridgeline.llm.neighbours import build_index, search_index
+from ridgeline.runtime.filesystem import Location
 from tests.llm.corpora import table
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -34,18 +35,27 @@ def test_layers_are_prefixes_and_links_stay_inside_them():
         assert (layer != np.arange(len(layer))[:, None]).all()
 
 
-def test_recall_over_shards_blocks_copies_and_a_tight_cluster(spark, tmp_path):
+def test_recall_over_shards_blocks_copies_and_a_tight_cluster(strained, tmp_path, monkeypatch):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(9000, 32)).astype(np.float32)
     vectors[::3] = vectors[0]
     vectors[1::6] = vectors[1] + vectors[1::6] / 1000
-    rows = table(spark, enumerate(vectors), VECTORS)
+    rows = table(strained, enumerate(vectors), VECTORS)
     build_index(rows, shard_rows=3000).write.parquet(str(tmp_path / "index"))
-    index = spark.read.parquet(str(tmp_path / "index"))
+    index = strained.read.parquet(str(tmp_path / "index"))
     assert index.selectExpr("count(*)", "sum(size(ids))").first() == (3, 9000)
 
-    found = search_index(index, rows.where("vec_id % 25 = 0"), block_bytes=100_000).toPandas()
-    assert found["query_id"].nunique() == 360
+    def counted(batches):
+        for batch in batches:
+            shards_read.add(len(batch))
+            yield batch
+
+    shards_read = strained.sparkContext.accumulator(0)
+    monkeypatch.delattr(Location, "read_bytes")
+    monkeypatch.setattr(type(rows), "toArrow", None)
+    watched = index.mapInArrow(counted, index.schema)
+    found = search_index(watched, rows.where("vec_id % 25 = 0")).toPandas()
+    assert (found["query_id"].nunique(), shards_read.value) == (360, 3)
     assert recall(found, vectors) >= 0.97
 
 
