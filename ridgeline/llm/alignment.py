@@ -11,7 +11,7 @@ telling which of the two tokens end with that overlap. Where both do, a group en
 
 import hashlib
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 from itertools import chain, pairwise
 from pathlib import Path
@@ -217,7 +217,7 @@ class _Links:
         a_ids = self.a_ids.take(self.a_token).astype(np.int64)
         return pa.array(a_ids << _ID_BITS | self.b_ids.take(self.b_token))
 
-    def digests(self) -> pa.StringArray:
+    def digests(self, written_ids: Callable[[int], pa.StringArray]) -> pa.StringArray:
         """The SHA-256 of each text's written groups."""
         last_link = np.flatnonzero(self.ends_group)
         a_last, b_last = self.a_token.take(last_link), self.b_token.take(last_link)
@@ -229,14 +229,13 @@ class _Links:
         words = np.empty(len(is_a), np.uint32)
         words[np.flatnonzero(is_a)], words[np.flatnonzero(~is_a)] = a_words, b_words
 
-        spellings = _written_ids((int(words.max(initial=0)) // 3).bit_length())
+        spellings = written_ids((int(words.max(initial=0)) // 3).bit_length())
         data, bounds = arrays.flat_bytes(spellings.take(words))
         spans = pairwise(bounds[arrays.offsets(self.a_counts + self.b_counts)].tolist())
         written = (data[start:end].removesuffix(b";") for start, end in spans)
         return pa.array([hashlib.sha256(w).hexdigest() if w else "" for w in written], pa.string())
 
 
-@cache
 def _written_ids(bits: int) -> pa.StringArray:
     """Every id of so many bits three times: within its side, ending A's side, and ending B's."""
     return pa.array([f"{number}{mark}" for number in range(2**bits) for mark in ",|;"])
@@ -286,6 +285,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    written_ids = cache(_written_ids)
     for links in _links_in(batches):
         summary = {
             "doc_id": links.doc_ids,
@@ -293,6 +293,6 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             "n_b": links.b_counts,
             "n_groups": arrays.run_sums(links.ends_group, links.bounds),
             "n_links": links.counts,
-            "groups_sha256": links.digests(),
+            "groups_sha256": links.digests(written_ids),
         }
         yield pa.record_batch(summary), arrays.lists(links.counts, links.pairs())
