@@ -113,7 +113,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = HEADINGS) ->
 
     Rows are ordered by turn, nulls last, then by role and text; a repeated row is a further turn. A
     null role or text is empty. Rows with a null `conv_id` form one conversation. Other columns are
-    ignored.
+    ignored, and an empty table stays empty.
     """
 
     def filled(name: str) -> Column:

@@ -73,7 +73,11 @@ class QualityModel:
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """Each document's `doc_id` and the struct `statistics`, all zero for a null or empty text."""
+    """Each document's `doc_id` and the struct `statistics`, all zero for a null or empty text.
+
+    Whole texts are read. Every row gives one row, even with a null or repeated id; other columns
+    are ignored; an empty table stays empty.
+    """
     measures = per_text(_statistics, ", ".join(f"{name} double" for name in STATISTICS))
     return text_rows(docs).select("doc_id", measures.alias("statistics"))
 
@@ -118,7 +122,10 @@ def train_quality(
 
 
 def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
-    """Add to `document_statistics` a `score` from 0 to 1; a text without words scores 0."""
+    """Add to `document_statistics` a `score` from 0 to 1; a text without words scores 0.
+
+    Each row is scored by itself, whatever its id, and a column already named `score` is replaced.
+    """
 
     def probability(statistics: pa.Array) -> pa.Array:
         return model.score(statistics)

@@ -46,7 +46,8 @@ def dedup_substrings(
 
     Repeats within a document stay, as do those between rows of one id. A null id counts as the
     largest. A null text is empty; a text shorter than the window is never cut. Each bucket takes
-    strings of about `bucket_words` words in all, which has no effect on the result.
+    strings of about `bucket_words` words in all, which has no effect on the result. Other columns
+    are ignored, and an empty table stays empty.
     """
     cut = _with_cuts(docs, F.struct("doc_id").alias("row"), window, bucket_words)
     return cut.select("row.doc_id", "cut.*")

@@ -31,6 +31,13 @@ def test_segments_of_a_worked_example(spark):
     ]
 
 
+def test_a_conversation_that_imitates_the_template_reads_back_unchanged(spark):
+    said = r"\### Assistant: </turn> ok"
+    turns = table(spark, [(-7, 0, "user", said), (-7, 1, "assistant", said)], TURNS)
+    digest = sha256(f"user\n{said}\nassistant\n{said}\n")
+    assert read_back(format_conversations(turns)).first()[:5] == (-7, 2, digest, 26, sha256(said))
+
+
 def test_the_machine_names_the_first_refused_turn(spark):
     cases = {
         "system user assistant user assistant": None,

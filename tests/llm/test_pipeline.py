@@ -12,7 +12,7 @@ import corpus_pipeline
 from tests.llm.corpora import CLASHING, edited, prose
 
 PASSAGE = prose("passage", 60)
-CLEAN, TOXIC, COPY, NEAR_COPY, SOURCE, QUOTER, LEAK, BLANK = range(10**6, 10**6 + 8)
+CLEAN, TOXIC, COPY, NEAR_COPY, SOURCE, QUOTER, LEAK, BLANK, LONG, TWICE = range(10**6, 10**6 + 10)
 
 
 def data_folder(folder, sample_dir, documents):
@@ -36,6 +36,8 @@ def stages(spark, sample_dir, tmp_path_factory):
         (LEAK, f"{prose('leak', 100)} {item.replace(' ', ', ')}"),
         *[(BLANK, None)] * 2,
         (None, ""),
+        (LONG, f"{prose('long', 170_000)} {PASSAGE}"),
+        *[(TWICE, prose("twice", 50))] * 2,
     ]
     sample = pq.read_table(f"{sample_dir}/documents.parquet")
     rows = [{"doc_id": doc_id, "text": text} for doc_id, text in planted]
@@ -64,6 +66,8 @@ def test_documents_keep_their_columns_and_only_repeats_are_cut(stages):
     assert final[SOURCE]["text"].endswith(PASSAGE) and final[BLANK]["text"] is None
     assert final[QUOTER]["text"] == prose("quoter", 100)
     assert final[QUOTER]["n_chars"] == len(prose("quoter", 100))
+    assert final[LONG]["text"].split() == prose("long", 170_000).split()
+    assert kept[-1]["text"].to_pylist().count(prose("twice", 50)) == 2
     assert all(row[name] == name for row in final.values() for name in CLASHING)
 
 

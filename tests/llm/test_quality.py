@@ -59,6 +59,23 @@ def test_summed_normal_equations_give_the_dense_ridge_solution(described, model)
     assert model.weights == pytest.approx(expected, abs=1e-6)
 
 
+def test_left_out_scores_equal_a_refit_without_each_row(described, model):
+    rows = described.where("doc_id BETWEEN 0 AND 39").orderBy("doc_id").toArrow()
+    statistics, y = rows["statistics"].combine_chunks(), np.arange(40) % 2
+    x = model.features(statistics)
+
+    def refit_without(row):
+        others = np.delete(x, row, 0)
+        dual = np.linalg.pinv(others @ others.T + 0.1 * np.eye(39)) @ np.delete(y, row)
+        return x[row] @ others.T @ dual
+
+    inverse = np.linalg.pinv(x.T @ x + 0.1 * np.eye(x.shape[1]), hermitian=True)
+    batch = pa.record_batch({"statistics": statistics, "label": y})
+    (found,) = quality._left_out_steps(model.features, inverse @ x.T @ y, inverse, [batch])
+    expected = [1000 * refit_without(row) for row in range(40)]
+    assert found["step"].to_pylist() == pytest.approx(expected, abs=0.51)
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_isotonic_regression_equals_the_max_min_formula(seed):
     rng = np.random.default_rng(seed)

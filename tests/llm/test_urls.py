@@ -63,6 +63,44 @@ def test_the_index_finds_the_rule_that_trying_them_all_finds(either):
     assert bag(judged) == expected
 
 
+def ends_of(pattern, text, starts):
+    """Where the pattern can end if it begins at one of the starts; a star splits no token."""
+    between = [n for n in range(len(text) + 1) if not (text[n - 1 : n] + text[n : n + 1]).isalnum()]
+    between = {0, len(text), *between}
+    for sign in pattern:
+        if sign == "*":
+            first = min(starts & between, default=len(text) + 1)
+            starts = {n for n in between if n >= first}
+        else:
+            starts = {n + 1 for n in starts if text[n : n + 1] == sign}
+    return starts
+
+
+def test_rules_with_stars_equal_trying_every_way_to_fill_them(spark):
+    rng = random.Random(1)
+
+    def address(signs, longest):
+        host, path = ("".join(rng.choices(signs, k=rng.randint(1, longest))) for _ in range(2))
+        return host, "/" + path.replace("-", "/")
+
+    def fits(site, start, host, path):
+        labels = {0, *(n + 1 for n, sign in enumerate(host) if sign == ".")}
+        return len(host) in ends_of(site, host, labels) and ends_of(start, path, {0})
+
+    rules, pages = {address("ab.-**", 4) for _ in range(150)}, [address("ab.-", 6) for _ in range(400)]
+    rules = {rule for rule in rules if set("".join(rule)) - set("*/")}
+    expected = []
+    for page in pages:
+        fitting = ["".join(rule) for rule in rules if fits(*rule, *page)]
+        expected.append(max(fitting, key=lambda p: ("*" not in p, len(p), p), default=None))
+    judged = judge_urls(
+        table(spark, [(n, f"x://{host}{path}") for n, (host, path) in enumerate(pages)], PAGES),
+        table(spark, [("".join(rule), "block") for rule in rules], RULES),
+    )
+    assert [row.pattern for row in judged.orderBy("page_id").collect()] == expected
+    assert len(set(expected)) > 20
+
+
 def test_a_rule_is_filed_under_its_rarest_complete_token(spark):
     rules = rule_table(spark, [("shop.com/de/x", "block"), ("*/tmp", "block")])
     seen = table(spark, [[token] for token in ("com", "com", "de", "shop", "shop")], "token string")
