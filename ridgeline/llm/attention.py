@@ -128,13 +128,19 @@ class Network:
         order = np.random.default_rng(0).permutation(len(windows.inputs))
         batches = np.array_split(order, min(len(rates), len(order)))
         mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        # Adam moves all weights alike, which would swing the attention through its whole matrices
+        # and leave the few distance biases behind. Shards would then part too far to be averaged.
+        pace = np.ones_like(self.weights)
+        paces, scale = self.shape.layers(pace), self.shape.width**0.5
+        paces.query[:], paces.value[:], paces.distance[:] = scale**-2, 1 / scale, scale
         for step, (rate, batch) in enumerate(zip(rates.tolist(), batches), 1):
             gradient = self.gradient(windows.take(batch))
             mean += 0.1 * (gradient - mean)
             # The constant keeps unused weights still, and their squares from going subnormal.
             square += 0.01 * ((np.abs(gradient) + 1e-6) ** 2 - square)
             unbiased = math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            self.weights -= rate * min(step / _WARM_UP_STEPS, 1) * unbiased * mean / np.sqrt(square)
+            size = rate * min(step / _WARM_UP_STEPS, 1) * unbiased
+            self.weights -= size * pace * mean / np.sqrt(square)
 
 
 class _Pass:

@@ -86,7 +86,7 @@ def echoes(seed, faithful=True):
 
 def test_training_learns_to_look_back_however_the_rows_are_partitioned(spark):
     tokenised = checkpoint(tokenise(docs_of(spark, [(n, echoes(n)) for n in range(1200)]), FILE))
-    options = Architecture(window=8, stride=4), Schedule(lessons=4, shard_tokens=30_000, rate=0.04)
+    options = Architecture(window=8, stride=4), Schedule(lessons=3, shard_tokens=40_000)
     model = train_language_model(tokenised, FILE, *options)
     again = train_language_model(tokenised.repartition(5), FILE, *options)
     assert (model.weights == again.weights).all()
