@@ -11,13 +11,13 @@ from pyspark.sql.types import StringType
 
 from ridgeline.functions.angles import RECOMMENDED, AngleRange
 from ridgeline.functions.values import SUPPORTED_VERSIONS
-from ridgeline.operators.columns import literal_rows, select_as
+from ridgeline.operators.columns import literal_rows, project, quoted, select_as
 from ridgeline.plans import unlisted, wide
 from ridgeline.plans.statistics import STATISTICS_PARTS, material_statistics
 from ridgeline.plans.tables import mounting_planes
 from ridgeline.runtime.parallel import side_by_side
 from ridgeline.runtime.scratch import fresh_folder, stage, staging_folder
-from ridgeline.schema import struct_of
+from ridgeline.schema import MAX_ENTRIES, struct_of
 from ridgeline.sources.folder import read_folder
 from ridgeline.sources.parsing import (
     InvalidDocumentError,
@@ -48,6 +48,23 @@ class ExportOptions:
     ranges: Mapping[str, AngleRange] = field(default_factory=RECOMMENDED.copy)
 
 
+@dataclass(frozen=True)
+class StagedFiles(DocumentTable):
+    """Parsed and judged files, for all later steps to start from."""
+
+    most_added: int = 0
+    """The most added fields that one of them has."""
+
+    def flat(self, name: str, keep: Sequence[str] = ()) -> DataFrame:
+        """One of the wide tables for the accepted files, with their added fields as one map."""
+        rows = unlisted.sparse_table(accepted(self.read(*unlisted.PARTS[name])), name, keep)
+        return rows.withMetadata(unlisted.ADDED, {MAX_ENTRIES: self.most_added})
+
+    def new_fields(self, catalog: DataFrame | None = None) -> DataFrame:
+        """Entries for the added fields that a catalog lacks. Only accepted files can add one."""
+        return unlisted.new_entries(accepted(self.read()), catalog)
+
+
 def export_folder(
     spark: SparkSession, input_dir: str, output_dir: str, options: ExportOptions = ExportOptions()
 ) -> DataFrame:
@@ -62,7 +79,7 @@ def run_export(
     """Write the export's six tables, replacing earlier ones, and return the shape of each.
 
     mountingPlanes, obstructions, buildingPolygon and statistics are CSV. correctedAngles and the
-    quarantine, `rejected`, are Parquet, and so is the `catalog` of added fields that goes with them.
+    quarantine, `rejected`, are Parquet, and so is the `catalog` of added fields beside them.
     Raises InvalidDocumentError if a strict run is stopped.
     """
     spark = files.sparkSession
@@ -74,7 +91,7 @@ def run_export(
         return name, counted.get["rows"], width
 
     def flat(name: str) -> DataFrame:
-        return planes.result() if name == "mountingPlanes" else flatten_staged(staged, name)
+        return planes.result() if name == "mountingPlanes" else staged.flat(name)
 
     def wide_csv(name: str) -> tuple[str, int, int]:
         return deliver(name, flat(name), partial(write_wide_csv, catalog.result()))
@@ -94,8 +111,8 @@ def run_export(
         staging_folder(spark) as planes_dir,
         side_by_side(spark) as start,
     ):
-        planes = start(lambda: stage(flatten_staged(staged, "mountingPlanes"), planes_dir))
-        catalog = start(lambda: write_parquet(new_fields(staged), output_dir, CATALOG))
+        planes = start(lambda: stage(staged.flat("mountingPlanes"), planes_dir))
+        catalog = start(lambda: write_parquet(staged.new_fields(), output_dir, CATALOG))
         shapes = [
             *(start(wide_csv, name) for name in wide.TABLES),
             start(statistics, "statistics"),
@@ -110,45 +127,35 @@ def export_table(
     files: DataFrame, output_dir: str, name: str, options: ExportOptions = ExportOptions()
 ) -> DataFrame:
     """Write just one of the three wide tables as CSV, and return a scan of its listed columns."""
-    with staged_files(files, options, [name]) as staged, staging_folder(staged.spark) as folder:
-        with side_by_side(staged.spark) as start:
-            catalog = start(lambda: stage(new_fields(staged), folder))
-            rows = flatten_staged(staged, name)
-        return write_wide_csv(catalog.result(), rows, output_dir, name).leading
+    with staged_files(files, options, [name]) as staged:
+        return write_wide_csv(staged.new_fields(), staged.flat(name), output_dir, name).leading
 
 
 @contextmanager
 def staged_files(
     files: DataFrame, options: ExportOptions, tables: Sequence[str] = tuple(wide.TABLES)
-) -> Iterator[DocumentTable]:
+) -> Iterator[StagedFiles]:
     """Read, parse and judge the files in one pass, into a Parquet table that goes with the block.
 
     An accepted file keeps the parts of its document that the `tables` need, and a rejected one its
     `content`. Each later step reads only its own columns of these.
     """
-    schema, gather = unlisted.listed_schema(tables), None
     if options.unlisted_fields:
         schema = unlisted.sparse_schema(tables)
-        gather = partial(unlisted.gather_added, tables, frozenset(options.keep_whole))
-    parsed = parse_documents(files, schema, options.versions, gather)
-    passes = F.col("reason").isNull()
-    kept = {name: F.when(passes, F.col(name)) for name in schema.names}
-    rows = parsed.withColumns({**kept, "content": F.when(~passes, F.col("content"))})
+        gather = unlisted.gatherer(tables, options.keep_whole)
+        parsed = parse_documents(files, schema, options.versions, gather)
+    else:
+        schema = unlisted.listed_schema(tables)
+        parsed = unlisted.without_shape(parse_documents(files, schema, options.versions))
+    kept = {name: quoted(name) for name in parsed.columns}
+    kept |= {name: f"if(reason IS NULL, {kept[name]}, NULL)" for name in schema.names}
+    rows = project(parsed, {**kept, "content": "if(reason IS NULL, NULL, content)"})
     with staging_folder(files.sparkSession) as folder:
-        staged = stage(rows, folder)
+        measured = Observation()
+        staged = stage(rows.observe(measured, unlisted.most_added().alias("most")), folder)
         if options.strict:
             require_valid(staged)
-        yield DocumentTable(files.sparkSession, folder, staged.schema)
-
-
-def flatten_staged(staged: DocumentTable, name: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One of the wide tables for the accepted files, with their added fields as one map."""
-    return unlisted.sparse_table(accepted(staged.read(*unlisted.PARTS[name])), name, keep)
-
-
-def new_fields(staged: DocumentTable, catalog: DataFrame | None = None) -> DataFrame:
-    """Entries for the added fields that a catalog lacks. Only accepted files can add one."""
-    return unlisted.new_entries(accepted(staged.read()), catalog)
+        yield StagedFiles(files.sparkSession, folder, staged.schema, measured.get["most"])
 
 
 def write_wide_csv(catalog: DataFrame, rows: DataFrame, output_dir: str, name: str) -> WideCsv:

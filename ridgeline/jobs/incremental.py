@@ -1,8 +1,9 @@
 """The export for files that keep coming: batch by batch, restartable, with a second chance.
 
-The three wide tables are kept as Parquet, with each row's `file_name` and `landed_at`, and its added
-fields as one map. A batch's rows, its quarantine and its entries in the record of processed files
-are committed together, and so is the catalog, in which every added field keeps one column for good.
+The three wide tables are kept as Parquet, with each row's `file_name` and `landed_at`, and its
+added fields as one map. A batch's rows, its quarantine and its entries in the record of processed
+files are committed together, and so is the catalog, in which an added field keeps one column for
+good.
 """
 
 import datetime
@@ -15,14 +16,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.times import utc_month
 from ridgeline.functions.values import SUPPORTED_VERSIONS
-from ridgeline.jobs.export import (
-    CATALOG,
-    QUARANTINE,
-    ExportOptions,
-    flatten_staged,
-    new_fields,
-    staged_files,
-)
+from ridgeline.jobs.export import CATALOG, QUARANTINE, ExportOptions, staged_files
 from ridgeline.operators.columns import named, stack
 from ridgeline.operators.joins import having_key
 from ridgeline.operators.sparse import SparseField, widen
@@ -94,9 +88,9 @@ class StoredExport:
 
         def rows_of(name: str) -> DataFrame:
             if name in wide.TABLES:
-                return flatten_staged(staged, name, keep=_ORIGIN)
+                return staged.flat(name, keep=_ORIGIN)
             if name == CATALOG:
-                return new_fields(staged, catalog)
+                return staged.new_fields(catalog)
             return rejected(staged.read()) if name == QUARANTINE else staged.read().select(recorded)
 
         with staged_files(files, self.options) as staged:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from ridgeline.functions.values import MARKERS, clean_text
+from ridgeline.functions.values import MARKERS
 
 
 def quoted(*steps: str) -> str:
@@ -25,7 +25,12 @@ def named(**expressions: Column | str) -> list[Column]:
 
 def select_as(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Select and rename in one step; `names` maps each new name to the present one."""
-    return rows.select(*map(quoted, names.values())).toDF(*names)
+    return project(rows, {new: quoted(present) for new, present in names.items()})
+
+
+def project(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Select SQL expressions under exact names. Each takes one call to the JVM; a Column, many."""
+    return rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
 
 
 def add_prefix(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -36,28 +41,31 @@ def add_prefix(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFr
 def transform_columns(
     rows: DataFrame,
     of_type: type | tuple[type, ...],
-    change: Callable[[Column], Column],
+    change: Callable[[str], str],
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply `change` to every column of the given types, except those in `keep`."""
+    """Apply `change`, from SQL to SQL, to every column of the given types but those in `keep`."""
+    same = {name: quoted(name) for name in rows.columns}
     changed = {
-        field.name: change(F.col(quoted(field.name)))
+        field.name: change(same[field.name])
         for field in rows.schema
         if isinstance(field.dataType, of_type) and field.name not in keep
     }
-    return rows.withColumns(changed) if changed else rows
+    return project(rows, same | changed) if changed else rows
 
 
 def nullify_markers(
     rows: DataFrame, markers: Sequence[str] = MARKERS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Null the markers in every text column; text inside lists and structs is left alone."""
-    return transform_columns(rows, StringType, lambda text: clean_text(text, markers), keep)
+    # In hexadecimal, a marker needs no escaping.
+    spelled = ", ".join(f"string(X'{marker.encode().hex()}')" for marker in markers) or "NULL"
+    return transform_columns(rows, StringType, lambda x: f"if({x} IN ({spelled}), NULL, {x})", keep)
 
 
 def nested_to_json(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn every list, map and struct column into JSON text, except those in `keep`."""
-    return transform_columns(rows, (ArrayType, MapType, StructType), F.to_json, keep)
+    return transform_columns(rows, (ArrayType, MapType, StructType), "to_json({})".format, keep)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from ridgeline.operators.columns import distinct_names, named, quoted
+from ridgeline.operators.columns import distinct_names, named, project, quoted
 from ridgeline.schema import find_field
 
 # Keys joined by dots, or a sequence of keys where a key itself holds a dot.
@@ -51,7 +51,7 @@ def flatten_structs(rows: DataFrame, rename_clashes: bool = False) -> DataFrame:
         clashing = {old.lower() for old, new in zip(wanted, names) if old != new}
         paths = [".".join(path) for path in leaves if flat_name(path).lower() in clashing]
         raise ValueError(f"These fields would share a column name: {', '.join(paths)}")
-    return rows.select(*(quoted(*path) for path in leaves)).toDF(*names)
+    return project(rows, {name: quoted(*path) for name, path in zip(names, leaves)})
 
 
 def append_flat(
@@ -59,11 +59,11 @@ def append_flat(
 ) -> DataFrame:
     """Add the values as flattened columns. A column that has one of their names gets a suffix."""
     kept = [name for name in rows.columns if name not in dropping]
-    rows = rows.select(*map(quoted, kept), F.struct(*named(**values)).alias(_RECORD))
+    rows = rows.withColumn(_RECORD, F.struct(*named(**values)))
     added = list(_leaf_paths(rows.schema[_RECORD].dataType, ()))
-    flat = rows.select(*map(quoted, kept), *(quoted(_RECORD, *path) for path in added))
     names = distinct_names([*map(flat_name, added), *kept])
-    return flat.toDF(*names[len(added) :], *names[: len(added)])
+    sources = [*map(quoted, kept), *(quoted(_RECORD, *path) for path in added)]
+    return project(rows, dict(zip([*names[len(added) :], *names[: len(added)]], sources)))
 
 
 def flatten_records(

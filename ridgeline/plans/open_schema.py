@@ -124,7 +124,7 @@ def _sparse_records(paths: Sequence[list[str]], document: dict) -> list[dict]:
     """Each record at the first path, its leaves filed under the number of the path they are of."""
     records = []
     for values in _records_with_ancestors(document, dict(enumerate(paths))):
-        leaves = [leaf for slot, value in values.items() for leaf in exact.leaves(value, f"/{slot}")]
+        leaves = [leaf for n, value in values.items() for leaf in exact.leaves(value, f"/{n}")]
         fields = {pointer: exact.as_text(value) for pointer, value in leaves if value != {}}
         shape = sorted((pointer, discovery.kind_of(value)) for pointer, value in leaves)
         records.append({"fields": fields, "shape": shape})
@@ -132,7 +132,7 @@ def _sparse_records(paths: Sequence[list[str]], document: dict) -> list[dict]:
 
 
 def _records_with_ancestors(owner: object, paths: dict[int, list[str]]) -> Iterator[dict]:
-    """The values of all paths for each record of path 0. A path is read where it leaves that one."""
+    """The values of all paths for each record of path 0. Each is read where it branches off."""
     onward = {n: p[1:] for n, p in paths.items() if p[:1] == paths[0][:1] and len(p) > bool(n)}
     here = {n: exact.value_at(owner, path) for n, path in paths.items() if n not in onward}
     if not onward:

@@ -1,25 +1,25 @@
 """The wide tables of parsed files with the fields that senders have added, however many those are.
 
 An added field is known by its JSON Pointer, without list positions. Objects are opened at any width
-and depth, lists stay whole as JSON, and every value is text, so that a field whose type varies loses
-nothing. A record gathers its added fields into one map before it fans out, and a catalog table says
-which column each of them has. No plan depends on what the catalog holds.
+and depth, lists stay whole as JSON, and every value is text, so that a field whose type varies
+loses nothing. A record gathers its added fields into one map before it fans out, and a catalog
+table says which column each of them has. No plan depends on what the catalog holds.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StringType, StructType
 
 from ridgeline.functions.values import MARKERS
-from ridgeline.operators.columns import distinct_names, named, quoted, stack
+from ridgeline.operators.columns import distinct_names, named, project, quoted, stack
 from ridgeline.operators.nested import flat_name
 from ridgeline.plans import wide
-from ridgeline.schema import BUILDING_VALUES, DOCUMENT, keep_parts, path_of, struct_of, type_at
+from ridgeline.schema import BUILDING_VALUES, DOCUMENT, keep_parts, path_of, struct_of
 from ridgeline.sources import discovery, exact
 
 ADDED = "added_fields"
@@ -74,7 +74,7 @@ def listed_schema(tables: Sequence[str]) -> StructType:
 
 
 def sparse_schema(tables: Sequence[str]) -> StructType:
-    """`listed_schema` with room for what `gather_added` finds."""
+    """`listed_schema` with room for what a `gatherer` finds."""
 
     def with_room(declared: DataType, pointer: str) -> DataType:
         if isinstance(declared, ArrayType):
@@ -87,35 +87,50 @@ def sparse_schema(tables: Sequence[str]) -> StructType:
     return with_room(listed_schema(tables), "").add(_SHAPE, discovery.SHAPE)
 
 
-def gather_added(tables: Sequence[str], keep_whole: Collection[str], document: dict) -> None:
-    """For `parse_documents`: give each record its filled added fields, and the document their shape.
+def gatherer(tables: Sequence[str], keep_whole: Collection[str] = ()) -> Callable[[dict], None]:
+    """For `parse_documents`: give each record its filled added fields, and the document a shape.
 
     An added object whose pointer is in `keep_whole` is one field, given as JSON.
     """
-    shape = set()
-    for pointer, records in _RECORDS_AT.items():
-        declared = type_at(DOCUMENT, records.steps).elementType
-        for record in _members_at(document, records.steps) if records.table in tables else []:
-            filled = {}
-            for place, value in _unlisted_leaves(record, declared, pointer, keep_whole):
-                if value == {} and place not in keep_whole:
-                    shape.add((place, discovery.EMPTY_OBJECT))
-                elif value is None or value in records.missing:
-                    shape.add((place, discovery.ABSENT))
-                else:
-                    shape.add((place, discovery.TEXT))
-                    filled[place] = exact.as_text(value)
-            record[_GATHERED] = filled or None
-    document[_SHAPE] = [{"pointer": place, "kind": kind} for place, kind in sorted(shape)]
+    outline, closed = _outline(DOCUMENT), frozenset(keep_whole)
+    wanted = {pointer: own for pointer, own in _RECORDS_AT.items() if own.table in tables}
+
+    def gather(document: dict) -> None:
+        shape = set()
+        for pointer, records in wanted.items():
+            found, listed = _members_at(document, outline, records.steps)
+            for record in found:
+                filled = {}
+                for place, value in _unlisted_leaves(record, listed, pointer, closed):
+                    if value == {} and place not in closed:
+                        shape.add((place, discovery.EMPTY_OBJECT))
+                    elif value is None or value in records.missing:
+                        shape.add((place, discovery.ABSENT))
+                    else:
+                        shape.add((place, discovery.TEXT))
+                        filled[place] = exact.as_text(value)
+                record[_GATHERED] = filled or None
+        document[_SHAPE] = [{"pointer": place, "kind": kind} for place, kind in sorted(shape)]
+
+    return gather
+
+
+def without_shape(documents: DataFrame) -> DataFrame:
+    """Documents of the `listed_schema`, marked as adding nothing."""
+    return documents.withColumn(_SHAPE, F.lit(None).cast(discovery.SHAPE))
+
+
+def most_added() -> Column:
+    """An aggregate: the most added fields that one document has, and so one of its rows."""
+    return F.expr(f"coalesce(max(array_size({quoted(_SHAPE)})), 0)")
 
 
 def sparse_table(documents: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One of `wide.TABLES`, followed by `ADDED`: each row's filled added fields by their pointers."""
+    """One of `wide.TABLES`, followed by `ADDED`: each row's filled added fields by pointer."""
     rows = wide.TABLES[table](documents, keep)
-    gathered = [name for name in rows.columns if name.endswith(_GATHERED)]
-    none = F.create_map().cast(_FIELDS)
-    added = F.map_concat(none, *(F.coalesce(quoted(name), none) for name in gathered))
-    return rows.withColumn(ADDED, added).drop(*gathered)
+    listed = {name: quoted(name) for name in rows.columns if not name.endswith(_GATHERED)}
+    maps = [f"coalesce({quoted(name)}, map())" for name in rows.columns if name not in listed]
+    return project(rows, {**listed, ADDED: f"map_concat({', '.join(maps)})::map<string, string>"})
 
 
 def new_entries(documents: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -125,15 +140,13 @@ def new_entries(documents: DataFrame, catalog: DataFrame | None = None) -> DataF
     any case, and the `position` of that column among the added ones. A table's names are its CSV
     header, which every file repeats, so one task gives them out.
     """
-    if _SHAPE not in documents.columns:
-        documents = documents.limit(0).withColumn(_SHAPE, F.lit(None).cast(discovery.SHAPE))
     places = discovery.places_in(documents, _SHAPE).withColumn("taken", F.lit(None).cast(_TEXT))
     if catalog is not None:
         known = named(pointer="field_path", kind=F.lit(discovery.TEXT), taken="column_name")
         places = stack([places, catalog.select(*known)])
-    below = F.col("pointer").startswith
-    table = F.coalesce(*(F.when(below(f"{at}/"), own.table) for at, own in _RECORDS_AT.items()))
-    return places.withColumn("table", table).groupBy("table").applyInArrow(_name_columns, _ENTRY)
+    cases = (f"WHEN startswith(pointer, '{at}/') THEN '{r.table}'" for at, r in _RECORDS_AT.items())
+    by_table = places.withColumn("table", F.expr(f"CASE {' '.join(cases)} END")).groupBy("table")
+    return by_table.applyInArrow(_name_columns, _ENTRY)
 
 
 def entries_of(catalog: DataFrame, table: str) -> DataFrame:
@@ -141,27 +154,33 @@ def entries_of(catalog: DataFrame, table: str) -> DataFrame:
     return catalog.where(F.col("table_name") == table)
 
 
-def _members_at(document: dict, steps: Sequence[str]) -> list[dict]:
-    """The objects at the end of a listed path. A value of the wrong type leads nowhere."""
-    owners, declared = [document], DOCUMENT
+def _outline(declared: DataType) -> dict | list | None:
+    """A type in the form of its values, which is quicker to consult: dicts, lists of one, None."""
+    if isinstance(declared, StructType):
+        return {field.name: _outline(field.dataType) for field in declared}
+    return [_outline(declared.elementType)] if isinstance(declared, ArrayType) else None
+
+
+def _members_at(document: dict, listed: dict, steps: Sequence[str]) -> tuple[list[dict], dict]:
+    """The objects at a listed path, and their outline. A value of the wrong type leads nowhere."""
+    owners = [document]
     for step in steps:
-        values, declared = [owner.get(step) for owner in owners], declared[step].dataType
-        if isinstance(declared, ArrayType):
-            values = [member for value in values for member in exact.members(value)]
-            declared = declared.elementType
+        values, listed = [owner.get(step) for owner in owners], listed[step]
+        if isinstance(listed, list):
+            values, listed = [m for value in values for m in exact.members(value)], listed[0]
         owners = [value for value in values if isinstance(value, dict)]
-    return owners
+    return owners, listed
 
 
 def _unlisted_leaves(
-    owner: dict, declared: StructType, pointer: str, closed: Collection[str]
+    owner: dict, listed: dict, pointer: str, closed: Collection[str]
 ) -> Iterator[tuple[str, object]]:
     """The leaves under the unlisted keys of an object, and of the listed objects within it."""
     for key, value in owner.items():
-        if key not in declared.names:
+        if key not in listed:
             yield from exact.leaves(value, pointer + exact.pointer_to([key]), closed)
-        elif isinstance(value, dict) and isinstance(inner := declared[key].dataType, StructType):
-            yield from _unlisted_leaves(value, inner, f"{pointer}/{key}", closed)
+        elif type(value) is type(listed[key]) is dict:
+            yield from _unlisted_leaves(value, listed[key], f"{pointer}/{key}", closed)
 
 
 def _name_columns(places: pa.Table) -> pa.Table:

@@ -7,12 +7,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ridgeline.runtime.filesystem import Location
+from ridgeline.schema import MAX_ENTRIES
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_ROWS_PER_READ = 4096
+_ENTRIES_PER_READ = 2**21
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -43,9 +47,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose files can be read in bounded memory, even if a column holds large maps.
+
+    Spark decodes thousands of rows at once whatever their size, but never more than a row group.
+    """
+    entries = sum(field.metadata.get(MAX_ENTRIES, 0) for field in rows.schema)
+    writer = rows.write.format("parquet")
+    if entries * _ROWS_PER_READ <= _ENTRIES_PER_READ:
+        return writer
+    return writer.option("parquet.block.row.count.limit", _ENTRIES_PER_READ // entries + 1)
+
+
 def stage(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new Parquet table and read that, which skips the columns not needed."""
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

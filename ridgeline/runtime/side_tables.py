@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from ridgeline.runtime.filesystem import Location, arrow_filesystem
 from ridgeline.runtime.scratch import staging_folder
@@ -15,9 +16,10 @@ from ridgeline.runtime.session import max_broadcast_bytes
 
 @dataclass(frozen=True)
 class SideTable:
-    """Parquet files, given by their content or by their places in the shared folder."""
+    """Parquet files, by their content or their places in the shared folder, and their row count."""
 
     files: Sequence[bytes | str]
+    rows: int
 
     def batches(self, rows: int = 4096) -> Iterator[pa.RecordBatch]:
         """For a task: all rows, of which only a batch is decoded at a time."""
@@ -37,9 +39,11 @@ def side_table(rows: DataFrame) -> Iterator[SideTable]:
     """
     spark = rows.sparkSession
     with staging_folder(spark) as folder:
-        rows.write.parquet(folder)
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
         listed = Location(spark, folder).files()
         sizes = {name: size for name, _, size in listed if name.endswith(".parquet")}
         is_small = sum(sizes.values()) <= max_broadcast_bytes(spark)
         files = (Location(spark, f"{folder}/{name}") for name in sorted(sizes))
-        yield SideTable([file.read_bytes() if is_small else file.uri() for file in files])
+        parts = [file.read_bytes() if is_small else file.uri() for file in files]
+        yield SideTable(parts, written.get["rows"])

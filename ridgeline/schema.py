@@ -59,6 +59,9 @@ DOCUMENT = struct_of(
     siteModel=struct_of(buildings=ArrayType(_BUILDING), obstructions=ArrayType(_OBSTRUCTION)),
 )
 
+# Metadata of a map column: a bound on the entries of one row.
+MAX_ENTRIES = "maxEntries"
+
 ROOT = ""
 BUILDINGS = "siteModel.buildings"
 PLANES = "siteModel.buildings.mountingPlanes"
@@ -197,8 +200,9 @@ def merge_types(first: DataType, second: DataType) -> DataType:
     merged = StructType()
     for field in first:
         other = find_field(second, field.name) or field
-        merged.add(field.name, merge_types(field.dataType, other.dataType))
+        bounds = max(field.metadata, other.metadata, key=lambda given: given.get(MAX_ENTRIES, 0))
+        merged.add(field.name, merge_types(field.dataType, other.dataType), metadata=bounds)
     for field in second:
         if find_field(first, field.name) is None:
-            merged.add(field.name, field.dataType)
+            merged.add(field.name, field.dataType, metadata=field.metadata)
     return merged

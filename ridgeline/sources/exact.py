@@ -53,7 +53,7 @@ def load_object(content: bytes) -> dict | None:
 
 
 def per_object(content: Column, read: Callable[[dict], object], result: DataType) -> Column:
-    """What `read` makes of each content that is a JSON object; null for any other, or for a null."""
+    """What `read` makes of each content that is a JSON object; null for any other."""
     arrow_type = to_arrow_type(result)
 
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -126,8 +126,10 @@ def _as_json(value: object) -> str:
             for key in reversed(keys):
                 waiting += [value[key], *([Token(":"), key] if is_object else []), Token(",")]
             waiting[-1] = Token("{" if is_object else "[")
+        elif isinstance(value, Token):
+            parts.append(value)
         else:
-            parts.append(value if isinstance(value, Token) else json.dumps(value, ensure_ascii=False))
+            parts.append(json.dumps(value, ensure_ascii=False))
     return "".join(parts)
 
 

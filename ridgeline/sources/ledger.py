@@ -2,8 +2,8 @@
 
 A listing is cut into buckets by the minute of landing, and each bucket is summed into a digest. The
 ledger keeps the digests of the last listing whose files were all processed. A bucket with the same
-digest holds the same names, so only the files of the other buckets are checked, exactly, against the
-record of processed names. New files land in recent minutes and leave most buckets as they were.
+digest holds the same names, so only the files of the other buckets are checked, exactly, against
+the record of processed names. New files land in recent minutes and leave most buckets as they were.
 """
 
 import pyarrow as pa
@@ -61,4 +61,5 @@ class Ledger:
 def _digests_of(listing: DataFrame) -> Digests:
     """Per bucket, its number of files and two independent sums of 64-bit hashes of their names."""
     sums = (F.sum(F.xxhash64(F.lit(seed), "file_name").cast("decimal(28)")) for seed in range(2))
-    return dict(listing.groupBy(F.expr(_BUCKET)).agg(F.concat_ws(" ", F.count("*"), *sums)).collect())
+    digest = F.concat_ws(" ", F.count("*"), *sums)
+    return dict(listing.groupBy(F.expr(_BUCKET)).agg(digest).collect())

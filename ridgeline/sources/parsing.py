@@ -15,14 +15,12 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DoubleType,
-    MapType,
     StringType,
     StructType,
     VariantType,
 )
 
-from ridgeline.functions import variants
-from ridgeline.functions.lists import bound_to, has_members, members
+from ridgeline.functions.lists import bound_to
 from ridgeline.functions.values import SUPPORTED_VERSIONS, is_supported
 from ridgeline.operators.columns import evaluate_once, quoted
 from ridgeline.runtime.session import LAST_KEY_COUNTS
@@ -58,30 +56,29 @@ class InvalidDocumentError(Exception):
         self.reason = reason
 
 
-def parse_json(files: DataFrame, skip: Column | bool = False) -> DataFrame:
+def parse_json(files: DataFrame, skip: str = "false") -> DataFrame:
     """Add `json`: the `content` as a variant, or null unless Spark reads it as one JSON object.
 
-    The last of a repeated key counts, for which a session setting is turned on. Files that meet
-    `skip` are not parsed.
+    The last of a repeated key counts, for which a session setting is turned on. Files that meet the
+    SQL condition `skip` are not parsed.
     """
     files.sparkSession.conf.set(LAST_KEY_COUNTS, "true")
     # Spark's parsers stop after the first value. In the list "[<content>,<its hash>]", the hash
     # comes second only if the content was exactly one value.
-    seal = F.xxhash64("content")
-    sealed = F.concat(F.lit("["), "content", F.lit(","), seal.cast("string"), F.lit("]"))
-    rows = evaluate_once(files, _sealed=F.when(~F.lit(skip), F.try_parse_json(sealed)))
-    is_one_object = (
-        (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
-        & F.try_variant_get("_sealed", "$[0]", "struct<>").isNotNull()
-        & F.is_valid_utf8("content")
-    )
-    value = F.when(is_one_object, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return evaluate_once(rows, json=value).drop("_sealed")
+    sealed = f"if({skip}, NULL, try_parse_json(concat('[', content, ',', xxhash64(content), ']')))"
+    only_object = """
+        CASE WHEN try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(content)
+            AND try_variant_get(_sealed, '$[0]', 'struct<>') IS NOT NULL
+            AND is_valid_utf8(content)
+        THEN try_variant_get(_sealed, '$[0]') END
+    """
+    rows = evaluate_once(files, _sealed=F.expr(sealed))
+    return evaluate_once(rows, json=F.expr(only_object)).drop("_sealed")
 
 
 def may_exceed_limits() -> Column:
     """After `parse_json`: whether a file was refused that could yet be valid."""
-    return F.col("json").isNull() & (F.octet_length("content") > _WITHIN_ALL_LIMITS)
+    return F.expr(f"json IS NULL AND octet_length(content) > {_WITHIN_ALL_LIMITS}")
 
 
 def parse_documents(
@@ -100,7 +97,7 @@ def parse_documents(
     unusual = F.col("content").rlike(_OVERLONG_NUMBER) if len(schema) else F.lit(False)
     if amend:
         unusual = ~F.col("content").rlike(rf"\A\s*+{_only_listed_keys(DOCUMENT)}")
-    rows = parse_json(evaluate_once(files, _unusual=unusual), skip=F.col("_unusual"))
+    rows = parse_json(evaluate_once(files, _unusual=unusual), skip="_unusual")
     chosen = F.col("_unusual") | may_exceed_limits()
     rows = rows.withColumn("_exact", _read_exactly(chosen, as_text, amend))
 
@@ -108,7 +105,7 @@ def parse_documents(
     rows = rows.withColumn("_defect", _first_defect(versions))
     document = F.coalesce("_exact.document", _cast_variant(as_text)).try_cast(schema)
     rows = evaluate_once(rows, _document=document)
-    return rows.select(*map(quoted, files.columns), "_defect.*", "_document.*")
+    return rows.selectExpr(*map(quoted, files.columns), "_defect.*", "_document.*")
 
 
 def validate(files: DataFrame, versions: Sequence[str] = SUPPORTED_VERSIONS) -> DataFrame:
@@ -136,27 +133,25 @@ def require_valid(judged: DataFrame) -> None:
 
 
 def _first_defect(versions: Sequence[str]) -> Column:
-    def defect(reason: str, message: str, *values: Column) -> Column:
-        detail = F.format_string(message, *values)
-        return F.struct(F.lit(reason).alias("reason"), detail.alias("detail"))
+    def defect(reason: str, message: str, value: str = "NULL") -> Column:
+        detail = f"format_string('{message}', {value})"
+        return F.expr(f"struct('{reason}' AS reason, {detail} AS detail)")
 
-    version, polygons = F.col("_checked.version"), f"_checked.{BUILDINGS}.polygon"
-    without_polygon = F.array_position(F.transform(polygons, F.isnull), True)
+    has_planes = f"exists(_checked.{PLANES}, own -> array_size(own) > 0) <=> true"
+    polygons = f"_checked.{BUILDINGS}.polygon"
+    without_polygon = f"array_position(transform({polygons}, own -> own IS NULL), true)"
     return (
         F.when(
-            F.col("_checked").isNull(),
-            defect(MALFORMED, "%d bytes, not one JSON object", F.octet_length("content")),
-        )
-        .when(
-            ~is_supported(version, versions),
-            defect("unsupported_version", "version is %s", F.quote(version)),
+            F.isnull("_checked"),
+            defect(MALFORMED, "%d bytes, not one JSON object", "octet_length(content)"),
         )
         .when(
-            ~F.exists(members(F.col(f"_checked.{PLANES}")), has_members),
-            defect("no_mounting_planes", "no building has a mounting plane"),
+            ~is_supported(F.col("_checked.version"), versions),
+            defect("unsupported_version", "version is %s", "quote(_checked.version)"),
         )
+        .when(~F.expr(has_planes), defect("no_mounting_planes", "no building has a mounting plane"))
         .when(
-            without_polygon > 0,
+            F.expr(without_polygon) > 0,
             defect("missing_building_polygon", "building %d has no polygon", without_polygon),
         )
     )
@@ -170,9 +165,9 @@ def _cast_variant(schema: StructType) -> Column:
 
     def with_flag(building: Column) -> Column:
         # A direct cast would also read texts such as "yes" or "0" as booleans.
-        flag = building["isPrimaryBuilding"]
-        is_boolean = variants.json_type(flag) == "boolean"
-        return building.withField("isPrimaryBuilding", F.when(is_boolean, flag.try_cast("boolean")))
+        flag = F.to_json(building["isPrimaryBuilding"])
+        boolean = F.when(flag.isin("true", "false"), flag.cast("boolean"))
+        return building.withField("isPrimaryBuilding", boolean)
 
     def with_flags(whole: Column) -> Column:
         return whole.withField(BUILDINGS, F.transform(whole["siteModel"]["buildings"], with_flag))
@@ -184,25 +179,31 @@ def _read_exactly(
     chosen: Column, schema: StructType, amend: Callable[[dict], None] | None
 ) -> Column:
     """For the chosen files, what `_cast_variant` is for the others: `checked` and `document`."""
+    checked, typed = _conformer(_CHECKED), _conformer(schema)
 
     def read(document: dict) -> dict:
         if amend:
             amend(document)
-        return {"checked": _conformed(document, _CHECKED), "document": _conformed(document, schema)}
+        return {"checked": checked(document), "document": typed(document)}
 
     both = struct_of(checked=_CHECKED, document=schema)
     return exact.per_object(F.when(chosen, F.col("content")), read, both)
 
 
-def _conformed(value: object, declared: DataType) -> object:
-    kind = type(declared)
-    if kind is StringType:
-        return exact.as_text(value)
-    if kind is StructType and isinstance(value, dict):
-        return {f.name: _conformed(value.get(f.name), f.dataType) for f in declared.fields}
-    if kind is ArrayType and isinstance(value, list):
-        return [_conformed(member, declared.elementType) for member in value]
-    return value if (kind, type(value)) in ((BooleanType, bool), (MapType, dict)) else None
+def _conformer(declared: DataType) -> Callable[[object], object]:
+    """A function that gives a parsed value this type, or None if it is of another kind."""
+    if isinstance(declared, StringType):
+        return exact.as_text
+    if isinstance(declared, StructType):
+        fields = [(field.name, _conformer(field.dataType)) for field in declared]
+        return lambda value: (
+            {key: typed(value.get(key)) for key, typed in fields} if type(value) is dict else None
+        )
+    if isinstance(declared, ArrayType):
+        member = _conformer(declared.elementType)
+        return lambda value: list(map(member, value)) if type(value) is list else None
+    wanted = bool if isinstance(declared, BooleanType) else dict
+    return lambda value: value if type(value) is wanted else None
 
 
 def _retyped(declared: DataType, changes: Mapping[DataType, DataType]) -> DataType:

@@ -5,9 +5,12 @@ nothing else. A hidden marker beside the folder records that the table is this l
 other folder with content is refused. Each writer returns a scan of what it wrote.
 """
 
+import csv
+import io
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import compress, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +23,10 @@ from pyspark.sql.types import StructType
 
 from ridgeline.operators.columns import nested_to_json, quoted
 from ridgeline.operators.sparse import Cells, as_lists, located_cells
-from ridgeline.runtime.filesystem import Location
+from ridgeline.runtime.filesystem import Location, arrow_filesystem
+from ridgeline.runtime.scratch import parquet_writer
 from ridgeline.runtime.side_tables import SideTable, side_table
+from ridgeline.sources.folder import list_folder
 
 # Part files, markers, checksums and partition folders.
 _WRITTEN_BY_SPARK = re.compile(r"part-|[._]|\w+=")
@@ -43,6 +48,9 @@ _CSV = {
 # Beyond it, planning those columns and searching the map for each would cost more than the data.
 _FEW_FIELDS = 64
 
+_CELLS = "cells map<string, string>"
+_FIELDS_AT_ONCE = 2**18
+
 
 class WideCsv(NamedTuple):
     """A written table: a scan of its leading columns, and how many columns it has in all."""
@@ -73,8 +81,9 @@ def write_sparse_csv(
     first = entries.orderBy("position").limit(_FEW_FIELDS + 1).collect()
     if len(first) <= _FEW_FIELDS:
         spread = [F.col(quoted(sparse))[key].alias(column) for key, column, _ in first]
-        written = write_csv(flat.select(*map(quoted, leading.columns), *spread), output_dir, name)
-        return WideCsv(written.select(*map(quoted, leading.columns)), len(written.columns))
+        columns = flat.select("*", *spread).drop(sparse)
+        written = write_csv(columns, output_dir, name)
+        return WideCsv(written.selectExpr(*map(quoted, leading.columns)), len(columns.columns))
 
     path = _table_path(spark, output_dir, name)
     up_to_comma = F.struct(*map(quoted, leading.columns), F.lit(""))
@@ -88,7 +97,7 @@ def write_sparse_csv(
     for part in Location(spark, path).names():
         if part.endswith(".txt"):
             Location(spark, f"{path}/{part}").rename(f"{part.removesuffix('.txt')}.csv")
-    width = len(leading.columns) + entries.count()
+    width = len(leading.columns) + shared.rows
     return WideCsv(read_csv(spark, path, leading.schema, width), width)
 
 
@@ -103,6 +112,16 @@ def read_csv(
     return spark.read.options(**_CSV, multiLine=True, maxColumns=width + 1).csv(path, schema=schema)
 
 
+def read_sparse_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV table of any width as one column, `cells`: each row's filled fields by their names.
+
+    Tasks stream the part files with Arrow's file systems, and no name reaches the driver.
+    """
+    parts = list_folder(spark, path).where(~F.col("file_name").rlike(r"\A[._]"))
+    dealt = parts.repartition(max(parts.count(), 1), "file_name")
+    return dealt.mapInArrow(partial(_filled_cells, Location(spark, path).uri()), _CELLS)
+
+
 def write_json_lines(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write one JSON object per line, with null fields spelled out."""
     path = _table_path(rows.sparkSession, output_dir, name)
@@ -120,7 +139,7 @@ def write_parquet(
 ) -> DataFrame:
     """Write Parquet."""
     path = _table_path(rows.sparkSession, output_dir, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    parquet_writer(rows).save(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -143,7 +162,8 @@ def _table_path(spark: SparkSession, output_dir: str, name: str) -> str:
 
 def _header_width(spark: SparkSession, path: str) -> int:
     """At least the number of columns. The header ends with the line that balances its quotes."""
-    parts = (name for name, _, size in Location(spark, path).files() if size and name[0] not in "._")
+    files = Location(spark, path).files()
+    parts = (name for name, _, size in files if size and not name.startswith((".", "_")))
     part, commas, quotes = next(parts, None), 0, 0
     for line in Location(spark, f"{path}/{part}").lines() if part else []:
         commas, quotes = commas + line.count(","), quotes + line.count('"')
@@ -181,3 +201,15 @@ def _continued(starts: pa.StringArray, cells: Cells, commas: int) -> pa.StringAr
 def _csv_fields(texts: pa.StringArray) -> pa.StringArray:
     in_quotes = pc.binary_join_element_wise('"', pc.replace_substring(texts, '"', '""'), '"', "")
     return pc.if_else(pc.match_substring_regex(texts, '[",\r\n]'), in_quotes, texts)
+
+
+def _filled_cells(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = arrow_filesystem(folder)
+    csv.field_size_limit(2**31 - 1)
+    for part in (name for batch in batches for name in batch["file_name"].to_pylist()):
+        with store.open_input_stream(f"{root}/{part}") as stream:
+            lines = csv.reader(io.TextIOWrapper(stream, "utf-8", newline=""))
+            header = next(lines, [])
+            rows = (list(compress(zip(header, fields), fields)) for fields in lines)
+            while run := list(islice(rows, _FIELDS_AT_ONCE // (len(header) + 1) + 1)):
+                yield pa.record_batch({"cells": pa.array(run, pa.map_(pa.string(), pa.string()))})

@@ -53,7 +53,7 @@ def test_an_idle_look_reads_no_history_and_leaves_nothing_behind(spark, tmp_path
     assert IncrementalExport(spark, folders[1]).run_folder(folders[0]) == 1
 
     tables, read = [], TableStore.read
-    monkeypatch.setattr(TableStore, "read", lambda self, name: tables.append(name) or read(self, name))
+    monkeypatch.setattr(TableStore, "read", lambda *args: tables.append(args[1]) or read(*args))
     shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
     before = {*tmp_path.rglob("*"), *shared.iterdir()}
     restarted = IncrementalExport(spark, folders[1])
@@ -106,7 +106,8 @@ def test_disk_stays_bounded_over_repeated_compactions(forgetful, tmp_path):
         assert len(list((tmp_path / "t").glob("*batch=*"))) <= 3 * 3
         snapshot = store.read("t")
     assert batches_in(tmp_path / "t") == [8, 9, 10] and store.obsolete() == []
-    assert tuples(TableStore(forgetful, str(tmp_path)).read("t"))[-2:] == [("own 5", 5), ("same", 5)]
+    reopened = TableStore(forgetful, str(tmp_path))
+    assert tuples(reopened.read("t"))[-2:] == [("own 5", 5), ("same", 5)]
 
 
 def test_live_batches_and_those_of_earlier_runs_are_never_removed(forgetful, tmp_path):

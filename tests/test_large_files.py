@@ -34,7 +34,7 @@ def chain(depth: int) -> str:
     return '{"in":' * depth + "1" + "}" * depth
 
 
-def test_every_entry_point_accepts_the_same_files_and_the_export_keeps_their_values(spark, tmp_path):
+def test_every_entry_point_accepts_the_same_files_and_no_value_is_lost(spark, tmp_path):
     valid = [
         site(photo=PHOTO, roofMaterialType=PHOTO),
         site(**{KEY: "long key"}),

@@ -1,14 +1,16 @@
-"""Tables with thousands of added fields: their CSV, their cost and their shapes. All are made up."""
+"""Tables with thousands of added fields: their CSV, cost and shapes. The files are made up."""
 
 import itertools
 import json
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.jobs import export
 from ridgeline.jobs.export import ExportOptions, export_table, run_export, staged_files
+from ridgeline.jobs.incremental import IncrementalExport
 from ridgeline.operators import sparse
 from ridgeline.plans import open_schema, unlisted, wide
 from ridgeline.runtime import scratch
@@ -30,6 +32,10 @@ def shaded(hours):
     return document(building(plane(shade={f"h{hour:05}": hour for hour in hours})))
 
 
+def filled_in(row: dict[str, str]) -> frozenset:
+    return frozenset(cell for cell in row.items() if cell[1])
+
+
 def header_of(table: Path) -> list[str]:
     return list(csv_rows(table)[0])
 
@@ -45,6 +51,8 @@ def test_twenty_five_thousand_columns_are_written_and_read_back(spark, tmp_path)
     filled = [[n for n, name in enumerate(names) if row[name] == str(n)] for row in rows]
     assert sorted(map(len, filled)) == [0] * 4 + [2] * 4 + [25_000] * 4
 
+    cells = sinks.read_sparse_csv(spark, str(tmp_path / "mountingPlanes")).collect()
+    assert Counter(frozenset(row.cells.items()) for row in cells) == Counter(map(filled_in, rows))
     whole = sinks.read_csv(spark, str(tmp_path / "mountingPlanes"))
     assert len(whole.columns) == 29 + 25_000
     ends = tuples(whole.select(names[0], names[-1]).distinct())
@@ -54,7 +62,7 @@ def test_twenty_five_thousand_columns_are_written_and_read_back(spark, tmp_path)
 def test_the_plan_of_a_table_does_not_depend_on_its_width(spark):
     def plan_size(hours):
         with staged_files(files_of(spark, shaded(range(hours))), ExportOptions()) as staged:
-            rows = export.flatten_staged(staged, "mountingPlanes")
+            rows = staged.flat("mountingPlanes")
             assert tuples(rows.select(F.size(unlisted.ADDED)).distinct()) == [(hours,)]
             return rows.columns, rows._jdf.queryExecution().optimizedPlan().toString().count("#")
 
@@ -93,6 +101,9 @@ def test_any_text_survives_in_a_name_or_a_cell_and_a_large_catalog_skips_the_dri
         for key, cells in rows
     ]
     assert written.width == 1 + len(texts)
+    read_back = sinks.read_sparse_csv(strained, str(tmp_path / "table")).collect()
+    expected = Counter(map(filled_in, csv_rows(tmp_path / "table")))
+    assert Counter(frozenset(row.cells.items()) for row in read_back) == expected
     assert {row.id for row in written.leading.collect()} == {key for key, _ in rows}
 
 
@@ -129,6 +140,17 @@ def test_a_run_flattens_planes_once_and_frees_its_staging(spark, tmp_path, monke
     assert [entry.column_name for entry in entries] == header_of(tmp_path / "mountingPlanes")[29:]
 
 
+def test_rows_with_large_maps_are_stored_in_small_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_ENTRIES_PER_READ", 1000)
+    grown = IncrementalExport(spark, str(tmp_path))
+    for hours in (400, 1):
+        grown.add(files_of(spark, shaded(range(hours))))
+    grown.store.compact()
+    (part,) = (tmp_path / "mountingPlanes").glob("batch=[2-9]/*.parquet")
+    stored = pq.read_metadata(part)
+    assert [stored.row_group(n).num_rows for n in range(stored.num_row_groups)] == [3, 3, 2]
+
+
 def test_listed_only_leaves_added_fields_out(spark, tmp_path):
     options = ExportOptions(unlisted_fields=False)
     shapes = run_export(files_of(spark, shaded(range(70))), str(tmp_path), options)

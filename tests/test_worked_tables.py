@@ -33,7 +33,8 @@ def test_outline_edges_keep_repeats_and_markers(result):
 def test_hole_edges_carry_their_own_rings_direction(result):
     holes = {"windingDirection": "none", **ragged_ring()}, edges(), None, edges("last")
     found = result("plane_interior_edges", *with_nameless_twins(polygon=polygon(square(), *holes)))
-    assert found == [*((1, "a", "none", *row) for row in RAGGED_ROWS), (1, "a", None, "last", None, None)]
+    assert found[:-1] == [(1, "a", "none", *row) for row in RAGGED_ROWS]
+    assert found[-1] == (1, "a", None, "last", None, None)
 
 
 def test_penetration_edges_carry_the_penetrations_ids_as_written(result):
@@ -61,7 +62,8 @@ def test_a_courtyard_keeps_its_position_behind_an_empty_ring(result):
 
 def test_stacked_ring_edges_are_null_in_the_other_kinds_columns(result):
     hole = {"windingDirection": "Clockwise", **ring((5, 6))}
-    assert result("union_ring_edges", *with_nameless_twins(polygon=polygon(ring((1, 2)), hole))) == [
+    archive = with_nameless_twins(polygon=polygon(ring((1, 2)), hole))
+    assert result("union_ring_edges", *archive) == [
         (1, "a", "e1", 1, 2, None, None, None, None),
         (1, "a", None, None, None, "Clockwise", "e1", 5, 6),
     ]
@@ -140,8 +142,8 @@ def test_exactly_one_building_must_be_primary(result):
     def flagged(*flags):
         return document(*(building(isPrimaryBuilding=flag) for flag in flags))
 
-    archive = flagged(True, None), flagged(False, None), flagged(True, True), document(siteModel=None)
-    assert result("primary_building_check", *archive) == [
+    archive = flagged(True, None), flagged(False, None), flagged(True, True)
+    assert result("primary_building_check", *archive, document(siteModel=None)) == [
         (2, 2, 0, 1, "no_primary"),
         (3, 2, 2, 0, "several_primary"),
         (4, 0, 0, 0, "no_buildings"),
