@@ -2,5 +2,5 @@
 
 Nothing else in the library imports this subpackage. Unless an operator says otherwise, it reads
 `doc_id` and `text` and ignores all other columns, whatever their names; takes a null text as empty;
-gives one row per input row (a repeated row is repeated); and turns an empty table into an empty one.
+gives one row per input row (a repeated row is repeated); and leaves an empty table empty.
 """

@@ -111,7 +111,7 @@ def train_language_model(
     """Learn from all rows of `tokenise`, which are read once for the counts and once per lesson.
 
     The result does not depend on how the rows are partitioned or ordered. A repeated row counts
-    each time, and a null id is as good as any. Without rows, all ids and the end are equally likely.
+    each time, as does one with a null id. Without rows, all ids and the end are equally likely.
     """
     counts, texts = _count_ids(tokenised, Tokenizer.from_file(tokenizer_file).get_vocab_size())
     model = LanguageModel.from_counts(shape, counts, texts)
@@ -157,7 +157,8 @@ def _teach(
 
     def in_shard(shard: pa.Table) -> pa.Table:
         start = shared.value
-        counts, ids = unpack_ids(shard.sort_by([("draw", "ascending"), ("ids", "ascending")])["ids"])
+        in_order = shard.sort_by([("draw", "ascending"), ("ids", "ascending")])
+        counts, ids = unpack_ids(in_order["ids"])
         network = Network(start.shape, start.weights.copy())
         network.learn(start.shape.windows(counts, start.symbol.take(ids)), rates)
         share = (len(ids) + len(counts)) / usual_tokens

@@ -4,8 +4,8 @@ Words are ordered by how rare they are in the whole corpus. A block that contain
 template has one of the template's rarest words (prefix filter), enough words that any template
 knows (length filter), and enough of them from the first shared word on (positional filter). Only
 blocks that pass all three are compared. The filters are those of Xiao, Wang, Lin and Yu, "Efficient
-similarity joins for near duplicate detection", 2008, applied to containment. Templates are indexed by
-their prefixes, so only those whose rarest words occur in some texts are tried on them.
+similarity joins for near duplicate detection", 2008, applied to containment. Templates are indexed
+by their prefixes, so only those whose rarest words occur in some texts are tried on them.
 """
 
 import math

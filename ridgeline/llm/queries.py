@@ -157,7 +157,7 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's log10 probability by word counts and by attention, both learnt outside a fold."""
+    """Every text's log10 probability by word counts and by attention, learnt outside a fold."""
     docs, held_out = documents(spark, data_dir), in_fold(*LANGUAGE_TEST_FOLD)
     counts = unigrams.count_words(docs.where(~held_out))
     by_words = unigrams.score_words(docs, counts)

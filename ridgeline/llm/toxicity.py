@@ -217,9 +217,9 @@ def _stretches(
         for kind, limit in limits.items():
             lowest[kind] = np.union1d(lowest[kind], draw[cued == kind])[:limit]
             kept |= (cued == kind) & np.isin(draw, lowest[kind])
-        first, last = first[kept], last[kept]
-        runs = {"text": words.passages(first, last), "label": batch["label"].take(words.text[first])}
-        yield pa.record_batch({**runs, "cued": cued[kept], "draw": draw[kept]})
+        first, last, cued, draw = (values[kept] for values in (first, last, cued, draw))
+        text, label = words.passages(first, last), batch["label"].take(words.text[first])
+        yield pa.record_batch({"text": text, "label": label, "cued": cued, "draw": draw})
 
 
 def _summaries(words: Words, chances: np.ndarray) -> np.ndarray:

@@ -94,7 +94,8 @@ def test_summaries_equal_brute_force_with_odd_rows_and_a_tiny_memory(spark):
 def test_pairs_that_cannot_be_broadcast_count_all_the_same(spark, broadcast_bytes):
     session = spark.newSession()
     session.conf.set(MAX_BROADCAST_BYTES, broadcast_bytes)
-    assert bag(summaries(docs_of(session, awkward_rows()).coalesce(2))) == brute_force(awkward_rows())
+    rows = awkward_rows()
+    assert bag(summaries(docs_of(session, rows).coalesce(2))) == brute_force(rows)
 
 
 def test_links_are_the_overlapping_tokens(spark):

@@ -1,4 +1,4 @@
-"""The attention model against a token-by-token version and numerical gradients, and its baseline."""
+"""The attention model against a token-by-token version and numerical gradients; word counts."""
 
 import math
 import random
@@ -122,10 +122,11 @@ def test_word_scores_equal_the_formula(spark, broadcast_bytes):
     rows = [(n, prose(n, n, 3 * n + 1).title()) for n in range(60)] + odd_rows()
     tokens = [(n, [*spaced_words(lower(text)), None]) for n, text in rows]
     uses = Counter(token for _, own in tokens[::2] for token in own)
-    odds = uses.total() + len(uses) + 1
+    total = uses.total() + len(uses) + 1
     expected = [
-        (n, len(own), sum(t in uses for t in own), sum(math.log10((uses[t] + 1) / odds) for t in own))
+        (n, len(own), sum(map(bool, counts)), sum(math.log10((c + 1) / total) for c in counts))
         for n, own in tokens
+        for counts in [[uses[token] for token in own]]
     ]
     counts = unigrams.count_words(docs_of(session, rows[::2]))
     found = unigrams.score_words(docs_of(session, rows), counts).drop("text_key")

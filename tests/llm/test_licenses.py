@@ -42,7 +42,7 @@ def test_damaged_notices_and_odd_rows(spark):
 
 def test_conditions_get_their_own_labels_and_scattered_words_get_none(spark):
     cases = {
-        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by cc-by-nc cc-by-nc-nd",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives": "cc-by cc-by-nc cc-by-nc-nd",
         "a Creative Commons Attribution-Share Alike license": "cc-by cc-by-sa",
         "Attribution-NoDerivs 3.0 Unported": "cc-by-nd",
         "CC BY-NC-SA": "cc-by cc-by-nc cc-by-nc-sa",

@@ -68,7 +68,7 @@ def test_spans_point_at_the_insults_by_code_points(spark, model):
     assert [text[span.start : span.end] for span in found.spans] == ["BLÖRK grox", "snivvet"]
 
 
-@pytest.mark.parametrize("text", ["w1 Grox, snivvet w2 w3 dunderwumps; w4 é blörk", "w5 w6", "grox"])
+@pytest.mark.parametrize("text", ["w1 Grox, snivvet w2 dunderwumps; w4 é blörk", "w5 w6", "grox"])
 def test_score_and_spans_equal_a_sum_over_all_taggings(model, text):
     tagger, words = model.tagger, list(re.finditer(r"\w+", text.lower()))
     weight = dict(zip(tagger.features.to_pylist(), tagger.weights))

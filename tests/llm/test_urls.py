@@ -87,7 +87,8 @@ def test_rules_with_stars_equal_trying_every_way_to_fill_them(spark):
         labels = {0, *(n + 1 for n, sign in enumerate(host) if sign == ".")}
         return len(host) in ends_of(site, host, labels) and ends_of(start, path, {0})
 
-    rules, pages = {address("ab.-**", 4) for _ in range(150)}, [address("ab.-", 6) for _ in range(400)]
+    rules = {address("ab.-**", 4) for _ in range(150)}
+    pages = [address("ab.-", 6) for _ in range(400)]
     rules = {rule for rule in rules if set("".join(rule)) - set("*/")}
     expected = []
     for page in pages:
