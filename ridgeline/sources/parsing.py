@@ -193,7 +193,7 @@ def _read_exactly(
 def _conformer(declared: DataType) -> Callable[[object], object]:
     """A function that gives a parsed value this type, or None if it is of another kind."""
     if isinstance(declared, StringType):
-        return exact.as_text
+        return _as_cast_text
     if isinstance(declared, StructType):
         fields = [(field.name, _conformer(field.dataType)) for field in declared]
         return lambda value: (
@@ -206,6 +206,13 @@ def _conformer(declared: DataType) -> Callable[[object], object]:
     return lambda value: value if type(value) is wanted else None
 
 
+def _as_cast_text(value: object) -> str | None:
+    """As in the cast from a variant, a decimal in a listed field loses its trailing zeros."""
+    if type(value) is exact.Token and value[-1] == "0" and value.partition(".")[2].isdigit():
+        return value.rstrip("0").removesuffix(".")
+    return exact.as_text(value)
+
+
 def _retyped(declared: DataType, changes: Mapping[DataType, DataType]) -> DataType:
     if isinstance(declared, ArrayType):
         return ArrayType(_retyped(declared.elementType, changes))

@@ -111,10 +111,12 @@ def test_the_second_route_accepts_no_damaged_file(spark):
     assert malformed == [not is_json_object(text) for text in texts]
 
 
-def test_half_a_character_is_read_alike_by_both_routes(spark):
-    text = VALID.replace('"d1"', r'"\ud800 \\ud800 🌱 \udf31"')
+def test_half_a_character_and_a_number_for_text_are_read_alike_by_both_routes(spark):
+    text = VALID.replace('"d1"', r'"\ud800 \\ud800 \ud83c\udf31 \udf31"')
+    text = text.replace('"i1"', "120.00")
     files = files_of(spark, text, f'{text[:-1]}, "pad": {DIGITS}}}')
-    assert tuples(parse_documents(files).select("id")) == [("? \\ud800 🌱 ?",)] * 2
+    found = tuples(parse_documents(files).select("id", "installationId"))
+    assert found == [("? \\ud800 🌱 ?", "120")] * 2
 
 
 @given(
