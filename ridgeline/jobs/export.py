@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ridgeline.functions.angles import RECOMMENDED, AngleRange
-from ridgeline.functions.values import SUPPORTED_VERSIONS
-from ridgeline.operators.columns import literal_rows, project, quoted, select_as
+from ridgeline.functions.values import SUPPORTED_VERSIONS, number
+from ridgeline.operators.columns import literal_rows, named, project, quoted, select_as, stack
+from ridgeline.operators.joins import lookup_join
 from ridgeline.plans import unlisted, wide
 from ridgeline.plans.statistics import STATISTICS_PARTS, material_statistics
 from ridgeline.plans.tables import mounting_planes
-from ridgeline.runtime.parallel import side_by_side
+from ridgeline.runtime.parallel import in_parallel, side_by_side
 from ridgeline.runtime.scratch import fresh_folder, stage, staging_folder
 from ridgeline.schema import MAX_ENTRIES, struct_of
 from ridgeline.sources.folder import read_folder
@@ -27,7 +28,14 @@ from ridgeline.sources.parsing import (
     require_valid,
     validate,
 )
-from ridgeline.sources.sinks import WideCsv, read_csv, write_csv, write_parquet, write_sparse_csv
+from ridgeline.sources.sinks import (
+    WideCsv,
+    read_csv,
+    read_sparse_csv,
+    write_csv,
+    write_parquet,
+    write_sparse_csv,
+)
 from ridgeline.sources.tables import DocumentTable, landed_files
 
 QUARANTINE = "rejected"
@@ -164,6 +172,28 @@ def write_wide_csv(catalog: DataFrame, rows: DataFrame, output_dir: str, name: s
     return write_sparse_csv(rows, unlisted.ADDED, entries, output_dir, name)
 
 
+def profile_added_columns(spark: SparkSession, output_dir: str) -> DataFrame:
+    """From an export's CSV tables, however wide: how full and how numeric each added field is."""
+
+    def cells(name: str) -> DataFrame:
+        cell = F.explode("cells").alias("column_name", "value")
+        rows = read_sparse_csv(spark, f"{output_dir}/{name}")
+        return rows.select(F.lit(name).alias("table_name"), cell)
+
+    catalog = spark.read.parquet(f"{output_dir}/{CATALOG}")
+    filled = stack(in_parallel(spark, cells, wide.TABLES))
+    added = lookup_join(filled, catalog, ["table_name", "column_name"], "inner")
+    value = number(F.col("value"))
+    figures = named(
+        filled_rows=F.count("*"),
+        characters=F.sum(F.length("value")),
+        numeric_rows=F.count(value),
+        min_number=F.min(value),
+        max_number=F.max(value),
+    )
+    return added.groupBy("table_name", "field_path").agg(*figures)
+
+
 def roof_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the landed files, and report how many rows and columns each result has."""
     return run_export(landed_files(spark, data_dir), fresh_folder(spark, "export"))
@@ -184,6 +214,13 @@ def export_building_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_as(_exported(spark, data_dir, "buildingPolygon"), wide.SHORT_OUTLINE_NAMES)
 
 
+def added_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the partners' files, and profile the added columns as read back from the CSV."""
+    output_dir = fresh_folder(spark, "export")
+    run_export(landed_files(spark, data_dir, "partner_files"), output_dir)
+    return profile_added_columns(spark, output_dir)
+
+
 def export_archived_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive's planes as CSV, one row each, and read them back."""
     return write_csv(mounting_planes(spark, data_dir), fresh_folder(spark, "export"), "planes")

@@ -64,7 +64,7 @@ def located_cells(
             row, texts = pc.list_parent_indices(rows[_KEYS]).to_numpy(), rows[_TEXTS].flatten()
             column = pc.index_in(rows[_KEYS].flatten(), keys).fill_null(-1).to_numpy()
             kept = np.flatnonzero((column >= 0) & np.asarray(texts.is_valid()))
-            kept = kept[np.lexsort([column[kept], row[kept]])]
+            kept = kept[np.argsort(row[kept] * len(keys) + column[kept], kind="stable")]
             cells = Cells(row[kept], column[kept], texts.take(kept))
             yield rows.drop_columns([_KEYS, _TEXTS]), cells
 

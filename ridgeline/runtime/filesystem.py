@@ -48,15 +48,6 @@ class Location:
         finally:
             stream.close()
 
-    def lines(self) -> Iterator[str]:
-        """The lines of a text file, read as they are needed."""
-        io = self._jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(self._fs.open(self._path), "UTF-8"))
-        try:
-            yield from iter(reader.readLine, None)
-        finally:
-            reader.close()
-
     def create_text(self, text: str) -> None:
         """Create a small file, so that readers find either all of it or no file."""
         draft = self._path.suffix(".draft")

@@ -162,14 +162,13 @@ def _table_path(spark: SparkSession, output_dir: str, name: str) -> str:
 
 def _header_width(spark: SparkSession, path: str) -> int:
     """At least the number of columns. The header ends with the line that balances its quotes."""
-    files = Location(spark, path).files()
-    parts = (name for name, _, size in files if size and not name.startswith((".", "_")))
-    part, commas, quotes = next(parts, None), 0, 0
-    for line in Location(spark, f"{path}/{part}").lines() if part else []:
-        commas, quotes = commas + line.count(","), quotes + line.count('"')
-        if quotes % 2 == 0:
-            break
-    return commas + 1
+    counts = [f"length(value) - length(replace(value, '{sign}'))" for sign in ',"']
+    lines, wanted = spark.read.text(path).selectExpr(*counts), 1
+    while True:
+        commas, quotes = np.array([(0, 0), *lines.head(wanted)]).cumsum(0).T
+        if len(commas) <= wanted or (quotes[1:] % 2 == 0).any():
+            return int(commas[-1]) + 1
+        wanted *= 2
 
 
 def _csv_lines(

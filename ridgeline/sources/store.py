@@ -8,11 +8,12 @@ Rows of a keyed table carry a slot, which is a hash of their key. A loaded or co
 each slot in one file, and a lookup skips the row groups whose dictionary lacks all wanted slots.
 
 The last few commits are retained, for readers that are still on them. A folder that none of them
-names is removed by the store that wrote it. Those of earlier runs are only listed, by `obsolete`.
+names is removed by the run that wrote it. Those of earlier runs are only listed, by `obsolete`.
 """
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -31,6 +32,9 @@ _SLOT = "_slot"
 _SLOTS = 2**14
 _WITHDRAWN = "_withdrawn"
 
+# Per output folder, the table and number of each batch that this process created and may remove.
+_CREATED: dict[str, set[tuple[str, int]]] = defaultdict(set)
+
 
 class Batch:
     """The writes that one commit will publish."""
@@ -93,7 +97,7 @@ class TableStore:
         self.folder = folder
         self._number = -1
         self._commit = {"tables": {}, "epoch": -1}
-        self._created: set[tuple[str, int]] = set()
+        self._created = _CREATED[folder]
 
     def has(self, name: str) -> bool:
         """Whether the table has been written."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from ridgeline import crosscheck
 
-TABLES = ("roof_files", "roof_models", "roof_updates")
+TABLES = ("roof_files", "partner_files", "roof_models", "roof_updates")
 
 
 def run_sql(data_dir: str, statement: str, tables: Sequence[str] = TABLES) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from ridgeline.jobs.incremental import IncrementalExport
 from ridgeline.runtime import scratch
 from ridgeline.runtime.session import RETAINED_COMMITS
 from ridgeline.sources import folder
+from ridgeline.sources import store as store_module
 from ridgeline.sources.ledger import PROCESSED, Ledger
 from ridgeline.sources.store import TableStore
 from tests.compare import tuples
@@ -110,8 +112,9 @@ def test_disk_stays_bounded_over_repeated_compactions(forgetful, tmp_path):
     assert tuples(reopened.read("t"))[-2:] == [("own 5", 5), ("same", 5)]
 
 
-def test_live_batches_and_those_of_earlier_runs_are_never_removed(forgetful, tmp_path):
+def test_live_batches_and_those_of_earlier_runs_are_never_removed(forgetful, tmp_path, monkeypatch):
     for run in range(2):
+        monkeypatch.setattr(store_module, "_CREATED", defaultdict(set))
         store = TableStore(forgetful, str(tmp_path))
         for n in range(4):
             with store.batch() as batch:

@@ -100,7 +100,7 @@ def test_any_text_survives_in_a_name_or_a_cell_and_a_large_catalog_skips_the_dri
         [("id", key or ""), *((name, (cells or {}).get(n) or "") for n, name, _ in catalog[::-1])]
         for key, cells in rows
     ]
-    assert written.width == 1 + len(texts)
+    assert written.width == 1 + len(texts) <= sinks._header_width(strained, str(tmp_path / "table"))
     read_back = sinks.read_sparse_csv(strained, str(tmp_path / "table")).collect()
     expected = Counter(map(filled_in, csv_rows(tmp_path / "table")))
     assert Counter(frozenset(row.cells.items()) for row in read_back) == expected
