@@ -9,12 +9,12 @@ within the path, but never for part of a token: `*bets*` fits `free-bets.com`, n
 Tokens are runs of ASCII letters and digits.
 """
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.llm.corpus import ascii_lower
 from ridgeline.operators.columns import literal_rows, named
 from ridgeline.operators.joins import lookup_join
 from ridgeline.runtime.scratch import checkpoint
@@ -43,11 +43,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     A rule without `*` beats one with it, then the longer pattern wins, then "block" beats "allow".
     Where no rule fits, the pattern is null and the verdict is `default`. Rules with a null are
-    ignored. Every page row gives one row, whatever its id, and other columns are ignored.
+    ignored. Every page row gives one row, whatever its id, so an empty table stays empty. Other
+    columns are ignored.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
-    split = pages.select("page_id", *named(host=_lower(host), path=path))
+    split = pages.select("page_id", *named(host=ascii_lower(host), path=path))
     split = split.withColumn("address", F.concat("host", "path"))
 
     addresses = checkpoint(split.select("address").distinct())
@@ -66,10 +67,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
 
 
-def _lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _tokens(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
 
@@ -82,7 +79,7 @@ def _compiled(rules: DataFrame) -> DataFrame:
         return F.regexp_replace(literal, r"\*+", f"{_BETWEEN_TOKENS}{anything}{_BETWEEN_TOKENS}")
 
     host, path = (F.regexp_extract("pattern", "(?s)([^/]*)(.*)", part) for part in (1, 2))
-    host = _lower(host)
+    host = ascii_lower(host)
     regex = F.concat(
         F.when(host.startswith("*"), "(?s)^").otherwise(r"(?s)^(?:[^/]*\.)?"),
         as_regex(host, "[^/]*"),
