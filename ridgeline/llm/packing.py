@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm import arrays
 from ridgeline.llm.corpus import text_bytes, text_rows
-from ridgeline.llm.tokens import Encoder
+from ridgeline.llm.tokens import Encoder, pack_ids
+from ridgeline.runtime.session import shuffle_partitions
 
 SHARD_BYTES = 8 * 2**20
 
+_SHARDS_PER_TASK = 16
 _ID = np.dtype("<u4")
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACED = f"{_PIECE}, sequence_id long, offset long"
@@ -93,7 +95,7 @@ def pack_documents(
     Long documents are first cut at multiples of the capacity. The pieces are then dealt by hash
     into shards of about `shard_bytes` of text, each packed by one task, so that the result does not
     depend on how the input is partitioned. Ties go to the smaller id. A repeated row is packed each
-    time, and a null id is carried along.
+    time, and a null id is carried along. Other columns are ignored; an empty table stays empty.
     """
     if packer.capacity < 1:
         raise ValueError("A sequence holds at least one token")
@@ -107,13 +109,17 @@ def pack_documents(
     def in_shard(rows: pa.Table) -> pa.Table:
         return _place(packer, rows, rows["shard"][0].as_py(), shards)
 
-    return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(in_shard, _PLACED)
+    spread = min(shards, shuffle_partitions(docs.sparkSession))
+    tasks = max(spread, math.ceil(shards / _SHARDS_PER_TASK))
+    dealt = pieces.withColumn("shard", shard.cast("int")).repartitionById(tasks, "shard")
+    return dealt.groupBy("shard").applyInArrow(in_shard, _PLACED)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, packer: Packer = Packer()) -> DataFrame:
     """One row per sequence: its `ids`, the `lengths` of its pieces, their `cost`, and `padding`.
 
-    A sequence is padded to the capacity, unless its length is a power of two.
+    A sequence is padded to the capacity, unless its length is a power of two. Without pieces there
+    are no sequences.
     """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
@@ -150,7 +156,7 @@ def _pieces(
                 "start": start,
                 "length": length,
                 "doc_tokens": counts[text],
-                "ids": _as_binary(ids, length),
+                "ids": pack_ids(length, ids),
             }
         )
 
@@ -168,13 +174,8 @@ def _place(packer: Packer, pieces: pa.Table, shard: int, shards: int) -> pa.Tabl
             "start": pieces["start"].to_numpy()[piece] + skipped,
             "length": length,
             "doc_tokens": pieces["doc_tokens"].take(piece),
-            "ids": _as_binary(ids, length),
+            "ids": pack_ids(length, ids),
             "sequence_id": sequence * shards + shard,
             "offset": offset,
         }
     )
-
-
-def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
-    bounds = arrays.offsets(lengths) * _ID.itemsize
-    return arrays.cut_bytes(ids.astype(_ID, copy=False), bounds, pa.binary())

@@ -1,6 +1,7 @@
 """Packing as an exact round trip of token ids, and its rule on small cases."""
 
 import random
+import sys
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -57,11 +58,41 @@ def test_a_piece_that_fits_nowhere_fills_gaps_unless_they_are_tiny():
     assert Packer(10, min_cut=4).assign([7, 7, 6])[2:] == [(2, 0, 6, 2, 0)]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_placement_equals_looking_at_every_sequence_for_every_piece(seed):
+    rng = random.Random(seed)
+    packer = Packer(32, rng.choice([0, 0.125, 1]), min_cut=rng.randint(1, 6))
+    lengths = [rng.randint(1, 32) for _ in range(60)]
+    sequences, expected = [[] for _ in range(-(-sum(lengths) // 32))], []
+    queue = [(length, piece, 0) for piece, length in enumerate(lengths)]
+    while queue:
+        queue.sort(key=lambda waiting: (-waiting[0], waiting[1]))
+        length, piece, skipped = queue.pop(0)
+        states = [(sum(map(packer.cost, s)), n, 32 - sum(s)) for n, s in enumerate(sequences)]
+        roomiest = min(states, key=lambda state: (-state[2], state))
+        _, chosen, room = min((state for state in states if state[2] >= length), default=roomiest)
+        if room < min(length, packer.min_cut):
+            chosen, room, sequences = len(sequences), 32, [*sequences, []]
+        if room < length:
+            queue.append((length - room, piece, skipped + room))
+        expected.append((piece, skipped, min(length, room), chosen, 32 - room))
+        sequences[chosen].append(min(length, room))
+    assert packer.assign(lengths) == expected
+
+
+def test_ids_are_the_same_without_the_faster_merger(monkeypatch):
+    definition = Path(tokens.tokenizer_path(BYTE_LEVEL)).read_text(encoding="utf-8")
+    texts = pa.array([prose(1, 50), "".join(HAZARDS)])
+    expected = tokens.Encoder(definition).encode(texts)[1].tolist()
+    monkeypatch.setitem(sys.modules, "tiktoken", None)
+    slower = tokens.Encoder(definition)
+    assert slower._merger is None and slower.encode(texts)[1].tolist() == expected
+
+
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(0)
-    shorter = [(doc_id, text and text[:60_000]) for doc_id, text in odd_rows()]
-    return [(n, prose(n, int(rng.lognormvariate(5, 1)))) for n in range(300)] + shorter
+    return [(n, prose(n, int(rng.lognormvariate(5, 1)))) for n in range(300)] + odd_rows()
 
 
 def packed(docs):
@@ -107,4 +138,5 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert packed(docs_of(spark, [])).count() == 0
+    pieces = packed(docs_of(spark, []))
+    assert pieces.count() == assemble_sequences(pieces, pad_id=0).count() == 0
