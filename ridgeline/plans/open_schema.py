@@ -20,7 +20,7 @@ from ridgeline.sources.parsing import may_exceed_limits, parse_json
 from ridgeline.sources.tables import landed_files
 
 _TEXT = StringType()
-_SPARSE_RECORD = struct_of(fields=MapType(_TEXT, _TEXT), shape=discovery.SHAPE)
+_SPARSE_RECORD = struct_of(fields=MapType(_TEXT, _TEXT), shape=_TEXT)
 _PLANE_FIELD = struct_of(
     building_no=IntegerType(),
     plane_no=IntegerType(),
@@ -124,10 +124,12 @@ def _sparse_records(paths: Sequence[list[str]], document: dict) -> list[dict]:
     """Each record at the first path, its leaves filed under the number of the path they are of."""
     records = []
     for values in _records_with_ancestors(document, dict(enumerate(paths))):
-        leaves = [leaf for n, value in values.items() for leaf in exact.leaves(value, f"/{n}")]
-        fields = {pointer: exact.as_text(value) for pointer, value in leaves if value != {}}
-        shape = sorted((pointer, discovery.kind_of(value)) for pointer, value in leaves)
-        records.append({"fields": fields, "shape": shape})
+        fields, by_kind = {}, defaultdict(list)
+        for number, whole in values.items():
+            for pointer, value in exact.leaves(whole, f"/{number}"):
+                by_kind[discovery.kind_of(value)].append(pointer)
+                fields[pointer] = None if type(value) is dict else exact.as_text(value)
+        records.append({"fields": fields, "shape": discovery.shape_of(by_kind)})
     return records
 
 

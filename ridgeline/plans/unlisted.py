@@ -84,7 +84,7 @@ def sparse_schema(tables: Sequence[str]) -> StructType:
         fields = {f.name: with_room(f.dataType, f"{pointer}/{f.name}") for f in declared}
         return struct_of(**fields, **({_GATHERED: _FIELDS} if pointer in _RECORDS_AT else {}))
 
-    return with_room(listed_schema(tables), "").add(_SHAPE, discovery.SHAPE)
+    return with_room(listed_schema(tables), "").add(_SHAPE, _TEXT)
 
 
 def gatherer(tables: Sequence[str], keep_whole: Collection[str] = ()) -> Callable[[dict], None]:
@@ -96,33 +96,34 @@ def gatherer(tables: Sequence[str], keep_whole: Collection[str] = ()) -> Callabl
     wanted = {pointer: own for pointer, own in _RECORDS_AT.items() if own.table in tables}
 
     def gather(document: dict) -> None:
-        shape = set()
+        present, absent, empty = {}, set(), set()
         for pointer, records in wanted.items():
             found, listed = _members_at(document, outline, records.steps)
             for record in found:
                 filled = {}
                 for place, value in _unlisted_leaves(record, listed, pointer, closed):
-                    if value == {} and place not in closed:
-                        shape.add((place, discovery.EMPTY_OBJECT))
-                    elif value is None or value in records.missing:
-                        shape.add((place, discovery.ABSENT))
+                    if value is None or value in records.missing:
+                        absent.add(place)
+                    elif value == {} and place not in closed:
+                        empty.add(place)
                     else:
-                        shape.add((place, discovery.TEXT))
                         filled[place] = exact.as_text(value)
                 record[_GATHERED] = filled or None
-        document[_SHAPE] = [{"pointer": place, "kind": kind} for place, kind in sorted(shape)]
+                present |= filled
+        kinds = {discovery.TEXT: present, discovery.ABSENT: absent, discovery.EMPTY_OBJECT: empty}
+        document[_SHAPE] = discovery.shape_of(kinds)
 
     return gather
 
 
 def without_shape(documents: DataFrame) -> DataFrame:
     """Documents of the `listed_schema`, marked as adding nothing."""
-    return documents.withColumn(_SHAPE, F.lit(None).cast(discovery.SHAPE))
+    return documents.withColumn(_SHAPE, F.lit(None).cast(_TEXT))
 
 
 def most_added() -> Column:
     """An aggregate: the most added fields that one document has, and so one of its rows."""
-    return F.expr(f"coalesce(max(array_size({quoted(_SHAPE)})), 0)")
+    return F.coalesce(F.max(discovery.leaf_count(_SHAPE)), F.lit(0))
 
 
 def sparse_table(documents: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,24 +1,25 @@
 """Finding the fields that site files really have, at any width and depth.
 
 Spark's own inference does not do here: one "None" in place of a list turns that list, and all
-below it, into text for every file. Instead each document or record carries its shape, the sorted
-list of its leaves' pointers and kinds. Senders have few shapes, so each is taken apart only once.
+below it, into text for every file. Instead each document or record carries its shape, one text
+with its leaves' kinds and pointers. Senders have few shapes, so each is taken apart only once.
 """
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType
 
 from ridgeline.functions.values import MARKERS
-from ridgeline.schema import struct_of
+from ridgeline.operators.columns import project, quoted
 from ridgeline.sources import exact
 
-SHAPE = ArrayType(struct_of(pointer=StringType(), kind=StringType()))
+# No pointer holds this, since its tildes are followed by digits.
+_SEPARATOR = "~,"
 
 # The kinds of leaf that hold no value, and the one that stands for any value not named below.
 ABSENT, EMPTY_OBJECT, TEXT = "absent", "empty object", "text"
@@ -45,21 +46,35 @@ class Leaf(NamedTuple):
         return next(fitting, StringType())
 
 
-def kind_of(value: object, markers: Sequence[str] = MARKERS) -> str:
+def kind_of(value: object) -> str:
     """What a shape says of one of `exact.leaves`."""
     if isinstance(value, exact.Token):
         return _kind_of_number(value)
-    if value is None or value in markers:
+    if value is None or value in MARKERS:
         return ABSENT
     return "boolean" if isinstance(value, bool) else EMPTY_OBJECT if value == {} else TEXT
 
 
+def shape_of(pointers: Mapping[str, Iterable[str]]) -> str:
+    """The shape of leaves with these different pointers of each kind, whatever their order."""
+    kinds = sorted(pointers)
+    return "".join((_SEPARATOR + kind).join(["", *sorted(pointers[kind])]) for kind in kinds)
+
+
+def leaf_count(shape: str) -> Column:
+    """How many leaves each shape of a column has."""
+    return F.size(F.split(quoted(shape), _SEPARATOR)) - 1
+
+
 def places_in(rows: DataFrame, shape: str) -> DataFrame:
     """Each `pointer` and `kind` that occurs in a column of shapes, once.
 
     Equal shapes collapse before the shuffle, and only the different ones are unnested.
     """
-    return rows.select(shape).distinct().select(F.inline(shape)).distinct()
+    place = F.explode(F.split(quoted(shape), _SEPARATOR)).alias("place")
+    places = rows.select(quoted(shape)).distinct().select(place).where("place <> ''").distinct()
+    pointer, kind = "substr(place, instr(place, '/'))", "substring_index(place, '/', 1)"
+    return project(places, {"pointer": pointer, "kind": kind})
 
 
 def leaves_among(places: Iterable[tuple[str, str]]) -> list[Leaf]:

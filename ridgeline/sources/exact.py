@@ -85,7 +85,7 @@ def members(value: object) -> list:
 
 def pointer_to(steps: Sequence[str]) -> str:
     """The JSON Pointer for some keys, such as "/mount/type"."""
-    return "".join("/" + step.replace("~", "~0").replace("/", "~1") for step in steps)
+    return "".join(f"/{_escaped(step)}" for step in steps)
 
 
 def steps_in(pointer: str) -> tuple[str, ...]:
@@ -103,10 +103,15 @@ def leaves(
     waiting = [(pointer, value)]
     while waiting:
         pointer, value = waiting.pop()
-        if value and isinstance(value, dict) and pointer not in closed:
-            waiting += [(pointer + pointer_to([key]), child) for key, child in value.items()]
-        else:
+        if not (value and type(value) is dict) or pointer in closed:
             yield pointer, value
+            continue
+        for key, child in value.items():
+            place = f"{pointer}/{_escaped(key)}"
+            if type(child) is dict:
+                waiting.append((place, child))
+            else:
+                yield place, child
 
 
 def as_text(value: object) -> str | None:
@@ -114,6 +119,10 @@ def as_text(value: object) -> str | None:
     return value if value is None or isinstance(value, str) else _as_json(value)
 
 
+def _escaped(key: str) -> str:
+    return key.replace("~", "~0").replace("/", "~1")
+
+
 def _as_json(value: object) -> str:
     """Compact JSON with sorted keys, in which every number is the token that was sent."""
     parts, waiting = [], [value]

@@ -165,7 +165,8 @@ def test_discovery_takes_each_shape_apart_once(spark, monkeypatch):
     rows = open_schema.flatten_files(files_of(spark, *[{"r": records}] * 20), "r")
     assert rows.dtypes == [("file_name", "string"), ("r_a", "double"), ("r_b_c", "string")]
     assert rows.count() == 502 * 20
-    assert rows_out(found[0], "Generate") == [2 + 1]
+    # A shape splits into its leaves and one empty text.
+    assert rows_out(found[0], "Generate") == [(2 + 1) + (1 + 1)]
 
 
 def test_a_record_path_is_flattened_at_any_width(spark, monkeypatch):
