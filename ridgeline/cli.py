@@ -116,6 +116,8 @@ def _sync(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep an export true to a folder whose files get overwritten or withdrawn."""
     export = SyncedExport(spark, args.output_dir, _export_options(args))
     changes = export.run_folder(args.input_dir)
+    if args.replay:
+        export.replay()
     if args.csv:
         evolution.deliver(export)
     return changes.groupBy("change_type").count()
@@ -219,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
             "--keep-whole", nargs="+", default=(), help="JSON Pointers of objects to leave as JSON"
         )
     export.add_argument("--strict", action="store_true", help="stop if any file is invalid")
+    sync.add_argument("--replay", action="store_true", help="also retry the quarantined files")
     sync.add_argument("--csv", action="store_true", help="also write the whole tables as CSV")
     for angle, usual in RECOMMENDED.items():
         export.add_argument(

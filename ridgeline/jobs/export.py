@@ -112,7 +112,7 @@ def run_export(
 
     def statistics(name: str) -> tuple[str, int, int]:
         documents = accepted(staged.read(*STATISTICS_PARTS))
-        return deliver(name, material_statistics(documents), write_csv)
+        return deliver(name, material_statistics(documents, stored=True), write_csv)
 
     with (
         staged_files(files, options) as staged,

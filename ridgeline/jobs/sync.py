@@ -47,6 +47,11 @@ class SyncedExport(StoredExport):
 
             return self._run(read_listed(listing, input_dir), fetch)
 
+    def replay(self) -> None:
+        """Try the quarantined files again with the present options; release those that pass."""
+        held = self.quarantine()
+        self._commit(held, withdrawn=held)
+
     def _run(self, files: DataFrame, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if not self.store.has(PROCESSED):
             self._commit(files)

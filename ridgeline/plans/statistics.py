@@ -32,14 +32,15 @@ _AREAS = {"total": "total_roof_area", "area": "area"}
 STATISTICS_PARTS = ("material", *_AREAS.values(), *EDGE_COUNT_PARTS)
 
 
-def material_statistics(documents: DataFrame) -> DataFrame:
+def material_statistics(documents: DataFrame, stored: bool = False) -> DataFrame:
     """Roof area and plane area described per material and document id, over the wide table.
 
     A plane counts once for each row it has there, which is given as a weight instead of built.
+    The planes are needed twice, and are checkpointed unless the documents are a `stored` table.
     """
     keys = ["material", "document_id"]
-    rows = checkpoint(weighted_planes(documents, *keys, *_AREAS.values()))
-    return describe_by(rows, keys, _AREAS, weight="fan_out")
+    rows = weighted_planes(documents, *keys, *_AREAS.values())
+    return describe_by(rows if stored else checkpoint(rows), keys, _AREAS, weight="fan_out")
 
 
 def fleet_statistics(documents: DataFrame) -> DataFrame:

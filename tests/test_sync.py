@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from ridgeline.jobs.export import QUARANTINE
+from ridgeline.jobs.export import QUARANTINE, ExportOptions
 from ridgeline.jobs.incremental import IncrementalExport
 from ridgeline.jobs.sync import SyncedExport, sync_folder
 from ridgeline.plans import wide
@@ -84,3 +84,13 @@ def test_a_stopped_run_takes_nothing_back_and_a_withdrawn_file_can_return(
 
     with pytest.raises(ValueError, match="another kind of job"):
         IncrementalExport(spark, str(tmp_path)).add(files_of(spark, document()))
+
+
+def test_a_replay_releases_a_file_that_has_not_changed(spark, tmp_path):
+    files = files_of(spark, document(version="v4"), "{")
+    SyncedExport(spark, str(tmp_path)).run(files)
+    export = SyncedExport(spark, str(tmp_path), ExportOptions(versions=["v4"]))
+    export.replay()
+    found = tuples(export.report().select("file_name", "reason", "plane_rows"))
+    assert found == [("0", None, 4), ("1", "malformed_json", 0)]
+    assert tuples(export.run(files)) == [("0", "unchanged"), ("1", "unchanged")]
