@@ -130,9 +130,8 @@ def score_tokens(tokenised: DataFrame, model: LanguageModel) -> DataFrame:
     Every id and the end are scored once, so an empty text scores the chance of ending at once.
     Every row gives one row, an empty table stays empty, and nothing is shuffled.
     """
-    shared = tokenised.sparkSession.sparkContext.broadcast(model)
     columns = "doc_id long, text_key int, n_subwords long, score double"
-    return tokenised.select(*ROW_KEY, "ids").mapInArrow(partial(_score, shared), columns)
+    return tokenised.select(*ROW_KEY, "ids").mapInArrow(partial(_score, model), columns)
 
 
 def _count_ids(tokenised: DataFrame, size: int) -> tuple[np.ndarray, int]:
@@ -153,14 +152,12 @@ def _teach(
 ) -> LanguageModel:
     """The model after one lesson: its shards' weights, averaged by their numbers of tokens."""
     context = rows.sparkSession.sparkContext
-    shared = context.broadcast(model)
 
     def in_shard(shard: pa.Table) -> pa.Table:
-        start = shared.value
         in_order = shard.sort_by([("draw", "ascending"), ("ids", "ascending")])
         counts, ids = unpack_ids(in_order["ids"])
-        network = Network(start.shape, start.weights.copy())
-        network.learn(start.shape.windows(counts, start.symbol.take(ids)), rates)
+        network = Network(model.shape, model.weights.copy())
+        network.learn(model.shape.windows(counts, model.symbol.take(ids)), rates)
         share = (len(ids) + len(counts)) / usual_tokens
         parts = np.rint(np.append(network.weights, 1.0) * share / _QUANTUM).astype(np.int64)
         arrays.release_memory()
@@ -170,7 +167,6 @@ def _teach(
     dealt = rows.withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards)))
     groups = dealt.repartitionById(tasks, "shard").groupBy("shard")
     sums = _add_up(groups.applyInArrow(in_shard, "place long, part long"), len(model.weights) + 1)
-    shared.destroy()
     return replace(model, weights=(sums[:-1] / sums[-1]).astype(np.float32)) if sums[-1] else model
 
 
@@ -189,8 +185,8 @@ def _tokenise(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
         yield batch.select(ROW_KEY).append_column("ids", pack_ids(*encoder.encode(batch["text"])))
 
 
-def _score(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.chunked(batches, column="ids"):
         counts, ids = unpack_ids(batch["ids"])
-        found = {"n_subwords": counts, "score": model.value.log10_chances(counts, ids)}
+        found = {"n_subwords": counts, "score": model.log10_chances(counts, ids)}
         yield pa.record_batch({**{name: batch[name] for name in ROW_KEY}, **found})
