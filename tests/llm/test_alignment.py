@@ -24,7 +24,8 @@ A.encode_special_tokens = True
 
 SHOWN = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
 HIDDEN = [byte for byte in range(256) if byte not in SHOWN]
-PARTS = [*"   \n\t\0.,'é瓦🌱  ", "'s", "the", "Tokenization", "2024", "<|endoftext|>", "<s>"]
+PARTS = [*"   \n\t\0.,'é瓦🌱\xa0\u2003"]
+PARTS += ["'s", "the", "Tokenization", "2024", "<|endoftext|>", "<s>"]
 
 
 @cache
