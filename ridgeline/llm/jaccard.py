@@ -7,6 +7,8 @@
    block is compared with its members' anchors, the best-connected nodes nearby. That settles a
    crowd of near copies in linear time. Only where a signature still spans two groups do the nodes
    concerned meet, block against block.
+5. Where that would take many blocks, as for pages of one template that just miss the threshold,
+   those nodes are signed again by their rarest shingles, and meet only if they share one.
 
 Only links that join groups are written, never all the pairs of a group.
 """
@@ -25,8 +27,9 @@ from ridgeline.llm.corpus import ROW_KEY, per_text, stored, text_rows, without
 from ridgeline.llm.partenum import PartEnum
 from ridgeline.llm.words import NON_SPACE, Words
 from ridgeline.operators.components import connected_components
-from ridgeline.operators.joins import lookup_join
+from ridgeline.operators.joins import lookup_join, measured
 from ridgeline.runtime.scratch import checkpoint, staging_folder
+from ridgeline.runtime.session import shuffle_partitions
 
 BLOCK_SHINGLES = 1_000_000
 
@@ -34,6 +37,14 @@ BLOCK_SHINGLES = 1_000_000
 _NODE_WEIGHT = 150
 _PIECES_PER_BLOCK = 8
 _NODE_BYTES = 64
+# A block is at most so many times a task's fair share, unless it has already shrunk so many times.
+_FAIR_SHARES, _MOST_SHRINKING = 2, 100
+_FEW_BLOCKS = 2
+
+# Two holders of a signature meet if between them they have both of these roles. A stray's label is
+# not that of the best-ranked holder. A voucher's signature would be shared by a similar larger set.
+_STRAY, _VOUCHER = 1, 2
+_BOTH_ROLES = _STRAY | _VOUCHER
 
 _SIGNED = pa.schema(
     {"signature": pa.int64(), "doc_id": pa.int64(), "slot": pa.int32(), "slack": pa.int32()}
@@ -59,8 +70,9 @@ def similar_groups(
     every candidate pair must be compared, so a crowd of near copies costs the square of its size.
 
     A row with a null id takes no part and has no group. Of rows that share an id, the text with the
-    smallest hash stands for all. A task sorts about `block_shingles` signatures at a time, or
-    compares up to twice as many shingles, which has no effect on the result.
+    smallest hash stands for all. Other columns are ignored, and an empty table stays empty. A task
+    sorts about `block_shingles` signatures at a time, or compares up to twice as many shingles,
+    which has no effect on the result.
     """
     return _groups(docs, shingle_words, threshold, count_links, block_shingles).drop("text_key")
 
@@ -140,7 +152,7 @@ class _Join:
         texts: DataFrame,
         rows: DataFrame,
     ):
-        self.scheme, self.width = scheme, width
+        spark, self.scheme, self.width = texts.sparkSession, scheme, width
         self.block_shingles, self.folder = block_shingles, folder
         distinct = without(texts, rows.where(~F.col("leads"))).select("doc_id", "text")
         self.postings = self._keep("postings", self._rarest(self._shared(distinct)))
@@ -148,6 +160,9 @@ class _Join:
         weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
         leaders = rows.where("leads").select("node", *ROW_KEY, "copies", weight)
         clustered = self._keep("clusters", self._clusters().join(leaders, "node"))
+        fair_share = (clustered.agg(F.sum("weight")).first()[0] or 0) / shuffle_partitions(spark)
+        smallest = block_shingles / _MOST_SHRINKING
+        self.block_weight = min(max(_FAIR_SHARES * fair_share, smallest), block_shingles)
         self.nodes = self._keep("nodes", self._in_blocks(clustered, ["cluster"]))
         in_large = F.count_if(F.col("blocks") > 1)
         self.node_count, self.large_count = self.nodes.agg(F.count("*"), in_large).first()
@@ -191,7 +206,8 @@ class _Join:
 
         homes = self.nodes.select("node", F.col("block").alias("home"), "copies")
         located = self.attach(self.postings, self.nodes.select("node", "block"), ["node"])
-        visits = self.attach(_visits(located, located).distinct(), homes, ["node"])
+        everyone = located.withColumn("role", F.lit(_BOTH_ROLES))
+        visits = self.attach(_visits(everyone), homes, ["node"])
         others = self._blocks(visits).applyInArrow(in_block, "node long, links long")
         own = rows.where(F.col("leads") & (F.col("copies") > 1)).select("node", F.col("copies") - 1)
         return others.union(own).groupBy("node").agg(F.sum("links"))
@@ -253,8 +269,8 @@ class _Join:
             counted = nodes.groupBy(*by).agg(F.ceil(F.sum("weight") / size).alias(name))
             return lookup_join(rows, counted.where(F.col(name) > 1), by).fillna({name: 1})
 
-        placed = shares(nodes, ["anchor"], self.block_shingles / _PIECES_PER_BLOCK, "pieces")
-        placed = shares(placed, keys, self.block_shingles, "blocks")
+        placed = shares(nodes, ["anchor"], self.block_weight / _PIECES_PER_BLOCK, "pieces")
+        placed = shares(placed, keys, self.block_weight, "blocks")
         piece = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "pieces"))
         return placed.withColumn("block", F.xxhash64(*keys, F.pmod(piece, "blocks"))).drop("pieces")
 
@@ -267,21 +283,48 @@ class _Join:
         anchors = nodes.select("node", "label").toDF("anchor", "anchor_label")
         marked = self.attach(nodes.drop("block", "blocks"), anchors, ["anchor"])
         marked = marked.withColumn("adrift", F.col("label") != F.col("anchor_label"))
-        placed = self._in_blocks(marked, ["cluster", "adrift"]).select("node", "label", "block")
+        placed = self._in_blocks(marked, ["cluster", "adrift"])
+        placed = self._keep("placed", placed.select("node", "cluster", "label", "block"))
 
-        located = self.attach(self.postings, self._keep("placed", placed), ["node"])
-        disputes = located.groupBy("signature").agg(
-            F.max_by("label", "rank").alias("lead"),
-            (F.min("label") != F.max("label")).alias("disputed"),
-        )
-        parties = lookup_join(located, disputes.where("disputed"), ["signature"], "inner").select(
-            "signature", "node", "block", (F.col("label") != F.col("lead")).alias("stray")
-        )
-        parties = self._keep("parties", parties)
-        strays = parties.where("stray")
+        postings = self.postings.withColumn("role", F.lit(_VOUCHER))
+        parties = self._keep("parties", _disputing(self.attach(postings, placed, ["node"])))
+        strays = parties.where(F.col("role") == _BOTH_ROLES)
         if strays.isEmpty():
             return strays.select("node", "block")
-        return _visits(parties, strays).union(_visits(strays, parties)).distinct()
+        spread = strays.groupBy("cluster").agg(F.count_distinct("block").alias("stray_blocks"))
+        unsettled, size = measured(spread.where(F.col("stray_blocks") > _FEW_BLOCKS))
+        if not size:
+            return _visits(parties)
+
+        marked = lookup_join(parties, unsettled, ["cluster"], lookup_bytes=size)
+        is_settled = F.col("stray_blocks").isNull()
+        prefixes = self._prefixes(marked.where(~is_settled).select("node", "cluster").distinct())
+        again = self._keep("again", _disputing(self.attach(prefixes, placed, ["node"])))
+        return _visits(marked.where(is_settled).drop("stray_blocks").union(again))
+
+    def _prefixes(self, nodes: DataFrame) -> DataFrame:
+        """Postings of the shingles that can be the rarest that a node shares with a similar one.
+
+        All that two sets share is at least as common as that shingle. It is a share t of either
+        set at least, and 2t / (1 + t) of the smaller one (Xiao, Wang, Lin and Yu, "Efficient
+        similarity joins for near duplicate detection", 2008). A page with too much of its own
+        therefore never vouches for its template.
+        """
+        listed = per_text(partial(_shingle_lists, self.width), "array<long>")
+        sets = self.attach(self.texts, nodes, ["node"]).withColumn("set", listed)
+        uses = sets.withColumns({"size": F.size("set"), "shingle": F.explode("set")})
+        signature = F.xxhash64("cluster", "shingle").alias("signature")
+        uses = self._keep("shingles", uses.select(signature, "node", "rank", "size"))
+        counts = uses.groupBy("signature").agg(F.count("*").alias("holders"))
+        shared = lookup_join(uses, counts.where(F.col("holders") > 1), ["signature"], "inner")
+
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "signature")
+        placed = shared.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
+        overlap, least = F.col("overlap"), F.col("size").cast("long") * self.scheme.shared
+        vouches = overlap * (self.scheme.whole + self.scheme.shared) >= 2 * least
+        role = F.when(vouches, _VOUCHER).otherwise(0).alias("role")
+        kept = placed.where(overlap * self.scheme.whole >= least)
+        return self._keep("prefixes", kept.select("signature", "node", "rank", role))
 
     def _blocks(self, visits: DataFrame) -> GroupedData:
         return visits.join(self.texts.hint("merge"), "node").groupBy("block")
@@ -298,11 +341,26 @@ class _Join:
         return self._blocks(visits).applyInArrow(in_block, "node long, block long, label long")
 
 
-def _visits(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Each visitor's `node` with a `block` that pairs its own with one that shares a signature."""
-    places = hosts.select("signature", F.col("block").alias("host")).distinct()
+def _disputing(postings: DataFrame) -> DataFrame:
+    """The postings of the signatures that span several labels, with the role of stray added."""
+    disputes = postings.groupBy("signature").agg(
+        F.max_by("label", "rank").alias("lead"),
+        (F.min("label") != F.max("label")).alias("disputed"),
+    )
+    role = F.col("role") + F.when(F.col("label") != F.col("lead"), _STRAY).otherwise(0)
+    parties = lookup_join(postings, disputes.where("disputed"), ["signature"], "inner")
+    return parties.select("signature", "node", "cluster", "block", role.alias("role"))
+
+
+def _visits(parties: DataFrame) -> DataFrame:
+    """Each `node` with every `block` that pairs its own with that of a holder it has to meet."""
+    roles = F.lit(list(range(_BOTH_ROLES + 1)))
+    partners = F.filter(roles, lambda other: other.bitwiseOR(F.col("role")) == _BOTH_ROLES)
+    hosts = parties.select("signature", F.col("block").alias("host"), "role").distinct()
+    places = hosts.withColumn("role", F.explode(partners))
     pair = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
-    return lookup_join(visitors, places, ["signature"], "inner").select("node", pair.alias("block"))
+    met = lookup_join(parties, places, ["signature", "role"], "inner")
+    return met.select("node", pair.alias("block")).distinct()
 
 
 def _block_sets(width: int, block: pa.Table) -> tuple[np.ndarray, ...]:
@@ -315,6 +373,11 @@ def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return Words(texts, NON_SPACE, lower=True).shingle_sets(width)
 
 
+def _shingle_lists(width: int, texts: pa.Array) -> pa.ListArray:
+    sizes, shingles = _shingle_sets(width, texts)
+    return arrays.lists(sizes, shingles.view(np.int64))
+
+
 def _digests(width: int, texts: pa.Array) -> pa.StructArray:
     sizes, shingles = _shingle_sets(width, texts)
     high, low = (
