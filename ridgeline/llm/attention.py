@@ -8,7 +8,7 @@ is projected, added to its own embedding, and predicts the next symbol by a soft
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +21,10 @@ BOUNDARY = 0
 
 # Logits are held to this range, in which a softmax in single precision needs no shifting.
 _LOGIT_LIMIT = 30
-_TOKENS_AT_ONCE = 4096
+_TOKENS_AT_ONCE = 3072
 _WARM_UP_STEPS = 8
+# Products of this many rows take BLAS's path for small matrices, which copies neither of them.
+_ROWS_AT_ONCE = 1024
 
 
 class Layers(NamedTuple):
@@ -59,8 +61,10 @@ class Architecture:
     """The choices at each level of the softmax; their square is the number of symbols."""
 
     def __post_init__(self) -> None:
-        if not (0 < self.stride < self.window and self.width > 1 and self.branches > 1):
-            raise ValueError("Windows must overlap, and width and branches are at least 2")
+        if not 0 < self.stride < self.window:
+            raise ValueError("Windows overlap, so the stride is less than their size")
+        if self.width % 2 or min(self.width, self.branches) < 2:
+            raise ValueError("The width is even, and there are at least two branches")
 
     @property
     def symbols(self) -> int:
@@ -69,8 +73,8 @@ class Architecture:
 
     def layers(self, flat: np.ndarray) -> Layers:
         """The parts of a flat array of weights."""
-        bounds = arrays.offsets([math.prod(shape) for shape in self._shapes()]).tolist()
-        return Layers(*(flat[a:b].reshape(s) for (a, b), s in zip(pairwise(bounds), self._shapes())))
+        spans = pairwise(accumulate(map(math.prod, self._shapes()), initial=0))
+        return Layers(*(flat[a:b].reshape(shape) for (a, b), shape in zip(spans, self._shapes())))
 
     def initial_weights(self, chances: np.ndarray) -> np.ndarray:
         """Weights that predict the symbols by these chances, whatever comes before them."""
@@ -84,7 +88,7 @@ class Architecture:
         return flat
 
     def windows(self, counts: np.ndarray, symbols: np.ndarray) -> Windows:
-        """Overlapping windows in which each symbol of some texts, and each end, is a target once."""
+        """Overlapping windows in which each symbol and end of some texts is a target once."""
         lead = self.window - self.stride + 1
         per_text = counts // self.stride + 1
         origins = arrays.offsets(lead + per_text * self.stride)
@@ -144,7 +148,10 @@ class Network:
 
 
 class _Pass:
-    """The activations of a batch of windows."""
+    """The activations of a batch of windows.
+
+    Softmaxes are left unnormalised, and their totals divide the narrower arrays beside them.
+    """
 
     def __init__(self, network: Network, windows: Windows):
         self.network, self.inputs = network, windows.inputs
@@ -153,36 +160,37 @@ class _Pass:
         self.seen = layers.embedding.take(windows.inputs, axis=0)
         self.keys = np.ascontiguousarray(self.seen.mT)
         self.own = self.seen[:, -shape.stride :].reshape(-1, shape.width)
-        self.queries = self._by_window(self.own @ layers.query)
-        causal = np.exp(layers.distance)[network.distances] * (network.distances >= 0)
+        self.queries = self._by_window(_product(self.own, layers.query))
         self.attention = _exponentiate(self.queries @ self.keys)
-        self.attention *= causal
-        self.attention *= 1 / _row_sums(self.attention)
+        self.attention *= np.exp(layers.distance)[network.distances] * (network.distances >= 0)
+        self.shares = self._widened(1 / _row_sums(self.attention))
         self.gathered = (self.attention @ self.seen).reshape(-1, shape.width)
+        self.gathered *= self.shares
 
         # Targets are sorted by branch, so that each branch's leaves take one matrix product.
-        places = np.flatnonzero(windows.targets >= 0)
-        branch, leaf = np.divmod(windows.targets.take(places), shape.branches)
-        order = np.argsort(branch.astype(np.uint16), kind="stable")
-        spans = pairwise(arrays.offsets(np.bincount(branch)).tolist())
+        # Those past a text's end come first, and are left out.
+        targets = windows.targets.ravel()
+        rank = (targets // shape.branches + 1).astype(np.min_scalar_type(shape.branches))
+        order = np.argsort(rank, kind="stable")
+        bounds = np.searchsorted(rank.take(order), np.arange(shape.branches + 1), "right")
+        spans = pairwise((bounds - bounds[0]).tolist())
         self.branches = [(n, slice(*span)) for n, span in enumerate(spans) if span[0] < span[1]]
-        self.places = places.take(order)
+        self.places = order[bounds[0] :]
 
-        self.hidden = np.tanh((self.own + self.gathered @ layers.value).take(self.places, axis=0))
+        mixed = _product(self.gathered, layers.value)
+        mixed += self.own
+        self.hidden = np.tanh(mixed, out=mixed).take(self.places, axis=0)
         # One unit is constant, which makes the first row of each output matrix its bias.
         self.hidden[:, 0] = 1
-        logits = np.empty((2, len(places), shape.branches), self.hidden.dtype)
-        np.matmul(self.hidden, layers.branch, logits[0])
-        for number, rows in self.branches:
-            np.matmul(self.hidden[rows], layers.leaf[number], logits[1, rows])
-        self.odds = _exponentiate(logits)
-        self.totals = _row_sums(self.odds)
-        choices = np.concatenate([branch.take(order), leaf.take(order)])
-        self.chosen = np.arange(0, self.odds.size, shape.branches) + choices
+        wanted = targets.take(self.places)
+        branch = wanted // shape.branches
+        self.upper = _Choice(_product(self.hidden, layers.branch), branch)
+        logits = self._per_branch(self.hidden, layers.leaf)
+        self.lower = _Choice(logits, wanted - branch * shape.branches)
 
     def log_chances(self) -> np.ndarray:
         """The log probability of the target at each of the `places`."""
-        return np.log(self.odds.take(self.chosen) / self.totals.ravel()).reshape(2, -1).sum(0)
+        return self.upper.log_chances() + self.lower.log_chances()
 
     def gradient(self) -> np.ndarray:
         """Backpropagation, which uses up the activations."""
@@ -190,47 +198,108 @@ class _Pass:
         flat = np.zeros_like(self.network.weights)
         slopes = shape.layers(flat)
 
-        d_sum = self._through_output(slopes)
-        np.matmul(self.gathered.T, d_sum, slopes.value)
-        d_gathered = d_sum @ layers.value.T
+        d_mixed = self._through_output(slopes)
+        slopes.value[:] = _summed_product(self.gathered, d_mixed)
+        d_gathered = _product(d_mixed, layers.value.T)
+        d_gathered *= self.shares
         d_scores = self._by_window(d_gathered) @ self.keys
-        d_scores -= self._by_window(_row_sums(d_gathered * self.gathered))
+        self.gathered *= d_gathered
+        d_scores -= _row_sums(self.gathered).repeat(shape.window).reshape(d_scores.shape)
         d_scores *= self.attention
         np.add.at(slopes.distance, self.network.distances.ravel(), d_scores.sum(0).ravel())
 
         d_queries = (d_scores @ self.seen).reshape(-1, shape.width)
-        np.matmul(self.own.T, d_queries, slopes.query)
-        d_seen = self.attention.mT @ self._by_window(d_gathered)
-        d_seen += d_scores.mT @ self.queries
-        d_seen[:, -shape.stride :] += self._by_window(d_sum + d_queries @ layers.query.T)
-        cells = np.arange(slopes.embedding.size).reshape(-1, shape.width).take(self.inputs, axis=0)
-        np.add.at(slopes.embedding.ravel(), cells.ravel(), d_seen.ravel())
+        slopes.query[:] = _summed_product(self.own, d_queries)
+        d_mixed += _product(d_queries, layers.query.T)
+        d_seen = d_scores.mT @ self.queries
+        d_seen += np.matmul(self.attention.mT, self._by_window(d_gathered), self.seen)
+        d_seen[:, -shape.stride :] += self._by_window(d_mixed)
+        _add_rows(slopes.embedding, self.inputs, d_seen)
         return flat / len(self.places)
 
     def _through_output(self, slopes: Layers) -> np.ndarray:
         """Fill in the output's slopes, and return those of what goes into the hidden units."""
-        layers, errors = self.network.layers, self.odds
-        errors *= 1 / self.totals
-        errors.ravel()[self.chosen] -= 1
-        np.matmul(self.hidden.T, errors[0], slopes.branch)
-        d_hidden = np.empty_like(self.hidden)
+        layers = self.network.layers
+        errors, shares = self.lower.errors(), self._widened(1 / self.lower.totals)
+        weighed = self.hidden * shares
+        for number, rows in self.branches:
+            np.dot(weighed[rows].T, errors[rows], slopes.leaf[number])
+        d_hidden = self._per_branch(errors, np.ascontiguousarray(layers.leaf.mT))
+        d_hidden *= shares
+
+        errors, shares = self.upper.errors(), self._widened(1 / self.upper.totals)
+        slopes.branch[:] = _summed_product(np.multiply(self.hidden, shares, weighed), errors)
+        shares *= _product(errors, layers.branch.T)
+        d_hidden += shares
+        d_hidden *= np.subtract(1, np.square(self.hidden, weighed), weighed)
+
+        source = np.full(len(self.own), -1)
+        source[self.places] = np.arange(len(self.places))
+        d_mixed = d_hidden.take(source, axis=0)
+        d_mixed[source < 0] = 0
+        return d_mixed
+
+    def _per_branch(self, values: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+        products = np.empty((len(values), matrices.shape[2]), values.dtype)
         for number, rows in self.branches:
-            np.matmul(self.hidden[rows].T, errors[1, rows], slopes.leaf[number])
-            np.matmul(errors[1, rows], layers.leaf[number].T, d_hidden[rows])
-        d_hidden += errors[0] @ layers.branch.T
-        d_sum = np.zeros_like(self.own)
-        d_sum[self.places] = d_hidden * (1 - self.hidden**2)
-        return d_sum
+            np.dot(values[rows], matrices[number], products[rows])
+        return products
 
     def _by_window(self, rows: np.ndarray) -> np.ndarray:
         return rows.reshape(len(self.inputs), self.network.shape.stride, -1)
 
+    def _widened(self, column: np.ndarray) -> np.ndarray:
+        return column.repeat(self.network.shape.width).reshape(len(column), -1)
+
+
+class _Choice:
+    """A softmax for each row of logits, and the option that was right."""
+
+    def __init__(self, logits: np.ndarray, right: np.ndarray):
+        self._odds = _exponentiate(logits)
+        self._right = np.arange(0, logits.size, logits.shape[1]) + right
+        self.totals = _row_sums(self._odds)
+
+    def log_chances(self) -> np.ndarray:
+        """The log probability of each right option."""
+        return np.log(self._odds.take(self._right) / self.totals)
+
+    def errors(self) -> np.ndarray:
+        """The slopes of the logits, times the row's total. This uses up the odds."""
+        self._odds.put(self._right, self._odds.take(self._right) - self.totals)
+        return self._odds
+
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums along the short last axis, which a matrix product finds far faster than `sum`."""
-    *outer, width = values.shape
-    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*outer, 1)
+    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+
+
+def _blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE)]
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """`rows @ matrix`."""
+    matrix, result = np.ascontiguousarray(matrix), np.empty((len(rows), len(matrix.T)), rows.dtype)
+    for block, part in zip(_blocks(rows), _blocks(result)):
+        np.matmul(block, matrix, part)
+    return result
+
+
+def _summed_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left.T @ right`."""
+    return sum(a.T @ b for a, b in zip(_blocks(left), _blocks(right)))
+
+
+def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """`np.add.at(table, at, rows)`, which is fastest on a flat array, two numbers to a cell."""
+    pairs = table.view(np.result_type(table.dtype, np.complex64))
+    cells = np.arange(pairs.size).reshape(pairs.shape).take(at, axis=0)
+    np.add.at(pairs.ravel(), cells.ravel(), rows.view(pairs.dtype).ravel())

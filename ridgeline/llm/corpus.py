@@ -86,7 +86,7 @@ def per_text(work: Callable[..., pa.Array], result_type: str, *more: Column | st
     return F.arrow_udf(in_chunks, result_type)("text", *more)
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
+def stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows to a new Parquet table, which is smaller than a checkpoint, and read it.
 
     Spark frees the shuffle files behind it at once, instead of at some later garbage collection.
@@ -95,7 +95,7 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)

@@ -21,8 +21,14 @@ from tokenizers import Tokenizer
 
 from ridgeline.llm import arrays
 from ridgeline.llm.attention import BOUNDARY, Architecture, Network
-from ridgeline.llm.corpus import ROW_KEY, text_rows
+from ridgeline.llm.corpus import ROW_KEY, stored, text_rows
 from ridgeline.llm.tokens import Encoder, pack_ids, unpack_ids
+from ridgeline.runtime.scratch import fresh_folder
+from ridgeline.runtime.session import shuffle_partitions
+
+# Tokenised rows are stored in so many lots by hash, so that a lesson reads only its own.
+_LOTS = 12
+_SHARDS_PER_TASK = 32
 
 # The share of the network's symbols that stand for one frequent id each.
 _OWN_SYMBOLS = 0.875
@@ -43,8 +49,8 @@ class Schedule:
     """The first learning rate, which falls to 0 by the end of the last lesson."""
 
     def __post_init__(self) -> None:
-        if min(self.lessons, self.shard_tokens, self.steps) < 1:
-            raise ValueError("Training takes at least one lesson, token and step")
+        if min(self.lessons, self.shard_tokens, self.steps) < 1 or _LOTS % self.lessons:
+            raise ValueError(f"All sizes are positive, and the number of lessons divides {_LOTS}")
 
     def rates(self) -> np.ndarray:
         """The learning rate for each lesson and step."""
@@ -91,7 +97,7 @@ class LanguageModel:
 
 
 def tokenise(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Each row's key and its subword `ids` (little-endian, 32 bits each), to store for reuse.
+    """A stored table of each row's key, its subword `ids` (little-endian, 32 bits) and its `lot`.
 
     A null or empty text has no ids, and special tokens are neither added nor recognised. Every row
     gives one row, whatever its id and length. Other columns are ignored.
@@ -99,7 +105,9 @@ def tokenise(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     columns = "doc_id long, text_key int, ids binary"
-    return text_rows(docs).mapInArrow(partial(_tokenise, definition), columns)
+    rows = text_rows(docs).mapInArrow(partial(_tokenise, definition), columns)
+    in_lots = rows.withColumn("lot", F.pmod(F.hash(*ROW_KEY), F.lit(_LOTS)))
+    return stored(in_lots, fresh_folder(docs.sparkSession, "subwords"), partition_by="lot")
 
 
 def train_language_model(
@@ -108,7 +116,7 @@ def train_language_model(
     shape: Architecture = Architecture(),
     schedule: Schedule = Schedule(),
 ) -> LanguageModel:
-    """Learn from all rows of `tokenise`, which are read once for the counts and once per lesson.
+    """Learn from all rows of `tokenise`, which are read once for the counts and once to train.
 
     The result does not depend on how the rows are partitioned or ordered. A repeated row counts
     each time, as does one with a null id. Without rows, all ids and the end are equally likely.
@@ -117,9 +125,9 @@ def train_language_model(
     model = LanguageModel.from_counts(shape, counts, texts)
     per_lesson = (int(counts.sum()) + texts) / schedule.lessons
     shards = max(math.ceil(per_lesson / schedule.shard_tokens), 1)
-    rows = tokenised.select("ids", F.xxhash64("doc_id", "text_key").alias("draw"))
+    rows = tokenised.withColumn("draw", F.xxhash64(*ROW_KEY))
     for lesson, rates in enumerate(schedule.rates()):
-        taught = rows.where(F.pmod("draw", F.lit(schedule.lessons)) == lesson)
+        taught = rows.where(F.col("lot") % schedule.lessons == lesson).select("ids", "draw")
         model = _teach(model, taught, rates, shards, per_lesson / shards)
     return model
 
@@ -151,7 +159,7 @@ def _teach(
     model: LanguageModel, rows: DataFrame, rates: np.ndarray, shards: int, usual_tokens: float
 ) -> LanguageModel:
     """The model after one lesson: its shards' weights, averaged by their numbers of tokens."""
-    context = rows.sparkSession.sparkContext
+    spark = rows.sparkSession
 
     def in_shard(shard: pa.Table) -> pa.Table:
         in_order = shard.sort_by([("draw", "ascending"), ("ids", "ascending")])
@@ -163,7 +171,7 @@ def _teach(
         arrays.release_memory()
         return pa.table({"place": np.arange(len(parts)), "part": parts})
 
-    tasks = max(min(shards, context.defaultParallelism), math.ceil(shards / 32))
+    tasks = max(min(shards, shuffle_partitions(spark)), math.ceil(shards / _SHARDS_PER_TASK))
     dealt = rows.withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards)))
     groups = dealt.repartitionById(tasks, "shard").groupBy("shard")
     sums = _add_up(groups.applyInArrow(in_shard, "place long, part long"), len(model.weights) + 1)

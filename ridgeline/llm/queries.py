@@ -163,7 +163,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     by_words = unigrams.score_words(docs, counts)
 
     file = tokenizer_path(TOKENIZER)
-    tokenised = stored(language_model.tokenise(docs, file), fresh_folder(spark, "subwords"))
+    tokenised = language_model.tokenise(docs, file)
     model = language_model.train_language_model(tokenised.where(~held_out), file)
     by_model = language_model.score_tokens(tokenised, model).dropDuplicates(ROW_KEY)
     return lookup_join(by_words, by_model, ROW_KEY).select(

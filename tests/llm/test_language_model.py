@@ -85,7 +85,7 @@ def echoes(seed, faithful=True):
 
 
 def test_training_learns_to_look_back_however_the_rows_are_partitioned(spark):
-    tokenised = checkpoint(tokenise(docs_of(spark, [(n, echoes(n)) for n in range(1200)]), FILE))
+    tokenised = tokenise(docs_of(spark, [(n, echoes(n)) for n in range(1200)]), FILE)
     options = Architecture(window=8, stride=4), Schedule(lessons=3, shard_tokens=40_000)
     model = train_language_model(tokenised, FILE, *options)
     again = train_language_model(tokenised.repartition(5), FILE, *options)
@@ -98,7 +98,7 @@ def test_training_learns_to_look_back_however_the_rows_are_partitioned(spark):
 
 
 def test_odd_rows_are_learnt_from_and_scored(spark):
-    tokenised = checkpoint(tokenise(docs_of(spark, odd_rows()), FILE))
+    tokenised = tokenise(docs_of(spark, odd_rows()), FILE)
     model = train_language_model(tokenised, FILE, schedule=Schedule(lessons=2, steps=20))
     scored = score_tokens(tokenised, model).collect()
     assert Counter(row.doc_id for row in scored) == Counter(n for n, _ in odd_rows())
