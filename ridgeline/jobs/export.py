@@ -241,13 +241,15 @@ def strict_run_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     files, output_dir = landed_files(spark, data_dir), fresh_folder(spark, "export")
     report = []
     for run_no, batch in enumerate([accepted(validate(files)), files], start=1):
+        seen = Observation()
+        counted = batch.observe(seen, F.count("*").alias("files"))
         try:
-            run_export(batch, output_dir, ExportOptions(strict=True))
+            run_export(counted, output_dir, ExportOptions(strict=True))
             invalid, status = 0, "completed"
         except InvalidDocumentError as stop:
             invalid, status = stop.invalid_files, "stopped"
         published = read_csv(spark, f"{output_dir}/mountingPlanes", struct_of(id=StringType()))
-        report.append((run_no, batch.count(), invalid, status, published.count()))
+        report.append((run_no, seen.get["files"], invalid, status, published.count()))
     columns = "run_no int, files long, invalid_files long, status string, published_rows long"
     return literal_rows(spark, report, columns)
 
