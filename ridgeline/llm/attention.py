@@ -7,11 +7,13 @@ is projected, added to its own embedding, and predicts the next symbol by a soft
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 from numpy.lib.stride_tricks import sliding_window_view
 
 from ridgeline.llm import arrays
@@ -19,12 +21,13 @@ from ridgeline.llm import arrays
 # The symbol that stands before every text, and that is predicted after its last token.
 BOUNDARY = 0
 
-# Logits are held to this range, in which a softmax in single precision needs no shifting.
-_LOGIT_LIMIT = 30
-_TOKENS_AT_ONCE = 3072
+# Odds are held between this and its inverse, so a softmax in single precision needs no shifting.
+_MOST_ODDS = math.exp(30)
 _WARM_UP_STEPS = 8
+_TOKENS_AT_ONCE = 5120
 # Products of this many rows take BLAS's path for small matrices, which copies neither of them.
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 1536
+_CACHE_LINE = 64
 
 
 class Layers(NamedTuple):
@@ -48,6 +51,12 @@ class Windows(NamedTuple):
         """Some of the windows."""
         return Windows(self.inputs[rows], self.targets[rows])
 
+    def runs(self) -> list[slice]:
+        """Runs of about equal size that cover the windows, each small enough for one pass."""
+        count = min(math.ceil(self.targets.size / _TOKENS_AT_ONCE), len(self.targets))
+        ends = (len(self.targets) * (number + 1) // count for number in range(count))
+        return [slice(*span) for span in pairwise([0, *ends])]
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -92,7 +101,7 @@ class Architecture:
         lead = self.window - self.stride + 1
         per_text = counts // self.stride + 1
         origins = arrays.offsets(lead + per_text * self.stride)
-        stream = np.full(origins[-1] + self.window + 1, BOUNDARY, np.int32)
+        stream = np.full(origins[-1] + self.window + 1, BOUNDARY, np.min_scalar_type(-self.symbols))
         stream[arrays.ranges(origins[:-1] + lead, counts)] = symbols
 
         text, done = arrays.owners(per_text), arrays.ranges(0, per_text) * self.stride
@@ -113,193 +122,233 @@ class Network:
         self.shape, self.weights, self.layers = shape, weights, shape.layers(weights)
         positions = np.arange(shape.window)
         self.distances = positions[-shape.stride :, None] - positions
+        self.mask = (self.distances >= 0).astype(weights.dtype)
+        self.room = _Room(weights.dtype)
+        self.power, self.log_base = _fastest_power()
+        self.pair_numbers = np.arange(self.layers.embedding.size // 2).reshape(shape.symbols, -1)
 
     def log_chances(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of each target's probability; 0 past a text's end."""
-        step = math.ceil(_TOKENS_AT_ONCE / self.shape.stride)
-        found = np.zeros(windows.targets.shape, self.weights.dtype)
-        for start in range(0, len(found), step):
-            batch = _Pass(self, windows.take(slice(start, start + step)))
-            found[start : start + step].ravel()[batch.places] = batch.log_chances()
+        found = np.empty(windows.targets.shape, self.weights.dtype)
+        for run in windows.runs():
+            batch = _Pass(self, windows.take(run))
+            found[run].ravel()[batch.order] = batch.log_chances()
         return found
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the targets' mean negative log probability."""
-        return _Pass(self, windows).gradient()
+        flat = np.zeros_like(self.weights)
+        self._add_gradient(windows, self.shape.layers(flat))
+        return flat
 
     def learn(self, windows: Windows, rates: np.ndarray) -> None:
         """Go through all windows once, in mixed order, with one step of Adam for each rate."""
         order = np.random.default_rng(0).permutation(len(windows.inputs))
-        batches = np.array_split(order, min(len(rates), len(order)))
-        mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
-        # Adam moves all weights alike, which would swing the attention through its whole matrices
-        # and leave the few distance biases behind. Shards would then part too far to be averaged.
-        pace = np.ones_like(self.weights)
-        paces, scale = self.shape.layers(pace), self.shape.width**0.5
-        paces.query[:], paces.value[:], paces.distance[:] = scale**-2, 1 / scale, scale
-        for step, (rate, batch) in enumerate(zip(rates.tolist(), batches), 1):
-            gradient = self.gradient(windows.take(batch))
-            mean += 0.1 * (gradient - mean)
+        parts = (np.array_split(rows, min(len(rates), len(order))) for rows in windows.take(order))
+        # Adam's running means, times 10 and 100, which saves scaling each gradient.
+        total, squares, change = np.zeros((3, len(self.weights)), self.weights.dtype)
+        changes, scale = self.shape.layers(change), self.shape.width**0.5
+        for step, (rate, batch) in enumerate(zip(rates.tolist(), map(Windows, *parts)), 1):
+            change.fill(0)
+            self._add_gradient(batch, changes)
+            total *= 0.9
+            total += change
             # The constant keeps unused weights still, and their squares from going subnormal.
-            square += 0.01 * ((np.abs(gradient) + 1e-6) ** 2 - square)
+            np.add(np.abs(change, change), 1e-6, change)
+            squares *= 0.99
+            squares += np.square(change, change)
+            np.divide(total, np.sqrt(squares, change), change)
             unbiased = math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            size = rate * min(step / _WARM_UP_STEPS, 1) * unbiased
-            self.weights -= size * pace * mean / np.sqrt(square)
+            change *= rate * min(step / _WARM_UP_STEPS, 1) * unbiased
+            # Adam moves all weights alike, which would swing the attention through its matrices and
+            # leave the few distance biases behind. Shards would then part too far to be averaged.
+            changes.query[:] /= scale**2
+            changes.value[:] /= scale
+            changes.distance[:] *= scale
+            self.weights -= change
+
+    def _add_gradient(self, windows: Windows, slopes: Layers) -> None:
+        weight = 1 / int(np.count_nonzero(windows.targets >= 0))
+        for run in windows.runs():
+            _Pass(self, windows.take(run)).add_gradient(slopes, weight)
+
+
+class _Room:
+    """Named arrays that one pass after another reuses, so that they stay in the CPU's cache.
+
+    Each starts on a cache line. Those that NumPy allocates do not, and every row would span two.
+    """
+
+    def __init__(self, dtype: np.dtype):
+        self._dtype, self._buffers = dtype, {}
+
+    def __call__(self, name: str, shape: tuple[int, ...]) -> np.ndarray:
+        size = math.prod(shape)
+        if len(self._buffers.get(name, ())) < size:
+            raw = np.empty(size + _CACHE_LINE, self._dtype)
+            self._buffers[name] = raw[-raw.ctypes.data % _CACHE_LINE // raw.itemsize :]
+        return self._buffers[name][:size].reshape(shape)
 
 
 class _Pass:
-    """The activations of a batch of windows.
+    """The activations of a run of windows, which last until the network's next pass.
 
+    Arrays are shaped window by window, since BLAS multiplies small matrices without copying them.
     Softmaxes are left unnormalised, and their totals divide the narrower arrays beside them.
     """
 
     def __init__(self, network: Network, windows: Windows):
-        self.network, self.inputs = network, windows.inputs
-        shape, layers = network.shape, network.layers
-
-        self.seen = layers.embedding.take(windows.inputs, axis=0)
-        self.keys = np.ascontiguousarray(self.seen.mT)
-        self.own = self.seen[:, -shape.stride :].reshape(-1, shape.width)
-        self.queries = self._by_window(_product(self.own, layers.query))
-        self.attention = _exponentiate(self.queries @ self.keys)
-        self.attention *= np.exp(layers.distance)[network.distances] * (network.distances >= 0)
-        self.shares = self._widened(1 / _row_sums(self.attention))
-        self.gathered = (self.attention @ self.seen).reshape(-1, shape.width)
+        self.network, self.inputs = network, windows.inputs.astype(np.intp)
+        shape, layers, room = network.shape, network.layers, network.room
+        count = len(self.inputs)
+        narrow = count, shape.stride, shape.width
+
+        self.seen = _rows(layers.embedding, self.inputs, room, "seen")
+        self.own = self.seen[:, -shape.stride :]
+        self.keys = room("keys", self.seen.mT.shape)
+        self.keys[:] = self.seen.mT
+        self.queries = np.matmul(self.own, layers.query / network.log_base, room("queries", narrow))
+        self.attention = room("attention", (count, *network.mask.shape))
+        np.matmul(self.queries, self.keys, self.attention)
+        by_distance = np.exp(layers.distance).take(network.distances) * network.mask
+        self.shares = self._widened(1 / self._exponentiate(self.attention, by_distance))
+        self.gathered = np.matmul(self.attention, self.seen, room("gathered", narrow))
         self.gathered *= self.shares
+        self.spare = np.matmul(self.gathered, layers.value, room("spare", narrow))
+        self.spare += self.own
+        unsorted = _flat(np.tanh(self.spare, self.spare))
 
-        # Targets are sorted by branch, so that each branch's leaves take one matrix product.
-        # Those past a text's end come first, and are left out.
+        # From here on targets are sorted by branch, so that a branch's leaves take one product.
         targets = windows.targets.ravel()
-        rank = (targets // shape.branches + 1).astype(np.min_scalar_type(shape.branches))
-        order = np.argsort(rank, kind="stable")
-        bounds = np.searchsorted(rank.take(order), np.arange(shape.branches + 1), "right")
-        spans = pairwise((bounds - bounds[0]).tolist())
-        self.branches = [(n, slice(*span)) for n, span in enumerate(spans) if span[0] < span[1]]
-        self.places = order[bounds[0] :]
-
-        mixed = _product(self.gathered, layers.value)
-        mixed += self.own
-        self.hidden = np.tanh(mixed, out=mixed).take(self.places, axis=0)
+        branch = np.maximum(targets, BOUNDARY) // shape.branches
+        self.order = branch.astype(np.min_scalar_type(shape.branches)).argsort(kind="stable")
+        targets, branch = targets.take(self.order), branch.take(self.order)
+        self.in_text = targets >= 0
+        self.right = branch, np.maximum(targets, BOUNDARY) - branch * shape.branches
+        bounds = branch.searchsorted(np.arange(shape.branches + 1, dtype=branch.dtype)).tolist()
+        self.branches = [(n, slice(a, b)) for n, (a, b) in enumerate(pairwise(bounds)) if a < b]
+        self.hidden = _rows(unsorted, self.order.reshape(count, -1), room, "hidden")
         # One unit is constant, which makes the first row of each output matrix its bias.
-        self.hidden[:, 0] = 1
-        wanted = targets.take(self.places)
-        branch = wanted // shape.branches
-        self.upper = _Choice(_product(self.hidden, layers.branch), branch)
-        logits = self._per_branch(self.hidden, layers.leaf)
-        self.lower = _Choice(logits, wanted - branch * shape.branches)
+        self.hidden[..., 0] = 1
 
     def log_chances(self) -> np.ndarray:
-        """The log probability of the target at each of the `places`."""
-        return self.upper.log_chances() + self.lower.log_chances()
-
-    def gradient(self) -> np.ndarray:
-        """Backpropagation, which uses up the activations."""
-        shape, layers = self.network.shape, self.network.layers
-        flat = np.zeros_like(self.network.weights)
-        slopes = shape.layers(flat)
-
-        d_mixed = self._through_output(slopes)
-        slopes.value[:] = _summed_product(self.gathered, d_mixed)
-        d_gathered = _product(d_mixed, layers.value.T)
+        """The log probability of each target, in the `order` of their branches."""
+        return self.in_text * sum(
+            np.log(np.maximum(odds.take(right), 1 / _MOST_ODDS) / totals)
+            for odds, right, totals in self._softmaxes()
+        )
+
+    def add_gradient(self, slopes: Layers, weight: float) -> None:
+        """Add each target's gradient, times the weight. This uses up the activations."""
+        shape, layers, room = self.network.shape, self.network.layers, self.network.room
+        d_mixed = self._through_output(slopes, weight)
+        slopes.value[:] += _summed_product(self.gathered, d_mixed)
+        d_gathered = np.matmul(d_mixed, layers.value.T.copy(), self.spare)
         d_gathered *= self.shares
-        d_scores = self._by_window(d_gathered) @ self.keys
         self.gathered *= d_gathered
+        d_scores = np.matmul(d_gathered, self.keys, room("logits", self.attention.shape))
         d_scores -= _row_sums(self.gathered).repeat(shape.window).reshape(d_scores.shape)
         d_scores *= self.attention
-        np.add.at(slopes.distance, self.network.distances.ravel(), d_scores.sum(0).ravel())
-
-        d_queries = (d_scores @ self.seen).reshape(-1, shape.width)
-        slopes.query[:] = _summed_product(self.own, d_queries)
-        d_mixed += _product(d_queries, layers.query.T)
-        d_seen = d_scores.mT @ self.queries
-        d_seen += np.matmul(self.attention.mT, self._by_window(d_gathered), self.seen)
-        d_seen[:, -shape.stride :] += self._by_window(d_mixed)
-        _add_rows(slopes.embedding, self.inputs, d_seen)
-        return flat / len(self.places)
-
-    def _through_output(self, slopes: Layers) -> np.ndarray:
-        """Fill in the output's slopes, and return those of what goes into the hidden units."""
-        layers = self.network.layers
-        errors, shares = self.lower.errors(), self._widened(1 / self.lower.totals)
-        weighed = self.hidden * shares
+        by_place = np.ones(len(d_scores), d_scores.dtype) @ d_scores.reshape(len(d_scores), -1)
+        np.add.at(slopes.distance, self.network.distances.ravel(), by_place)
+
+        d_seen = np.matmul(self.attention.mT, d_gathered, room("keys", self.seen.shape))
+        d_queries = np.matmul(d_scores, self.seen, self.gathered)
+        self.spare[:] = self.own
+        slopes.query[:] += _summed_product(self.spare, d_queries)
+        d_mixed += np.matmul(d_queries, layers.query.T.copy(), self.spare)
+        self.queries *= self.network.log_base
+        d_seen += np.matmul(d_scores.mT, self.queries, self.seen)
+        d_seen[:, -shape.stride :] += d_mixed
+        # `add.at` is fastest on a flat array, two numbers to a cell.
+        pair = np.result_type(d_seen.dtype, np.complex64)
+        cells = self.network.pair_numbers.take(self.inputs, axis=0)
+        np.add.at(slopes.embedding.view(pair).ravel(), cells.ravel(), d_seen.view(pair).ravel())
+
+    def _through_output(self, slopes: Layers, weight: float) -> np.ndarray:
+        """Add to the output's slopes, and return those of what goes into the hidden units."""
+        layers, room = self.network.layers, self.network.room
+        weights = self.in_text.astype(self.hidden.dtype) * weight
+        d_hidden = room("d_hidden", self.hidden.shape)
+        d_hidden.fill(0)
+        levels = (layers.branch, slopes.branch), (layers.leaf, slopes.leaf)
+        for (matrix, slope), (errors, right, totals) in zip(levels, self._softmaxes()):
+            np.subtract.at(errors.ravel(), right, totals)
+            shares = self._widened(weights / totals)
+            self._add_products(np.multiply(self.hidden, shares, self.spare), errors, slope)
+            self._multiply(errors, matrix.mT.copy(), self.spare)
+            self.spare *= shares
+            d_hidden += self.spare
+        d_hidden *= np.subtract(1, np.square(self.hidden, self.hidden), self.hidden)
+        source = np.empty(self.hidden.shape[:2], np.intp)
+        source.ravel()[self.order] = np.arange(source.size)
+        return _rows(_flat(d_hidden), source, room, "hidden")
+
+    def _softmaxes(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For one level after the other: the odds, where the right ones are, and their totals."""
+        layers, options = self.network.layers, self.network.shape.branches
+        odds = self.network.room("logits", (*self.hidden.shape[:2], options))
+        starts = np.arange(0, odds.size, options)
+        for matrix, right in zip((layers.branch, layers.leaf), self.right):
+            self._multiply(self.hidden, matrix / self.network.log_base, odds)
+            yield odds, starts + right, self._exponentiate(odds)
+
+    def _exponentiate(self, logits: np.ndarray, factors: np.ndarray | float = 1.0) -> np.ndarray:
+        """Turn logits in the network's base into odds times the factors; return the rows' sums."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            odds = self.network.power(logits, logits)
+            if np.ndim(factors):
+                odds *= factors
+            totals = _row_sums(odds)
+        if 1 / _MOST_ODDS <= totals.min() and totals.max() <= _MOST_ODDS:
+            return totals
+        return _row_sums(np.fmin(np.fmax(odds, factors / _MOST_ODDS), factors * _MOST_ODDS, odds))
+
+    def _multiply(self, values: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> None:
+        """`values @ matrix`, with one matrix for all targets or one for each branch."""
+        if matrix.ndim == 2:
+            np.matmul(values, matrix, out)
+            return
+        values, out = _flat(values), _flat(out)
         for number, rows in self.branches:
-            np.dot(weighed[rows].T, errors[rows], slopes.leaf[number])
-        d_hidden = self._per_branch(errors, np.ascontiguousarray(layers.leaf.mT))
-        d_hidden *= shares
-
-        errors, shares = self.upper.errors(), self._widened(1 / self.upper.totals)
-        slopes.branch[:] = _summed_product(np.multiply(self.hidden, shares, weighed), errors)
-        shares *= _product(errors, layers.branch.T)
-        d_hidden += shares
-        d_hidden *= np.subtract(1, np.square(self.hidden, weighed), weighed)
-
-        source = np.full(len(self.own), -1)
-        source[self.places] = np.arange(len(self.places))
-        d_mixed = d_hidden.take(source, axis=0)
-        d_mixed[source < 0] = 0
-        return d_mixed
-
-    def _per_branch(self, values: np.ndarray, matrices: np.ndarray) -> np.ndarray:
-        products = np.empty((len(values), matrices.shape[2]), values.dtype)
+            values[rows].dot(matrix[number], out[rows])
+
+    def _add_products(self, left: np.ndarray, right: np.ndarray, slope: np.ndarray) -> None:
+        """Add `left.T @ right` to the slope of a matrix that `_multiply` takes."""
+        if slope.ndim == 2:
+            slope += _summed_product(left, right)
+            return
+        left, right, products = _flat(left), _flat(right), np.zeros_like(slope)
         for number, rows in self.branches:
-            np.dot(values[rows], matrices[number], products[rows])
-        return products
-
-    def _by_window(self, rows: np.ndarray) -> np.ndarray:
-        return rows.reshape(len(self.inputs), self.network.shape.stride, -1)
+            left[rows].T.dot(right[rows], products[number])
+        slope += products
 
     def _widened(self, column: np.ndarray) -> np.ndarray:
-        return column.repeat(self.network.shape.width).reshape(len(column), -1)
-
+        return column.repeat(self.network.shape.width).reshape(self.queries.shape)
 
-class _Choice:
-    """A softmax for each row of logits, and the option that was right."""
 
-    def __init__(self, logits: np.ndarray, right: np.ndarray):
-        self._odds = _exponentiate(logits)
-        self._right = np.arange(0, logits.size, logits.shape[1]) + right
-        self.totals = _row_sums(self._odds)
+def _flat(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
 
-    def log_chances(self) -> np.ndarray:
-        """The log probability of each right option."""
-        return np.log(self._odds.take(self._right) / self.totals)
 
-    def errors(self) -> np.ndarray:
-        """The slopes of the logits, times the row's total. This uses up the odds."""
-        self._odds.put(self._right, self._odds.take(self._right) - self.totals)
-        return self._odds
+def _rows(table: np.ndarray, at: np.ndarray, room: _Room, name: str) -> np.ndarray:
+    """`table[at]` in the named room. Only without a check of bounds is it written there at once."""
+    return table.take(at, 0, room(name, (*at.shape, table.shape[1])), "clip")
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
-        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    return np.exp(logits, out=logits)
+def _fastest_power() -> tuple[np.ufunc, float]:
+    """An exponential and the logarithm of its base, which is 2 if this CPU has that vectorised."""
+    builds = opt_func_info("^exp2$", "float32").get("exp2", {}).values()
+    is_vectorised = any(not build["current"].startswith("baseline") for build in builds)
+    return (np.exp2, math.log(2)) if is_vectorised else (np.exp, 1.0)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums along the short last axis, which a matrix product finds far faster than `sum`."""
-    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
-
-
-def _blocks(rows: np.ndarray) -> list[np.ndarray]:
-    return [rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE)]
-
-
-def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """`rows @ matrix`."""
-    matrix, result = np.ascontiguousarray(matrix), np.empty((len(rows), len(matrix.T)), rows.dtype)
-    for block, part in zip(_blocks(rows), _blocks(result)):
-        np.matmul(block, matrix, part)
-    return result
+    return _flat(values) @ np.ones(values.shape[-1], values.dtype)
 
 
 def _summed_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """`left.T @ right`."""
-    return sum(a.T @ b for a, b in zip(_blocks(left), _blocks(right)))
-
-
-def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """`np.add.at(table, at, rows)`, which is fastest on a flat array, two numbers to a cell."""
-    pairs = table.view(np.result_type(table.dtype, np.complex64))
-    cells = np.arange(pairs.size).reshape(pairs.shape).take(at, axis=0)
-    np.add.at(pairs.ravel(), cells.ravel(), rows.view(pairs.dtype).ravel())
+    """`left.T @ right` over all targets."""
+    left, right, size = _flat(left), _flat(right), _ROWS_AT_ONCE
+    return sum(left[at : at + size].T @ right[at : at + size] for at in range(0, len(left), size))

@@ -97,15 +97,17 @@ class LanguageModel:
 
 
 def tokenise(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """A stored table of each row's key, its subword `ids` (little-endian, 32 bits) and its `lot`.
+    """A stored table of each row's key, its subword `ids` and its `lot`.
 
+    Ids are little-endian: of 16 bits if the vocabulary has at most 65,536 entries, else of 32.
     A null or empty text has no ids, and special tokens are neither added nor recognised. Every row
     gives one row, whatever its id and length. Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    kind = _id_type(Tokenizer.from_file(tokenizer_file).get_vocab_size())
     columns = "doc_id long, text_key int, ids binary"
-    rows = text_rows(docs).mapInArrow(partial(_tokenise, definition), columns)
+    rows = text_rows(docs).mapInArrow(partial(_tokenise, definition, kind), columns)
     in_lots = rows.withColumn("lot", F.pmod(F.hash(*ROW_KEY), F.lit(_LOTS)))
     return stored(in_lots, fresh_folder(docs.sparkSession, "subwords"), partition_by="lot")
 
@@ -142,13 +144,18 @@ def score_tokens(tokenised: DataFrame, model: LanguageModel) -> DataFrame:
     return tokenised.select(*ROW_KEY, "ids").mapInArrow(partial(_score, model), columns)
 
 
+def _id_type(vocabulary_size: int) -> np.dtype:
+    return np.dtype("<u2" if vocabulary_size <= 2**16 else "<u4")
+
+
 def _count_ids(tokenised: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """The uses of each id, and the number of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(size + 1, np.int64)
         for batch in arrays.chunked(batches, 4 * arrays.CHUNK_BYTES, "ids"):
-            uses += np.append(np.bincount(unpack_ids(batch["ids"])[1], minlength=size), len(batch))
+            _, ids = unpack_ids(batch["ids"], _id_type(size))
+            uses += np.append(np.bincount(ids, minlength=size), len(batch))
         yield pa.record_batch({"place": np.flatnonzero(uses), "part": uses[uses > 0]})
 
     uses = _add_up(tokenised.select("ids").mapInArrow(count, "place long, part long"), size + 1)
@@ -163,7 +170,7 @@ def _teach(
 
     def in_shard(shard: pa.Table) -> pa.Table:
         in_order = shard.sort_by([("draw", "ascending"), ("ids", "ascending")])
-        counts, ids = unpack_ids(in_order["ids"])
+        counts, ids = unpack_ids(in_order["ids"], _id_type(len(model.symbol)))
         network = Network(model.shape, model.weights.copy())
         network.learn(model.shape.windows(counts, model.symbol.take(ids)), rates)
         share = (len(ids) + len(counts)) / usual_tokens
@@ -186,15 +193,18 @@ def _add_up(parts: DataFrame, size: int) -> np.ndarray:
     return vector
 
 
-def _tokenise(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenise(
+    definition: Broadcast, kind: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in arrays.chunked(batches, 2 * arrays.CHUNK_BYTES):
         encoder = encoder or Encoder(definition.value, plain_specials=True)
-        yield batch.select(ROW_KEY).append_column("ids", pack_ids(*encoder.encode(batch["text"])))
+        ids = pack_ids(*encoder.encode(batch["text"]), kind)
+        yield batch.select(ROW_KEY).append_column("ids", ids)
 
 
 def _score(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.chunked(batches, column="ids"):
-        counts, ids = unpack_ids(batch["ids"])
+        counts, ids = unpack_ids(batch["ids"], _id_type(len(model.symbol)))
         found = {"n_subwords": counts, "score": model.log10_chances(counts, ids)}
         yield pa.record_batch({**{name: batch[name] for name in ROW_KEY}, **found})

@@ -46,16 +46,18 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def pack_ids(counts: np.ndarray, ids: np.ndarray) -> pa.BinaryArray:
-    """Back-to-back runs of ids as one binary value each: little-endian, 32 bits to an id."""
-    bounds = arrays.offsets(counts) * _ID.itemsize
-    return arrays.cut_bytes(ids.astype(_ID, copy=False), bounds, pa.binary())
+def pack_ids(counts: np.ndarray, ids: np.ndarray, kind: np.dtype = _ID) -> pa.BinaryArray:
+    """Back-to-back runs of ids as one binary value each: by default little-endian, in 32 bits."""
+    bounds = arrays.offsets(counts) * kind.itemsize
+    return arrays.cut_bytes(ids.astype(kind, copy=False), bounds, pa.binary())
 
 
-def unpack_ids(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def unpack_ids(
+    packed: pa.Array | pa.ChunkedArray, kind: np.dtype = _ID
+) -> tuple[np.ndarray, np.ndarray]:
     """The counts and ids that `pack_ids` was given."""
     data, bounds = arrays.flat_bytes(packed)
-    return np.diff(bounds) // _ID.itemsize, np.frombuffer(data, _ID)
+    return np.diff(bounds) // kind.itemsize, np.frombuffer(data, kind)
 
 
 def byte_level_decoded(entry: str) -> bytes:

@@ -10,8 +10,9 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ridgeline.llm import queries, unigrams
+from ridgeline.llm import attention, queries, unigrams
 from ridgeline.llm.attention import BOUNDARY, Architecture, Network
 from ridgeline.llm.language_model import (
     LanguageModel,
@@ -30,6 +31,12 @@ FILE = tokenizer_path(queries.TOKENIZER)
 TINY = Architecture(width=4, window=5, stride=3, branches=3)
 
 
+@pytest.fixture(params=[(np.exp, 1.0), (np.exp2, math.log(2))], ids=["base_e", "base_2"])
+def either_base(request, monkeypatch):
+    """Runs a test with each exponential that a CPU may call for."""
+    monkeypatch.setattr(attention, "_fastest_power", lambda: request.param)
+
+
 def random_model(ids=20):
     rng = np.random.default_rng(0)
     model = LanguageModel.from_counts(TINY, rng.integers(0, 50, ids), texts=7)
@@ -45,14 +52,14 @@ def next_chances(model, ids):
     shape, layers = model.shape, model.shape.layers(model.weights)
     reach = shape.window - shape.stride + len(ids) % shape.stride + 1
     seen = layers.embedding[([BOUNDARY] * shape.window + list(model.symbol[ids]))[-reach:]]
-    attention = softmax(seen @ (seen[-1] @ layers.query) + layers.distance[:reach][::-1])
-    hidden = np.append(1, np.tanh(seen[-1] + attention @ seen @ layers.value)[1:])
+    shares = softmax(seen @ (seen[-1] @ layers.query) + layers.distance[:reach][::-1])
+    hidden = np.append(1, np.tanh(seen[-1] + shares @ seen @ layers.value)[1:])
     leaves = [softmax(hidden @ leaf) for leaf in layers.leaf]
     symbols = (softmax(hidden @ layers.branch)[:, None] * leaves).ravel()
     return np.append(symbols[model.symbol] * np.exp(model.log_share), symbols[BOUNDARY])
 
 
-def test_windows_score_every_token_once_from_what_precedes_it():
+def test_windows_score_every_token_once_from_what_precedes_it(either_base):
     model, rng = random_model(), np.random.default_rng(1)
     texts = [rng.integers(0, 20, length) for length in (0, 1, 2, 3, 4, 0, 6, 17, 5000)]
     expected = []
@@ -64,7 +71,7 @@ def test_windows_score_every_token_once_from_what_precedes_it():
     assert found == pytest.approx(expected)
 
 
-def test_backpropagation_equals_numerical_gradients():
+def test_backpropagation_equals_numerical_gradients(either_base):
     weights = random_model().weights
     windows = TINY.windows(np.array([11, 0, 4]), np.random.default_rng(2).integers(1, 9, 15))
 
@@ -76,6 +83,40 @@ def test_backpropagation_equals_numerical_gradients():
     assert Network(TINY, weights).gradient(windows) == pytest.approx(expected, abs=1e-7)
 
 
+def test_a_batch_of_many_passes_has_the_gradient_of_one(monkeypatch):
+    network = Network(TINY, random_model().weights)
+    windows = TINY.windows(np.array([200, 0, 31]), np.random.default_rng(3).integers(1, 9, 231))
+    at_once = network.gradient(windows)
+    monkeypatch.setattr(attention, "_TOKENS_AT_ONCE", 20)
+    assert len(windows.runs()) > 10
+    assert network.gradient(windows) == pytest.approx(at_once)
+
+
+def test_weights_that_overflow_give_finite_scores_and_see_no_later_token(either_base):
+    weights = random_model().weights.astype(np.float32)
+    layers = TINY.layers(weights)
+    for matrix in (layers.query, layers.branch, layers.leaf):
+        matrix *= 500
+    symbols = np.random.default_rng(4).integers(1, 9, 300)
+    other_end = np.append(symbols[:151], 9 - symbols[151:])
+    first, second = (
+        Network(TINY, weights).log_chances(TINY.windows(np.array([300]), text)).ravel()
+        for text in (symbols, other_end)
+    )
+    assert np.isfinite(first).all() and (first <= 0).all()
+    assert first[:151] == pytest.approx(second[:151])
+
+
+def test_ids_beyond_sixteen_bits_are_kept(spark, tmp_path):
+    numbers = Tokenizer(models.WordLevel({str(n): n for n in range(70_000)}, unk_token="0"))
+    numbers.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    numbers.save(file := str(tmp_path / "numbers.json"))
+    tokenised = tokenise(docs_of(spark, [(1, "7 65536 69999")]), file)
+    assert np.frombuffer(tokenised.first().ids, "<u4").tolist() == [7, 65_536, 69_999]
+    model = train_language_model(tokenised, file, schedule=Schedule(lessons=1))
+    assert score_tokens(tokenised, model).first().n_subwords == 3
+
+
 def echoes(seed, faithful=True):
     """Made-up clauses whose last word repeats their first, which only attention can foresee."""
     rng, colours = random.Random(seed), ["red", "green", "blue", "black"]
