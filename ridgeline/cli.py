@@ -12,10 +12,12 @@ from ridgeline.functions.values import SUPPORTED_VERSIONS
 from ridgeline.jobs import compaction, corrections, evolution, marts, rebuild, refresh, relational
 from ridgeline.jobs.export import ExportOptions, export_folder
 from ridgeline.jobs.incremental import IncrementalExport
+from ridgeline.jobs.records import RECORDS, export_records
 from ridgeline.jobs.sync import SyncedExport
 from ridgeline.ml import clusters, imputation
 from ridgeline.plans.entities import supported
 from ridgeline.plans.open_schema import flatten_files
+from ridgeline.runtime.scratch import staging_folder
 from ridgeline.runtime.session import build_session
 from ridgeline.sources.folder import read_folder
 from ridgeline.sources.parsing import InvalidDocumentError
@@ -141,8 +143,13 @@ def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _flatten(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the records at any path of the files as a wide table named `records`."""
-    records = flatten_files(read_folder(spark, args.input_dir), args.record_path, args.ancestors)
-    return _FORMATS[args.format](records, args.output_dir, "records")
+    with staging_folder(spark) as listing_dir:
+        files = read_folder(spark, args.input_dir, listing_dir)
+        if args.format == "csv":
+            columns = export_records(files, args.output_dir, args.record_path, args.ancestors)
+            return columns.select("column_name", "data_type", "pointer")
+        records = flatten_files(files, args.record_path, args.ancestors)
+        return _FORMATS[args.format](records, args.output_dir, RECORDS)
 
 
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -23,9 +23,9 @@ _CELLS_AT_ONCE = 2**22
 
 
 class SparseField(NamedTuple):
-    """A column that comes from a map: its `key` there, or None if it is always null."""
+    """A column that comes from a map: its `key` there, its name and its type."""
 
-    key: str | None
+    key: str
     name: str
     data_type: DataType = StringType()
     missing: Sequence[str] = ()
@@ -39,6 +39,18 @@ class Cells(NamedTuple):
     column: np.ndarray
     text: pa.StringArray
 
+    def without(self, missing: pa.ListArray) -> "Cells":
+        """The cells whose text is not in their column's list of `missing` texts."""
+        listed = missing.flatten().dictionary_encode()
+        if not len(listed):
+            return self
+        # The last place of a column, -1, stands for all texts that no list has.
+        is_missing = np.zeros((len(missing), len(listed.dictionary) + 1), bool)
+        is_missing[pc.list_parent_indices(missing).to_numpy(), listed.indices.to_numpy()] = True
+        place = pc.index_in(self.text, listed.dictionary).fill_null(-1).to_numpy()
+        kept = ~is_missing[self.column, place]
+        return Cells(self.row[kept], self.column[kept], self.text.filter(kept))
+
 
 def widen(rows: DataFrame, sparse: str, fields: Sequence[SparseField]) -> DataFrame:
     """Replace the map in column `sparse` by a column for each field. Other keys are left out."""

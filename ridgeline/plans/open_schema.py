@@ -1,16 +1,18 @@
 """Looking into site files without a declared schema, so that nothing a sender adds is missed."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, MapType, StringType
 
 from ridgeline.functions import variants
 from ridgeline.functions.values import MARKERS
-from ridgeline.operators.columns import distinct_names, evaluate_once, named
+from ridgeline.operators.columns import distinct_names, evaluate_once, literal_rows, named
 from ridgeline.operators.nested import FieldPath, explode_numbered, flat_name, steps_of
 from ridgeline.operators.sparse import SparseField, widen
 from ridgeline.runtime.scratch import fresh_folder, stage
@@ -21,6 +23,14 @@ from ridgeline.sources.tables import landed_files
 
 _TEXT = StringType()
 _SPARSE_RECORD = struct_of(fields=MapType(_TEXT, _TEXT), shape=_TEXT)
+_RECORD_COLUMN = struct_of(
+    position=IntegerType(),
+    column_name=_TEXT,
+    data_type=_TEXT,
+    pointer=_TEXT,
+    field_path=_TEXT,
+    missing=ArrayType(_TEXT),
+)
 _PLANE_FIELD = struct_of(
     building_no=IntegerType(),
     plane_no=IntegerType(),
@@ -31,6 +41,48 @@ _PLANE_FIELD = struct_of(
 )
 
 
+class RecordPaths:
+    """A record path with the paths of its ancestor fields, and the columns that they lead to."""
+
+    def __init__(self, record_path: FieldPath, ancestors: Sequence[FieldPath] = ()):
+        self._paths = [steps_of(path) for path in (record_path, *ancestors)]
+
+    def sparse_rows(self, files: DataFrame) -> DataFrame:
+        """Each record's `file_name`, its `fields` as one map of texts, and their `shape`."""
+        sparse = partial(_sparse_records, self._paths)
+        records = exact.per_object(F.col("content"), sparse, ArrayType(_SPARSE_RECORD))
+        return files.select("file_name", F.inline(records))
+
+    def fields(self, places: Iterable[tuple[str, str]]) -> list[SparseField]:
+        """The columns for the places in the rows' shapes. A path without any gets an empty one."""
+        leaves, fields = discovery.leaves_among(places), []
+        for slot, path in enumerate(self._paths):
+            own = [_field_for(leaf, path) for leaf in leaves if leaf.steps[0] == str(slot)]
+            fields += own or [SparseField(f"/{slot}", flat_name(path))]
+        names = distinct_names(["file_name", *(field.name for field in fields)])
+        return [field._replace(name=name) for field, name in zip(fields, names[1:])]
+
+    def catalog(self, rows: DataFrame) -> DataFrame:
+        """The `fields` of some `sparse_rows` as a table, which like a header is made by one task.
+
+        A column has its `position`, `column_name` and `data_type`, its JSON `pointer` in a file,
+        its key in the rows' maps as `field_path`, and the texts that count as `missing` in it.
+        """
+        roots = [(f"/{slot}", discovery.ABSENT) for slot in range(len(self._paths))]
+        always = literal_rows(rows.sparkSession, roots, "pointer string, kind string")
+        places = discovery.places_in(rows, "shape").union(always)
+        return places.repartition(1).mapInArrow(self._entries, _RECORD_COLUMN)
+
+    def _entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = (place for batch in batches for place in zip(*batch.to_pydict().values()))
+        entries = []
+        for position, (key, name, data_type, missing) in enumerate(self.fields(places)):
+            slot, *steps = exact.steps_in(key)
+            pointer = exact.pointer_to([*self._paths[int(slot)], *steps])
+            entries.append((position, name, data_type.simpleString(), pointer, key, missing))
+        yield pa.RecordBatch.from_struct_array(pa.array(entries, to_arrow_type(_RECORD_COLUMN)))
+
+
 def flatten_files(
     files: DataFrame, record_path: FieldPath, ancestors: Sequence[FieldPath] = ()
 ) -> DataFrame:
@@ -42,19 +94,9 @@ def flatten_files(
     that the type holds. In any other, a number stands as it was sent. Keys match in exact case.
     Files that are not one JSON object give no rows.
     """
-    paths = [steps_of(path) for path in (record_path, *ancestors)]
-    sparse = partial(_sparse_records, paths)
-    records = exact.per_object(F.col("content"), sparse, ArrayType(_SPARSE_RECORD))
-    folder = fresh_folder(files.sparkSession, "records")
-    rows = stage(files.select("file_name", F.inline(records)), folder)
-
-    leaves = discovery.leaves_among(discovery.places_in(rows, "shape").collect())
-    fields = []
-    for slot, path in enumerate(paths):
-        own = [leaf for leaf in leaves if leaf.steps[0] == str(slot)]
-        fields += [_field_for(leaf, path) for leaf in own] or [SparseField(None, flat_name(path))]
-    names = distinct_names(["file_name", *(field.name for field in fields)])
-    fields = [field._replace(name=name) for field, name in zip(fields, names[1:])]
+    paths = RecordPaths(record_path, ancestors)
+    rows = stage(paths.sparse_rows(files), fresh_folder(files.sparkSession, "records"))
+    fields = paths.fields(discovery.places_in(rows, "shape").collect())
     return widen(rows.drop("shape"), "fields", fields)
 
 

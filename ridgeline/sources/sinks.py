@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,16 +72,19 @@ def write_sparse_csv(
     """`write_csv` at any width: the map of texts in column `sparse` is spread over many columns.
 
     They follow the other columns. The `catalog` has a row for each: its key in the map as
-    `field_path`, its `column_name`, and a `position` to order them by. Other keys are left out.
+    `field_path`, its `column_name`, a `position` to order them by and, optionally, a list of the
+    texts that count as `missing` in it. Those are left out, and so are other keys.
+
     Each task reads the catalog and assembles its own header and lines, so nothing is shuffled, and
     neither the plan nor the driver grows with the width.
     """
     spark, flat = rows.sparkSession, nested_to_json(rows, keep=[sparse])
-    leading, entries = flat.drop(sparse), catalog.select("field_path", "column_name", "position")
+    missing = "missing" if "missing" in catalog.columns else "array()::array<string> AS missing"
+    entries = catalog.selectExpr("field_path", "column_name", "position", missing)
+    leading = flat.drop(sparse)
     first = entries.orderBy("position").limit(_FEW_FIELDS + 1).collect()
     if len(first) <= _FEW_FIELDS:
-        spread = [F.col(quoted(sparse))[key].alias(column) for key, column, _ in first]
-        columns = flat.select("*", *spread).drop(sparse)
+        columns = flat.select("*", *(_cell_of(sparse, entry) for entry in first)).drop(sparse)
         written = write_csv(columns, output_dir, name)
         return WideCsv(written.selectExpr(*map(quoted, leading.columns)), len(columns.columns))
 
@@ -171,6 +174,12 @@ def _header_width(spark: SparkSession, path: str) -> int:
         wanted *= 2
 
 
+def _cell_of(sparse: str, entry: Row) -> Column:
+    text = F.col(quoted(sparse))[entry.field_path]
+    cell = F.when(~text.isin(entry.missing), text) if entry.missing else text
+    return cell.alias(entry.column_name)
+
+
 def _csv_lines(
     leading: Sequence[str], catalog: SideTable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -179,8 +188,8 @@ def _csv_lines(
     header = [pa.record_batch({"line": [",".join(_csv_fields(names).to_pylist())]})]
     for rows, cells in located_cells(batches, entries["field_path"].chunk(0)):
         yield from header
-        header = []
-        yield pa.record_batch({"line": _continued(rows["start"], cells, len(entries) - 1)})
+        header, filled = [], cells.without(entries["missing"].chunk(0))
+        yield pa.record_batch({"line": _continued(rows["start"], filled, len(entries) - 1)})
     if TaskContext.get().partitionId() == 0:
         yield from header
 
