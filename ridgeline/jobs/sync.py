@@ -38,14 +38,17 @@ class SyncedExport(StoredExport):
         return self._run(files, lambda due: having_key(files, due, _KEY))
 
     def run_folder(self, input_dir: str) -> DataFrame:
-        """`run` on the files of a folder. All are read, as an overwrite may keep size and time."""
+        """`run` on the files of a folder. All are read, as an overwrite may keep size and time.
+
+        A file that is withdrawn during the run, before it has been read, loses its rows too.
+        """
         with staging_folder(self.store.spark) as listing_dir:
             listing = list_folder(self.store.spark, input_dir, listing_dir)
 
             def fetch(due: DataFrame) -> DataFrame:
-                return read_listed(having_key(listing, due, _KEY), input_dir)
+                return read_listed(having_key(listing, due, _KEY), input_dir, may_vanish=True)
 
-            return self._run(read_listed(listing, input_dir), fetch)
+            return self._run(read_listed(listing, input_dir, may_vanish=True), fetch)
 
     def replay(self) -> None:
         """Try the quarantined files again with the present options; release those that pass."""

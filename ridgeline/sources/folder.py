@@ -12,6 +12,7 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +56,17 @@ def list_folder(
     return spark.read.schema(_LISTED_ROW).parquet(table)
 
 
-def read_listed(listing: DataFrame, input_dir: str) -> DataFrame:
-    """The files of a listing with their `content`, some thousand small ones to a task."""
+def read_listed(listing: DataFrame, input_dir: str, may_vanish: bool = False) -> DataFrame:
+    """The files of a listing with their `content`, some thousand small ones to a task.
+
+    A file that has gone since it was listed fails the job, or with `may_vanish` gives no row.
+    """
     spark = listing.sparkSession
     files, size = listing.agg(F.count("*"), F.sum("bytes")).first()
     needed = math.ceil(files / _FILES_PER_TASK + (size or 0) / _BYTES_PER_TASK)
     tasks = max(needed, min(files, spark.sparkContext.defaultParallelism), 1)
     read = listing.repartition(tasks, "file_name").mapInArrow(
-        partial(_read, Location(spark, input_dir).uri()),
+        partial(_read, Location(spark, input_dir).uri(), may_vanish),
         "file_name string, landed_at timestamp, content binary",
     )
     return read.withColumn("content", F.col("content").cast("string"))
@@ -87,15 +91,29 @@ def _list_mounted(root: str, page: int, _: Iterator[pa.RecordBatch]) -> Iterator
     return _pages(files(), page)
 
 
-def _read(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(
+    folder: str, may_vanish: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     store, root = arrow_filesystem(folder)
+
+    def content_of(name: str) -> bytes | None:
+        try:
+            with store.open_input_file(f"{root}/{name}") as file:
+                return file.read()
+        except FileNotFoundError:
+            # An executor that cannot see the folder at all must not take it for emptied.
+            if not may_vanish or store.get_file_info(root).type != FileType.Directory:
+                raise
+            return None
+
     for batch in batches:
         contents, held = [], 0
         for done, name in enumerate(batch["file_name"].to_pylist(), 1):
-            with store.open_input_file(f"{root}/{name}") as file:
-                contents.append(file.read())
-            held += len(contents[-1])
+            contents.append(content_of(name))
+            held += len(contents[-1] or b"")
             if held >= _BYTES_PER_BATCH or done == len(batch):
                 files = batch[done - len(contents) : done].select(["file_name", "landed_at"])
-                yield files.append_column("content", pa.array(contents, pa.binary()))
+                read = pa.array(contents, pa.binary())
+                files = files.append_column("content", read)
+                yield files.filter(read.is_valid()) if read.null_count else files
                 contents, held = [], 0

@@ -7,7 +7,9 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
+from ridgeline.jobs import sync
 from ridgeline.jobs.incremental import IncrementalExport
 from ridgeline.runtime import scratch
 from ridgeline.runtime.session import RETAINED_COMMITS
@@ -48,6 +50,38 @@ def test_a_folder_that_is_not_mounted_is_listed_in_pages_too(spark, tmp_path, fi
     assert (remote.count(), len(remote.inputFiles())) == (files, files // 3 + 1)
 
 
+def test_a_listed_file_may_vanish_only_on_request_and_never_with_its_folder(spark, tmp_path):
+    for name in ("gone", "kept"):
+        land(tmp_path, name)
+    (tmp_path / "empty").touch()
+    listing = folder.list_folder(spark, str(tmp_path))
+    (tmp_path / "gone").unlink()
+    found = folder.read_listed(listing, str(tmp_path), may_vanish=True)
+    assert tuples(found.select("file_name")) == [("empty",), ("kept",)]
+    for place, may_vanish in ((tmp_path, False), (tmp_path / "not mounted", True)):
+        with pytest.raises(PythonException, match="FileNotFoundError"):
+            folder.read_listed(listing, str(place), may_vanish).collect()
+
+
+def test_files_withdrawn_during_a_sync_lose_their_rows(spark, tmp_path, monkeypatch):
+    input_dir = tmp_path / "in"
+    for name in ("early", "late", "kept"):
+        land(input_dir, name)
+    export = sync.SyncedExport(spark, str(tmp_path / "out"))
+    export.run_folder(str(input_dir))
+    (input_dir / "late").write_text(json.dumps(document(), indent=1))
+    leaving = ["early", "late"]
+
+    def after_a_withdrawal(*args, **options):
+        (input_dir / leaving.pop(0)).unlink()
+        return folder.read_listed(*args, **options)
+
+    monkeypatch.setattr(sync, "read_listed", after_a_withdrawal)
+    export.run_folder(str(input_dir))
+    assert not leaving
+    assert tuples(export.report().select("file_name", "plane_rows")) == [("kept", 4)]
+
+
 def test_an_idle_look_reads_no_history_and_leaves_nothing_behind(spark, tmp_path, monkeypatch):
     for n in range(3):
         land(tmp_path / "in", f"{n}.json", n)
