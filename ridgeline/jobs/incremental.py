@@ -54,12 +54,15 @@ class StoredExport:
         """The files that stand rejected, with their reasons and text."""
         return self.store.read(QUARANTINE)
 
-    def table(self, name: str) -> DataFrame:
-        """A wide table with a column for each added field.
+    def table(self, name: str, under: str = "") -> DataFrame:
+        """A wide table with a column for each added field at or `under` a JSON Pointer.
 
-        Spark plans thousands of columns slowly. `store.read` gives the same rows with one map.
+        Spark plans thousands of columns slowly, so name the part that is needed: the rest of the
+        catalog then stays on the cluster. `store.read` gives all the fields as one map.
         """
-        entries = unlisted.entries_of(self.store.read(CATALOG), name).orderBy("position")
+        is_wanted = F.concat("field_path", F.lit("/")).startswith(f"{under}/")
+        catalog = self.store.read(CATALOG).where(is_wanted)
+        entries = unlisted.entries_of(catalog, name).orderBy("position")
         fields = [SparseField(entry.field_path, entry.column_name) for entry in entries.collect()]
         return widen(self.store.read(name), unlisted.ADDED, fields)
 

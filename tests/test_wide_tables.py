@@ -151,6 +151,17 @@ def test_rows_with_large_maps_are_stored_in_small_row_groups(spark, tmp_path, mo
     assert [stored.row_group(n).num_rows for n in range(stored.num_row_groups)] == [3, 3, 2]
 
 
+def test_a_stored_table_is_widened_only_under_the_wanted_pointer(spark, tmp_path):
+    grown = IncrementalExport(spark, str(tmp_path))
+    grown.add(files_of(spark, shaded(range(3000)), site(mount={"a": 1, "b": "x"}, mounted=True)))
+    listed = grown.table("mountingPlanes", under="/nothing").columns
+    mounts = grown.table("mountingPlanes", under=f"{PLANES}/mount").drop(*listed)
+    assert mounts.columns == [PLANE + "mount_a", PLANE + "mount_b"]
+    assert tuples(mounts.dropna()) == [("1", "x")]
+    hour = grown.table("mountingPlanes", under=f"{PLANES}/shade/h02999").drop(*listed)
+    assert tuples(hour.dropna()) == [("2999",)] * 4
+
+
 def test_listed_only_leaves_added_fields_out(spark, tmp_path):
     options = ExportOptions(unlisted_fields=False)
     shapes = run_export(files_of(spark, shaded(range(70))), str(tmp_path), options)
